@@ -4,7 +4,6 @@ import functools
 import math
 import os
 from datetime import UTC, datetime, timedelta
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -14,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from watchloom import plans
 from watchloom.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 30, tzinfo=UTC)
 
+# The SQL beside the jobs, by file name.
+STATED = {path.stem: path.read_text(encoding="utf-8") for path in Path(plans.__file__).parent.glob("*/*.sql")}
+
 
 def sample_data(scale: str = "sf0.001") -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -48,11 +51,6 @@ def deliver(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
-def stated_sql(name: str) -> str:
-    (path,) = Path(str(files("watchloom.plans"))).glob(f"*/{name}.sql")
-    return path.read_text(encoding="utf-8")
-
-
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")

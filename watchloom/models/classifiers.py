@@ -4,11 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import as_sorted_set, union_all
@@ -19,6 +20,9 @@ from watchloom.operators.alerts import in_business_hours
 from watchloom.operators.cleaning import APM_MEASURES, with_catalog
 from watchloom.session import materialize
 
+# The false-alarm model has one coefficient for each of this many commonest traits.
+MAX_TRAITS = 1000
+
 _SCORE_STEPS = 1000
 
 
@@ -29,8 +33,14 @@ class TunedModel(NamedTuple):
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add the model's probability of the positive class, which is 0 if the model never saw that class."""
-    probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    return model.transform(rows).select(*rows.columns, comparable(probability).alias(name))
+    scored = model.transform(rows)
+    probability = F.get(vector_to_array("probability"), 1) if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*rows.columns, comparable(F.zeroifnull(probability)).alias(name))
+
+
+def _undecided() -> PipelineModel:
+    """The model of a platform that has no labels yet: even odds for everything."""
+    return PipelineModel([SQLTransformer(statement="SELECT *, 0.5d AS prediction FROM __THIS__")])
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float:
@@ -59,8 +69,10 @@ def train_anomaly_classifier(
     """Learn ``is_anomaly`` from the APM measures; the tree depth and the cut-off are chosen on ``validation``."""
     assembler = VectorAssembler(inputCols=list(APM_MEASURES), outputCol="features")
     examples = materialize(in_fixed_order(train, "sample_id").selectExpr(*APM_MEASURES, "int(is_anomaly) AS label"))
+    if examples.isEmpty():
+        return TunedModel(_undecided(), {"cutoff": 0.5})
     forests = (RandomForestClassifier(numTrees=30, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=0) for depth in depths)
-    models = fit_all([Pipeline(stages=[assembler, forest]) for forest in forests], examples)
+    models = fit_all([(Pipeline(stages=[assembler, forest]), examples) for forest in forests])
     trials = [best_cutoff(with_probability(validation, model, "score"), max_false_rate) for model in models]
     best = max(range(len(models)), key=lambda index: trials[index][1])
     return TunedModel(models[best], {"max_depth": depths[best], "cutoff": trials[best][0]})
@@ -69,7 +81,7 @@ def train_anomaly_classifier(
 def ticket_traits(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(incident_id, traits)``: what is known of a ticket before any review, as ``name=value`` tokens."""
 
-    def magnitude(earlier: str, later: str):
+    def magnitude(earlier: str, later: str) -> Column:
         return F.floor(F.log2(seconds_between(earlier, later)))
 
     symptoms = as_sorted_set(F.transform("symptoms", lambda symptom: F.concat(F.lit("symptom="), F.lower(symptom))))
@@ -87,28 +99,32 @@ def ticket_traits(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_catalog(tickets, catalog, "environment").select("incident_id", F.concat(tokens, symptoms).alias("traits"))
 
 
-def train_false_alarm_model(labelled: DataFrame, penalties: tuple[float, ...] = (0.001, 0.01), folds: int = 3) -> TunedModel:
-    """Learn the boolean ``label`` from :func:`ticket_traits`; the penalty is the one with the least cross-validated loss."""
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**12, binary=True)
-
-    def learner(penalty: float, weight: str = "everything") -> Pipeline:
-        regression = LogisticRegression(
-            labelCol="target", weightCol=weight, regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+def train_false_alarm_model(
+    labelled: DataFrame, penalties: tuple[float, ...] = (0.01, 0.3), folds: int = 3
+) -> TunedModel:
+    """Learn the boolean ``label`` from :func:`ticket_traits` by logistic regression with a cross-validated penalty."""
+    fold = f"pmod(xxhash64(incident_id), {folds}) AS fold"
+    examples = materialize(labelled.selectExpr("traits", "double(label) AS target", fold))
+    usage = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    vocabulary = [row["trait"] for row in usage.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
+    if not vocabulary:
+        return TunedModel(_undecided(), {})
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
+
+    def learner(penalty: float) -> Pipeline:
+        regression = GeneralizedLinearRegression(
+            family="binomial", labelCol="target", regParam=penalty, maxIter=8, tol=0.01
         )
-        return Pipeline(stages=[hashing, regression])
-
-    fold = f"pmod(xxhash64(incident_id), {folds})"
-    weights = (f"int({fold} != {left_out}) AS without_{left_out}" for left_out in range(folds))
-    examples = in_fixed_order(labelled, "incident_id")
-    examples = materialize(examples.selectExpr("traits", "int(label) AS target", f"{fold} AS fold", "1 AS everything", *weights))
-    penalty = max(penalties)
-    if examples.select("fold").distinct().count() > 1:
-        trials = [(penalty, left_out) for penalty in penalties for left_out in range(folds)]
-        models = fit_all([learner(penalty, f"without_{left_out}") for penalty, left_out in trials], examples)
+        return Pipeline(stages=[encoder, regression])
+
+    best, filled = max(penalties), [row["fold"] for row in examples.select("fold").distinct().collect()]
+    if len(filled) > 1:
+        trials = [(penalty, F.col("fold") == left_out) for penalty in penalties for left_out in filled]
+        models = fit_all([(learner(penalty), examples.filter(~tested)) for penalty, tested in trials])
         predictions = union_all(
-            with_probability(examples.filter(F.col("fold") == left_out), model, "p").withColumn("penalty", F.lit(penalty))
-            for (penalty, left_out), model in zip(trials, models)
+            with_probability(examples.filter(tested), model, "p").withColumn("penalty", F.lit(penalty))
+            for (penalty, tested), model in zip(trials, models)
         )
         losses = predictions.groupBy("penalty").agg(F.expr("avg(pow(p - target, 2)) AS loss"))
-        penalty = losses.orderBy(comparable("loss"), "penalty").first()["penalty"]
-    return TunedModel(learner(penalty).fit(examples), {"penalty": penalty})
+        best = losses.orderBy(comparable("loss"), "penalty").first()["penalty"]
+    return TunedModel(learner(best).fit(examples), {"penalty": best})

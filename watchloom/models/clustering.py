@@ -19,7 +19,7 @@ def cluster_tickets(tickets: DataFrame, clusters: int, restarts: int = 3) -> Dat
     if weighted.count() <= clusters:
         assigned = vectors.withColumnRenamed("vector", "prediction")
     else:
-        runs = fit_all([KMeans(k=clusters, weightCol="count", maxIter=50, seed=seed) for seed in range(restarts)], weighted)
+        runs = fit_all([(KMeans(k=clusters, weightCol="count", tol=0.005, seed=n), weighted) for n in range(restarts)])
         best = min(runs, key=lambda model: model.summary.trainingCost)
         assigned = materialize(best.transform(vectors.select("incident_id", features)).drop("features"))
     names = assigned.groupBy("prediction").agg(F.min("incident_id").alias("cluster_id"))

@@ -41,14 +41,14 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     )
     well_connected = contacts.groupBy(*_SITE, "cell", "first_id").agg(F.sum("other.weight").alias("neighbours"))
     cores = union_all([sites.filter("dense"), well_connected.filter(F.col("neighbours") >= min_points)])
-    cores = cores.select(*_SITE, "cell", "first_id")
+    cores = materialize(cores.select(*_SITE, "cell", "first_id"))
     core_contacts = contacts.selectExpr(
         "scope", "struct(x, y) AS own", "cell AS source", "other.cell AS target", "other.x", "other.y"
     ).join(cores, list(_SITE), "left_semi")
 
     links = [
         cores.selectExpr("scope", "cell AS source", "cell AS target"),
-        core_contacts.select(*_LINK),
+        core_contacts.select(*_LINK, "own.*").join(cores, list(_SITE), "left_semi").select(*_LINK),
         _touching_dense_cells(sites.filter("dense"), side, radius),
     ]
     components = connected_components(materialize(union_all(links).distinct()), "scope").toDF("scope", "cell", "component")

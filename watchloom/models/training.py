@@ -1,13 +1,12 @@
 """What the MLlib models share."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from watchloom.session import shuffle_partitions
+from watchloom.session import shuffle_partitions, side_by_side
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
@@ -15,8 +14,6 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
 
 
-def fit_all(estimators: Sequence[Estimator], rows: DataFrame) -> list[Model]:
+def fit_all(candidates: Sequence[tuple[Estimator, DataFrame]]) -> list[Model]:
     """Fit several candidates side by side, so that the cluster does not idle between their many short jobs."""
-    fit = inheritable_thread_target(rows.sparkSession)(lambda estimator: estimator.fit(rows))
-    with ThreadPoolExecutor(len(estimators)) as threads:
-        return list(threads.map(fit, estimators))
+    return side_by_side(candidates[0][1].sparkSession, *(partial(estimator.fit, rows) for estimator, rows in candidates))

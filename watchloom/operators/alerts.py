@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from watchloom.functions.columns import all_of, lookup, or_empty, union_all
+from watchloom.functions.columns import all_of, as_sorted_set, lookup, or_empty, union_all
 from watchloom.functions.hashing import JSON_OPTIONS
 from watchloom.functions.times import HOUR, MINUTE, bucket_start, micros, micros_between
 from watchloom.operators.cleaning import with_catalog
@@ -50,6 +50,10 @@ def default_destinations(routes: Sequence[Route]) -> Column:
     return lookup("severity", by_severity, destinations(("log", "log")))
 
 
+def default_channels(routes: Sequence[Route]) -> Column:
+    return as_sorted_set(default_destinations(routes)["channel"])
+
+
 def route(alerts: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """One row per alert and destination: the default ones, and the matching ones of a ``routes`` column, if any."""
     destinations = default_destinations(routes)

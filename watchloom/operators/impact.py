@@ -1,22 +1,83 @@
 """How many services, requests and users an incident touched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from watchloom.functions.columns import present
 from watchloom.functions.severity import is_server_error
 from watchloom.operators import topology
 from watchloom.operators.cleaning import is_placed
-from watchloom.operators.temporal import interval_join
-from watchloom.session import materialize
+from watchloom.operators.groups import Groups, Total
+from watchloom.operators.temporal import end_or_never, interval_join, totals_as_of
+from watchloom.session import materialize, max_group_rows
+
+COUNTED = ("requests", "failed_requests", "users")
 
 
 def incident_reach(tickets: DataFrame, catalog: DataFrame, logs: DataFrame, max_hops: int = 2) -> DataFrame:
+    """Count each ticket's affected services (its own and their callers), and their distinct traces and users."""
     affected = materialize(topology.neighbourhood_with_self(catalog, tickets, "upstream", max_hops))
-    periods = tickets.select("incident_id", "service", "started_at", "ended_at").join(affected, "service")
-    lines = logs.filter(is_placed()).select(F.col("service").alias("reached"), "ts", "trace_id", "user_id", is_server_error().alias("failed"))
-    counts = interval_join(periods, lines, ["reached"]).groupBy("incident_id").agg(
-        F.count_distinct("trace_id").alias("requests"),
-        F.count_distinct(F.when(F.col("failed"), F.col("trace_id"))).alias("failed_requests"),
-        F.count_distinct("user_id").alias("users"))
+    # Each of the counted columns holds the identity of what it counts.
+    lines = logs.filter(is_placed()).select(
+        F.col("service").alias("reached"),
+        "ts",
+        F.col("trace_id").alias("requests"),
+        F.when(is_server_error(), F.col("trace_id")).alias("failed_requests"),
+        F.col("user_id").cast("string").alias("users"),
+    )
+    periods = tickets.select("incident_id", "service", "started_at", "ended_at")
+    few_tickets = max(1, max_group_rows(tickets.sparkSession) // 1000)
+    counts = Groups.of(periods.filter("(ended_at < started_at) IS NOT TRUE"), ["service"], few_tickets).map(
+        lambda rows: _count_by_join(rows, affected, lines), lambda rows: _count_by_sweep(rows, affected, lines)
+    )
     sizes = affected.groupBy("service").agg(F.count("*").alias("services"))
-    return tickets.join(sizes, "service", "left").select("incident_id", "services").join(counts, "incident_id", "left").fillna(0)
+    sized = tickets.join(sizes, "service", "left").select("incident_id", "services")
+    return sized.join(counts.rows(), "incident_id", "left").fillna(0)
+
+
+def _count_by_join(periods: DataFrame, affected: DataFrame, lines: DataFrame) -> DataFrame:
+    """For services with few tickets, where pairing tickets with their lines repeats a line only a few times."""
+    during = interval_join(periods.join(affected, "service"), lines, ["reached"])
+    return during.groupBy("incident_id").agg(*(F.count_distinct(name).alias(name) for name in COUNTED))
+
+
+def _count_by_sweep(periods: DataFrame, affected: DataFrame, lines: DataFrame) -> DataFrame:
+    """For services with many overlapping tickets: the same counts without pairing tickets and lines.
+
+    With a service's tickets ranked by start, a sighting of a trace or user is its first in the tickets that began
+    since the sighting before it, as long as they have not ended. That range of ranks is the difference of two
+    prefixes, and a prefix is a few nodes of a Fenwick tree. Each ticket then sums its nodes as of its end.
+    """
+    ranked = materialize(Groups.of(periods, ["service"]).numbered(["started_at", "incident_id"], "rank").rows())
+    levels = f"explode(sequence(0, {ranked.count().bit_length()})) AS level"
+    node, entity = ["service", "level", "node"], ["service", "kind", "identity"]
+
+    def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("begun_before", F.lag("begun", 1, 0).over(window))
+
+    seen = lines.join(affected.join(ranked, "service", "left_semi"), "reached").select("service", "ts", *COUNTED)
+    starts = ranked.selectExpr("service", "started_at AS ts")
+    sightings = (
+        totals_as_of(seen, starts, ["service"], "ts", begun=Total("sum", F.lit(1)))
+        .unpivot(["service", "ts", "begun"], list(COUNTED), "kind", "identity")
+        .filter(present("begun", "identity"))
+        .groupBy(*entity, "begun")
+        .agg(F.min("ts").alias("ts"))
+    )
+    updates = (
+        Groups.of(materialize(sightings), entity)
+        .looking_back(["begun"], 1, with_previous)
+        .rows()
+        .selectExpr("service", "kind", "ts", "stack(2, begun, 1, begun_before, -1) AS (prefix, sign)")
+        .selectExpr("*", levels)
+        .filter("bit_get(prefix, level) = 1")
+        .selectExpr("*", "shiftright(prefix, level + 1) AS node")
+    )
+    lookups = (
+        ranked.selectExpr("*", levels)
+        .filter("bit_get(rank - 1, level) = 0")
+        .selectExpr("incident_id", "ended_at", "service", "level", "shiftright(rank - 1, level + 1) AS node")
+    )
+    totals = {name: Total("sum", F.when(F.col("kind") == name, F.col("sign"))) for name in COUNTED}
+    found = totals_as_of(lookups, updates, node, F.timestamp_micros(end_or_never("ended_at")), **totals)
+    return found.groupBy("incident_id").agg(*(F.sum(name).alias(name) for name in COUNTED))

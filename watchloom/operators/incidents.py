@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import as_sorted_set, collect_sorted, is_true, or_empty, present
 from watchloom.functions.hashing import fingerprint
-from watchloom.functions.severity import severity_order
+from watchloom.functions.numbers import comparable
+from watchloom.functions.severity import severity_of, severity_order
 from watchloom.functions.times import HOUR, bucket_start, micros, micros_between, shifted
 from watchloom.operators.feedback import with_verdict
 from watchloom.operators.groups import Groups, Total, join_nulls_equal, top_rows
@@ -54,6 +55,19 @@ def incident_key() -> Column:
     return fingerprint("service", "started_at")
 
 
+def as_tickets(grouped: DataFrame) -> DataFrame:
+    """Incidents grouped by ``deviation``, in the shape of tickets, which diagnosis and alerting take."""
+    return grouped.select(
+        F.substring(incident_key(), 1, 24).alias("incident_id"),
+        "service",
+        severity_of(comparable("deviation")).alias("severity"),
+        "started_at",
+        F.col("started_at").alias("detected_at"),
+        "ended_at",
+        F.format_string("%d anomalies in %s", "anomalies", F.array_join("metrics", ", ")).alias("summary"),
+    )
+
+
 def most_pressing(tickets: DataFrame, feedback: DataFrame, per_day: int) -> DataFrame:
     """Each day's first tickets by severity, then by how often their kind recurs and how rarely it was a false alarm."""
     kind = ["service", "incident_type"]

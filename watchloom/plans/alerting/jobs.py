@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchloom.operators import alerts, knowledge
+from watchloom.models import ensemble
+from watchloom.operators import alerts, diagnosis, incidents, knowledge
 from watchloom.operators.cleaning import with_catalog
+from watchloom.plans.diagnosis.jobs import store_reports
+from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Settings
 from watchloom.sources.outbox import Outbox
 from watchloom.sources.store import OutputFolder
@@ -24,6 +27,31 @@ def dispatch_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return outbox.read().select("incident_id", "channel", "target", "engineer", "runbook_url", "payload", "idempotency_key")
 
 
+def queue_diagnosed(tickets: DataFrame, wiki: DataFrame, out: OutputFolder, settings: Settings) -> DataFrame:
+    """Store the reports on tickets whose causes are known, then queue their alerts. Returns the reports."""
+    kept = "incident_id", "service", "severity", "summary", "started_at", "detected_at", "cause", "runbook_url"
+    linked = diagnosis.explain(tickets).join(knowledge.runbook_links(wiki), "service", "left")
+    reports = materialize(linked.select(*kept, *diagnosis.EXPLANATION))
+    store_reports(out, reports)
+    payload = alerts.payload(["cause", "root_cause_hypothesis", "runbook_url"])
+    Outbox(out).queue(alerts.route(reports, settings.routes).withColumn("payload", payload))
+    return reports
+
+
+def alert_on_detected_incidents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the whole path in one batch: detect and vote, group into incidents, diagnose, route and queue."""
+    out = OutputFolder(spark, out_dir)
+    names = "metric_samples", "wiki_pages", "context_events", "app_logs", "service_catalog"
+    samples, wiki, *context = read_tables(spark, data_dir, *names)
+    _, anomalies = ensemble.fit_and_confirm(samples, settings)
+    grouped = incidents.group_into_incidents(anomalies, settings.detection.incident_gap, "deviation")
+    diagnosed = diagnosis.find_causes(materialize(incidents.as_tickets(grouped)), *context)
+    reports = queue_diagnosed(diagnosed, wiki, out, settings)
+    return reports.withColumn("channels", alerts.default_channels(settings.routes)).drop("detected_at")
+
+
 def enrich_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each alert its owning team, the engineer on call, a runbook and the cause confirmed last time."""
     names = "incident_tickets", "service_catalog", "wiki_pages", "operator_feedback"

@@ -11,7 +11,9 @@ WITH current_pages AS (
     SELECT DISTINCT incident_id, lower(term) AS term
     FROM incident_tickets, unnest(regexp_extract_all(summary, '[A-Za-z0-9]+')) AS t(term)
 ), candidates AS (
-    SELECT incident_id, page_id, t.embedding::DOUBLE[] AS a, p.embedding::DOUBLE[] AS b
+    SELECT incident_id, page_id,
+           list_transform(t.embedding, lambda v: coalesce(v::DOUBLE, 'nan')) AS a,
+           list_transform(p.embedding, lambda v: coalesce(v::DOUBLE, 'nan')) AS b
     FROM incident_tickets t JOIN service_catalog USING (service) JOIN current_pages p ON list_contains(labels, service_group)
 ), bm25 AS (
     SELECT incident_id, page_id,

@@ -81,6 +81,24 @@ def search_pages_by_vector(spark: SparkSession, data_dir: str, count: int = 5) -
     return found.join(_as_documents(current_pages(wiki, "url")), "doc_id").selectExpr(*_AS_RESULTS, "url", "similarity")
 
 
+def search_sections_by_summary(
+    spark: SparkSession, data_dir: str, count: int = 3, encoder: TextEncoder = encoders.hashing_encoder
+) -> DataFrame:
+    """Retrieve the passages closest to each incident's summary from the pages labelled with its service."""
+    tickets, wiki = read_tables(spark, data_dir, "incident_tickets", "wiki_pages")
+    sections = knowledge.sections(current_pages(wiki, "url", "labels", "markup", "body"))
+    vectors = {"doc_id": F.format_string("%d/%d", "page_id", "chunk_no"), "vector": encoders.embed("text", encoder)}
+    sections = materialize(sections.withColumns(vectors))
+    queries = tickets.filter(F.col("summary").rlike(r"(?U)\S")).withColumn("vector", encoders.embed("summary", encoder))
+    found = search.nearest(
+        queries.selectExpr("service AS scope", "incident_id AS query_id", "vector"),
+        sections.select(each_label("scope"), "doc_id", "vector"),
+        count,
+    )
+    shown = "rank", "page_id", "chunk_no", "url", "section_title", "text", "similarity"
+    return found.join(sections, "doc_id").selectExpr("query_id AS incident_id", *shown)
+
+
 def approx_page_search(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.97) -> DataFrame:
     """Retrieve about the nearest pages of the whole wiki for each incident, trading a little recall for scale."""
     tickets, wiki = read_tables(spark, data_dir, "incident_tickets", "wiki_pages")

@@ -1,5 +1,7 @@
 """Jobs that fit models and score with them."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,12 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_means(read_table(spark, data_dir, "metric_samples"), FIVE_MINUTES)
 
 
-def release_isolation_forest(samples: DataFrame, versions: Versions) -> tuple[int, IsolationForest]:
-    """Fit a forest to APM samples and publish it as a new version."""
-    model, version = IsolationForest.fit(samples, "sample_id", APM_MEASURES), versions.next()
-    model.save(samples.sparkSession, versions.path(version, "model"))
-    versions.publish(version, {"features": APM_MEASURES, "trees": forests.TREES, "tree_sample": forests.TREE_SAMPLE})
-    return version, model
+def release_forest(model: IsolationForest, features: Sequence[str], versions: Versions) -> int:
+    """Publish a fitted forest as a new version, and return its number."""
+    version = versions.next()
+    model.save(versions.out.spark, versions.path(version, "model"))
+    versions.publish(version, {"features": features, "trees": forests.TREES, "tree_sample": forests.TREE_SAMPLE})
+    return version
 
 
 def seasonal_residual_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +62,8 @@ def neural_temporal_detector(spark: SparkSession, data_dir: str, out_dir: str |
 def isolation_forest_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score all APM samples with one isolation forest, which is saved for later scoring."""
     samples = complete_samples(read_table(spark, data_dir, "apm_samples"), "service")
-    _, model = release_isolation_forest(samples, Versions(OutputFolder(spark, out_dir), "models/isolation_forest"))
+    model = IsolationForest.fit(samples, "sample_id", APM_MEASURES)
+    release_forest(model, APM_MEASURES, Versions(OutputFolder(spark, out_dir), "models/isolation_forest"))
     return samples.select("sample_id", "service", model.score(*APM_MEASURES).alias("score"))
 
 

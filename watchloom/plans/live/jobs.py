@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from watchloom.functions.columns import present
 from watchloom.functions.times import HOUR, MINUTE, QUARTER_HOUR, arrived_late
+from watchloom.models import ensemble
 from watchloom.models.forests import IsolationForest
-from watchloom.operators import alerts, diagnosis, knowledge, rules
+from watchloom.operators import alerts, diagnosis, rules
 from watchloom.operators.cleaning import APM_MEASURES, complete_samples
+from watchloom.operators.evidence import AROUND_START
 from watchloom.operators.series import readings
-from watchloom.plans.diagnosis.jobs import store_reports
-from watchloom.plans.learning.jobs import release_isolation_forest
+from watchloom.plans.alerting.jobs import queue_diagnosed
+from watchloom.plans.learning.jobs import release_forest
 from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Settings
 from watchloom.sources.outbox import Outbox
@@ -22,12 +24,16 @@ from watchloom.sources.tables import read_table, read_tables, stream_table
 from watchloom.sources.versions import Versions
 from watchloom.streaming import stateful
 from watchloom.streaming.live_alerts import LiveAlerts, over_limit_and_unusual
-from watchloom.streaming.runner import ArrivalLog, hours_around, run_stream
+from watchloom.streaming.runner import ArrivalLog, append_stream, hours_around, run_stream
 from watchloom.streaming.tiers import HotAndColdStore
 from watchloom.streaming.windows import SlidingWindows
 
 STATUS_BUCKETS = 16
 
+_ANOMALY_SCHEMA = """
+    event_id BIGINT, service STRING, metric_name STRING, ts TIMESTAMP, value DOUBLE, severity STRING,
+    methods_triggered ARRAY<STRING>, confidence DOUBLE"""
+
 
 def stream_hot_and_cold_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
@@ -51,6 +57,37 @@ def stream_window_aggregates(
     return windows.read()
 
 
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Append each series' hourly statistics once the watermark has closed the hour; later points are left out."""
+    out = OutputFolder(spark, out_dir)
+    samples = stream_table(spark, data_dir, "metric_samples", settings.stream)
+    windows = stateful.closed_windows(samples, HOUR, settings.stream.lateness)
+    return append_stream(windows, out, "closed_windows", settings.stream)
+
+
+def stream_confirmed_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Let all three detector families vote on arriving points, with a model fitted once to the history so far."""
+    out = OutputFolder(spark, out_dir)
+    versions = Versions(out, "models/point_forest")
+    if (version := versions.current()) is None:
+        fitted, _ = ensemble.fit_and_confirm(read_table(spark, data_dir, "metric_samples"), settings)
+        version = release_forest(fitted, ensemble.FEATURES, versions)
+    model, schema = IsolationForest.load(spark, versions.path(version, "model")), StructType.fromDDL(_ANOMALY_SCHEMA)
+
+    def judge(points: DataFrame) -> DataFrame:
+        confirmed = ensemble.confirm_with_model(ensemble.judged_points(points, settings), model, settings)
+        return confirmed.select(*schema.names, "deviation")
+
+    arriving = readings(stream_table(spark, data_dir, "metric_samples", settings.stream), "received_at")
+    live = LiveAlerts(out, "live_vote", arriving.schema, judge, settings)
+    run_stream(arriving, out, live.name, live.process, settings.stream)
+    return live.read("anomalies", schema)
+
+
 def stream_samples_to_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -59,8 +96,8 @@ def stream_samples_to_alerts(
     points = readings(stream_table(spark, data_dir, "metric_samples", settings.stream), "received_at")
     # A punctual point of a metric without a limit can neither be an anomaly nor affect one.
     relevant = points.filter(F.col("metric_name").isin(*settings.detection.limits) | arrived_late(settings.stream.lateness))
-    live = LiveAlerts(out, points.schema, partial(over_limit_and_unusual, settings=settings), settings)
-    run_stream(relevant, out, "live_alerts", live.process, settings.stream)
+    live = LiveAlerts(out, "live", points.schema, partial(over_limit_and_unusual, settings=settings), settings)
+    run_stream(relevant, out, live.name, live.process, settings.stream)
     return live.alerts()
 
 
@@ -101,7 +138,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     if (version := versions.current()) is None:
         history = complete_samples(read_table(spark, data_dir, "apm_samples"), "ts")
         first_day = history.filter(F.to_date("ts") == history.agg(F.to_date(F.min("ts"))).scalar())
-        version, _ = release_isolation_forest(first_day, versions)
+        version = release_forest(IsolationForest.fit(first_day, "sample_id", APM_MEASURES), APM_MEASURES, versions)
     model = IsolationForest.load(spark, versions.path(version, "model"))
     scores = out.table("scores", ["date"])
 
@@ -122,12 +159,7 @@ def stream_incident_error_join(
     out = OutputFolder(spark, out_dir)
     tickets, logs = (stream_table(spark, data_dir, name, settings.stream) for name in ("incident_tickets", "app_logs"))
     matches = stateful.match_failed_calls(tickets, logs, settings.stream.retention)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        out.table(f"incident_errors/batch_id={batch_id}").replace(batch)
-
-    run_stream(matches, out, "incident_errors", store, settings.stream)
-    return out.table("incident_errors").read(matches.schema)
+    return append_stream(matches, out, "incident_errors", settings.stream)
 
 
 def stream_incidents_to_outbox(
@@ -135,19 +167,18 @@ def stream_incidents_to_outbox(
 ) -> DataFrame:
     """Diagnose each incident as it arrives, and queue alerts that carry its likely cause and its runbook."""
     out = OutputFolder(spark, out_dir)
-    outbox = Outbox(out)
 
     def diagnose_batch(tickets: DataFrame, _: int) -> None:
         context_events, logs, wiki = read_tables(spark, data_dir, "context_events", "app_logs", "wiki_pages")
-        explained = diagnosis.explain(diagnosis.find_causes(tickets, context_events, logs))
-        kept = "incident_id", "service", "severity", "summary", "started_at", "detected_at", "cause", "runbook_url"
-        reports = materialize(explained.join(knowledge.runbook_links(wiki), "service", "left").select(*kept, *diagnosis.EXPLANATION))
-        store_reports(out, reports)
-        payload = alerts.payload(["cause", "root_cause_hypothesis", "runbook_url"])
-        outbox.queue(alerts.route(reports, settings.routes).withColumn("payload", payload))
-
-    run_stream(stream_table(spark, data_dir, "incident_tickets", settings.stream), out, "diagnosis", diagnose_batch, settings.stream)
-    return outbox.read().select("incident_id", "channel", "cause", "runbook_url", "payload")
+        # Literal bounds reach the scan, so a batch reads only the log files of its own time.
+        first, last = tickets.agg(F.min(AROUND_START.start), F.max(AROUND_START.end)).first()
+        if first is not None:
+            logs = logs.filter(f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+            queue_diagnosed(diagnosis.find_causes(tickets, context_events, logs), wiki, out, settings)
+
+    arriving = stream_table(spark, data_dir, "incident_tickets", settings.stream).drop("symptoms", "embedding")
+    run_stream(arriving, out, "diagnosis", diagnose_batch, settings.stream)
+    return Outbox(out).read().select("incident_id", "channel", "cause", "runbook_url", "payload")
 
 
 def stream_alert_status_upsert(

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchloom.functions.columns import as_sorted_set
 from watchloom.functions.numbers import comparable
 from watchloom.functions.severity import relative_deviation, severity_of
 from watchloom.functions.times import arrived_late, micros
 from watchloom.operators import detectors, incidents
-from watchloom.operators.alerts import default_destinations
+from watchloom.operators.alerts import default_channels
 from watchloom.operators.groups import top_rows
 from watchloom.operators.series import POINT, SERIES, SERIES_ORDER, series_of, with_history
 from watchloom.session import materialize
@@ -47,16 +46,16 @@ def over_limit_and_unusual(points: DataFrame, settings: Settings) -> DataFrame:
 
 
 class LiveAlerts:
-    """Writes ``late_points``, ``live/anomalies/{final,pending}`` and ``live/alerts/{final,pending}``."""
+    """Writes ``late_points``, ``anomalies/{final,pending}`` and ``alerts/{final,pending}`` under ``name``."""
 
-    def __init__(self, out: OutputFolder, schema: StructType, judge: Judge, settings: Settings) -> None:
-        self.out, self.judge, self.settings = out, judge, settings
-        self.log = ArrivalLog(out, "live/points", "event_id", schema)
+    def __init__(self, out: OutputFolder, name: str, schema: StructType, judge: Judge, settings: Settings) -> None:
+        self.out, self.name, self.judge, self.settings = out, name, judge, settings
+        self.log = ArrivalLog(out, f"{name}/points", "event_id", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lateness, handover = self.settings.stream.lateness, Handover(self.out, "live_alerts", batch_id)
+        lateness, handover = self.settings.stream.lateness, Handover(self.out, self.name, batch_id)
         late = batch.filter(arrived_late(lateness)).distinct().withColumn("date", F.to_date("ts"))
-        self.out.table("late_points", ["date"]).append_new(late, ["event_id"])
+        self.out.table(f"{self.name}/late_points", ["date"]).append_new(late, ["event_id"])
         fresh = self.log.land(batch.filter(~arrived_late(lateness)), batch_id)
 
         oldest, reached = fresh.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("received_at"))).first()
@@ -77,8 +76,8 @@ class LiveAlerts:
         handover.leave("points", history.drop("rank").unionByName(points.filter(~is_settled)))
         handover.leave_clock(clock)
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        final, pending = (self.out.table(f"live/{name}/{state}").read(schema) for state in ("final", "pending"))
+    def read(self, result: str, schema: StructType) -> DataFrame:
+        final, pending = (self.out.table(f"{self.name}/{result}/{state}").read(schema) for state in ("final", "pending"))
         return final.unionByName(pending)
 
     def alerts(self) -> DataFrame:
@@ -101,10 +100,10 @@ class LiveAlerts:
 
     def _as_alerts(self, found: DataFrame) -> DataFrame:
         rated = found.withColumn("severity", severity_of(comparable("deviation"))).drop("deviation")
-        channels = as_sorted_set(default_destinations(self.settings.routes)["channel"])
+        channels = default_channels(self.settings.routes)
         return rated.withColumns({"channels": channels, "incident_key": incidents.incident_key()})
 
-    def _publish(self, name: str, final: DataFrame, pending: DataFrame, batch_id: int, afresh: bool) -> None:
-        table = self.out.table(f"live/{name}/final", ["batch_id"])
+    def _publish(self, result: str, final: DataFrame, pending: DataFrame, batch_id: int, afresh: bool) -> None:
+        table = self.out.table(f"{self.name}/{result}/final", ["batch_id"])
         (table.replace if afresh else table.replace_partitions)(final.withColumn("batch_id", F.lit(batch_id)))
-        self.out.table(f"live/{name}/pending").replace(pending)
+        self.out.table(f"{self.name}/{result}/pending").replace(pending)

@@ -26,6 +26,16 @@ def run_stream(
         query.stop()
 
 
+def append_stream(stream: DataFrame, out: OutputFolder, name: str, settings: StreamSettings) -> DataFrame:
+    """Store every row of a stream once in the table ``name``, and return that table."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        out.table(f"{name}/batch_id={batch_id}").replace(batch)
+
+    run_stream(stream, out, name, store, settings)
+    return out.table(name).read(stream.schema)
+
+
 def hour_partition(ts: Column | str) -> dict[str, Column]:
     return {"date": F.to_date(ts), "hour": F.hour(ts)}
 
