@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.default.parallelism": "3",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # The tests run thousands of tiny stages, which never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m",
     }

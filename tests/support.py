@@ -1,6 +1,7 @@
 """Comparing results, and building small input tables."""
 
 import functools
+import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
@@ -51,6 +52,11 @@ def deliver(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def json_rows(folder: Path) -> list[dict]:
+    """Every line of the JSON files that Spark wrote below ``folder``."""
+    return [json.loads(line) for path in folder.rglob("part-*") for line in path.read_bytes().splitlines()]
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")

@@ -25,11 +25,6 @@ def readings(metric_samples: DataFrame, *columns: str) -> DataFrame:
     return metric_samples.filter(present("ts", *SERIES) & is_finite("value")).select(*POINT, *columns)
 
 
-def points(metric_samples: DataFrame, *columns: str) -> DataFrame:
-    """Every usable reading once."""
-    return readings(metric_samples, *columns).distinct()
-
-
 def series_of(metric_samples: DataFrame) -> Groups:
     """The points grouped into series, ready for ordered work with a single shuffle."""
     return Groups.of(readings(metric_samples), SERIES).distinct()
@@ -83,7 +78,7 @@ def bucket_means(metric_samples: DataFrame, step: timedelta = FIVE_MINUTES) -> D
 
     However dense a series is, it has at most one row per ``step`` afterwards, so it fits a window or a task.
     """
-    buckets = points(metric_samples).groupBy(*SERIES, bucket_start("ts", step).alias("bucket_start"))
+    buckets = series_of(metric_samples).rows().groupBy(*SERIES, bucket_start("ts", step).alias("bucket_start"))
     return buckets.agg(F.count("*").alias("points"), F.avg("value").alias("value"))
 
 

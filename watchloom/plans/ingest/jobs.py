@@ -14,6 +14,8 @@ from watchloom.operators.groups import Groups
 from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Comparison, FilterSettings, Settings
 from watchloom.sources import envelopes, raw_files
+from watchloom.sources.filtered_zone import output_key, write_filtered
+from watchloom.sources.raw_files import LandingFolder
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table, stream_table
 from watchloom.streaming.runner import run_stream
@@ -37,7 +39,7 @@ def _numbered_per_file(rows: DataFrame) -> DataFrame:
 
 def _kept_lines(raw_records: DataFrame, settings: FilterSettings) -> DataFrame:
     return filters.filter_records(raw_records, settings).withColumns(
-        {"output_key": raw_files.output_key(F.col("object_key")), "line": raw_files.json_line()}
+        {"output_key": output_key(), "line": raw_files.json_line()}
     )
 
 
@@ -48,12 +50,13 @@ def filter_landing_folder(
     settings: Settings = DEFAULTS,
     encoded_names: bool = False,
 ) -> DataFrame:
-    """Filter a folder of raw JSON and CSV files into the ``filtered`` zone, which a rerun replaces."""
-    raw_records = raw_files.read_records(spark, landing_dir, settings.filter.input_format, encoded_names)
+    """Filter a folder of raw JSON and CSV files into the ``filtered`` zone; a rerun replaces each file's output."""
+    landing = LandingFolder(spark, landing_dir, encoded_names)
+    raw_records = landing.records(settings.filter.input_format)
     shown = {name: records.as_text(records.field("record", name)) for name in ("service", "severity", "message")}
     shown["response_time_ms"] = records.as_number(records.field("record", "response_time_ms"))
     kept = materialize(_kept_lines(raw_records, settings.filter).withColumns(shown).drop("record", "text"))
-    raw_files.write_by_output_key(kept, OutputFolder(spark, out_dir).path("filtered"))
+    write_filtered(kept, landing.keys(), OutputFolder(spark, out_dir).root)
     return _numbered_per_file(kept).select("object_key", "record_no", "output_key", *shown)
 
 
@@ -63,10 +66,10 @@ def filter_arrivals(objects: DataFrame, out: OutputFolder, settings: Settings) -
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _kept_lines(raw_files.object_records(batch, settings.filter.input_format), settings.filter)
         kept = materialize(lines.select("object_key", "output_key", "position", "line"))
-        files = batch.select("object_key", raw_files.output_key(F.col("object_key")).alias("output_key"))
+        files = batch.select("object_key", output_key().alias("output_key"))
         counts = materialize(union_all([files, kept]).groupBy(*files.columns).agg(F.count("line").alias("kept")))
-        blanks = counts.filter("kept = 0").withColumn("line", F.lit(""))
-        raw_files.write_by_output_key(union_all([kept, blanks]), out.path(f"arrivals/filtered/batch_id={batch_id}"))
+        # Files of different batches may share an output key, so each batch has a folder of its own.
+        write_filtered(kept, counts, out.path(f"arrivals/output/batch_id={batch_id}"))
         out.table(f"arrivals/manifest/batch_id={batch_id}").replace(counts)
 
     run_stream(objects, out, "arrivals", filter_batch, settings.stream)
@@ -85,7 +88,7 @@ def watch_landing_folder(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Filter each file that lands in a folder once, and report how many of its records were kept."""
-    objects = raw_files.watch_folder(spark, landing_dir, settings.stream)
+    objects = LandingFolder(spark, landing_dir).watch(settings.stream)
     return filter_arrivals(objects, OutputFolder(spark, out_dir), settings)
 
 
@@ -94,7 +97,7 @@ def read_typed_records(
 ) -> DataFrame:
     """Read a folder of JSON and CSV files with differing headers and field names as one typed table."""
     fields = cleaning.request_fields(settings.filter.timestamp_field)
-    raw_records = raw_files.read_records(spark, landing_dir, settings.filter.input_format, encoded_names)
+    raw_records = LandingFolder(spark, landing_dir, encoded_names).records(settings.filter.input_format)
     typed = materialize(raw_records.withColumns(fields).select("object_key", "position", *fields))
     return _numbered_per_file(typed).select("object_key", "record_no", *fields)
 
@@ -144,7 +147,8 @@ def ingest_stream_to_raw_zone(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        # Reading the batch back moves it out of the stateful stream's session, which has no adaptive execution.
+        batch = out.table("state/ingest_batch").replace(batch)
         lines = batch.filter("line IS NOT NULL").withColumns(calendar_parts("timestamp", HOUR_PARTS))
         raw_zone.replace_partitions(lines.withColumn("batch_id", F.lit(batch_id)).select("line", *raw_zone.partition_by))
         dead_letters = batch.filter("line IS NULL").select("dead_letter.*")

@@ -1,5 +1,7 @@
 """Jobs that clean telemetry into the lake and keep the lake in order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from watchloom.functions.columns import union_all
 from watchloom.operators import cleaning, series
 from watchloom.operators.groups import first_row
-from watchloom.session import materialize
+from watchloom.session import materialize, side_by_side
 from watchloom.settings import DEFAULTS, Settings
 from watchloom.sources import envelopes
 from watchloom.sources.archive import TieredTable
@@ -101,13 +103,16 @@ def catalog_and_query_lake(
 ) -> DataFrame:
     """Load and register the three zones, then answer SQL that calls them ``{metrics}``, ``{logs}`` and ``{apm}``."""
     out = OutputFolder(spark, out_dir)
-    lake, names = Lake(out), {}
-    for zone, source in ZONE_TABLES.items():
-        rows = read_table(spark, data_dir, source).filter(cleaning.is_placed()).distinct().withColumn("day", F.to_date("ts"))
-        table = out.table(f"lake/{zone}", ["day"])
-        table.replace_partitions(rows)
-        names[zone] = lake.register(zone, table, rows.schema)
-    return spark.sql(question.format(**names))
+    lake = Lake(out)
+
+    def load(zone: str) -> str:
+        rows = read_table(spark, data_dir, ZONE_TABLES[zone]).filter(cleaning.is_placed()).distinct()
+        dated, table = rows.withColumn("day", F.to_date("ts")), out.table(f"lake/{zone}", ["day"])
+        table.replace_partitions(dated)
+        return lake.register(zone, table, dated.schema)
+
+    names = side_by_side(spark, *(partial(load, zone) for zone in ZONE_TABLES))
+    return spark.sql(question.format(**dict(zip(ZONE_TABLES, names))))
 
 
 def union_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

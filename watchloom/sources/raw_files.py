@@ -14,14 +14,12 @@ from watchloom.functions.text import decode_dropping_invalid
 from watchloom.operators.groups import Groups, Total
 from watchloom.session import configure, materialize, shuffle_partitions
 from watchloom.settings import StreamSettings
-from watchloom.sources.store import matching_paths
+from watchloom.sources.store import qualified_path
 from watchloom.sources.tables import file_stream
 
 # A file up to this size is parsed by one task without any shuffle. A larger one is shared between tasks.
 WHOLE_FILE_BYTES = 8 * 2**20
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def detect_format(text: Column) -> Column:
     """``json`` for one line that opens with a brace, ``jsonl`` if more lines follow, and otherwise ``csv``."""
@@ -39,49 +37,49 @@ def object_records(
     return _parse(small.unionByName(shared_out))
 
 
-def read_records(
-    spark: SparkSession,
-    folder: str,
-    input_format: str = "auto",
-    encoded_names: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of all files below ``folder``.
+class LandingFolder:
+    """A folder of raw files. A file's key is its path below the folder, percent-decoded if ``encoded_names``.
 
-    A file's key is its path below the folder, percent-decoded if ``encoded_names``. With ``input_format="json"``
-    each file is one object, which may then span lines.
+    Spark does not list files of zero bytes, or those whose name begins with a dot or an underscore.
     """
-    key = _object_key(spark, folder, encoded_names)
-    files = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    is_small = F.lit(True) if input_format == "json" else F.col("length") <= whole_file_bytes
-    texts = _cut_bodies(files.filter(is_small).select(key, F.col("content").alias("body")), input_format)
-    if files.filter(~is_small).count():
-        lines = (
-            spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-            .filter(F.col("_metadata.file_size") > whole_file_bytes)
-            .select(
-                key,
-                F.col("_metadata.file_block_start").alias("_split"),
-                F.monotonically_increasing_id().alias("_turn"),
-                decode_dropping_invalid("value").alias("text"),
-            )
-        )
-        texts = union_all([texts, _cut_lines(materialize(lines), input_format)])
-    return _parse(texts)
-
-
-def watch_folder(spark: SparkSession, folder: str, settings: StreamSettings) -> DataFrame:
-    """A stream of ``(object_key, body)`` for the files that land below ``folder``. Spark skips zero-byte files."""
-    reader = file_stream(spark, settings).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    return files.select(_object_key(spark, folder, False), F.col("content").alias("body"))
 
+    def __init__(self, spark: SparkSession, folder: str, encoded_names: bool = False) -> None:
+        def decode(text: Column) -> Column:
+            return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+        self.spark, self.folder = configure(spark), qualified_path(spark, folder)
+        key = F.substr(decode(F.col("_metadata.file_path")), F.lit(len(self.folder.rstrip("/")) + 2))
+        self._key = (decode(key) if encoded_names else key).alias("object_key")
+        self._files = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+
+    def keys(self) -> DataFrame:
+        return self._files.select(self._key)
+
+    def records(self, input_format: str = "auto", whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The records of all files. With ``input_format="json"`` each file is one object, which may span lines."""
+        is_small = F.lit(True) if input_format == "json" else F.col("length") <= whole_file_bytes
+        texts = _cut_bodies(self._files.filter(is_small).select(self._key, F.col("content").alias("body")), input_format)
+        if self._files.filter(~is_small).count():
+            lines = (
+                self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
+                .filter(F.col("_metadata.file_size") > whole_file_bytes)
+                .select(
+                    self._key,
+                    F.col("_metadata.file_block_start").alias("_split"),
+                    F.monotonically_increasing_id().alias("_turn"),
+                    decode_dropping_invalid("value").alias("text"),
+                    F.octet_length("value").alias("_bytes"),
+                    F.col("_metadata.file_size").alias("_file_bytes"),
+                )
+            )
+            texts = union_all([texts, _cut_lines(materialize(lines), input_format)])
+        return _parse(texts)
 
-def output_key(object_key: Column) -> Column:
-    """Where a raw file's records go: ``raw/`` becomes ``filtered/``, and other files go there by their last name."""
-    moved = F.replace(object_key, F.lit("raw/"), F.lit("filtered/"))
-    flattened = F.concat(F.lit("filtered/"), F.substring_index(object_key, "/", -1))
-    return F.when(object_key.contains("raw/"), moved).otherwise(flattened)
+    def watch(self, settings: StreamSettings) -> DataFrame:
+        """A stream of ``(object_key, body)`` for the files as they land."""
+        reader = file_stream(self.spark, settings)
+        files = reader.load(self.folder, "binaryFile", self._files.schema, recursiveFileLookup=True)
+        return files.select(self._key, F.col("content").alias("body"))
 
 
 def json_line() -> Column:
@@ -90,25 +88,6 @@ def json_line() -> Column:
     return F.when(F.col("file_format") == "csv", F.to_json("record")).otherwise(original)
 
 
-def write_by_output_key(lines: DataFrame, path: str) -> None:
-    """Write ``line`` into one folder per ``output_key``. Its part files, by name, hold the lines in input order."""
-    order = ["output_key", "object_key", "position"]
-    ordered = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order).sortWithinPartitions(*order)
-    writer = ordered.select("output_key", "line").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("output_key").text(path)
-
-
-def _object_key(spark: SparkSession, folder: str, encoded_names: bool) -> Column:
-    def decode(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    roots = matching_paths(spark, folder)
-    if len(roots) != 1:
-        raise FileNotFoundError(f"{folder} is not the name of one folder")
-    key = F.substr(decode(F.col("_metadata.file_path")), F.lit(len(roots[0].rstrip("/")) + 2))
-    return (decode(key) if encoded_names else key).alias("object_key")
-
-
 def _cut_bodies(objects: DataFrame, input_format: str) -> DataFrame:
     """Cut whole files into the texts of their records, each CSV row with its file's ``header``."""
     content, is_csv = F.col("_content"), F.col("file_format") == "csv"
@@ -125,6 +104,13 @@ def _cut_bodies(objects: DataFrame, input_format: str) -> DataFrame:
 
 def _cut_lines(lines: DataFrame, input_format: str) -> DataFrame:
     """:func:`_cut_bodies` for large files, which arrive as lines read by many tasks."""
+    # A file that ends with a line feed has an empty last line, which Spark's line reader leaves out.
+    last_lines = (
+        lines.groupBy("object_key", "_file_bytes")
+        .agg(F.expr("sum(_bytes + 1) AS _split"), F.lit("").alias("text"))
+        .filter("_split = _file_bytes")
+    )
+    lines = union_all([lines, last_lines]).drop("_bytes", "_file_bytes")
     numbered = Groups.of(lines, ["object_key"]).numbered(["_split", "_turn"], "position").rows()
     filled = lines.filter(F.col("text").rlike(r"(?U)\S"))
     is_csv = F.min_by(detect_format(F.col("text")) == "csv", F.struct("_split", "_turn"))

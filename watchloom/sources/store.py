@@ -15,11 +15,21 @@ from watchloom.operators.groups import divide_by_hash, key_hash
 from watchloom.session import configure, materialize, scratch_dir
 
 
+def _hadoop_path(spark: SparkSession, text: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified_path(spark: SparkSession, text: str) -> str:
+    """The path with its scheme, as Spark resolves it."""
+    file_system, path = _hadoop_path(spark, text)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from watchloom.operators import detectors, incidents
 from watchloom.operators.alerts import default_channels
 from watchloom.operators.groups import top_rows
 from watchloom.operators.series import POINT, SERIES, SERIES_ORDER, series_of, with_history
-from watchloom.session import materialize
+from watchloom.session import materialize, side_by_side
 from watchloom.settings import Settings
 from watchloom.sources.store import OutputFolder
 from watchloom.streaming.runner import ArrivalLog, Handover
@@ -54,56 +54,68 @@ class LiveAlerts:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lateness, handover = self.settings.stream.lateness, Handover(self.out, self.name, batch_id)
+        punctual, at = batch.filter(~arrived_late(lateness)), F.unix_micros("ts")
+        oldest, reached = punctual.agg(F.min(at), F.max(F.unix_micros("received_at"))).first()
+        settled = handover.take_clock() or _BEGINNING
+        clock = settled if reached is None else max(settled, reached - micros(lateness))
+
+        # Points from before the clock are usually redelivered copies; only new ones make a backfill.
+        behind, ahead = punctual.filter(at < settled), punctual.filter(at >= settled)
+        rebuild = oldest is not None and oldest < settled and not self.log.land(behind, batch_id).isEmpty()
+        points = ahead.unionByName(self.log.read() if rebuild else handover.take("points", batch.schema))
         late = batch.filter(arrived_late(lateness)).distinct().withColumn("date", F.to_date("ts"))
-        self.out.table(f"{self.name}/late_points", ["date"]).append_new(late, ["event_id"])
-        fresh = self.log.land(batch.filter(~arrived_late(lateness)), batch_id)
-
-        oldest, reached = fresh.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("received_at"))).first()
-        settled = clock = handover.take_clock() or _BEGINNING
-        if reached is not None:
-            clock = max(settled, reached - micros(lateness))
-        afresh = settled == _BEGINNING or (oldest is not None and oldest < settled)
-        points = self.log.read() if afresh else fresh.unionByName(handover.take("points", fresh.schema))
-        is_settled = F.unix_micros("ts") < clock
-
-        anomalies = materialize(self.judge(points).filter(F.lit(afresh) | (F.unix_micros("ts") >= settled)))
-        self._publish("anomalies", anomalies.filter(is_settled), anomalies.filter(~is_settled), batch_id, afresh)
-        closed, still_open = self._advance_incidents(anomalies, clock, handover, afresh)
-        self._publish("alerts", self._as_alerts(closed), self._as_alerts(still_open), batch_id, afresh)
-
-        newest_first = [F.desc(name) for name in SERIES_ORDER]
-        history = top_rows(points.filter(is_settled), SERIES, newest_first, self.settings.detection.lookback)
-        handover.leave("points", history.drop("rank").unionByName(points.filter(~is_settled)))
-        handover.leave_clock(clock)
+
+        def detect() -> None:
+            anomalies = materialize(self.judge(points).filter(F.lit(rebuild) | (at >= settled)))
+            self._alert(anomalies.filter(at < clock), anomalies.filter(at >= clock), clock, handover, rebuild)
+
+        def hand_over() -> None:
+            newest_first, lookback = [F.desc(name) for name in SERIES_ORDER], self.settings.detection.lookback
+            history = top_rows(points.filter(at < clock).distinct(), SERIES, newest_first, lookback)
+            handover.leave("points", history.drop("rank").unionByName(points.filter(at >= clock)))
+            handover.leave_clock(clock)
+
+        side_by_side(
+            self.out.spark,
+            detect,
+            hand_over,
+            lambda: self.log.store(ahead, batch_id),
+            lambda: self.out.table(f"{self.name}/late_points", ["date"]).append_new(late, ["event_id"]),
+        )
 
     def read(self, result: str, schema: StructType) -> DataFrame:
-        final, pending = (self.out.table(f"{self.name}/{result}/{state}").read(schema) for state in ("final", "pending"))
+        final, pending = (self.out.table(f"{self.name}/{result}/{part}").read(schema) for part in ("final", "pending"))
         return final.unionByName(pending)
 
     def alerts(self) -> DataFrame:
         """One alert per incident, closed or open."""
         return self.read("alerts", StructType.fromDDL(_ALERT_SCHEMA))
 
-    def _advance_incidents(
-        self, anomalies: DataFrame, clock: int, handover: Handover, afresh: bool
-    ) -> tuple[DataFrame, DataFrame]:
-        gap, is_settled = self.settings.detection.incident_gap, F.unix_micros("ts") < clock
-        certain, pending = (
-            incidents.anomaly_spells(anomalies.filter(side), gap, "deviation") for side in (is_settled, ~is_settled)
-        )
-        if not afresh:
+    def _alert(self, final: DataFrame, pending: DataFrame, clock: int, handover: Handover, rebuild: bool) -> None:
+        """Publish the anomalies, and the alerts of the incidents that they open, extend or leave to close."""
+        gap = self.settings.detection.incident_gap
+
+        def publish_final(result: str, rows: DataFrame) -> None:
+            table = self.out.table(f"{self.name}/{result}/final", ["batch_id"])
+            write = table.replace if rebuild else table.replace_partitions
+            write(rows.withColumn("batch_id", F.lit(handover.batch_id)))
+
+        certain, tentative = (incidents.anomaly_spells(rows, gap, "deviation") for rows in (final, pending))
+        if not rebuild:
             certain = certain.unionByName(handover.take("incidents", certain.schema))
         certain = materialize(incidents.merge_spells(certain, gap, "deviation"))
         is_closed = F.unix_micros("ended_at") < clock - micros(gap)
-        unfinished = handover.leave("incidents", certain.filter(~is_closed))
-        return certain.filter(is_closed), incidents.merge_spells(unfinished.unionByName(pending), gap, "deviation")
+        still_open = incidents.merge_spells(certain.filter(~is_closed).unionByName(tentative), gap, "deviation")
+        side_by_side(
+            self.out.spark,
+            lambda: self.out.table(f"{self.name}/alerts/pending").replace(self._as_alerts(still_open)),
+            lambda: self.out.table(f"{self.name}/anomalies/pending").replace(pending),
+            lambda: publish_final("alerts", self._as_alerts(certain.filter(is_closed))),
+            lambda: publish_final("anomalies", final),
+            lambda: handover.leave("incidents", certain.filter(~is_closed)),
+        )
 
     def _as_alerts(self, found: DataFrame) -> DataFrame:
         rated = found.withColumn("severity", severity_of(comparable("deviation"))).drop("deviation")
         channels = default_channels(self.settings.routes)
         return rated.withColumns({"channels": channels, "incident_key": incidents.incident_key()})
-
-    def _publish(self, result: str, final: DataFrame, pending: DataFrame, batch_id: int, afresh: bool) -> None:
-        table = self.out.table(f"{self.name}/{result}/final", ["batch_id"])
-        (table.replace if afresh else table.replace_partitions)(final.withColumn("batch_id", F.lit(batch_id)))
-        self.out.table(f"{self.name}/{result}/pending").replace(pending)

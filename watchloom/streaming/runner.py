@@ -59,11 +59,17 @@ class ArrivalLog:
         self.table, self.key, self.columns = out.table(name, ["date", "hour"]), key, schema.names
         self.schema = StructType([*schema, *StructType.fromDDL("batch_id BIGINT, date DATE, hour INT")])
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), **hour_partition("ts")}
+        self.table.append_new(batch.distinct().withColumns(stamps), [self.key])
+
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows not seen before and return them. A replay of the batch returns the same rows."""
-        placed = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), **hour_partition("ts")})
-        self.table.append_new(placed.distinct(), [self.key])
-        stored = self.table.read_partitions(placed, self.schema)
+        is_first = not self.table.exists()
+        self.store(batch, batch_id)
+        if is_first:
+            return self.read()
+        stored = self.table.read_partitions(batch.withColumns(hour_partition("ts")), self.schema)
         return stored.filter(F.col("batch_id") == batch_id).select(*self.columns)
 
     def read(self, hours: DataFrame | None = None) -> DataFrame:
