@@ -5,6 +5,9 @@ from tests.fleet import odd_fleet
 from tests.support import deliver
 from watchloom.session import MAX_GROUP_ROWS, build_session, configure
 
+# The tests run thousands of tiny stages, which keep the compiler busy and leave much short-lived garbage.
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=400m -XX:+UseParallelGC -Xmn600m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -17,8 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        # The tests run thousands of tiny stages, which never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
     }
     session = build_session("local[*]", settings)
     yield session

@@ -49,7 +49,9 @@ class Dice(random.Random):
 
     def vector(self) -> list[float] | None:
         usual = [float(self.randint(-2, 2)) for _ in range(32)]
-        return self.pick(*[usual] * 9, [1.0] * 32, [3.0] * 32, [0.0] * 32, usual[:5], [None, *usual[1:]], [math.nan] * 32)
+        return self.pick(
+            *[usual] * 9, [1.0] * 32, [3.0] * 32, [0.0] * 32, usual[:5], [None, *usual[1:]], [math.nan] * 32
+        )
 
     def redelivered(self, rows: list[dict], key: str) -> list[dict]:
         self.shuffle(rows)
@@ -65,7 +67,9 @@ def _metric_samples(dice: Dice) -> list[dict]:
         value = 7.1 if service == "cache" else dice.gauss(96 if is_high else 35, 3)
         sample = {"ts": dice.maybe(ts, 0.01), "service": service, "metric_name": metric, "value": dice.measure(value)}
         rows.append(sample | {"unit": dice.pick("percent"), "received_at": dice.arrival(ts)})
-    brief = [{"ts": at(n), "service": "brief", "metric_name": "cpu", "value": 5.0 + n % 2 + 90 * (n > 12)} for n in range(20)]
+    brief = [
+        {"ts": at(n), "service": "brief", "metric_name": "cpu", "value": 5.0 + n % 2 + 90 * (n > 12)} for n in range(20)
+    ]
     return dice.redelivered(rows + [row | {"received_at": row["ts"]} for row in brief], "event_id")
 
 
@@ -87,8 +91,12 @@ def _app_logs(dice: Dice) -> list[dict]:
             "received_at": dice.arrival(ts),
         }
 
-    tangled = [line(dice.maybe(f"t{dice.randrange(90)}"), dice.pick(*range(9)), dice.pick(None, *range(9))) for _ in range(900)]
-    chain = [line("deep", n, n - 1 if n else None) for n in range(40)] + [line("deep", 50 + n, 50 + (n + 1) % 3) for n in range(4)]
+    tangled = [
+        line(dice.maybe(f"t{dice.randrange(90)}"), dice.pick(*range(9)), dice.pick(None, *range(9))) for _ in range(900)
+    ]
+    chain = [
+        line("deep", n, n - 1 if n else None) for n in range(40)
+    ] + [line("deep", 50 + n, 50 + (n + 1) % 3) for n in range(4)]
     storm = [line("wide", n, 99) | {"service": "hub", "level": "ERROR", "ts": at(30 - n % 2)} for n in range(40)]
     return dice.redelivered(tangled + chain + storm, "log_id")
 
@@ -117,7 +125,9 @@ def _stream_records(dice: Dice) -> list[dict]:
         fields = {
             "event_id": dice.pick(*[f"e{number}"] * 12, "", 7),
             dice.choice(["service", "service", "service_name"]): dice.pick(*SERVICES),
-            "timestamp": dice.pick(*[local, f"{local}Z", f"{local}+05:30"] * 4, "2025-02-30T10:00:00Z", "2025-01-30", 5),
+            "timestamp": dice.pick(
+                *[local, f"{local}Z", f"{local}+05:30"] * 4, "2025-02-30T10:00:00Z", "2025-01-30", 5
+            ),
             "type": dice.pick(*["log", "metric", "apm"] * 4, "Metric"),
             "level": dice.pick("info", "Error", "verbose"),
             "metric_name": dice.pick("cpu", "heap", "", 3),
@@ -133,7 +143,15 @@ def _stream_records(dice: Dice) -> list[dict]:
         encoding = dice.choice(["plain", "base64"])
         if encoding == "base64" and text is not None:
             text = dice.choice([""] * 20 + ["%%"]) + base64.b64encode(text.encode()).decode()
-        rows.append(dict(sequence_no=number, stream_name="metrics", received_at=at(number), payload_encoding=encoding, payload=text))
+        rows.append(
+            dict(
+                sequence_no=number,
+                stream_name="metrics",
+                received_at=at(number),
+                payload_encoding=encoding,
+                payload=text,
+            )
+        )
     return rows
 
 
@@ -177,7 +195,11 @@ def _service_catalog(dice: Dice) -> list[dict]:
 def _context_events(dice: Dice) -> list[dict]:
     def event() -> dict:
         about = {"kind": dice.choice(["deploy", "config", "business"]), "service": dice.pick(None, *SERVICES)}
-        return about | {"title": dice.pick("sale", "Sale", "v2"), "starts_at": dice.time(), "ends_at": dice.maybe(dice.time(), 0.2)}
+        return about | {
+            "title": dice.pick("sale", "Sale", "v2"),
+            "starts_at": dice.time(),
+            "ends_at": dice.maybe(dice.time(), 0.2),
+        }
 
     return dice.redelivered([event() for _ in range(130)], "context_id")
 
@@ -204,14 +226,20 @@ def _incident_tickets(dice: Dice) -> list[dict]:
 def _alert_actions(dice: Dice) -> list[dict]:
     def action() -> dict:
         about = {"incident_id": f"INC-{dice.choice([0, dice.randrange(160), dice.randrange(160)])}", "ts": dice.time()}
-        return about | {"action_type": dice.choice(["acknowledged", "resolved", "reopened", "noted"]), "actor": dice.pick("ari", None)}
+        return about | {
+            "action_type": dice.choice(["acknowledged", "resolved", "reopened", "noted"]),
+            "actor": dice.pick("ari", None),
+        }
 
     return dice.redelivered([action() for _ in range(330)], "action_id")
 
 
 def _operator_feedback(dice: Dice) -> list[dict]:
     def review() -> dict:
-        answers = {name: dice.pick(True, False) for name in ("is_false_positive", "root_cause_correct", "remediation_effective")}
+        answers = {
+            name: dice.pick(True, False)
+            for name in ("is_false_positive", "root_cause_correct", "remediation_effective")
+        }
         texts = {"reason": dice.pick("pool", "Pool", "loop"), "action_taken": dice.pick("restart", "rollback")}
         return {"incident_id": f"INC-{dice.randrange(160)}", "submitted_at": dice.time()} | answers | texts
 
@@ -222,7 +250,9 @@ def _wiki_pages(dice: Dice) -> list[dict]:
     def body() -> str | None:
         text = " ".join(dice.choices([*WORDS, "HUB", "api-2", "über"], k=dice.randint(0, 12)))
         links = f'<a href="wiki/{dice.randrange(9)}#top">one</a> [two](wiki/{dice.randrange(200)})'
-        return dice.maybe(f"Applicable Services: {dice.choice(SERVICES)} , db,<br>\n# Steps\n<h2>Steps</h2>{text} {links}")
+        return dice.maybe(
+            f"Applicable Services: {dice.choice(SERVICES)} , db,<br>\n# Steps\n<h2>Steps</h2>{text} {links}"
+        )
 
     rows = []
     for page_id in range(150):

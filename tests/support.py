@@ -82,7 +82,11 @@ def _same(left: object, right: object) -> bool:
 
 
 def _sort_key(row: dict) -> tuple[str, str]:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row.values() if not isinstance(value, float)]
+    exact = [
+        value.timestamp() if isinstance(value, datetime) else value
+        for value in row.values()
+        if not isinstance(value, float)
+    ]
     return repr(exact), repr([round(value, 6) for value in row.values() if isinstance(value, float)])
 
 

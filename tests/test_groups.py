@@ -18,7 +18,12 @@ def skewed_rows(spark: SparkSession) -> DataFrame:
     """Two hot keys, one of them null, whose rows mostly share one instant."""
     dice = random.Random(0)
     rows = [
-        (dice.choice(["hot", None, f"k{dice.randrange(20)}"]), dice.choice([5, 5, n]), n, dice.choice([None, 1.0, dice.random()]))
+        (
+            dice.choice(["hot", None, f"k{dice.randrange(20)}"]),
+            dice.choice([5, 5, n]),
+            n,
+            dice.choice([None, 1.0, dice.random()]),
+        )
         for n in range(400)
     ]
     return spark.createDataFrame(rows, "key STRING, instant LONG, id LONG, value DOUBLE")
@@ -30,7 +35,9 @@ def test_split_groups_match_plain_windows(spark, crowded):
         return (
             Groups.of(skewed_rows(session), ["key"])
             .running(order, total=Total("sum", "value"), low=Total("min", "value"), high=Total("max", "value"))
-            .looking_back(order, 9, lambda rows, window: rows.withColumn("recent", F.sum("id").over(window.rowsBetween(-9, -1))))
+            .looking_back(
+                order, 9, lambda rows, window: rows.withColumn("recent", F.sum("id").over(window.rowsBetween(-9, -1)))
+            )
             .with_quantiles("value", lowest=0.0, middle=0.5, upper=0.95, highest=1.0)
         )
 
@@ -53,7 +60,9 @@ def test_a_kernel_gets_whole_groups_across_arrow_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = skewed_rows(session).dropna(subset="key")
-    assert_same_rows(groups.map_whole_groups(rows, ["key"], count_per_key, "key STRING, count LONG"), rows.groupBy("key").count())
+    assert_same_rows(
+        groups.map_whole_groups(rows, ["key"], count_per_key, "key STRING, count LONG"), rows.groupBy("key").count()
+    )
 
 
 @pytest.mark.parametrize("session", ["spark", "crowded"])
@@ -70,14 +79,18 @@ def test_components_of_long_shuffled_chains(request, session):
 def long_series(crowded, tmp_path) -> tuple[np.ndarray, Groups]:
     values = np.random.default_rng(0).normal(5, 1, 700)
     values[3] = 1e150
-    rows = [dict(event_id=n, ts=at(n // 9), service="s", metric_name="m", value=value) for n, value in enumerate(values)]
+    rows = [
+        dict(event_id=n, ts=at(n // 9), service="s", metric_name="m", value=value) for n, value in enumerate(values)
+    ]
     return values, series.series_of(read_table(crowded, deliver(tmp_path, metric_samples=rows), "metric_samples"))
 
 
 def test_the_moving_average_remembers_even_a_huge_value_exactly(long_series):
     values, points = long_series
     found = series.with_moving_average(points, 0.95, 30).orderBy("event_id").select("expected").collect()
-    assert [row[0] for row in found[1:]] == pytest.approx(pd.Series(values).ewm(alpha=0.95, adjust=False).mean()[:-1].tolist())
+    assert [row[0] for row in found[1:]] == pytest.approx(
+        pd.Series(values).ewm(alpha=0.95, adjust=False).mean()[:-1].tolist()
+    )
 
 
 def test_a_whole_series_detector_is_never_run_on_pieces(long_series):

@@ -53,7 +53,9 @@ def plan_of(spark, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["zscore_outliers", "ewma_deviations", "iqr_outliers", "resample_series", "service_health"])
+@pytest.mark.parametrize(
+    "name", ["zscore_outliers", "ewma_deviations", "iqr_outliers", "resample_series", "service_health"]
+)
 def test_series_jobs_shuffle_once_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1

@@ -13,9 +13,21 @@ from watchloom.plans.knowledge import jobs
 
 HTML = """<!DOCTYPE html><html><HEAD><title>Hidden</title></HEAD><body><header>Intro &amp;lt; 1 <2s</header>
 <nav><nav>a</nav><h3>Menu</h3><script>"</nav>"</script></nav><!-- <h2>no</h2> <script> -->
-<H2 class="x">R&amp;D <em>notes</em></H2><p>one</p><p>two&nbsp;&#233;</p><hr><h3>Empty</h3> <h1></h1>&lt;h2&gt;<footer>x</footer>"""
+<H2 class="x">R&amp;D <em>notes</em></H2><p>one</p><p>two&nbsp;&#233;</p><hr>
+<h3>Empty</h3> <h1></h1>&lt;h2&gt;<footer>x</footer>"""
 
-MARKDOWN = "Lead <b>&amp;\r\n# One\r\n```\n# comment\n```\n#hash\n####### seven\n## Empty\n\n### Two  words\n```\n# never closed"
+MARKDOWN = """Lead <b>&amp;\r
+# One\r
+```
+# comment
+```
+#hash
+####### seven
+## Empty
+
+### Two  words
+```
+# never closed"""
 
 
 def page(page_id: int, day: int, body: str | None, **more: object) -> dict:
@@ -24,7 +36,9 @@ def page(page_id: int, day: int, body: str | None, **more: object) -> dict:
 
 
 def test_pages_are_cut_at_real_headings_only(spark):
-    pages = spark.createDataFrame([(1, "html", HTML), (2, "markdown", MARKDOWN), (3, "html", None)], ["page_id", "markup", "body"])
+    pages = spark.createDataFrame(
+        [(1, "html", HTML), (2, "markdown", MARKDOWN), (3, "html", None)], ["page_id", "markup", "body"]
+    )
     assert sorted(knowledge.sections(pages).collect()) == [
         (1, 1, None, "Intro &lt; 1 <2s"),
         (1, 2, "R&D notes", "one two é"),
@@ -47,19 +61,27 @@ def test_a_crawl_reprocesses_only_what_changed(spark, tmp_path):
         def stamping_encoder(texts: Sequence[str]) -> np.ndarray:
             return np.full((len(texts), 1), stamp)
 
-        store = jobs.refresh_knowledge_base(spark, deliver(tmp_path, wiki_pages=list(pages)), str(tmp_path), stamping_encoder)
+        store = jobs.refresh_knowledge_base(
+            spark, deliver(tmp_path, wiki_pages=list(pages)), str(tmp_path), stamping_encoder
+        )
         return sorted(store.selectExpr("page_id", "chunk_no", "text", "embedding[0]").collect())
 
-    refresh(1, page(1, 0, "same"), page(1, 0, "same"), page(2, 0, "a\n# H\nb"), page(3, 0, "gone"), page(4, 0, "emptied"))
+    refresh(
+        1, page(1, 0, "same"), page(1, 0, "same"), page(2, 0, "a\n# H\nb"), page(3, 0, "gone"), page(4, 0, "emptied")
+    )
     second = refresh(2, page(1, 1, "same", revision=2), page(2, 1, "c"), page(4, 1, None), page(5, 1, "new"))
     assert second == refresh(3) == [(1, 1, "same", 1), (2, 1, "c", 2), (5, 1, "new", 2)]
-    assert sorted(record["text"] for record in json_rows(tmp_path / "knowledge/records/crawl_date=2025-01-31")) == ["c", "new"]
+    assert sorted(
+        record["text"] for record in json_rows(tmp_path / "knowledge/records/crawl_date=2025-01-31")
+    ) == ["c", "new"]
     assert refresh(4, page(3, 2, "gone")) == [(3, 1, "gone", 4)]
 
 
 def unit_vectors(rows: list[dict], key: str) -> dict[object, np.ndarray]:
     vectors = {row[key]: np.array(row["embedding"] or [], float) for row in rows}
-    return {name: vector / np.linalg.norm(vector) for name, vector in vectors.items() if len(vector) == 32 and vector.any()}
+    return {
+        name: vector / np.linalg.norm(vector) for name, vector in vectors.items() if len(vector) == 32 and vector.any()
+    }
 
 
 def test_approximate_search_finds_nine_in_ten_true_neighbours(spark):
@@ -67,7 +89,9 @@ def test_approximate_search_finds_nine_in_ten_true_neighbours(spark):
     crawls = read_input(data_dir, "wiki_pages")
     newest = max(row["crawl_date"] for row in crawls)
     pages = unit_vectors([row for row in crawls if row["crawl_date"] == newest], "page_id")
-    tickets, matrix = unit_vectors(read_input(data_dir, "incident_tickets"), "incident_id"), np.array(list(pages.values()))
+    tickets, matrix = unit_vectors(
+        read_input(data_dir, "incident_tickets"), "incident_id"
+    ), np.array(list(pages.values()))
     fifth_best = {name: np.sort(matrix @ vector)[-5] for name, vector in tickets.items()}
     found = jobs.approx_page_search(spark, data_dir).collect()
     assert len({(row["incident_id"], row["page_id"]) for row in found}) == len(found) == 5 * len(tickets)
@@ -76,11 +100,18 @@ def test_approximate_search_finds_nine_in_ten_true_neighbours(spark):
 
 
 def test_learned_vectors_bring_together_texts_that_share_no_word(spark, tmp_path):
-    topics = [["heap", "leak", "speicher", "swap", "dump", "mémoire"], ["lock", "query", "abfrage", "pool", "index", "requête"]]
+    topics = [
+        ["heap", "leak", "speicher", "swap", "dump", "mémoire"],
+        ["lock", "query", "abfrage", "pool", "index", "requête"],
+    ]
     random = np.random.default_rng(0)
-    bodies = ["heap leak", "speicher mémoire", "abfrage requête", "!!"] + [" ".join(random.choice(topics[n % 2], 4)) for n in range(60)]
+    bodies = ["heap leak", "speicher mémoire", "abfrage requête", "!!"] + [
+        " ".join(random.choice(topics[n % 2], 4)) for n in range(60)
+    ]
     data_dir = deliver(tmp_path, wiki_pages=[page(n, 0, body) for n, body in enumerate(bodies)])
-    vectors = {row["page_id"]: np.array(row["embedding"]) for row in jobs.embed_sections_semantic(spark, data_dir).collect()}
+    vectors = {
+        row["page_id"]: np.array(row["embedding"]) for row in jobs.embed_sections_semantic(spark, data_dir).collect()
+    }
     assert vectors[0] @ vectors[1] > 0.8 and vectors[0] @ vectors[2] < 0.4 and not vectors[3].any()
 
 
@@ -90,7 +121,9 @@ def cpu_incident(spark, tmp_path) -> str:
     ticket = {"service": "api", "started_at": at(), "summary": "CPU spike troubleshooting", "embedding": [1.0] * 32}
     return deliver(
         tmp_path,
-        wiki_pages=[page(1, 0, "# Disks\nFree some space\n# Processor\nAfter a CPU spike, profile the workers", **about)],
+        wiki_pages=[
+            page(1, 0, "# Disks\nFree some space\n# Processor\nAfter a CPU spike, profile the workers", **about)
+        ],
         incident_tickets=[ticket | {"incident_id": "INC-1"}, {"incident_id": "INC-2", "started_at": at()}],
         service_catalog=[{"service": "api", "service_group": "core"}],
         context_events=[],

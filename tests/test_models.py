@@ -56,7 +56,11 @@ def test_isolation_scores_ignore_row_order_and_labels(spark, fleet, fleet_dir, t
 
 def test_a_service_forest_ignores_other_services_and_sharding(spark, crowded, fleet, fleet_dir, tmp_path):
     own, few = ([row for row in fleet["apm_samples"] if row["service"] == name] for name in ("api", "db"))
-    alone = jobs.random_cut_forest_scores(crowded, deliver(tmp_path, apm_samples=own[::-1] + few[:49])).toArrow().to_pylist()
+    alone = (
+        jobs.random_cut_forest_scores(crowded, deliver(tmp_path, apm_samples=own[::-1] + few[:49]))
+        .toArrow()
+        .to_pylist()
+    )
     together = jobs.random_cut_forest_scores(spark, fleet_dir).filter("service = 'api' AND score > 0")
     assert_same_rows([row for row in alone if row["service"] == "api"], together)
     assert {row["score"] for row in alone if row["service"] == "db"} == {None}
@@ -75,7 +79,10 @@ def test_every_family_votes_as_its_own_detector_would(spark, tmp_path):
     judged = set(points["event_id"][points.groupby(["service", "metric_name"]).cumcount() >= 10])
     outliers = flagged("zscore_outliers")
     assert voted("statistical") == set(outliers["event_id"])
-    assert voted("rule") == {*flagged("threshold_breaches")["event_id"], *flagged("spike_ratio_points")["event_id"]} & judged
+    assert voted("rule") == {
+        *flagged("threshold_breaches")["event_id"],
+        *flagged("spike_ratio_points")["event_id"],
+    } & judged
     assert len(voted("ml")) <= 0.05 * len(judged)
     assert outliers["event_id"][outliers["zscore"].abs() > 10].isin(voted("ml")).mean() > 0.95
 
@@ -86,7 +93,9 @@ def test_every_family_votes_as_its_own_detector_would(spark, tmp_path):
         assert all(verdict["flagged"] == bool(verdict["reason"]) for verdict in stored["verdicts"].values())
 
 
-@pytest.mark.parametrize("slots", [np.arange(36), np.r_[5:60, 5000:5040], np.arange(0, 300, 2)], ids=["short", "gap", "sparse"])
+@pytest.mark.parametrize(
+    "slots", [np.arange(36), np.r_[5:60, 5000:5040], np.arange(0, 300, 2)], ids=["short", "gap", "sparse"]
+)
 def test_stl_separates_a_line_a_pattern_and_a_spike(slots):
     values = 20 + 0.25 * slots + PATTERN[slots % 12]
     trend, season = seasonal.decompose(slots, values, 12)
@@ -99,7 +108,11 @@ def test_stl_separates_a_line_a_pattern_and_a_spike(slots):
 def test_seasonal_outliers_flag_only_the_spike(spark, tmp_path):
     spiked = 50 + np.arange(72) + np.tile(PATTERN, 6)
     spiked[40], spiked[20:25] = 900, np.nan
-    found = frame(jobs.seasonal_residual_outliers(spark, series_table(tmp_path, spiked=spiked, flat=np.ones(36), short=np.ones(35))))
+    found = frame(
+        jobs.seasonal_residual_outliers(
+            spark, series_table(tmp_path, spiked=spiked, flat=np.ones(36), short=np.ones(35))
+        )
+    )
     assert found["service"].value_counts().to_dict() == {"spiked": 67, "flat": 36}
     assert found[found["flagged"]]["bucket_start"].tolist() == [at(200)]
     assert (found["trend"] + found["seasonal"] + found["residual"]).tolist() == pytest.approx(found["value"].tolist())
@@ -108,11 +121,17 @@ def test_seasonal_outliers_flag_only_the_spike(spark, tmp_path):
 def test_saliency_matches_a_direct_fourier_transform(spark, tmp_path):
     values = np.random.default_rng(0).normal(10, 1, 50)
     values[30], values[8:12] = 60, np.nan
-    found = frame(jobs.spectral_residual_saliency(spark, series_table(tmp_path, noisy=values, flat=np.ones(50), short=values[:23])))
+    found = frame(
+        jobs.spectral_residual_saliency(
+            spark, series_table(tmp_path, noisy=values, flat=np.ones(50), short=values[:23])
+        )
+    )
     basis = np.exp(-2j * np.pi * np.outer(np.arange(50), np.arange(50)) / 50)
     spectrum = basis @ pd.Series(values).ffill().to_numpy()
     local = np.array([np.prod(np.abs(spectrum[[k - 1, k, (k + 1) % 50]]) + 1e-8) ** (1 / 3) for k in range(50)])
-    assert found.sort_values("bucket_start")["saliency"].tolist() == pytest.approx(np.abs(basis.conj() @ (spectrum / local)) / 50)
+    assert found.sort_values("bucket_start")["saliency"].tolist() == pytest.approx(
+        np.abs(basis.conj() @ (spectrum / local)) / 50
+    )
     assert found[found["flagged"]]["bucket_start"].tolist() == [at(150)]
 
 
@@ -146,7 +165,9 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_plain_runs(spark):
     assert found["cluster_id"].nunique() == 8 and (nearest == found["cluster_id"]).mean() >= 0.97
     assert total <= 1.25 * min(map(lloyd, range(10)))
 
-    reviews = sorted(read_input(data_dir, "operator_feedback"), key=lambda row: (row["submitted_at"], row["feedback_id"]))
+    reviews = sorted(
+        read_input(data_dir, "operator_feedback"), key=lambda row: (row["submitted_at"], row["feedback_id"])
+    )
     reasons = {row["incident_id"]: row["is_false_positive"] is False and row["reason"] for row in reviews}
     for name, members in found.groupby("cluster_id"):
         counts = Counter(sorted(filter(None, map(reasons.get, members["incident_id"]))))

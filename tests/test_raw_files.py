@@ -29,12 +29,14 @@ SLOW = {
     "status_code": 500,
 }
 HEADER = ",".join(SLOW)
+ODD_LINES = '{"cut": \n\n[1]\n{"a":1} x\n{"a":1}]\n{"a":1,"a":2}\n{"n":NaN}'
+ODD_ROWS = 't,auth-service,INFO,"two\r\n\n""lines""",02500\nt,auth-service,INFO,m,2500.5,1\n1,2,3,4,5,6,7'
 
 ODD_FILES = {
-    "raw/a b+c/mixed.csv": f'\n {json.dumps(SLOW)}\r\n{{"cut": \n\n[1]\n{{"a":1}} x\n{{"a":1}}]\n{{"a":1,"a":2}}\n{{"n":NaN}}',
+    "raw/a b+c/mixed.csv": f"\n {json.dumps(SLOW)}\r\n{ODD_LINES}",
     "raw/x/raw/pretty.json": json.dumps(SLOW, indent=1),
     "in/1/same.log": json.dumps(SLOW | {"message": None, "client.kind": {"deep": [1]}}),
-    "in/2/same.log": f'\n{HEADER}\r\nt,auth-service,INFO,"two\r\n\n""lines""",02500\nt,auth-service,INFO,m,2500.5,1\n1,2,3,4,5,6,7',
+    "in/2/same.log": f"\n{HEADER}\r\n{ODD_ROWS}",
     "raw/twice.csv": 'a,b,a\n1,x"y,3\n"p"q,,\n""\n"never closed\n,',
     "raw/long.jsonl": "\n".join(json.dumps(SLOW | {"response_time_ms": 3000 - n}) for n in range(70)),
     "raw/blank.txt": " \n",
@@ -181,7 +183,15 @@ def test_a_watched_folder_reports_each_file(spark, tmp_path):
 
 
 def test_schema_crawl_counts_fields_by_format_and_type(spark, files, tmp_path):
-    names = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+    names = {
+        type(None): "null",
+        bool: "boolean",
+        int: "number",
+        float: "number",
+        str: "string",
+        list: "array",
+        dict: "object",
+    }
     records, objects = Counter(), Counter()
     for file_format, found in map(parse, files.values()):
         kinds = [(file_format, name, names[type(value)]) for record in found for name, value in record.items()]
@@ -199,7 +209,11 @@ def test_rule_outcomes_follow_dynamic_comparison(spark, files, tmp_path):
         except (KeyError, TypeError):
             return False
 
-    unusual = [Comparison("status_code", "~", 200), Comparison("message", "==", None), Comparison("client.kind", "!=", "x")]
+    unusual = [
+        Comparison("status_code", "~", 200),
+        Comparison("message", "==", None),
+        Comparison("client.kind", "!=", "x"),
+    ]
     rules, records = [*jobs.TRIAL_RULES, *unusual], [record for body in files.values() for record in parse(body)[1]]
     kept = [sum(holds(rule, record) for record in records) for rule in rules]
     outcomes = jobs.filter_rule_outcomes(spark, deliver(tmp_path, raw_objects=as_table(files)), rules).collect()
@@ -207,7 +221,12 @@ def test_rule_outcomes_follow_dynamic_comparison(spark, files, tmp_path):
 
 
 def test_null_absent_and_mistyped_fields_differ(spark):
-    kept = {"as_is": {}, "null_status": {"status_code": None}, "text_status": {"status_code": "200"}, "null_message": {"message": None}}
+    kept = {
+        "as_is": {},
+        "null_status": {"status_code": None},
+        "text_status": {"status_code": "200"},
+        "null_message": {"message": None},
+    }
     rejected = {
         "at_the_limit": {"response_time_ms": 2000},
         "text_time": {"response_time_ms": "2500"},
@@ -217,17 +236,36 @@ def test_null_absent_and_mistyped_fields_differ(spark):
     }
     records = {name: SLOW | change for name, change in (kept | rejected).items()}
     records |= {f"no_{absent}": {name: value for name, value in SLOW.items() if name != absent} for absent in SLOW}
-    objects = spark.createDataFrame([(name, json.dumps(record).encode()) for name, record in records.items()], ["object_key", "body"])
+    objects = spark.createDataFrame(
+        [(name, json.dumps(record).encode()) for name, record in records.items()], ["object_key", "body"]
+    )
     survivors = filters.filter_records(object_records(objects, whole_file_bytes=150), FilterSettings())
     assert {row["object_key"] for row in survivors.select("object_key").collect()} == kept.keys()
 
 
 def test_typed_records_accept_aliases_and_null_what_does_not_fit(spark, tmp_path):
     lines = [
-        {"timestamp": "2025-01-30T07:00:00+07:00", "service": " Auth ", "severity": None, "level": "warn", "latency_ms": "2.5", "status": 200.0},
-        {"timestamp": "not set", "service": 7, "severity": " ", "response_time_ms": True, "latency_ms": 1, "status_code": 200.5},
+        {
+            "timestamp": "2025-01-30T07:00:00+07:00",
+            "service": " Auth ",
+            "severity": None,
+            "level": "warn",
+            "latency_ms": "2.5",
+            "status": 200.0,
+        },
+        {
+            "timestamp": "not set",
+            "service": 7,
+            "severity": " ",
+            "response_time_ms": True,
+            "latency_ms": 1,
+            "status_code": 200.5,
+        },
     ]
-    files = {"a": "\n".join(map(json.dumps, lines)).encode(), "b": b"status_code,response_time_ms,service\n503,-1.5\n,NaN,x\n"}
+    files = {
+        "a": "\n".join(map(json.dumps, lines)).encode(),
+        "b": b"status_code,response_time_ms,service\n503,-1.5\n,NaN,x\n",
+    }
     assert sorted(tuple(row.values()) for row in as_rows(jobs.read_typed_records(spark, land(tmp_path, files)))) == [
         ("a", 1, at(), "auth", "WARN", 2.5, 200),
         ("a", 2, None, None, None, None, None),
@@ -238,5 +276,7 @@ def test_typed_records_accept_aliases_and_null_what_does_not_fit(spark, tmp_path
 
 def test_times_without_an_offset_are_local_to_the_given_zone(spark):
     texts = ["2025-01-30T07:00", "2025-01-30T07:00:00.5Z", "2025-01-30T07:00-0100", "2025-02-30T07:00:00", "2025-01-30"]
-    (row,) = as_rows(spark.range(1).select(F.array(*(parse_iso(F.lit(text), "Asia/Bangkok") for text in texts)).alias("times")))
+    (row,) = as_rows(
+        spark.range(1).select(F.array(*(parse_iso(F.lit(text), "Asia/Bangkok") for text in texts)).alias("times"))
+    )
     assert row["times"] == [at(), datetime(2025, 1, 30, 7, 0, 0, 500000, UTC), at(hours=8), None, None]

@@ -60,22 +60,44 @@ def test_every_kind_of_rule_fires_and_obeys_its_actions(spark, fleet_dir, tmp_pa
 
 
 def test_an_escalated_incident_is_queued_only_for_its_new_destinations(spark, tmp_path):
-    catalog = [{"service": "api", "routes": [{"channel": "email", "target": "team"}], "on_call": [{"engineer": "bo", "starts_at": at()}]}]
+    catalog = [
+        {
+            "service": "api",
+            "routes": [{"channel": "email", "target": "team"}],
+            "on_call": [{"engineer": "bo", "starts_at": at()}],
+        }
+    ]
     for severity in ("medium", "high"):
-        ticket = {"incident_id": 'I "1"', "service": "api", "severity": severity, "summary": "slow", "detected_at": at()}
+        ticket = {
+            "incident_id": 'I "1"',
+            "service": "api",
+            "severity": severity,
+            "summary": "slow",
+            "detected_at": at(),
+        }
         data_dir = deliver(tmp_path / severity, incident_tickets=[ticket], service_catalog=catalog, wiki_pages=[])
         queued = as_rows(dispatch_alerts(spark, data_dir, str(tmp_path / "out")))
     assert sorted(alert["target"] for alert in queued) == ["#alerts", "#notifications", "team", "ticket"]
     assert len({alert["idempotency_key"] for alert in queued}) == 4
     for alert in queued:
-        assert json.loads(alert["payload"]).items() >= {"incident_id": 'I "1"', "summary": "slow", "engineer": "bo"}.items()
+        assert json.loads(alert["payload"]).items() >= {
+            "incident_id": 'I "1"',
+            "summary": "slow",
+            "engineer": "bo",
+        }.items()
 
 
 @pytest.fixture
 def bad_deploy(spark, tmp_path) -> str:
     """A deploy, and twenty minutes later high CPU and memory with database errors."""
     samples = [
-        dict(event_id=100 * kind + n, ts=at(n), service="api", metric_name=metric, value=99.0 if n >= 40 else 30.0 + n % 3)
+        dict(
+            event_id=100 * kind + n,
+            ts=at(n),
+            service="api",
+            metric_name=metric,
+            value=99.0 if n >= 40 else 30.0 + n % 3,
+        )
         for kind, metric in enumerate(["cpu", "memory"])
         for n in range(42)
     ]
@@ -84,7 +106,9 @@ def bad_deploy(spark, tmp_path) -> str:
         metric_samples=samples,
         context_events=[{"context_id": 7, "kind": "deploy", "service": "api", "title": "v2", "starts_at": at(20)}],
         app_logs=[log_line(1, 41 / 1440, level="error", status=503, message="database query timed out")],
-        wiki_pages=[{"page_id": 1, "crawl_date": at().date(), "space": "runbooks", "url": "wiki/api", "labels": ["api"]}],
+        wiki_pages=[
+            {"page_id": 1, "crawl_date": at().date(), "space": "runbooks", "url": "wiki/api", "labels": ["api"]}
+        ],
         incident_tickets=[{"incident_id": "INC-1", "service": "api", "started_at": at(40)}],
         monitor_signals=[{"service": "api", "metric_name": "cpu", "ts": at(45), "flagged": True}],
         service_catalog=[],
@@ -109,7 +133,9 @@ def test_a_prompt_names_its_incident_and_every_keyword(spark, bad_deploy):
 def test_rerunning_a_date_of_logs_replaces_only_that_date(spark, tmp_path):
     runs = {"first": [log_line(1, 1), log_line(2, 2), log_line(3, None)], "second": [log_line(4, 2), log_line(3, None)]}
     for name, logs in runs.items():
-        stored = lake.etl_logs_to_transformed(spark, deliver(tmp_path / name, app_logs=logs, service_catalog=[]), str(tmp_path))
+        stored = lake.etl_logs_to_transformed(
+            spark, deliver(tmp_path / name, app_logs=logs, service_catalog=[]), str(tmp_path)
+        )
     assert sorted(row["log_id"] for row in stored.collect()) == [1, 4]
     assert pq.read_table(tmp_path / "rejected/logs")["log_id"].to_pylist() == [3]
     assert (tmp_path / "transformed/logs/date=2025-01-31/service=api").is_dir()
@@ -119,7 +145,9 @@ def test_rerunning_a_date_of_logs_replaces_only_that_date(spark, tmp_path):
 def test_the_catalog_sees_partitions_that_are_added_later(spark, tmp_path):
     for day in (1, 2):
         data_dir = deliver(tmp_path / f"day{day}", app_logs=[log_line(day, day)], metric_samples=[], apm_samples=[])
-        answer = lake.catalog_and_query_lake(spark, data_dir, str(tmp_path / "out"), "SELECT count(DISTINCT day) FROM {logs}")
+        answer = lake.catalog_and_query_lake(
+            spark, data_dir, str(tmp_path / "out"), "SELECT count(DISTINCT day) FROM {logs}"
+        )
         assert answer.first()[0] == day
 
 
@@ -146,14 +174,19 @@ def test_the_metric_load_reads_only_new_files_and_merges_late_rows(spark, tmp_pa
 
 def test_archiving_survives_a_broken_run_a_repeat_and_late_rows(spark, tmp_path):
     def add_to_live(name: str, logs: list[dict]):
-        dated = read_table(spark, deliver(tmp_path / name, app_logs=logs), "app_logs").withColumn("day", F.to_date("ts"))
+        dated = (
+            read_table(spark, deliver(tmp_path / name, app_logs=logs), "app_logs")
+            .withColumn("day", F.to_date("ts"))
+        )
         dated.write.mode("append").partitionBy("day").parquet(str(tmp_path / "live"))
         return TieredTable(str(tmp_path / "live"), dated.schema, OutputFolder(spark, str(tmp_path / "out")))
 
     def tiers() -> list[list[int]]:
         return [sorted(row["log_id"] for row in tier.collect()) for tier in (table.archived(), table.live())]
 
-    table = add_to_live("first", [log_line(1, 1), log_line(1, 1), log_line(2, 2), log_line(3, 3), log_line(4, 4), log_line(5, None)])
+    table = add_to_live(
+        "first", [log_line(1, 1), log_line(1, 1), log_line(2, 2), log_line(3, 3), log_line(4, 4), log_line(5, None)]
+    )
     table.archive(keep_days=1)
     (tmp_path / "out/archive/rows/run=1/_SUCCESS").unlink()
     assert tiers() == [[], [1, 1, 2, 3, 4, 5]]

@@ -94,7 +94,9 @@ def test_live_vote_agrees_with_the_batch_vote(spark, fleet, tmp_path):
     for part in by_arrival(punctual, 1482):
         data_dir = deliver(tmp_path, metric_samples=part)
     live = jobs.stream_confirmed_anomalies(spark, data_dir, settings=Settings(stream=StreamSettings(files_per_batch=1)))
-    batch = as_rows(detect_and_confirm_anomalies(spark, data_dir).withColumnRenamed("timestamp", "ts").select(*live.columns))
+    batch = as_rows(
+        detect_and_confirm_anomalies(spark, data_dir).withColumnRenamed("timestamp", "ts").select(*live.columns)
+    )
     assert batch
     assert_same_rows(live, batch)
 
@@ -130,7 +132,9 @@ def test_each_diagnosed_alert_is_queued_once(resume, fleet, tmp_path):
     queued = resume(jobs.stream_incidents_to_outbox, incident_tickets=[tickets[:70], tickets[70:]])
     assert_matches_sql(queued, "diagnosed_alert_channels", tmp_path)
     for alert in queued:
-        assert json.loads(alert["payload"]).items() >= {name: alert[name] for name in ("incident_id", "cause", "runbook_url")}.items()
+        assert json.loads(alert["payload"]).items() >= {
+            name: alert[name] for name in ("incident_id", "cause", "runbook_url")
+        }.items()
     assert len(json_rows(tmp_path / "out/anomalies-rca")) == len(json_rows(tmp_path / "out/events")) == len(tickets)
 
 

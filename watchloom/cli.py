@@ -20,12 +20,16 @@ _PARSERS = {str: str, str | None: str, int: int, float: float, Settings: Setting
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of a ``plans`` subpackage whose first parameter is the session."""
-    modules = (importlib.import_module(f"{plans.__name__}.{stage.name}.jobs") for stage in pkgutil.iter_modules(plans.__path__))
+    modules = (
+        importlib.import_module(f"{plans.__name__}.{stage.name}.jobs") for stage in pkgutil.iter_modules(plans.__path__)
+    )
     return {
         name: job
         for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_") and "spark" in inspect.signature(job).parameters
+        if job.__module__ == module.__name__ and not name.startswith(
+            "_"
+        ) and "spark" in inspect.signature(job).parameters
     }
 
 
@@ -44,7 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, action="store_true")
             elif parameter.annotation in _PARSERS:
                 required = parameter.default is parameter.empty
-                command.add_argument(option, type=_PARSERS[parameter.annotation], required=required, default=argparse.SUPPRESS)
+                command.add_argument(
+                    option, type=_PARSERS[parameter.annotation], required=required, default=argparse.SUPPRESS
+                )
     return parser
 
 

@@ -71,7 +71,10 @@ def train_anomaly_classifier(
     examples = materialize(in_fixed_order(train, "sample_id").selectExpr(*APM_MEASURES, "int(is_anomaly) AS label"))
     if examples.isEmpty():
         return TunedModel(_undecided(), {"cutoff": 0.5})
-    forests = (RandomForestClassifier(numTrees=30, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=0) for depth in depths)
+    forests = (
+        RandomForestClassifier(numTrees=30, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=0)
+        for depth in depths
+    )
     models = fit_all([(Pipeline(stages=[assembler, forest]), examples) for forest in forests])
     trials = [best_cutoff(with_probability(validation, model, "score"), max_false_rate) for model in models]
     best = max(range(len(models)), key=lambda index: trials[index][1])
@@ -96,7 +99,9 @@ def ticket_traits(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
         "symptom_count": F.size(symptoms),
     }
     tokens = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in attributes.items()))
-    return with_catalog(tickets, catalog, "environment").select("incident_id", F.concat(tokens, symptoms).alias("traits"))
+    return with_catalog(tickets, catalog, "environment").select(
+        "incident_id", F.concat(tokens, symptoms).alias("traits")
+    )
 
 
 def train_false_alarm_model(

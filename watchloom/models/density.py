@@ -51,7 +51,10 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
         core_contacts.select(*_LINK, "own.*").join(cores, list(_SITE), "left_semi").select(*_LINK),
         _touching_dense_cells(sites.filter("dense"), side, radius),
     ]
-    components = connected_components(materialize(union_all(links).distinct()), "scope").toDF("scope", "cell", "component")
+    components = (
+        connected_components(materialize(union_all(links).distinct()), "scope")
+        .toDF("scope", "cell", "component")
+    )
     components = materialize(components)
     members = cores.join(components, ["scope", "cell"])
     names = members.groupBy("scope", "component").agg(F.min("first_id").alias("cluster_id"))
@@ -74,7 +77,9 @@ def _within(dx: Column, dy: Column, radius: float) -> Column:
 
 def _in_cells_around(rows: DataFrame) -> DataFrame:
     for axis in ("column", "row"):
-        rows = rows.withColumn(axis, F.expr(f"explode(array_distinct(transform(sequence(-2, 2), step -> `{axis}` + step)))"))
+        rows = rows.withColumn(
+            axis, F.expr(f"explode(array_distinct(transform(sequence(-2, 2), step -> `{axis}` + step)))")
+        )
     return rows
 
 
@@ -92,8 +97,11 @@ def _touching_dense_cells(sites: DataFrame, side: float, radius: float) -> DataF
     def boxes(level: int) -> DataFrame:
         """Each cell's sites in boxes, whose ``path`` names the enclosing boxes as well."""
         path = F.expr(f"array({', '.join(box_key(outer) for outer in range(level + 1))}) AS path")
-        outermost = ", ".join(f"{end}_by(struct(x, y), {axis})" for end in ("min", "max") for axis in ("x", "y", "x + y", "x - y"))
-        shape = f"struct(min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1, array_distinct(array({outermost})) AS rim)"
+        outermost = ", ".join(
+            f"{end}_by(struct(x, y), {axis})" for end in ("min", "max") for axis in ("x", "y", "x + y", "x - y")
+        )
+        bounds = "min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1"
+        shape = f"struct({bounds}, array_distinct(array({outermost})) AS rim)"
         return sites.groupBy(*_CELL, "cell", path).agg(F.expr(shape).alias("box"))
 
     def as_end(rows: DataFrame, end: str, *more: str) -> DataFrame:
@@ -103,7 +111,9 @@ def _touching_dense_cells(sites: DataFrame, side: float, radius: float) -> DataF
         return F.expr(f"greatest(source_box.{axis}0 - target_box.{axis}1, target_box.{axis}0 - source_box.{axis}1, 0d)")
 
     rims_touch = F.exists(
-        "source_box.rim", lambda a: F.exists("target_box.rim", lambda b: _within(a["x"] - b["x"], a["y"] - b["y"], radius))
+        "source_box.rim", lambda a: F.exists(
+            "target_box.rim", lambda b: _within(a["x"] - b["x"], a["y"] - b["y"], radius)
+        )
     )
     source, target = (as_end(boxes(0), end, "column", "row") for end in ("source", "target"))
     pairs = _in_cells_around(source).join(target, list(_CELL)).filter("source < target")

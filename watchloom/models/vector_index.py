@@ -47,7 +47,9 @@ def _centroids(documents: DataFrame, cells: int) -> np.ndarray:
         return pd.DataFrame({"vector": list(centroids)})
 
     sample = _lowest_hashes(documents, "doc_id", cells * _SAMPLE_PER_CELL)
-    return np.array(sample.groupBy().applyInPandas(spherical_k_means, "vector ARRAY<DOUBLE>").toArrow()["vector"].to_pylist())
+    return np.array(
+        sample.groupBy().applyInPandas(spherical_k_means, "vector ARRAY<DOUBLE>").toArrow()["vector"].to_pylist()
+    )
 
 
 def _cells_to_search(centroids: np.ndarray, probes: int, sizes: np.ndarray, at_least: int) -> Column:
@@ -55,13 +57,15 @@ def _cells_to_search(centroids: np.ndarray, probes: int, sizes: np.ndarray, at_l
 
     def choose(vectors: pd.Series) -> pd.Series:
         by_nearness = ((-centroids @ direction).argsort(kind="stable") for direction in _directions(vectors))
-        return pd.Series([cells[: max(probes, sizes[cells].cumsum().searchsorted(at_least) + 1)] for cells in by_nearness])
+        return pd.Series(
+            [cells[: max(probes, sizes[cells].cumsum().searchsorted(at_least) + 1)] for cells in by_nearness]
+        )
 
     return F.pandas_udf(choose, "array<bigint>")("vector")
 
 
 def approximately_nearest(queries: DataFrame, documents: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
-    """Like :func:`watchloom.operators.search.nearest` without scopes, finding about ``recall`` of the true neighbours."""
+    """Like :func:`nearest` without scopes, finding about ``recall`` of the true neighbours."""
 
     def exactly(asking: DataFrame, offered: DataFrame) -> DataFrame:
         return nearest(asking.withColumn("scope", F.lit(0)), offered.withColumn("scope", F.lit(0)), count)
@@ -84,7 +88,9 @@ def approximately_nearest(queries: DataFrame, documents: DataFrame, count: int,
     probes = (
         exactly(trial, documents)
         .join(filed.select("doc_id", "scope"), "doc_id")
-        .join(trial.select("query_id", _cells_to_search(centroids, len(centroids), sizes, 0).alias("cells")), "query_id")
+        .join(
+            trial.select("query_id", _cells_to_search(centroids, len(centroids), sizes, 0).alias("cells")), "query_id"
+        )
         .agg(F.ceil(F.percentile(F.array_position("cells", F.col("scope")), recall)))
         .first()[0]
     )

@@ -9,7 +9,7 @@ from watchloom.functions.columns import all_of, as_sorted_set, lookup, or_empty,
 from watchloom.functions.hashing import JSON_OPTIONS
 from watchloom.functions.times import HOUR, MINUTE, bucket_start, micros, micros_between
 from watchloom.operators.cleaning import with_catalog
-from watchloom.operators.groups import Groups, Total, first_row, top_rows
+from watchloom.operators.groups import Groups, Total, first_row, top_rows, with_key_in
 from watchloom.operators.temporal import totals_as_of
 from watchloom.settings import Route
 
@@ -58,7 +58,11 @@ def route(alerts: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """One row per alert and destination: the default ones, and the matching ones of a ``routes`` column, if any."""
     destinations = default_destinations(routes)
     if "routes" in alerts.columns:
-        facts = {"severity": F.col("severity"), "incident_type": F.col("incident_type"), "business_hours": in_business_hours()}
+        facts = {
+            "severity": F.col("severity"),
+            "incident_type": F.col("incident_type"),
+            "business_hours": in_business_hours(),
+        }
 
         def applies(extra: Column) -> Column:
             conditions = (extra[name].isNull() | (extra[name] == fact) for name, fact in facts.items())
@@ -83,7 +87,9 @@ def payload(details: Sequence[str]) -> Column:
         return F.to_json(F.struct("incident_id", "service", "severity", "summary", *details, *fields), JSON_OPTIONS)
 
     shapes = {
-        "slack": message(channel=target, text=F.concat_ws("\n", title, text), actions=F.lit(["acknowledge", "resolve"])),
+        "slack": message(
+            channel=target, text=F.concat_ws("\n", title, text), actions=F.lit(["acknowledge", "resolve"])
+        ),
         "pagerduty": message(
             routing_key=target,
             event_action=F.lit("trigger"),
@@ -100,7 +106,7 @@ def enrich(tickets: DataFrame, catalog: DataFrame, runbooks: DataFrame, feedback
     """Each ticket's team, engineer, most specific runbook, and the cause last confirmed for its kind of incident."""
     kind, freshest = ["service", "incident_type"], [F.desc("updated_at"), "page_id"]
     general = first_row(runbooks, ["service"], freshest).selectExpr("service", "url AS general_url")
-    about_types = runbooks.selectExpr("page_id", "service AS incident_type").join(tickets, "incident_type", "left_semi")
+    about_types = with_key_in(runbooks.selectExpr("page_id", "service AS incident_type"), tickets, "incident_type")
     specific = first_row(runbooks.join(about_types, "page_id"), kind, freshest).selectExpr(*kind, "url AS specific_url")
     confirmed = (
         feedback.filter("NOT is_false_positive AND reason IS NOT NULL")
@@ -156,7 +162,9 @@ def unanswered(
 
 def state_changes(actions: DataFrame) -> DataFrame:
     """The actions that set an alert's ``state``. Redelivered copies are still among them."""
-    return actions.filter(F.col("action_type").isin(*STATE_AFTER)).withColumn("state", lookup("action_type", STATE_AFTER))
+    return actions.filter(F.col("action_type").isin(*STATE_AFTER)).withColumn(
+        "state", lookup("action_type", STATE_AFTER)
+    )
 
 
 def time_in_states(tickets: DataFrame, actions: DataFrame, now: Column) -> DataFrame:
@@ -178,18 +186,3 @@ def time_in_states(tickets: DataFrame, actions: DataFrame, now: Column) -> DataF
         .groupBy("incident_id")
         .agg(F.expr("max(state) FILTER (WHERE until IS NULL) AS state"), *durations)
     )
-
-
-def current_status(changes: DataFrame) -> DataFrame:
-    """One status row per incident from its distinct :func:`state_changes`, in whatever order they came."""
-    return (
-        changes.groupBy("incident_id")
-        .agg(
-            F.max(F.struct("ts", "action_id", "state", "actor")).alias("last"),
-            F.expr("min(ts) FILTER (WHERE state = 'acknowledged') AS first_acknowledged_at"),
-            F.count("*").alias("actions"),
-        )
-        .selectExpr(
-            "incident_id", "last.state", "last.ts AS updated_at", "last.actor AS updated_by", "first_acknowledged_at", "actions"
-        )
-    )

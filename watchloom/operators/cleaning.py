@@ -34,7 +34,10 @@ def complete_samples(apm_samples: DataFrame, *columns: str) -> DataFrame:
 
 def with_catalog(rows: DataFrame, catalog: DataFrame, *attributes: str, on: str = "service") -> DataFrame:
     """Add catalog ``attributes`` of the service in column ``on``. Spark broadcasts the catalog while it is small."""
-    return rows.join(catalog.select(F.col("service").alias(on), *attributes), on, "left").select(*rows.columns, *attributes)
+    return (
+        rows.join(catalog.select(F.col("service").alias(on), *attributes), on, "left")
+        .select(*rows.columns, *attributes)
+    )
 
 
 def convert_units(points: DataFrame) -> DataFrame:
@@ -67,7 +70,9 @@ def unify_logs(logs: DataFrame, catalog: DataFrame) -> DataFrame:
 def unify_apm(apm_samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """One point per sample and finite measure."""
     measures = (f"double({name}) AS {name}" for name in APM_MEASURES)
-    samples = apm_samples.filter(is_placed()).selectExpr("sample_id", "ts AS timestamp", "service AS service_id", *measures)
+    samples = apm_samples.filter(is_placed()).selectExpr(
+        "sample_id", "ts AS timestamp", "service AS service_id", *measures
+    )
     return (
         with_catalog(samples.distinct(), catalog, "environment", on="service_id")
         .unpivot(["sample_id", "timestamp", "service_id", "environment"], list(APM_MEASURES), "metric_name", "value")

@@ -25,7 +25,9 @@ def _pearson(x: str, y: str) -> list[Column]:
 def within_services(buckets: DataFrame) -> DataFrame:
     """Pearson's coefficient for each two metrics of one service."""
     first, second = (
-        buckets.selectExpr("service", "bucket_start", f"metric_name AS metric_{side}", f"value AS {side}") for side in "ab"
+        buckets.selectExpr(
+            "service", "bucket_start", f"metric_name AS metric_{side}", f"value AS {side}"
+        ) for side in "ab"
     )
     return (
         first.join(second, ["service", "bucket_start"])
@@ -37,7 +39,7 @@ def within_services(buckets: DataFrame) -> DataFrame:
 
 
 def best_lags(buckets: DataFrame, calls: DataFrame, step: timedelta, max_lag: int) -> DataFrame:
-    """For each call, the shift at which one metric of caller and callee correlates best; positive if the callee leads."""
+    """For each call, the shift at which caller and callee correlate best; positive if the callee leads."""
     slot = f"unix_micros(bucket_start) div {micros(step)}"
     callers = buckets.selectExpr("service AS caller", f"{slot} AS slot", "value AS follower")
     callees = buckets.selectExpr("*", f"explode(sequence({-max_lag}, {max_lag})) AS lag_steps").selectExpr(

@@ -32,7 +32,9 @@ ERROR_REMEDIES = {
 SUSPICION = {"deepest_failure": 40, "first_failure": 25, "recent_change": 20, "error_logs": 15}
 
 
-def find_causes(tickets: DataFrame, context_events: DataFrame, logs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def find_causes(
+    tickets: DataFrame, context_events: DataFrame, logs: DataFrame, catalog: DataFrame | None = None
+) -> DataFrame:
     """Add ``cause``, and for each possible cause a column of that name with a row that shows it, or null.
 
     Failing dependencies are looked for only if a ``catalog`` is given.
@@ -52,7 +54,10 @@ def find_causes(tickets: DataFrame, context_events: DataFrame, logs: DataFrame,
         found.append(clues(failing, "'dependency'", "earlier_id", "service"))
     latest = (F.max(F.when(F.col("cause") == cause, F.col("clue"))).alias(cause) for cause in CAUSE_CONFIDENCE)
     cause = F.coalesce(*(F.when(present(cause), cause) for cause in CAUSE_CONFIDENCE), F.lit("unknown"))
-    return tickets.join(union_all(found).groupBy("incident_id").agg(*latest), "incident_id", "left").withColumn("cause", cause)
+    return (
+        tickets.join(union_all(found).groupBy("incident_id").agg(*latest), "incident_id", "left")
+        .withColumn("cause", cause)
+    )
 
 
 def explain(diagnosed: DataFrame) -> DataFrame:
@@ -75,7 +80,9 @@ def explain(diagnosed: DataFrame) -> DataFrame:
         "dependency": F.format_string("Resolve %s of %s first", "dependency.subject", "dependency.detail"),
         "errors": F.format_string("Read the error log from line %s", "errors.subject"),
     }
-    remedy = F.coalesce(*(F.when(F.col("errors.detail").rlike(pattern), text) for pattern, text in ERROR_REMEDIES.items()))
+    remedy = F.coalesce(
+        *(F.when(F.col("errors.detail").rlike(pattern), text) for pattern, text in ERROR_REMEDIES.items())
+    )
     citations = F.array(
         cite("deploy", "Deploy %s at %s: %s"),
         cite("config", "Configuration change %s at %s: %s"),
@@ -103,7 +110,9 @@ def reports(
 ) -> DataFrame:
     """The full report on each ticket, with the services within two calls and the runbooks of its service."""
     errors = evidence.error_lines(logs, "log_id").distinct()
-    counts = totals_in_band(evidence.starts(tickets), errors, ["service"], AROUND_START, error_lines=Total("sum", F.lit(1)))
+    counts = totals_in_band(
+        evidence.starts(tickets), errors, ["service"], AROUND_START, error_lines=Total("sum", F.lit(1))
+    )
     nearby = topology.both_directions(catalog, tickets, 2).select("service", "reached")
     surroundings = (
         union_all([nearby, runbooks.select("service", "url")])
@@ -115,7 +124,9 @@ def reports(
         .join(counts.select("incident_id", "error_lines").fillna(0), "incident_id")
         .join(surroundings, "service", "left")
         .withColumns({name: or_empty(name) for name in ("blast_radius", "related_docs")})
-        .select("incident_id", "service", "cause", "error_lines", "blast_radius", "related_docs", *EXPLANATION, "started_at")
+        .select(
+            "incident_id", "service", "cause", "error_lines", "blast_radius", "related_docs", *EXPLANATION, "started_at"
+        )
     )
 
 

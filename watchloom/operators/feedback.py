@@ -87,18 +87,25 @@ def f1_score() -> Column:
 
 
 def daily_quality(signals: DataFrame, tickets: DataFrame, feedback: DataFrame) -> DataFrame:
-    judged = signals.filter(present("service", "ts", "flagged")).select("signal_id", "service", "ts", "detector", "flagged")
+    judged = signals.filter(present("service", "ts", "flagged")).select(
+        "signal_id", "service", "ts", "detector", "flagged"
+    )
     by_day = with_truth(judged.distinct(), tickets, feedback).groupBy("detector", F.to_date("ts").alias("day"))
     return by_day.agg(*confusion()).withColumns(rates())
 
 
-def compare_detectors(signals: DataFrame, tickets: DataFrame, feedback: DataFrame, current: str, canary: str) -> DataFrame:
+def compare_detectors(
+    signals: DataFrame, tickets: DataFrame, feedback: DataFrame, current: str, canary: str
+) -> DataFrame:
     """Both detectors' confusion counts on the checks both judged. The canary is promoted if it is nowhere worse."""
     sides = {"old": current, "new": canary}
     flags = (F.bool_or(F.when(F.col("detector") == name, F.col("flagged"))).alias(side) for side, name in sides.items())
     checks = signals.filter(present(*voting.CHECK) & F.col("detector").isin(current, canary)).groupBy(*voting.CHECK)
     shared = with_truth(checks.agg(*flags).filter(present(*sides)), tickets, feedback)
-    counts = (F.struct(F.lit(name).alias("detector"), *confusion(side)).alias(f"{side}_counts") for side, name in sides.items())
+    counts = (
+        F.struct(F.lit(name).alias("detector"), *confusion(side)).alias(f"{side}_counts")
+        for side, name in sides.items()
+    )
     no_worse = "checks > 0 AND new_counts.fp <= old_counts.fp AND new_counts.tp >= old_counts.tp"
     return shared.agg(F.count("*").alias("checks"), *counts).selectExpr(
         "inline(array(old_counts, new_counts))", f"IF({no_worse}, 'promote', 'rollback') AS decision"
@@ -133,7 +140,9 @@ def lowest_safe_limits(
     apm_samples: DataFrame, metrics: Sequence[str], candidates: Sequence[int], max_false_rate: float = 0.05
 ) -> DataFrame:
     """Per service and metric, the lowest candidate that flags under ``max_false_rate`` of the normal samples."""
-    labelled = apm_samples.filter(present("service", "is_anomaly")).select("sample_id", "service", "is_anomaly", *metrics)
+    labelled = apm_samples.filter(present("service", "is_anomaly")).select(
+        "sample_id", "service", "is_anomaly", *metrics
+    )
     values = labelled.distinct().unpivot(["service", "is_anomaly"], list(metrics), "metric_name", "value")
     trials = (
         F.expr(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import union_all
-from watchloom.operators.groups import Groups, map_whole_groups
+from watchloom.operators.groups import Groups, map_whole_groups, with_key_in
 from watchloom.session import materialize
 
 
@@ -23,7 +23,7 @@ def _one_hop_further(paths: DataFrame, edges: DataFrame) -> DataFrame:
 
 def within_hops(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """``(source, target, hops)`` for every other node within ``max_hops`` of a node in the one-column ``sources``."""
-    layers = [edges.filter("source != target").join(sources.toDF("source"), "source", "left_semi")]
+    layers = [with_key_in(edges.filter("source != target"), sources.toDF("source"), "source")]
     while len(layers) < max_hops:
         layers.append(_one_hop_further(layers[-1], edges))
     paths = union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers, start=1))

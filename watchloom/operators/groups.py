@@ -153,7 +153,9 @@ def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, total
     """A parallel prefix scan: totals within each range, merged with the totals of the ranges before it."""
     range_count = 4 * shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the numbering is stored before two branches rely on it.
-    ranged = materialize(rows.repartitionByRange(range_count, *keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(range_count, *keys, *order).withColumn("_range", F.spark_partition_id())
+    )
     ranged = ranged.withColumn("_group", F.struct(*keys))
     part = ["_group", "_range"]
     carried = {f"_before_{name}": total for name, total in totals.items()}
@@ -190,7 +192,16 @@ def _quantiles_by_rank(rows: DataFrame, keys: Sequence[str], value: str, shares:
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which a null key matches a null key."""
     packed = F.struct(*keys)
-    return left.withColumn("_keys", packed).join(right.withColumn("_keys", packed).drop(*keys), "_keys", how).drop("_keys")
+    return (
+        left.withColumn("_keys", packed)
+        .join(right.withColumn("_keys", packed).drop(*keys), "_keys", how)
+        .drop("_keys")
+    )
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``, which are reduced first as Spark cannot split that side."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank") -> DataFrame:

@@ -7,7 +7,7 @@ from watchloom.functions.columns import present
 from watchloom.functions.severity import is_server_error
 from watchloom.operators import topology
 from watchloom.operators.cleaning import is_placed
-from watchloom.operators.groups import Groups, Total
+from watchloom.operators.groups import Groups, Total, with_key_in
 from watchloom.operators.temporal import end_or_never, interval_join, totals_as_of
 from watchloom.session import materialize, max_group_rows
 
@@ -55,7 +55,7 @@ def _count_by_sweep(periods: DataFrame, affected: DataFrame, lines: DataFrame) -
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("begun_before", F.lag("begun", 1, 0).over(window))
 
-    seen = lines.join(affected.join(ranked, "service", "left_semi"), "reached").select("service", "ts", *COUNTED)
+    seen = lines.join(with_key_in(affected, ranked, "service"), "reached").select("service", "ts", *COUNTED)
     starts = ranked.selectExpr("service", "started_at AS ts")
     sightings = (
         totals_as_of(seen, starts, ["service"], "ts", begun=Total("sum", F.lit(1)))

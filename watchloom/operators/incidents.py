@@ -96,7 +96,9 @@ def _stacked_periods(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         Groups.of(changes, keys)
         .running(["started_at"], events=Total("sum", "change"))
         .looking_back(
-            [F.desc("started_at")], 1, lambda rows, window: rows.withColumn("ended_at", F.lag(last_instant).over(window))
+            [F.desc("started_at")], 1, lambda rows, window: rows.withColumn(
+                "ended_at", F.lag(last_instant).over(window)
+            )
         )
         .rows()
         .filter("events > 0")

@@ -91,7 +91,10 @@ def page_profiles(wiki_pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def crawl_changes(wiki_pages: DataFrame) -> DataFrame:
     """The pages that each crawl added, changed or removed. Only hashes of the pages are shuffled."""
-    versions = wiki_pages.select("crawl_date", "page_id", "revision", fingerprint("title", "body").alias("content")).distinct()
+    versions = (
+        wiki_pages.select("crawl_date", "page_id", "revision", fingerprint("title", "body").alias("content"))
+        .distinct()
+    )
     # One row per crawl date.
     crawls = wiki_pages.select("crawl_date").distinct()
     steps = crawls.withColumn("previous_date", F.lag("crawl_date").over(Window.orderBy("crawl_date"))).dropna()
@@ -148,7 +151,11 @@ def service_briefs(catalog: DataFrame, wiki_pages: DataFrame, tickets: DataFrame
     own = runbooks(wiki_pages).select("service", "url", "author")
     borrowed = topology.calls(catalog).join(own.withColumnRenamed("service", "callee"), "callee")
     recent = tickets.filter(F.col("started_at") > shifted(tickets.agg(F.max("started_at")).scalar(), -DAY))
-    facts = [own, borrowed.selectExpr("caller AS service", "url AS callee_url"), recent.select("service", "incident_id")]
+    facts = [
+        own,
+        borrowed.selectExpr("caller AS service", "url AS callee_url"),
+        recent.select("service", "incident_id"),
+    ]
     known = union_all(facts).groupBy("service")
     known = known.agg(
         collect_sorted("url").alias("runbooks"),
@@ -179,5 +186,9 @@ def lesson_entries(tickets: DataFrame, actions: DataFrame, feedback: DataFrame)
     )
     lessons = tickets.join(resolved, "incident_id").join(fixed, "incident_id")
     return lessons.selectExpr(
-        "'incident:' || incident_id AS entry_id", "summary AS title", "service", "reason AS cause", "action_taken AS fix"
+        "'incident:' || incident_id AS entry_id",
+        "summary AS title",
+        "service",
+        "reason AS cause",
+        "action_taken AS fix",
     )

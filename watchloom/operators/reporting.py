@@ -32,7 +32,9 @@ def health_by_period(logs: DataFrame, period: timedelta, period_name: str) -> Da
         F.expr("avg(int(failed)) AS error_rate"),
         F.avg("latency_ms").alias("mean_latency_ms"),
     ]
-    return Groups.of(lines, ["service", period_name]).distinct().summarize(aggregates, "latency_ms", p95_latency_ms=0.95)
+    return Groups.of(lines, ["service", period_name]).distinct().summarize(
+        aggregates, "latency_ms", p95_latency_ms=0.95
+    )
 
 
 def latency_sketches(logs: DataFrame, rank_error: float) -> DataFrame:
@@ -52,7 +54,9 @@ def latency_sketches(logs: DataFrame, rank_error: float) -> DataFrame:
 def availability(logs: DataFrame, objective: Fraction) -> DataFrame:
     """Attainment and error budget per service and day, per service, and overall. ``met`` is decided in integers."""
     requests = log_lines(logs.filter(present("status")), "status").withColumn("day", F.to_date("ts"))
-    daily = requests.groupBy("service", "day").agg(F.count("*").alias("all"), F.count_if(~is_server_error()).alias("fine"))
+    daily = requests.groupBy("service", "day").agg(
+        F.count("*").alias("all"), F.count_if(~is_server_error()).alias("fine")
+    )
     totals = daily.rollup("service", "day").agg(F.sum("all").alias("requests"), F.sum("fine").alias("good"))
     return totals.withColumns(
         {
@@ -70,7 +74,12 @@ def response_times(tickets: DataFrame, actions: DataFrame, catalog: DataFrame) -
         .withColumn("delay", seconds_between("detected_at", "ts"))
         .filter("delay >= 0")
         .groupBy("incident_id")
-        .agg(*(F.expr(f"min(delay) FILTER (WHERE action_type = '{kind}') AS until_{kind}") for kind in ("acknowledged", "resolved")))
+        .agg(
+            *(
+                F.expr(f"min(delay) FILTER (WHERE action_type = '{kind}') AS until_{kind}")
+                for kind in ("acknowledged", "resolved")
+            )
+        )
     )
     until_detected = seconds_between("started_at", "detected_at")
     return (

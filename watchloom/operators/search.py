@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from watchloom.functions.columns import or_empty, union_all
+from watchloom.functions.columns import or_empty
 from watchloom.functions.numbers import COMPARED_DECIMALS, comparable
 from watchloom.operators.groups import Groups, top_rows
 from watchloom.session import materialize, max_group_rows
@@ -151,7 +151,9 @@ def fused(queries: DataFrame, documents: DataFrame, count: int) -> DataFrame:
         lambda rows: _ranks_within_tiles(queries, rows, count), lambda rows: _ranks_across_tiles(queries, rows, count)
     )
     score = F.expr(" + ".join(f"coalesce(1 / ({FUSION_OFFSET} + {name}_rank), 0)" for name in _RANKINGS))
-    return top_rows(ranked.rows().withColumn("score", score), ["query_id"], [comparable("score").desc(), "doc_id"], count)
+    return top_rows(
+        ranked.rows().withColumn("score", score), ["query_id"], [comparable("score").desc(), "doc_id"], count
+    )
 
 
 def _both_scores(queries: pd.DataFrame, documents: pd.DataFrame) -> dict[str, np.ndarray]:
@@ -192,7 +194,10 @@ def _ranks_across_tiles(queries: DataFrame, documents: DataFrame, count: int) ->
             rivals, ahead = query.rivals[:, None], {}
             for name, matrix in scores.items():
                 theirs, others = getattr(query, f"{name}_scores")[:, None], matrix[row]
-                ahead[name] = (((others > theirs) & (ids != rivals)) | ((others == theirs) & (ids < rivals))).sum(axis=1)
+                ahead[name] = (
+                    (((others > theirs) & (ids != rivals)) | ((others == theirs) & (ids < rivals)))
+                    .sum(axis=1)
+                )
                 ahead[name] = np.where(np.isfinite(theirs[:, 0]), ahead[name], -1)
             yield pd.DataFrame({"query_id": query.query_id, "doc_id": query.rivals, **ahead})
 
@@ -205,4 +210,8 @@ def _ranks_across_tiles(queries: DataFrame, documents: DataFrame, count: int) ->
     )
     asking = materialize(queries.join(contenders, "query_id"))
     ranks = (F.expr(f"int(sum(nullif({name}, -1)) + 1) AS {name}_rank") for name in _RANKINGS)
-    return _over_tiles(asking, documents, count_ahead, "keyword BIGINT, vector BIGINT").groupBy("query_id", "doc_id").agg(*ranks)
+    return (
+        _over_tiles(asking, documents, count_ahead, "keyword BIGINT, vector BIGINT")
+        .groupBy("query_id", "doc_id")
+        .agg(*ranks)
+    )

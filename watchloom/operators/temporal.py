@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import is_true, present, union_all
 from watchloom.functions.times import DAY, NO_TIME, QUARTER_HOUR, floor_to, micros
-from watchloom.operators.groups import Groups, Total
+from watchloom.operators.groups import Groups, Total, with_key_in
 
 # The end, in microseconds, of a period that has not ended.
 NEVER = 2**63 - 1
@@ -73,9 +73,8 @@ def band_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], band: B
 
 def near_any(probes: DataFrame, events: DataFrame, keys: Sequence[str], band: Band) -> DataFrame:
     """The events of the buckets that some probe's band touches: a cheap first cut when probes are few."""
-    wanted = band.spread(probes).select(*keys, "_bucket").distinct()
     bucketed = events.withColumn("_bucket", band.bucket_of("ts"))
-    return bucketed.join(wanted, [*keys, "_bucket"], "left_semi").select(*events.columns)
+    return with_key_in(bucketed, band.spread(probes), *keys, "_bucket").drop("_bucket")
 
 
 def interval_join(

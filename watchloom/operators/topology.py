@@ -27,7 +27,9 @@ def known_services(catalog: DataFrame) -> DataFrame:
     """Every caller and callee, with whether it is ``listed`` in the catalog and whether it is a ``leaf``."""
     listed = catalog.select("service", (F.size(F.array_compact(or_empty("callees"))) == 0).alias("leaf"))
     mentions = union_all([listed, calls(catalog).selectExpr("callee AS service")])
-    return mentions.groupBy("service").agg(F.expr("count(leaf) > 0 AS listed"), F.expr("every(leaf IS NOT FALSE) AS leaf"))
+    return mentions.groupBy("service").agg(
+        F.expr("count(leaf) > 0 AS listed"), F.expr("every(leaf IS NOT FALSE) AS leaf")
+    )
 
 
 def edge_table(catalog: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def edge_table(catalog: DataFrame) -> DataFrame:
 
 
 def neighbourhood(catalog: DataFrame, origins: DataFrame, direction: str, max_hops: int) -> DataFrame:
-    """``(service, reached, hops)``: the other services ``upstream`` or ``downstream`` of each service in ``origins``."""
+    """``(service, reached, hops)``: the other services ``upstream`` or ``downstream`` of each of ``origins``."""
     ends = {"downstream": ("caller", "callee"), "upstream": ("callee", "caller")}[direction]
     edges = calls(catalog).select(*ends).toDF("source", "target")
     return graph.within_hops(edges, origins.select("service"), max_hops).toDF("service", "reached", "hops")
@@ -58,7 +60,9 @@ def both_directions(catalog: DataFrame, origins: DataFrame, max_hops: int) -> Da
 def direct_neighbours(catalog: DataFrame) -> DataFrame:
     """``(service, callers, callees)`` as sorted lists."""
     ends = union_all(calls(catalog).withColumnRenamed(role, "service") for role in ("caller", "callee"))
-    return ends.groupBy("service").agg(collect_sorted("caller").alias("callers"), collect_sorted("callee").alias("callees"))
+    return ends.groupBy("service").agg(
+        collect_sorted("caller").alias("callers"), collect_sorted("callee").alias("callees")
+    )
 
 
 def all_dependencies(catalog: DataFrame) -> DataFrame:
@@ -69,7 +73,9 @@ def all_dependencies(catalog: DataFrame) -> DataFrame:
 
 def hourly_status(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
     """The status of every service in every hour in which a ticket was detected."""
-    critical = tickets.filter(present("service")).select(bucket_start("detected_at", HOUR).alias("hour_start"), "service")
+    critical = tickets.filter(present("service")).select(
+        bucket_start("detected_at", HOUR).alias("hour_start"), "service"
+    )
     critical = critical.distinct()
 
     def neighbours(role: str, other: str, status: str) -> DataFrame:

@@ -14,7 +14,9 @@ from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_tables
 
 
-def dispatch_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def dispatch_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Route every incident by severity, service, type and hour, and queue one payload per destination."""
     tickets, catalog, wiki = read_tables(spark, data_dir, "incident_tickets", "service_catalog", "wiki_pages")
     enriched = (
@@ -23,8 +25,12 @@ def dispatch_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .join(knowledge.runbook_links(wiki), "service", "left")
     )
     outbox = Outbox(OutputFolder(spark, out_dir))
-    outbox.queue(alerts.route(enriched, settings.routes).withColumn("payload", alerts.payload(["engineer", "runbook_url"])))
-    return outbox.read().select("incident_id", "channel", "target", "engineer", "runbook_url", "payload", "idempotency_key")
+    outbox.queue(
+        alerts.route(enriched, settings.routes).withColumn("payload", alerts.payload(["engineer", "runbook_url"]))
+    )
+    return outbox.read().select(
+        "incident_id", "channel", "target", "engineer", "runbook_url", "payload", "idempotency_key"
+    )
 
 
 def queue_diagnosed(tickets: DataFrame, wiki: DataFrame, out: OutputFolder, settings: Settings) -> DataFrame:

@@ -150,7 +150,9 @@ def ingest_stream_to_raw_zone(
         # Reading the batch back moves it out of the stateful stream's session, which has no adaptive execution.
         batch = out.table("state/ingest_batch").replace(batch)
         lines = batch.filter("line IS NOT NULL").withColumns(calendar_parts("timestamp", HOUR_PARTS))
-        raw_zone.replace_partitions(lines.withColumn("batch_id", F.lit(batch_id)).select("line", *raw_zone.partition_by))
+        raw_zone.replace_partitions(
+            lines.withColumn("batch_id", F.lit(batch_id)).select("line", *raw_zone.partition_by)
+        )
         dead_letters = batch.filter("line IS NULL").select("dead_letter.*")
         out.table(f"dead_letters/batch_id={batch_id}", format="json").replace(dead_letters)
         totals = batch.agg(

@@ -9,6 +9,7 @@ from watchloom.models import encoders, vector_index
 from watchloom.models.encoders import TextEncoder
 from watchloom.operators import knowledge, search
 from watchloom.operators.cleaning import with_catalog
+from watchloom.operators.groups import with_key_in
 from watchloom.operators.knowledge import current_pages, each_label
 from watchloom.session import materialize
 from watchloom.sources.knowledge_base import SectionStore
@@ -67,7 +68,9 @@ def embed_sections_semantic(
     if model_dir is None:
         embedded = encoders.with_learned_embedding(materialize(sections), ["page_id", "chunk_no"])
     else:
-        embedded = sections.withColumn("embedding", encoders.embed("text", encoders.OnnxSentenceEncoder(spark, model_dir)))
+        embedded = sections.withColumn(
+            "embedding", encoders.embed("text", encoders.OnnxSentenceEncoder(spark, model_dir))
+        )
     labelled = embedded.withColumn("encoder", F.lit("sentence-model" if model_dir else "learned-from-wiki"))
     return OutputFolder(spark, out_dir).table("knowledge/section_vectors").replace(labelled)
 
@@ -76,7 +79,10 @@ def search_pages_by_vector(spark: SparkSession, data_dir: str, count: int = 5) -
     """Retrieve exactly the nearest wiki pages for each incident, among those of its service group."""
     tickets, wiki, catalog = read_tables(spark, data_dir, "incident_tickets", "wiki_pages", "service_catalog")
     queries = _as_queries(with_catalog(tickets, catalog, "service_group")).select("scope", "query_id", "vector")
-    documents = _as_documents(current_pages(wiki, "labels", "embedding")).select(each_label("scope"), "doc_id", "vector")
+    documents = (
+        _as_documents(current_pages(wiki, "labels", "embedding"))
+        .select(each_label("scope"), "doc_id", "vector")
+    )
     found = search.nearest(queries.filter(is_usable("vector")), documents.filter(is_usable("vector")), count)
     return found.join(_as_documents(current_pages(wiki, "url")), "doc_id").selectExpr(*_AS_RESULTS, "url", "similarity")
 
@@ -116,7 +122,7 @@ def hybrid_page_search(spark: SparkSession, data_dir: str, count: int = 5) -> Da
     pages = _as_documents(current_pages(wiki, "labels", "embedding", "body"))
     pages = materialize(pages.select("doc_id", "labels", vector, ascii_terms("body").alias("terms")))
     weighted = pages.drop("terms").join(search.bm25_weights(pages, queries), "doc_id", "left")
-    documents = weighted.select(each_label("scope"), "doc_id", "vector", "terms", "weights").join(queries, "scope", "left_semi")
+    documents = with_key_in(weighted.select("*", each_label("scope")).drop("labels"), queries, "scope")
     return search.fused(queries, documents, count).selectExpr(*_AS_RESULTS, "keyword_rank", "vector_rank", "score")
 
 
@@ -136,7 +142,9 @@ def service_knowledge_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_from_resolved_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add resolved incidents and their confirmed fixes to the knowledge base's entries, beside the wiki's pages."""
-    wiki, *history = read_tables(spark, data_dir, "wiki_pages", "incident_tickets", "alert_actions", "operator_feedback")
+    wiki, *history = read_tables(
+        spark, data_dir, "wiki_pages", "incident_tickets", "alert_actions", "operator_feedback"
+    )
     entries = knowledge.page_entries(wiki).unionByName(knowledge.lesson_entries(*history))
     base = OutputFolder(spark, out_dir).table("knowledge/entries", ["kind"])
     base.append_new(entries.withColumn("kind", F.substring_index("entry_id", ":", 1)), ["entry_id"])

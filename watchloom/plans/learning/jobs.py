@@ -86,7 +86,9 @@ def density_cluster_anomalies(
     is_anomaly = present("service") & is_finite("cpu", "memory") & feedback.breaks_a_limit(settings.detection.limits)
     anomalies = read_table(spark, data_dir, "apm_samples").filter(is_anomaly)
     points = anomalies.selectExpr("service AS scope", "sample_id AS id", "cpu AS x", "memory AS y").distinct()
-    return density.dbscan(points, radius, min_points).selectExpr("id AS sample_id", "scope AS service", "role", "cluster_id")
+    return density.dbscan(points, radius, min_points).selectExpr(
+        "id AS sample_id", "scope AS service", "role", "cluster_id"
+    )
 
 
 def false_positive_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +96,9 @@ def false_positive_model(spark: SparkSession, data_dir: str, out_dir: str | None
     tickets, reviews, catalog = read_tables(spark, data_dir, "incident_tickets", "operator_feedback", "service_catalog")
     described = feedback.with_verdict(classifiers.ticket_traits(tickets, catalog), reviews, "is_false_positive")
     described = materialize(
-        described.withColumnRenamed("is_false_positive", "label").withColumn("held_out", uniform_draw("incident_id") < HELD_OUT_SHARE)
+        described.withColumnRenamed("is_false_positive", "label").withColumn(
+            "held_out", uniform_draw("incident_id") < HELD_OUT_SHARE
+        )
     )
     labelled = described.filter(present("label"))
     model, chosen = classifiers.train_false_alarm_model(labelled.filter("NOT held_out"))
@@ -103,7 +107,10 @@ def false_positive_model(spark: SparkSession, data_dir: str, out_dir: str | None
     versions = Versions(OutputFolder(spark, out_dir), "models/false_alarms")
     version, tested = versions.next(), scored.filter("held_out AND label IS NOT NULL")
     model.save(versions.path(version, "model"))
-    figures = {"held_out_tickets": tested.count(), "held_out_auc": classifiers.area_under_roc(tested, "probability", "label")}
+    figures = {
+        "held_out_tickets": tested.count(),
+        "held_out_auc": classifiers.area_under_roc(tested, "probability", "label"),
+    }
     versions.publish(version, chosen | figures)
     return scored
 
@@ -115,7 +122,9 @@ def retrain_and_release_detector(
     labelled = read_table(spark, data_dir, "apm_samples").filter(present("trace_id", "is_anomaly"))
     samples = complete_samples(labelled, "trace_id", "is_anomaly")
     samples = materialize(samples.withColumn("split", weighted_class(uniform_draw("trace_id"), feedback.SPLITS)))
-    model, chosen = classifiers.train_anomaly_classifier(samples.filter("split = 'train'"), samples.filter("split = 'validation'"))
+    model, chosen = classifiers.train_anomaly_classifier(
+        samples.filter("split = 'train'"), samples.filter("split = 'validation'")
+    )
 
     versions = Versions(OutputFolder(spark, out_dir), "models/anomaly_classifier")
     version = versions.next()

@@ -16,20 +16,19 @@ from watchloom.operators.evidence import AROUND_START
 from watchloom.operators.series import readings
 from watchloom.plans.alerting.jobs import queue_diagnosed
 from watchloom.plans.learning.jobs import release_forest
-from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Settings
 from watchloom.sources.outbox import Outbox
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table, read_tables, stream_table
 from watchloom.sources.versions import Versions
 from watchloom.streaming import stateful
+from watchloom.streaming.access import AccessBursts
+from watchloom.streaming.alert_status import AlertStatus
 from watchloom.streaming.live_alerts import LiveAlerts, over_limit_and_unusual
-from watchloom.streaming.runner import ArrivalLog, append_stream, hours_around, run_stream
+from watchloom.streaming.runner import append_stream, run_stream
 from watchloom.streaming.tiers import HotAndColdStore
 from watchloom.streaming.windows import SlidingWindows
 
-STATUS_BUCKETS = 16
-
 _ANOMALY_SCHEMA = """
     event_id BIGINT, service STRING, metric_name STRING, ts TIMESTAMP, value DOUBLE, severity STRING,
     methods_triggered ARRAY<STRING>, confidence DOUBLE"""
@@ -95,7 +94,9 @@ def stream_samples_to_alerts(
     out = OutputFolder(spark, out_dir)
     points = readings(stream_table(spark, data_dir, "metric_samples", settings.stream), "received_at")
     # A punctual point of a metric without a limit can neither be an anomaly nor affect one.
-    relevant = points.filter(F.col("metric_name").isin(*settings.detection.limits) | arrived_late(settings.stream.lateness))
+    relevant = points.filter(
+        F.col("metric_name").isin(*settings.detection.limits) | arrived_late(settings.stream.lateness)
+    )
     live = LiveAlerts(out, "live", points.schema, partial(over_limit_and_unusual, settings=settings), settings)
     run_stream(relevant, out, live.name, live.process, settings.stream)
     return live.alerts()
@@ -110,28 +111,16 @@ def stream_failed_access_bursts(
     window_minutes: float = 10,
 ) -> DataFrame:
     """Watch the log stream for users with too many denied calls in a short time."""
-    out, window, is_late = OutputFolder(spark, out_dir), window_minutes * MINUTE, arrived_late(settings.stream.lateness)
+    out = OutputFolder(spark, out_dir)
     failures = rules.denied_calls(stream_table(spark, data_dir, "app_logs", settings.stream), "user_id", "received_at")
-    log = ArrivalLog(out, "access/failures", "log_id", failures.drop("received_at").schema)
-    hits = out.table("access/bursts", ["date"])
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        late = batch.filter(is_late).distinct().withColumn("date", F.to_date("ts"))
-        out.table("access/late", ["date"]).append_new(late, ["log_id"])
-        fresh = log.land(batch.filter(~is_late).drop("received_at"), batch_id)
-        # A failure that comes out of order also raises the counts of those in the window after it.
-        affected, counted = (
-            materialize(log.read(hours_around(fresh, "ts", before, window)).join(fresh, "user_id", "left_semi"))
-            for before in (0 * window, window + HOUR)
-        )
-        found = rules.bursts(affected, "user_id", threshold, window, among=counted)
-        hits.upsert(found.withColumn("date", F.to_date("ts")), ["log_id"])
+    bursts = AccessBursts(out, threshold, window_minutes * MINUTE, settings.stream.lateness)
+    run_stream(failures, out, "access_bursts", bursts.count, settings.stream)
+    return bursts.read()
 
-    run_stream(failures, out, "access_bursts", count_batch, settings.stream)
-    return hits.read(StructType.fromDDL("log_id BIGINT, user_id BIGINT, ts TIMESTAMP, attempts BIGINT"))
 
-
-def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score arriving APM samples with the saved isolation forest, first fitting one to the earliest day if need be."""
     out = OutputFolder(spark, out_dir)
     versions = Versions(out, "models/isolation_forest")
@@ -148,7 +137,9 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
         )
         scores.append_new(scored.drop(*APM_MEASURES), ["sample_id"])
 
-    run_stream(stream_table(spark, data_dir, "apm_samples", settings.stream), out, "scoring", score_batch, settings.stream)
+    run_stream(
+        stream_table(spark, data_dir, "apm_samples", settings.stream), out, "scoring", score_batch, settings.stream
+    )
     return scores.read(StructType.fromDDL("sample_id BIGINT, service STRING, ts TIMESTAMP, score DOUBLE"))
 
 
@@ -186,18 +177,7 @@ def stream_alert_status_upsert(
 ) -> DataFrame:
     """Apply acknowledgements, resolutions and reopenings to a status table keyed by incident."""
     out = OutputFolder(spark, out_dir)
-    bucket = F.pmod(F.hash("incident_id"), F.lit(STATUS_BUCKETS))
-    changes = alerts.state_changes(stream_table(spark, data_dir, "alert_actions", settings.stream)).withColumn("bucket", bucket)
-    history, status = (out.table(name, ["bucket"]) for name in ("alert_history", "alert_status"))
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch.distinct())
-        history.append_new(batch, ["action_id"])
-        touched = history.read_partitions(batch, batch.schema).join(batch, "incident_id", "left_semi")
-        status.upsert(alerts.current_status(touched).withColumn("bucket", bucket), ["incident_id"])
-        for state in ("acknowledged", "resolved"):
-            actions = batch.filter(F.col("state") == state).select("action_id", "incident_id", "actor", "ts")
-            out.record_events(f"alert.{state}", actions, ["action_id"], "ts")
-
-    run_stream(changes, out, "alert_status", apply_batch, settings.stream)
-    return status.read(alerts.current_status(changes).schema)
+    changes = alerts.state_changes(stream_table(spark, data_dir, "alert_actions", settings.stream))
+    status = AlertStatus(out, changes.schema)
+    run_stream(changes, out, "alert_status", status.apply, settings.stream)
+    return status.read()

@@ -12,7 +12,9 @@ from watchloom.sources.tables import read_table, read_tables
 from watchloom.sources.topology_files import read_dependency_map
 
 
-def load_dependency_map(spark: SparkSession, map_dir: str, out_dir: str | None = None, json_lines: bool = False) -> DataFrame:
+def load_dependency_map(
+    spark: SparkSession, map_dir: str, out_dir: str | None = None, json_lines: bool = False
+) -> DataFrame:
     """Load JSON maps from service to callee list into service and edge tables, keeping call order and leaves."""
     out, declared = OutputFolder(spark, out_dir), read_dependency_map(spark, map_dir, json_lines)
     out.table("topology/services").replace(topology.known_services(declared))
@@ -32,7 +34,11 @@ def topology_status_snapshots(spark: SparkSession, data_dir: str, out_dir: str |
 def expand_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each request into the spans that the declared topology predicts, depth first."""
     samples, catalog = read_tables(spark, data_dir, "apm_samples", "service_catalog")
-    requests = samples.filter("service IS NOT NULL AND parent_span_id IS NULL").select("sample_id", "service").distinct()
+    requests = (
+        samples.filter("service IS NOT NULL AND parent_span_id IS NULL")
+        .select("sample_id", "service")
+        .distinct()
+    )
     return requests.toDF("sample_id", "root").join(topology.call_trees(catalog, requests), "root").drop("root")
 
 

@@ -54,9 +54,8 @@ class TieredTable:
             rows = rows.join(aged.select("file"), "file", "left_semi").drop("file")
             target = self.out.table(f"archive/rows/run={run}", ["month"])
             writer = target.writer(rows.withColumn("month", F.date_format("day", "yyyy-MM"))).mode("overwrite")
-            writer.save(
-                target.path, compression="zstd", maxRecordsPerFile=ROWS_PER_ARCHIVE_FILE, partitionOverwriteMode="static"
-            )
+            writer = writer.options(compression="zstd", maxRecordsPerFile=ROWS_PER_ARCHIVE_FILE)
+            writer.save(target.path, partitionOverwriteMode="static")
         runs = self.retired_files().groupBy("run").agg(F.sum("rows").alias("rows"), F.max("day").alias("last_day"))
         self.out.record_events("storage.cold.archived", runs, ["run"], F.to_timestamp("last_day"))
 

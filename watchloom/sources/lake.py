@@ -1,28 +1,41 @@
 """The lake's catalog: what each zone holds, and the table names under which SQL finds it."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchloom.session import materialize
 from watchloom.sources.store import OutputFolder, Table, matching_paths
 
 
 def describe_in_catalog(out: OutputFolder, name: str, table: Table, schema: StructType) -> None:
     """Record a table's place, layout and schema as JSON under ``catalog/tables``, for tools outside Spark."""
     entry = out.one_row(
-        name=name, location=table.path, format=table.format, partition_by=list(table.partition_by), schema=schema.toDDL()
+        name=name, location=table.path, format=table.format, partition_by=list(
+            table.partition_by
+        ), schema=schema.toDDL()
     )
     out.table(f"catalog/tables/{name}", format="json").replace(entry)
 
 
-def write_transformed(out: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
-    """Store unified rows by UTC date and service, replacing those partitions, and return the stored table."""
+def write_transformed(out: OutputFolder, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Store unified rows by UTC date and service, and return the stored table.
+
+    With ``keys``, rows are added unless they are there already. Without, they replace all that their dates held.
+    """
     table = out.table(f"transformed/{name}", ["date", "service"])
     # ``service_id`` stays in the files as well, because a folder name cannot tell empty text from null.
-    partitioned = rows.withColumns({"date": F.to_date("timestamp"), "service": F.col("service_id")})
-    table.replace_partitions(partitioned)
+    partitioned = rows.withColumns({"date": F.to_date("timestamp"), "service": F.nullif("service_id", F.lit(""))})
+    if keys or not table.exists():
+        table.append_new(partitioned, keys)
+    else:
+        partitioned = materialize(partitioned)
+        for (day,) in partitioned.select("date").distinct().collect():
+            of_day = partitioned.filter(F.col("date") == day).drop("date")
+            out.table(f"transformed/{name}/date={day}", ["service"]).replace(of_day)
     describe_in_catalog(out, name, table, partitioned.schema)
     return table.read(partitioned.schema).select(*rows.columns)
 

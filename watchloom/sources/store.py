@@ -51,7 +51,7 @@ class Table:
         return self.spark.read.format(self.format).schema(schema).load(self.path).select(*schema.names)
 
     def read_partitions(self, wanted: DataFrame, schema: StructType) -> DataFrame:
-        """The stored rows that agree with a row of ``wanted`` in the partition columns it has; no other file is opened."""
+        """The stored rows that agree with a row of ``wanted`` in its partition columns; no other file is read."""
         stored, parts = self.read(schema), [name for name in self.partition_by if name in wanted.columns]
         if not parts or not self.exists():
             return stored
@@ -110,7 +110,9 @@ class OutputFolder:
 
     def one_row(self, **values: Any) -> DataFrame:
         """A table of one row of literals, for events and manifests."""
-        return self.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+        return self.spark.range(1, numPartitions=1).select(
+            *(F.lit(value).alias(name) for name, value in values.items())
+        )
 
     def daily_json(self, name: str, rows: DataFrame, keys: Sequence[str], at: str) -> None:
         """Store results as JSON by year, month and day of ``at``, replacing earlier results with their ``keys``."""

@@ -13,7 +13,9 @@ from watchloom.sources.store import OutputFolder, Table
 
 
 def run_stream(
-    stream: DataFrame, out: OutputFolder, name: str, on_batch: Callable[[DataFrame, int], None], settings: StreamSettings
+    stream: DataFrame, out: OutputFolder, name: str, on_batch: Callable[
+        [DataFrame, int], None
+    ], settings: StreamSettings
 ) -> None:
     """Pass each micro-batch to ``on_batch``, resuming from the checkpoint ``name`` in the output folder."""
     every = settings.trigger_seconds
@@ -52,11 +54,13 @@ class ArrivalLog:
     """Each distinct row of a stream, stored once under the hour of its ``ts`` with the batch that first brought it.
 
     A redelivered row has the same ``ts``, so a batch is checked only against the hours that it touches. Nothing is
-    held in streaming state, and no row is too late.
+    held in streaming state, and no row is too late. A thin stream can turn ``hourly`` off and be stored by date.
     """
 
-    def __init__(self, out: OutputFolder, name: str, key: str, schema: StructType) -> None:
-        self.table, self.key, self.columns = out.table(name, ["date", "hour"]), key, schema.names
+    def __init__(self, out: OutputFolder, name: str, key: str, schema: StructType, hourly: bool = True) -> None:
+        self.table, self.key, self.columns = out.table(
+            name, ["date", "hour"] if hourly else ["date"]
+        ), key, schema.names
         self.schema = StructType([*schema, *StructType.fromDDL("batch_id BIGINT, date DATE, hour INT")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -27,7 +27,9 @@ def closed_windows(metric_samples: DataFrame, length: timedelta, lateness: timed
     return (
         drop_redeliveries(readings(metric_samples), "event_id", "ts", lateness)
         .groupBy(*SERIES, F.window("ts", interval(length)))
-        .agg(F.count("*").alias("points"), *(F.expr(f"{name}(value) AS {name}_value") for name in ("mean", "min", "max")))
+        .agg(
+            F.count("*").alias("points"), *(F.expr(f"{name}(value) AS {name}_value") for name in ("mean", "min", "max"))
+        )
         .selectExpr(*SERIES, "window.start AS window_start", "points", "mean_value", "min_value", "max_value")
     )
 

@@ -36,7 +36,9 @@ class SlidingWindows:
             self.points.read(hours_around(touched, "pane", reach, self.length + HOUR))
             .groupBy(*SERIES, bucket_start("ts", self.slide).alias("pane"))
             .agg(*(F.expr(f"{name}(value) AS {name}") for name in ("count", "sum", "min", "max")))
-            .groupBy(*SERIES, F.window("pane", interval(self.length), interval(self.slide))["start"].alias("window_start"))
+            .groupBy(
+                *SERIES, F.window("pane", interval(self.length), interval(self.slide))["start"].alias("window_start")
+            )
             .agg(
                 F.sum("count").alias("points"),
                 (F.sum("sum") / F.sum("count")).alias("mean_value"),
