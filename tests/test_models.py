@@ -14,6 +14,7 @@ from watchloom.models import seasonal
 from watchloom.plans.detection.jobs import detect_and_confirm_anomalies
 from watchloom.plans.learning import jobs
 from watchloom.plans.reporting.jobs import approx_latency_percentiles
+from watchloom.session import MAX_GROUP_ROWS
 from watchloom.settings import Settings, VotingSettings
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.versions import Versions
@@ -54,10 +55,12 @@ def test_isolation_scores_ignore_row_order_and_labels(spark, fleet, fleet_dir, t
     assert_same_rows(jobs.isolation_forest_scores(spark, shuffled), jobs.isolation_forest_scores(spark, fleet_dir))
 
 
-def test_a_service_forest_ignores_other_services_and_sharding(spark, crowded, fleet, fleet_dir, tmp_path):
+def test_a_service_forest_ignores_other_services_and_sharding(spark, fleet, fleet_dir, tmp_path):
+    sharded = spark.newSession()
+    sharded.conf.set(MAX_GROUP_ROWS, 400)
     own, few = ([row for row in fleet["apm_samples"] if row["service"] == name] for name in ("api", "db"))
     alone = (
-        jobs.random_cut_forest_scores(crowded, deliver(tmp_path, apm_samples=own[::-1] + few[:49]))
+        jobs.random_cut_forest_scores(sharded, deliver(tmp_path, apm_samples=own[::-1] + few[:49]))
         .toArrow()
         .to_pylist()
     )

@@ -5,7 +5,7 @@ share one shuffle and one sort. Too short a history or a zero divisor gives a nu
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -105,7 +105,7 @@ def apply_detector(series: Groups, detector: SeriesDetector) -> DataFrame:
         return ordered.assign(**{name: verdicts[name].to_numpy() for name in answer})
 
     def judge_on_cluster(rows: DataFrame) -> DataFrame:
-        return detector.judge_oversize(Groups(SERIES, rows.limit(0), rows)).select(*rows.columns, *answer)
+        return detector.judge_oversize(replace(series, ordinary=rows.limit(0))).select(*rows.columns, *answer)
 
     return series.map(lambda rows: rows.groupBy(*SERIES).applyInPandas(judge_in_order, schema), judge_on_cluster).rows()
 

@@ -117,14 +117,17 @@ def rank_vote_weights(
 ) -> DataFrame:
     """Every split of 100 into three positive weights, ranked by F1 and then by nearness to the current weights.
 
-    The data is reduced to the 16 combinations of votes and truth first, so the grid's size costs nothing.
+    The data is reduced to the 16 combinations of votes and truth first, so the grid's size costs nothing. They pass
+    through a single row, which keeps the grid whole even if there is no data.
     """
     patterns = with_truth(voting.ballots(signals), tickets, feedback).groupBy(*voting.FAMILIES, "anomalous").count()
     weights = {family: F.col(f"{family}_weight") for family in voting.FAMILIES}
     distance = sum(F.abs(weights[family] - current) for family, current in settings.weights.items())
     best_first = Window.orderBy(F.desc("f1"), distance, F.desc("ml_weight"), F.desc("statistical_weight"))
     return (
-        patterns.withColumn("ml_weight", F.expr(f"explode(sequence({step}, {100 - 2 * step}, {step}))"))
+        patterns.agg(F.collect_list(F.struct(*patterns.columns)).alias("patterns"))
+        .select(F.inline_outer("patterns"))
+        .withColumn("ml_weight", F.expr(f"explode(sequence({step}, {100 - 2 * step}, {step}))"))
         .withColumn("statistical_weight", F.expr(f"explode(sequence({step}, {100 - step} - ml_weight, {step}))"))
         .withColumn("rule_weight", F.expr("100 - ml_weight - statistical_weight"))
         .withColumn("flagged", voting.is_confirmed(settings, weights))

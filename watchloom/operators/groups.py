@@ -41,22 +41,34 @@ class Total(NamedTuple):
         return F.least(left, right) if self.function == "min" else F.greatest(left, right)
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for a hash of ``keys`` that is never null."""
+def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def divide_by_hash(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """The rows whose :func:`key_hash` is in the one-column table ``hashes`` (None if that is empty), and the rest."""
-    listed = [row[0] for row in hashes.limit(MAX_LISTED_KEYS + 1).collect()]
-    if not listed:
-        return None, rows
-    if len(listed) <= MAX_LISTED_KEYS:
-        matches = F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in listed)})")
-        return rows.filter(matches), rows.filter(~matches)
-    stored = materialize(hashes.toDF("_hash"))
-    matches = F.expr(f"{key_hash(keys)} = _hash")
-    return rows.join(stored, matches, "left_semi"), rows.join(stored, matches, "left_anti")
+class KeySet:
+    """Some values of the columns ``keys``, held as hashes, so that null is a value like any other.
+
+    While they are ``few`` they become a literal list, which needs no shuffle and lets a scan skip partitions.
+    """
+
+    def __init__(self, hashes: DataFrame, keys: Sequence[str]) -> None:
+        listed = [f"{row[0]}L" for row in hashes.limit(MAX_LISTED_KEYS + 1).collect()]
+        self.empty, self.few = not listed, len(listed) <= MAX_LISTED_KEYS
+        self._table = None if self.few else materialize(hashes.toDF("_hash"))
+        self._matches = f"{_key_hash(keys)} IN ({', '.join(listed)})" if self.few else f"{_key_hash(keys)} = _hash"
+
+    @classmethod
+    def found_in(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        return cls(rows.selectExpr(_key_hash(keys)).distinct(), keys)
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with one of these keys, and the others."""
+        if self.empty:
+            return rows.limit(0), rows
+        matches = F.expr(self._matches)
+        if self.few:
+            return rows.filter(matches), rows.filter(~matches)
+        return rows.join(self._table, matches, "left_semi"), rows.join(self._table, matches, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -66,15 +78,17 @@ class Groups:
     keys: Sequence[str]
     ordinary: DataFrame
     oversize: DataFrame | None
+    few_oversize: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
         """Find the groups of more than about ``limit`` rows. This runs one job over the key columns."""
         limit = limit or max_group_rows(rows.sparkSession)
         share = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-        sizes = rows.selectExpr(f"{key_hash(keys)} AS _hash").sample(share, seed=0).groupBy("_hash").count()
-        oversize, ordinary = divide_by_hash(rows, keys, sizes.filter(f"count > {limit * share}").select("_hash"))
-        return cls(keys, ordinary, oversize)
+        sizes = rows.sample(share, seed=0).groupBy(F.expr(f"{_key_hash(keys)} AS _hash")).count()
+        hot_keys = KeySet(sizes.filter(f"count > {limit * share}").select("_hash"), keys)
+        oversize, ordinary = hot_keys.divide(rows)
+        return cls(keys, ordinary, None if hot_keys.empty else oversize, hot_keys.few)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversize is None else self.ordinary.unionByName(self.oversize)
@@ -126,7 +140,10 @@ class Groups:
             return rows.withColumn("_quantiles", found).withColumns(named).drop("_quantiles")
 
         def by_rank(rows: DataFrame) -> DataFrame:
-            return join_nulls_equal(rows, _quantiles_by_rank(rows, self.keys, value, shares), self.keys, "left")
+            rows = materialize(rows)
+            found = _quantiles_by_rank(rows, self.keys, value, shares)
+            # There is one row per oversize key, and those have been counted.
+            return join_nulls_equal(rows, F.broadcast(found) if self.few_oversize else found, self.keys, "left")
 
         return self.map(in_window, by_rank)
 
@@ -176,6 +193,7 @@ def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, total
 def _quantiles_by_rank(rows: DataFrame, keys: Sequence[str], value: str, shares: dict[str, float]) -> DataFrame:
     """Exact quantiles per group from the running count of its distinct values."""
     counts = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    counts = materialize(counts)
     ranked = _running_in_ranges(counts, keys, [value], {"_through": Total("sum", "_copies")})
     sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
 

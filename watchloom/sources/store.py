@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from watchloom.functions.columns import column
 from watchloom.functions.hashing import JSON_OPTIONS, fingerprint
 from watchloom.functions.times import DAY_PARTS, calendar_parts
-from watchloom.operators.groups import divide_by_hash, key_hash
+from watchloom.operators.groups import KeySet
 from watchloom.session import configure, materialize, scratch_dir
 
 
@@ -55,8 +55,8 @@ class Table:
         stored, parts = self.read(schema), [name for name in self.partition_by if name in wanted.columns]
         if not parts or not self.exists():
             return stored
-        touched, _ = divide_by_hash(stored, parts, wanted.selectExpr(key_hash(parts)).distinct())
-        return stored.limit(0) if touched is None else touched
+        touched, _ = KeySet.found_in(wanted, parts).divide(stored)
+        return touched
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives a small partition one file and spreads a large one over many tasks."""

@@ -24,7 +24,7 @@ from watchloom.operators.groups import top_rows
 from watchloom.operators.series import POINT, SERIES, SERIES_ORDER, series_of, with_history
 from watchloom.session import materialize, side_by_side
 from watchloom.settings import Settings
-from watchloom.sources.store import OutputFolder
+from watchloom.sources.store import OutputFolder, Table
 from watchloom.streaming.runner import ArrivalLog, Handover
 
 # Takes points, and returns the anomalous ones with their relative ``deviation``.
@@ -53,69 +53,69 @@ class LiveAlerts:
     def __init__(self, out: OutputFolder, name: str, schema: StructType, judge: Judge, settings: Settings) -> None:
         self.out, self.name, self.judge, self.settings = out, name, judge, settings
         self.log = ArrivalLog(out, f"{name}/points", "event_id", schema)
+        self.late = ArrivalLog(out, f"{name}/late_points", "event_id", schema, hourly=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lateness, handover = self.settings.stream.lateness, Handover(self.out, self.name, batch_id)
         punctual, at = batch.filter(~arrived_late(lateness)), F.unix_micros("ts")
-        oldest, reached = punctual.agg(F.min(at), F.max(F.unix_micros("received_at"))).first()
-        settled = handover.take_clock() or _BEGINNING
+        extent = punctual.agg(F.min(at), F.max(F.unix_micros("received_at")))
+        (oldest, reached), settled = side_by_side(self.out.spark, extent.first, handover.take_clock)
+        settled = _BEGINNING if settled is None else settled
         clock = settled if reached is None else max(settled, reached - micros(lateness))
 
         # Points from before the clock are usually redelivered copies; only new ones make a backfill.
         behind, ahead = punctual.filter(at < settled), punctual.filter(at >= settled)
         rebuild = oldest is not None and oldest < settled and not self.log.land(behind, batch_id).isEmpty()
         points = ahead.unionByName(self.log.read() if rebuild else handover.take("points", batch.schema))
-        late = batch.filter(arrived_late(lateness)).distinct().withColumn("date", F.to_date("ts"))
+        anomalies = materialize(self.judge(points).filter(F.lit(rebuild) | (at >= settled)))
+        final, pending = anomalies.filter(at < clock), anomalies.filter(at >= clock)
 
-        def detect() -> None:
-            anomalies = materialize(self.judge(points).filter(F.lit(rebuild) | (at >= settled)))
-            self._alert(anomalies.filter(at < clock), anomalies.filter(at >= clock), clock, handover, rebuild)
+        # Someone is waiting for the open alerts, so they go out before anything else is written.
+        certain = self._spells(final)
+        if not rebuild:
+            certain = certain.unionByName(handover.take("incidents", certain.schema))
+        is_closed = F.unix_micros("ended_at") < clock - micros(self.settings.detection.incident_gap)
+        still_open = self._incidents(certain.unionByName(self._spells(pending))).filter(~is_closed)
+        self._table("alerts/pending").replace(self._as_alerts(still_open))
 
-        def hand_over() -> None:
-            newest_first, lookback = [F.desc(name) for name in SERIES_ORDER], self.settings.detection.lookback
-            history = top_rows(points.filter(at < clock).distinct(), SERIES, newest_first, lookback)
-            handover.leave("points", history.drop("rank").unionByName(points.filter(at >= clock)))
-            handover.leave_clock(clock)
+        def publish_final(result: str, rows: DataFrame) -> None:
+            table = self._table(f"{result}/final", "batch_id")
+            write = table.replace if rebuild else table.replace_partitions
+            write(rows.withColumn("batch_id", F.lit(batch_id)))
 
         side_by_side(
             self.out.spark,
-            detect,
-            hand_over,
+            lambda: publish_final("alerts", self._as_alerts(self._incidents(certain).filter(is_closed))),
+            lambda: publish_final("anomalies", final),
+            lambda: self._table("anomalies/pending").replace(pending),
             lambda: self.log.store(ahead, batch_id),
-            lambda: self.out.table(f"{self.name}/late_points", ["date"]).append_new(late, ["event_id"]),
+            lambda: self.late.store(batch.filter(arrived_late(lateness)), batch_id),
+            lambda: handover.leave("incidents", self._incidents(certain).filter(~is_closed)),
+            lambda: handover.leave("points", self._still_needed(points, clock)),
+            lambda: handover.leave_clock(clock),
         )
 
     def read(self, result: str, schema: StructType) -> DataFrame:
-        final, pending = (self.out.table(f"{self.name}/{result}/{part}").read(schema) for part in ("final", "pending"))
-        return final.unionByName(pending)
+        return self._table(f"{result}/final").read(schema).unionByName(self._table(f"{result}/pending").read(schema))
 
     def alerts(self) -> DataFrame:
         """One alert per incident, closed or open."""
         return self.read("alerts", StructType.fromDDL(_ALERT_SCHEMA))
 
-    def _alert(self, final: DataFrame, pending: DataFrame, clock: int, handover: Handover, rebuild: bool) -> None:
-        """Publish the anomalies, and the alerts of the incidents that they open, extend or leave to close."""
-        gap = self.settings.detection.incident_gap
+    def _table(self, name: str, *partition_by: str) -> Table:
+        return self.out.table(f"{self.name}/{name}", partition_by)
 
-        def publish_final(result: str, rows: DataFrame) -> None:
-            table = self.out.table(f"{self.name}/{result}/final", ["batch_id"])
-            write = table.replace if rebuild else table.replace_partitions
-            write(rows.withColumn("batch_id", F.lit(handover.batch_id)))
+    def _still_needed(self, points: DataFrame, clock: int) -> DataFrame:
+        """The unsettled points, and the history by which they will be judged again."""
+        is_settled, newest_first = F.unix_micros("ts") < clock, [F.desc(name) for name in SERIES_ORDER]
+        history = top_rows(points.filter(is_settled).distinct(), SERIES, newest_first, self.settings.detection.lookback)
+        return history.drop("rank").unionByName(points.filter(~is_settled))
 
-        certain, tentative = (incidents.anomaly_spells(rows, gap, "deviation") for rows in (final, pending))
-        if not rebuild:
-            certain = certain.unionByName(handover.take("incidents", certain.schema))
-        certain = materialize(incidents.merge_spells(certain, gap, "deviation"))
-        is_closed = F.unix_micros("ended_at") < clock - micros(gap)
-        still_open = incidents.merge_spells(certain.filter(~is_closed).unionByName(tentative), gap, "deviation")
-        side_by_side(
-            self.out.spark,
-            lambda: self.out.table(f"{self.name}/alerts/pending").replace(self._as_alerts(still_open)),
-            lambda: self.out.table(f"{self.name}/anomalies/pending").replace(pending),
-            lambda: publish_final("alerts", self._as_alerts(certain.filter(is_closed))),
-            lambda: publish_final("anomalies", final),
-            lambda: handover.leave("incidents", certain.filter(~is_closed)),
-        )
+    def _spells(self, anomalies: DataFrame) -> DataFrame:
+        return incidents.anomaly_spells(anomalies, self.settings.detection.incident_gap, "deviation")
+
+    def _incidents(self, spells: DataFrame) -> DataFrame:
+        return incidents.merge_spells(spells, self.settings.detection.incident_gap, "deviation")
 
     def _as_alerts(self, found: DataFrame) -> DataFrame:
         rated = found.withColumn("severity", severity_of(comparable("deviation"))).drop("deviation")
