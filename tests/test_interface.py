@@ -25,6 +25,14 @@ def test_a_settings_file_overrides_only_what_it_names():
     assert settings.filter.service_allow == Settings().filter.service_allow and settings.voting == Settings().voting
 
 
+def test_the_stock_rules_can_be_written_without_a_kind():
+    rules = [
+        {"name": "high_cpu", "conditions": {"cpu_usage_threshold": 85, "duration_minutes": 10}},
+        {"name": "failed_access", "conditions": {"failed_attempts_threshold": 5, "time_window_minutes": 10}},
+    ]
+    assert Settings.from_dict({"rules": rules}).rules == list(Settings().rules)
+
+
 @pytest.mark.parametrize("values", [{"votes": {}}, {"voting": {"weight": 1}}, {"filter": {"input_format": "xml"}}])
 def test_misspelt_settings_are_refused(values):
     with pytest.raises((TypeError, ValueError)):

@@ -115,6 +115,40 @@ def test_learned_vectors_bring_together_texts_that_share_no_word(spark, tmp_path
     assert vectors[0] @ vectors[1] > 0.8 and vectors[0] @ vectors[2] < 0.4 and not vectors[3].any()
 
 
+def one_hot_model(vocabulary_size: int) -> bytes:
+    """An ONNX model that maps each token to its own axis, spelled out in the protobuf wire format."""
+
+    def number(value: int) -> bytes:
+        return bytes([value]) if value < 128 else bytes([value % 128 + 128]) + number(value // 128)
+
+    def field(tag: int, value: int | bytes) -> bytes:
+        if isinstance(value, int):
+            return number(8 * tag) + number(value)
+        return number(8 * tag + 2) + number(len(value)) + value
+
+    def port(name: bytes, element_type: int) -> bytes:
+        return field(1, name) + field(2, field(1, field(1, element_type)))
+
+    weights = np.eye(vocabulary_size, dtype="<f4").tobytes()
+    table = 2 * field(1, vocabulary_size) + field(2, 1) + field(8, b"table") + field(9, weights)
+    lookup = field(1, b"table") + field(1, b"input_ids") + field(2, b"states") + field(4, b"Gather")
+    ports = field(11, port(b"input_ids", 7)) + field(12, port(b"states", 1))
+    return field(1, 8) + field(8, field(2, 13)) + field(7, field(1, lookup) + field(2, b"g") + field(5, table) + ports)
+
+
+def test_a_sentence_model_sees_the_end_of_a_long_text(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "start": 1, "end": 2}, "?"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    (tmp_path / "model").mkdir()
+    tokenizer.save(str(tmp_path / "model/tokenizer.json"))
+    (tmp_path / "model/model.onnx").write_bytes(one_hot_model(3))
+    data_dir = deliver(tmp_path, wiki_pages=[page(1, 0, "start " * 400 + "end " * 300)])
+    (section,) = jobs.embed_sections_semantic(spark, data_dir, model_dir=str(tmp_path / "model")).collect()
+    assert section["embedding"] == pytest.approx([0, 0.8, 0.6]) and section["encoder"] == "sentence-model"
+
+
 @pytest.fixture
 def cpu_incident(spark, tmp_path) -> str:
     about = {"labels": ["api", "core"], "embedding": [1.0] * 32}

@@ -26,6 +26,11 @@ def decode_dropping_invalid(data: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
+def strip(text: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+
+
 def collapse_spaces(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 

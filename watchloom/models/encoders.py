@@ -43,7 +43,8 @@ def hashing_encoder(texts: Sequence[str], dimensions: int = 256) -> np.ndarray:
 class OnnxSentenceEncoder:
     """A sentence transformer exported as ``model.onnx`` and ``tokenizer.json``, with mean pooling.
 
-    A text longer than the model's window is encoded window by window, so all of it counts.
+    A text longer than the model's window is encoded window by window, so all of it counts. On a cluster, ``model_dir``
+    must lie on a shared file system.
     """
 
     def __init__(self, spark: SparkSession, model_dir: str, window: int = 256) -> None:

@@ -7,6 +7,7 @@ from watchloom.functions import records
 from watchloom.functions.columns import lookup, present, union_all
 from watchloom.functions.numbers import finite_or_null, is_finite
 from watchloom.functions.severity import LOG_LEVELS, normal_level
+from watchloom.functions.text import strip
 from watchloom.functions.times import parse_iso
 
 # Each unit that is converted, with its canonical unit and the factor that leads there.
@@ -101,7 +102,7 @@ def request_fields(timestamp_field: str = "timestamp", zone: str = "UTC") -> dic
     """The declared schema of a request record, read from ``record`` under any known spelling. Unfit values are null."""
 
     def word(*names: str) -> Column:
-        return F.nullif(F.trim(records.as_text(records.first_filled("record", *names))), F.lit(""))
+        return F.nullif(strip(records.as_text(records.first_filled("record", *names))), F.lit(""))
 
     def number(*names: str) -> Column:
         return records.as_measure(records.first_filled("record", *names))

@@ -88,6 +88,7 @@ def explain(diagnosed: DataFrame) -> DataFrame:
         cite("config", "Configuration change %s at %s: %s"),
         cite("dependency", "Incident %s began at %s in dependency %s"),
         cite("errors", "Log line %s at %s: %s"),
+        F.when(F.col("cause") == "unknown", "Nothing suspicious was found around the start"),
     )
     corroborated = present("errors") & (F.col("cause") != "errors")
     confidence = lookup("cause", CAUSE_CONFIDENCE, UNKNOWN_CONFIDENCE) + corroborated.cast("int") * CORROBORATION

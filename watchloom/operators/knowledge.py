@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from watchloom.functions import markup
 from watchloom.functions.columns import as_sorted_set, collect_sorted, evaluated_once, or_empty, union_all
 from watchloom.functions.hashing import fingerprint
-from watchloom.functions.text import ascii_terms, collapse_spaces
+from watchloom.functions.text import ascii_terms, collapse_spaces, strip
 from watchloom.functions.times import DAY, shifted
 from watchloom.operators import topology
 from watchloom.operators.feedback import verdicts
@@ -121,7 +121,7 @@ def graph_edges(catalog: DataFrame, wiki_pages: DataFrame, tickets: DataFrame) -
         current_pages(wiki_pages.withColumn("names", applicable), "space", "url", "names")
         .filter("space = 'runbooks'")
         .select("url", F.explode("names").alias("name"))
-        .withColumn("service", F.btrim("name", F.lit(" \t")))
+        .withColumn("service", strip("name"))
     )
     documented = (
         current_pages(wiki_pages, "space", "url", "labels")

@@ -145,7 +145,8 @@ def learn_from_resolved_incidents(spark: SparkSession, data_dir: str, out_dir: s
     wiki, *history = read_tables(
         spark, data_dir, "wiki_pages", "incident_tickets", "alert_actions", "operator_feedback"
     )
-    entries = knowledge.page_entries(wiki).unionByName(knowledge.lesson_entries(*history))
-    base = OutputFolder(spark, out_dir).table("knowledge/entries", ["kind"])
-    base.append_new(entries.withColumn("kind", F.substring_index("entry_id", ":", 1)), ["entry_id"])
-    return base.read(entries.schema)
+    pages, lessons = knowledge.page_entries(wiki), knowledge.lesson_entries(*history)
+    out = OutputFolder(spark, out_dir)
+    out.table("knowledge/entries/kind=page").append_new(pages, ["entry_id"])
+    out.table("knowledge/entries/kind=incident").upsert(lessons, ["entry_id"])
+    return out.table("knowledge/entries").read(pages.schema)

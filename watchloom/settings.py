@@ -49,6 +49,13 @@ class FilterSettings:
         return cls(**values)
 
 
+# Self-explanatory condition names for the two stock kinds of rule, with the conditions that they imply.
+RULE_SHORTHANDS = {
+    "sustained": ({"cpu_usage_threshold": "threshold", "duration_minutes": "duration_minutes"}, {"metric": "cpu"}),
+    "failed_access": ({"failed_attempts_threshold": "threshold", "time_window_minutes": "window_minutes"}, {}),
+}
+
+
 @dataclass(frozen=True)
 class Rule:
     """A detection rule. ``kind`` picks the check, and ``conditions`` are that check's parameters."""
@@ -62,9 +69,12 @@ class Rule:
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Self:
-        """``alert`` and ``log_event`` may be nested under ``actions``."""
+        """``alert`` and ``log_event`` may be nested under ``actions``; :data:`RULE_SHORTHANDS` need no ``kind``."""
         values = dict(values)
-        actions = values.pop("actions", {})
+        actions, given = values.pop("actions", {}), values.get("conditions", {})
+        for kind, (names, implied) in RULE_SHORTHANDS.items():
+            if "kind" not in values and given.keys() == names.keys():
+                values |= {"kind": kind, "conditions": implied | {names[name]: given[name] for name in given}}
         return cls(**values, **actions)
 
 

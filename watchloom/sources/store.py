@@ -82,8 +82,9 @@ class Table:
         """
         if self.exists():
             rows = materialize(rows)
-            stored = self.read_partitions(rows.drop(*movable), rows.schema)
-            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+            # Going through the semi join lets Spark scan the stored keys without shuffling them when ``rows`` are few.
+            known = self.read_partitions(rows.drop(*movable), rows.schema).join(rows, list(keys), "left_semi")
+            rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
         self.writer(rows).mode("append").save(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
