@@ -20,17 +20,26 @@ _PARSERS = {str: str, str | None: str, int: int, float: float, Settings: Setting
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of a ``plans`` subpackage whose first parameter is the session."""
-    modules = (
-        importlib.import_module(f"{plans.__name__}.{stage.name}.jobs") for stage in pkgutil.iter_modules(plans.__path__)
-    )
-    return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith(
-            "_"
-        ) and "spark" in inspect.signature(job).parameters
-    }
+    jobs = {}
+    for stage in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{stage.name}.jobs")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and "spark" in inspect.signature(function).parameters:
+                jobs[name] = function
+    return jobs
+
+
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument("--master", help="Spark master; by default the one given to spark-submit, else local")
+    command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")
+    for parameter in inspect.signature(job).parameters.values():
+        option, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+        if parameter.annotation is bool:
+            command.add_argument(option, action="store_true")
+        elif parse := _PARSERS.get(parameter.annotation):
+            hint = f"default: {parameter.default}" if parse in (int, float) else None
+            command.add_argument(option, type=parse, required=required, default=argparse.SUPPRESS, help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,17 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("--master", help="Spark master; by default the one given to spark-submit, else local")
-        command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")
-        for parameter in inspect.signature(job).parameters.values():
-            option = f"--{parameter.name.replace('_', '-')}"
-            if parameter.annotation is bool:
-                command.add_argument(option, action="store_true")
-            elif parameter.annotation in _PARSERS:
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    option, type=_PARSERS[parameter.annotation], required=required, default=argparse.SUPPRESS
-                )
+        _add_options(command, job)
     return parser
 
 

@@ -99,9 +99,8 @@ def ticket_traits(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
         "symptom_count": F.size(symptoms),
     }
     tokens = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in attributes.items()))
-    return with_catalog(tickets, catalog, "environment").select(
-        "incident_id", F.concat(tokens, symptoms).alias("traits")
-    )
+    traits = F.concat(tokens, symptoms).alias("traits")
+    return with_catalog(tickets, catalog, "environment").select("incident_id", traits)
 
 
 def train_false_alarm_model(

@@ -51,11 +51,8 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
         core_contacts.select(*_LINK, "own.*").join(cores, list(_SITE), "left_semi").select(*_LINK),
         _touching_dense_cells(sites.filter("dense"), side, radius),
     ]
-    components = (
-        connected_components(materialize(union_all(links).distinct()), "scope")
-        .toDF("scope", "cell", "component")
-    )
-    components = materialize(components)
+    components = connected_components(materialize(union_all(links).distinct()), "scope")
+    components = materialize(components.withColumnRenamed("node", "cell"))
     members = cores.join(components, ["scope", "cell"])
     names = members.groupBy("scope", "component").agg(F.min("first_id").alias("cluster_id"))
     memberships = [
@@ -77,9 +74,8 @@ def _within(dx: Column, dy: Column, radius: float) -> Column:
 
 def _in_cells_around(rows: DataFrame) -> DataFrame:
     for axis in ("column", "row"):
-        rows = rows.withColumn(
-            axis, F.expr(f"explode(array_distinct(transform(sequence(-2, 2), step -> `{axis}` + step)))")
-        )
+        nearby = F.expr(f"transform(sequence(-2, 2), step -> `{axis}` + step)")
+        rows = rows.withColumn(axis, F.explode(F.array_distinct(nearby)))
     return rows
 
 
@@ -110,11 +106,10 @@ def _touching_dense_cells(sites: DataFrame, side: float, radius: float) -> DataF
     def gap(axis: str) -> Column:
         return F.expr(f"greatest(source_box.{axis}0 - target_box.{axis}1, target_box.{axis}0 - source_box.{axis}1, 0d)")
 
-    rims_touch = F.exists(
-        "source_box.rim", lambda a: F.exists(
-            "target_box.rim", lambda b: _within(a["x"] - b["x"], a["y"] - b["y"], radius)
-        )
-    )
+    def touches_target(point: Column) -> Column:
+        return F.exists("target_box.rim", lambda rim: _within(point["x"] - rim["x"], point["y"] - rim["y"], radius))
+
+    rims_touch = F.exists("source_box.rim", touches_target)
     source, target = (as_end(boxes(0), end, "column", "row") for end in ("source", "target"))
     pairs = _in_cells_around(source).join(target, list(_CELL)).filter("source < target")
     found, level = [], 0

@@ -33,10 +33,8 @@ def hashing_encoder(texts: Sequence[str], dimensions: int = 256) -> np.ndarray:
     """Unit vectors of hashed word counts. It needs no model, and knows nothing of meaning."""
     counts = np.zeros((len(texts), dimensions))
     for row, text in zip(counts, texts):
-        row += np.bincount(
-            [zlib.crc32(word.encode()) % dimensions for word in re.findall(r"\w+|\S", text.lower())],
-            minlength=dimensions,
-        )
+        words = re.findall(r"\w+|\S", text.lower())
+        row += np.bincount([zlib.crc32(word.encode()) % dimensions for word in words], minlength=dimensions)
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
 
 
@@ -64,9 +62,8 @@ class OnnxSentenceEncoder:
             }
             return model.run(None, {name: np.array([inputs[name]], np.int64) for name in wanted})[0][0].sum(axis=0)
 
-        sums = np.array(
-            [sum(map(token_sum, [first, *first.overflowing])) for first in tokenizer.encode_batch(list(texts))]
-        )
+        encoded = tokenizer.encode_batch(list(texts))
+        sums = np.array([sum(map(token_sum, [first, *first.overflowing])) for first in encoded])
         return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
 
     def _load(self) -> tuple:
@@ -108,9 +105,8 @@ def with_learned_embedding(texts: DataFrame, keys: Sequence[str], dimensions: in
     usage = materialize(counts.join(spread, "term").select(*keys, "term", (F.log1p("count") * rarity).alias("weight")))
 
     def summed(rows: DataFrame, by: list[str], component: Callable[[int], str]) -> DataFrame:
-        sums = rows.groupBy(*by).agg(
-            *(F.expr(f"sum(weight * {component(axis)}) AS d{axis}") for axis in range(dimensions))
-        )
+        weighted = (F.expr(f"sum(weight * {component(axis)}) AS d{axis}") for axis in range(dimensions))
+        sums = rows.groupBy(*by).agg(*weighted)
         return sums.select(*by, unit_vector(F.array(*axes)).alias("vector"))
 
     first = summed(usage, keys, lambda axis: f"(bit_get(xxhash64(term, {axis // 64}), {axis % 64}) - 0.5d)")

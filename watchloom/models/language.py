@@ -1,5 +1,6 @@
 """Asking a language model to explain incidents from their findings and the wiki passages retrieved for them."""
 
+import itertools
 import json
 from collections.abc import Callable, Iterator, Sequence
 
@@ -60,28 +61,23 @@ def with_answers(prompted: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for prompts in batches:
-            calls = (
-                prompts.iloc[at : at + PROMPTS_PER_CALL].tolist() for at in range(0, len(prompts), PROMPTS_PER_CALL)
-            )
+            calls = itertools.batched(prompts, PROMPTS_PER_CALL)
             yield pd.Series([answer for call in calls for answer in model(call)])
 
-    reply = (
-        F.lit(None)
-        .cast("string") if model is None else F.pandas_udf(generate, "string")
-        .asNondeterministic()("prompt")
-    )
+    reply = F.lit(None).cast("string")
+    if model is not None:
+        reply = F.pandas_udf(generate, "string").asNondeterministic()("prompt")
     answer = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), "explanation STRING, remedy STRING")
     usable = F.expr("answer.explanation IS NOT NULL AND answer.remedy IS NOT NULL")
     stand_ins = {
         "explanation": F.concat_ws(". ", "root_cause_hypothesis", "evidence"),
         "remedy": F.concat_ws(". ", "recommended_actions", F.concat(F.lit("From the wiki: "), F.get("passages", 0))),
     }
+    texts = {name: F.when(usable, F.col(f"answer.{name}")).otherwise(text) for name, text in stand_ins.items()}
     return (
         prompted.withColumn("reply", reply)
         .withColumn("answer", answer)
-        .withColumns(
-            {name: F.when(usable, F.col(f"answer.{name}")).otherwise(text) for name, text in stand_ins.items()}
-        )
+        .withColumns(texts)
         .withColumn("answered_by", F.when(usable, "model").otherwise("rules"))
         .drop("reply", "answer")
     )

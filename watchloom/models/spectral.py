@@ -81,11 +81,8 @@ def train_network(buckets: DataFrame, step: timedelta) -> MultilayerPerceptronCl
 
     planted = per_series(buckets, step, examples, "window ARRAY<DOUBLE>, label BOOLEAN")
     training = materialize(planted.select(array_to_vector("window").alias("features"), F.col("label").cast("int")))
-    layers = [2 * CONTEXT + 1, HIDDEN_UNITS, 2]
-    return (
-        None if training.isEmpty() else MultilayerPerceptronClassifier(layers=layers, maxIter=25, seed=0)
-        .fit(training)
-    )
+    network = MultilayerPerceptronClassifier(layers=[2 * CONTEXT + 1, HIDDEN_UNITS, 2], maxIter=25, seed=0)
+    return None if training.isEmpty() else network.fit(training)
 
 
 def network_scores(

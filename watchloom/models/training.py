@@ -16,6 +16,5 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
 
 def fit_all(candidates: Sequence[tuple[Estimator, DataFrame]]) -> list[Model]:
     """Fit several candidates side by side, so that the cluster does not idle between their many short jobs."""
-    return side_by_side(
-        candidates[0][1].sparkSession, *(partial(estimator.fit, rows) for estimator, rows in candidates)
-    )
+    fits = (partial(estimator.fit, rows) for estimator, rows in candidates)
+    return side_by_side(candidates[0][1].sparkSession, *fits)

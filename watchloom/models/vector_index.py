@@ -47,19 +47,19 @@ def _centroids(documents: DataFrame, cells: int) -> np.ndarray:
         return pd.DataFrame({"vector": list(centroids)})
 
     sample = _lowest_hashes(documents, "doc_id", cells * _SAMPLE_PER_CELL)
-    return np.array(
-        sample.groupBy().applyInPandas(spherical_k_means, "vector ARRAY<DOUBLE>").toArrow()["vector"].to_pylist()
-    )
+    fitted = sample.groupBy().applyInPandas(spherical_k_means, "vector ARRAY<DOUBLE>")
+    return np.array([row["vector"] for row in fitted.collect()])
 
 
 def _cells_to_search(centroids: np.ndarray, probes: int, sizes: np.ndarray, at_least: int) -> Column:
     """A vector's ``probes`` nearest cells in order, and more until they hold ``at_least`` documents."""
 
+    def enough_of(cells: np.ndarray) -> np.ndarray:
+        return cells[: max(probes, sizes[cells].cumsum().searchsorted(at_least) + 1)].copy()
+
     def choose(vectors: pd.Series) -> pd.Series:
         by_nearness = ((-centroids @ direction).argsort(kind="stable") for direction in _directions(vectors))
-        return pd.Series(
-            [cells[: max(probes, sizes[cells].cumsum().searchsorted(at_least) + 1)] for cells in by_nearness]
-        )
+        return pd.Series([enough_of(cells) for cells in by_nearness])
 
     return F.pandas_udf(choose, "array<bigint>")("vector")
 
@@ -85,12 +85,11 @@ def approximately_nearest(queries: DataFrame, documents: DataFrame, count: int,
         sizes[cell] = members
 
     trial = materialize(_lowest_hashes(queries, "query_id", CALIBRATION_QUERIES).drop("draw"))
+    all_cells = _cells_to_search(centroids, len(centroids), sizes, 0)
     probes = (
         exactly(trial, documents)
         .join(filed.select("doc_id", "scope"), "doc_id")
-        .join(
-            trial.select("query_id", _cells_to_search(centroids, len(centroids), sizes, 0).alias("cells")), "query_id"
-        )
+        .join(trial.select("query_id", all_cells.alias("cells")), "query_id")
         .agg(F.ceil(F.percentile(F.array_position("cells", F.col("scope")), recall)))
         .first()[0]
     )

@@ -162,9 +162,8 @@ def unanswered(
 
 def state_changes(actions: DataFrame) -> DataFrame:
     """The actions that set an alert's ``state``. Redelivered copies are still among them."""
-    return actions.filter(F.col("action_type").isin(*STATE_AFTER)).withColumn(
-        "state", lookup("action_type", STATE_AFTER)
-    )
+    changes = actions.filter(F.col("action_type").isin(*STATE_AFTER))
+    return changes.withColumn("state", lookup("action_type", STATE_AFTER))
 
 
 def time_in_states(tickets: DataFrame, actions: DataFrame, now: Column) -> DataFrame:

@@ -35,10 +35,8 @@ def complete_samples(apm_samples: DataFrame, *columns: str) -> DataFrame:
 
 def with_catalog(rows: DataFrame, catalog: DataFrame, *attributes: str, on: str = "service") -> DataFrame:
     """Add catalog ``attributes`` of the service in column ``on``. Spark broadcasts the catalog while it is small."""
-    return (
-        rows.join(catalog.select(F.col("service").alias(on), *attributes), on, "left")
-        .select(*rows.columns, *attributes)
-    )
+    described = catalog.select(F.col("service").alias(on), *attributes)
+    return rows.join(described, on, "left").select(*rows.columns, *attributes)
 
 
 def convert_units(points: DataFrame) -> DataFrame:

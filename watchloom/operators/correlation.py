@@ -24,13 +24,13 @@ def _pearson(x: str, y: str) -> list[Column]:
 
 def within_services(buckets: DataFrame) -> DataFrame:
     """Pearson's coefficient for each two metrics of one service."""
-    first, second = (
-        buckets.selectExpr(
-            "service", "bucket_start", f"metric_name AS metric_{side}", f"value AS {side}"
-        ) for side in "ab"
-    )
+
+    def side(name: str) -> DataFrame:
+        return buckets.selectExpr("service", "bucket_start", f"metric_name AS metric_{name}", f"value AS {name}")
+
     return (
-        first.join(second, ["service", "bucket_start"])
+        side("a")
+        .join(side("b"), ["service", "bucket_start"])
         .filter("metric_a < metric_b")
         .groupBy("service", "metric_a", "metric_b")
         .agg(*_pearson("a", "b"))

@@ -54,10 +54,8 @@ def find_causes(
         found.append(clues(failing, "'dependency'", "earlier_id", "service"))
     latest = (F.max(F.when(F.col("cause") == cause, F.col("clue"))).alias(cause) for cause in CAUSE_CONFIDENCE)
     cause = F.coalesce(*(F.when(present(cause), cause) for cause in CAUSE_CONFIDENCE), F.lit("unknown"))
-    return (
-        tickets.join(union_all(found).groupBy("incident_id").agg(*latest), "incident_id", "left")
-        .withColumn("cause", cause)
-    )
+    shown = union_all(found).groupBy("incident_id").agg(*latest)
+    return tickets.join(shown, "incident_id", "left").withColumn("cause", cause)
 
 
 def explain(diagnosed: DataFrame) -> DataFrame:
@@ -80,9 +78,8 @@ def explain(diagnosed: DataFrame) -> DataFrame:
         "dependency": F.format_string("Resolve %s of %s first", "dependency.subject", "dependency.detail"),
         "errors": F.format_string("Read the error log from line %s", "errors.subject"),
     }
-    remedy = F.coalesce(
-        *(F.when(F.col("errors.detail").rlike(pattern), text) for pattern, text in ERROR_REMEDIES.items())
-    )
+    message = F.col("errors.detail")
+    remedy = F.coalesce(*(F.when(message.rlike(pattern), text) for pattern, text in ERROR_REMEDIES.items()))
     citations = F.array(
         cite("deploy", "Deploy %s at %s: %s"),
         cite("config", "Configuration change %s at %s: %s"),
@@ -110,10 +107,8 @@ def reports(
     tickets: DataFrame, context_events: DataFrame, logs: DataFrame, catalog: DataFrame, runbooks: DataFrame
 ) -> DataFrame:
     """The full report on each ticket, with the services within two calls and the runbooks of its service."""
-    errors = evidence.error_lines(logs, "log_id").distinct()
-    counts = totals_in_band(
-        evidence.starts(tickets), errors, ["service"], AROUND_START, error_lines=Total("sum", F.lit(1))
-    )
+    probes, errors = evidence.starts(tickets), evidence.error_lines(logs, "log_id").distinct()
+    counts = totals_in_band(probes, errors, ["service"], AROUND_START, error_lines=Total("sum", F.lit(1)))
     nearby = topology.both_directions(catalog, tickets, 2).select("service", "reached")
     surroundings = (
         union_all([nearby, runbooks.select("service", "url")])
@@ -121,7 +116,7 @@ def reports(
         .agg(collect_sorted("reached").alias("blast_radius"), collect_sorted("url").alias("related_docs"))
     )
     return (
-        explain(find_causes(evidence.starts(tickets), context_events, logs, catalog))
+        explain(find_causes(probes, context_events, logs, catalog))
         .join(counts.select("incident_id", "error_lines").fillna(0), "incident_id")
         .join(surroundings, "service", "left")
         .withColumns({name: or_empty(name) for name in ("blast_radius", "related_docs")})

@@ -57,9 +57,8 @@ def telling_lines(tickets: DataFrame, logs: DataFrame, count: int = 10, band: Ba
     lines = log_lines(near_any(tickets, telling, ["service"], band), "level", "message")
     # Of the lines of one instant only the first can ever be chosen.
     contenders = top_rows(lines, [*stream, "ts"], ["log_id"], count).drop("rank")
-    probes = starts(tickets).select(
-        "*", F.col("started_at").alias("ts"), F.explode(F.lit(list(TELLING_LEVELS))).alias("level")
-    )
+    each_level = F.explode(F.lit(list(TELLING_LEVELS))).alias("level")
+    probes = starts(tickets).select("*", F.col("started_at").alias("ts"), each_level)
     together = Groups.of(materialize(union_all([contenders, probes.filter(present("service"))])), stream)
     is_line = F.isnotnull("log_id")
     numbered = together.running(["ts", "log_id", "incident_id"], place=Total("sum", is_line.cast("int"))).rows()
@@ -74,9 +73,8 @@ def telling_lines(tickets: DataFrame, logs: DataFrame, count: int = 10, band: Ba
 
 def listing(label: str, values: Column | str, separator: str = ", ") -> Column:
     """One line of a prompt."""
-    return F.concat(
-        F.lit(f"{label}: "), F.coalesce(F.nullif(F.array_join(values, separator), F.lit("")), F.lit("none"))
-    )
+    joined = F.nullif(F.array_join(values, separator), F.lit(""))
+    return F.concat(F.lit(f"{label}: "), F.coalesce(joined, F.lit("none")))
 
 
 def context_records(
@@ -84,16 +82,19 @@ def context_records(
 ) -> DataFrame:
     """One record per ticket of everything that root cause analysis needs, and a prompt that spells it out."""
     probes, keys = starts(tickets), ["service"]
+
+    def values_near(events: DataFrame, name: str) -> DataFrame:
+        return witnesses(probes, events.select(*keys, "ts", name), keys, AROUND_START, [name])
+
     clues = [
-        witnesses(
-            probes, signals.filter("flagged").select(*keys, "ts", "metric_name"), keys, AROUND_START, ["metric_name"]
-        ),
-        witnesses(probes, logs.filter("status >= 400").select(*keys, "ts", "status"), keys, AROUND_START, ["status"]),
-        band_join(probes, changes(context_events), keys, HOUR_BEFORE),
+        values_near(signals.filter("flagged"), "metric_name"),
+        values_near(logs.filter("status >= 400"), "status"),
+        band_join(probes, changes(context_events).distinct(), keys, HOUR_BEFORE),
     ]
-    sources = {"flagged_metrics": "metric_name", "error_codes": "status", "change_ids": "context_id"}
     gathered = union_all(clues).groupBy("incident_id").agg(
-        *(collect_sorted(c).alias(name) for name, c in sources.items())
+        collect_sorted("metric_name").alias("flagged_metrics"),
+        collect_sorted("status").alias("error_codes"),
+        collect_sorted("context_id").alias("change_ids"),
     )
     lists = ("flagged_metrics", "error_codes", "callers", "callees", "change_ids")
     keywords = F.concat(F.array("service"), "flagged_metrics", F.col("error_codes").cast("array<string>"))

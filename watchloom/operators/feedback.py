@@ -87,9 +87,8 @@ def f1_score() -> Column:
 
 
 def daily_quality(signals: DataFrame, tickets: DataFrame, feedback: DataFrame) -> DataFrame:
-    judged = signals.filter(present("service", "ts", "flagged")).select(
-        "signal_id", "service", "ts", "detector", "flagged"
-    )
+    judged = signals.filter(present("service", "ts", "flagged"))
+    judged = judged.select("signal_id", "service", "ts", "detector", "flagged")
     by_day = with_truth(judged.distinct(), tickets, feedback).groupBy("detector", F.to_date("ts").alias("day"))
     return by_day.agg(*confusion()).withColumns(rates())
 

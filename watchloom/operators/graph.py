@@ -14,30 +14,34 @@ from watchloom.functions.columns import union_all
 from watchloom.operators.groups import Groups, map_whole_groups, with_key_in
 from watchloom.session import materialize
 
+# A search takes this many steps between two checkpoints, which cost more than a step does.
+HOPS_PER_PASS = 3
 
-def _one_hop_further(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    onward = edges.selectExpr("source AS _via", "target")
-    extended = paths.selectExpr("source", "target AS _via").join(onward, "_via")
-    return extended.select("source", "target").filter("source != target").distinct()
+
+def _extended(paths: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """``(source, target, hops)`` paths and all their continuations by up to ``steps`` edges, with the fewest hops."""
+    onward, layers = edges.selectExpr("source AS _via", "target"), [paths]
+    for _ in range(steps):
+        longer = layers[-1].selectExpr("source", "target AS _via", "hops + 1 AS hops").distinct().join(onward, "_via")
+        layers.append(longer.filter("source != target").drop("_via"))
+    return union_all(layers).groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
 def within_hops(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """``(source, target, hops)`` for every other node within ``max_hops`` of a node in the one-column ``sources``."""
-    layers = [with_key_in(edges.filter("source != target"), sources.toDF("source"), "source")]
-    while len(layers) < max_hops:
-        layers.append(_one_hop_further(layers[-1], edges))
-    paths = union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers, start=1))
-    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+    first = with_key_in(edges.filter("source != target"), sources.toDF("source"), "source")
+    return _extended(first.withColumn("hops", F.lit(1)), edges, max_hops - 1)
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every pair of different nodes joined by a path, by breadth-first search."""
     edges = materialize(edges.filter("source != target").distinct())
-    layers = [edges]
-    while not layers[-1].isEmpty():
-        unseen = _one_hop_further(layers[-1], edges).join(union_all(layers), ["source", "target"], "left_anti")
-        layers.append(materialize(unseen))
-    return union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers, start=1))
+    found, hops = [edges.withColumn("hops", F.lit(1))], 1
+    while not (frontier := found[-1].filter(F.col("hops") == hops)).isEmpty():
+        unseen = _extended(frontier, edges, HOPS_PER_PASS).join(union_all(found), ["source", "target"], "left_anti")
+        found.append(materialize(unseen))
+        hops += HOPS_PER_PASS
+    return union_all(found)
 
 
 def climb_forest(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -41,36 +41,6 @@ class Total(NamedTuple):
         return F.least(left, right) if self.function == "min" else F.greatest(left, right)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-
-
-class KeySet:
-    """Some values of the columns ``keys``, held as hashes, so that null is a value like any other.
-
-    While they are ``few`` they become a literal list, which needs no shuffle and lets a scan skip partitions.
-    """
-
-    def __init__(self, hashes: DataFrame, keys: Sequence[str]) -> None:
-        listed = [f"{row[0]}L" for row in hashes.limit(MAX_LISTED_KEYS + 1).collect()]
-        self.empty, self.few = not listed, len(listed) <= MAX_LISTED_KEYS
-        self._table = None if self.few else materialize(hashes.toDF("_hash"))
-        self._matches = f"{_key_hash(keys)} IN ({', '.join(listed)})" if self.few else f"{_key_hash(keys)} = _hash"
-
-    @classmethod
-    def found_in(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        return cls(rows.selectExpr(_key_hash(keys)).distinct(), keys)
-
-    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows with one of these keys, and the others."""
-        if self.empty:
-            return rows.limit(0), rows
-        matches = F.expr(self._matches)
-        if self.few:
-            return rows.filter(matches), rows.filter(~matches)
-        return rows.join(self._table, matches, "left_semi"), rows.join(self._table, matches, "left_anti")
-
-
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by ``keys``, with the groups too large for one task held apart (None if there are none)."""
@@ -81,14 +51,27 @@ class Groups:
     few_oversize: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
-        """Find the groups of more than about ``limit`` rows. This runs one job over the key columns."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, counted: DataFrame | None = None
+    ) -> Self:
+        """Find the groups of more than about ``limit`` rows, by one job over the key columns.
+
+        Where ``rows`` are costly to compute, ``counted`` can be a cheaper table with at least as many rows per key.
+        """
         limit = limit or max_group_rows(rows.sparkSession)
         share = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-        sizes = rows.sample(share, seed=0).groupBy(F.expr(f"{_key_hash(keys)} AS _hash")).count()
-        hot_keys = KeySet(sizes.filter(f"count > {limit * share}").select("_hash"), keys)
-        oversize, ordinary = hot_keys.divide(rows)
-        return cls(keys, ordinary, None if hot_keys.empty else oversize, hot_keys.few)
+        # A hash treats null as a key like any other, and a collision merely splits a group that need not be split.
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        sample = (rows if counted is None else counted).sample(share, seed=0)
+        hot = sample.groupBy(F.expr(f"{key_hash} AS _hash")).count().filter(f"count > {limit * share}").select("_hash")
+        listed = [f"{row[0]}L" for row in hot.take(MAX_LISTED_KEYS + 1)]
+        if not listed:
+            return cls(keys, rows, None, True)
+        if len(listed) <= MAX_LISTED_KEYS:
+            is_hot = F.expr(f"{key_hash} IN ({', '.join(listed)})")
+            return cls(keys, rows.filter(~is_hot), rows.filter(is_hot), True)
+        hot, matches = materialize(hot), F.expr(f"{key_hash} = _hash")
+        return cls(keys, rows.join(hot, matches, "left_anti"), rows.join(hot, matches, "left_semi"), False)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversize is None else self.ordinary.unionByName(self.oversize)
@@ -170,10 +153,8 @@ def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, total
     """A parallel prefix scan: totals within each range, merged with the totals of the ranges before it."""
     range_count = 4 * shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the numbering is stored before two branches rely on it.
-    ranged = materialize(
-        rows.repartitionByRange(range_count, *keys, *order).withColumn("_range", F.spark_partition_id())
-    )
-    ranged = ranged.withColumn("_group", F.struct(*keys))
+    ranged = rows.repartitionByRange(range_count, *keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged).withColumn("_group", F.struct(*keys))
     part = ["_group", "_range"]
     carried = {f"_before_{name}": total for name, total in totals.items()}
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -209,12 +190,8 @@ def _quantiles_by_rank(rows: DataFrame, keys: Sequence[str], value: str, shares:
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which a null key matches a null key."""
-    packed = F.struct(*keys)
-    return (
-        left.withColumn("_keys", packed)
-        .join(right.withColumn("_keys", packed).drop(*keys), "_keys", how)
-        .drop("_keys")
-    )
+    left, right = (side.withColumn("_keys", F.struct(*keys)) for side in (left, right))
+    return left.join(right.drop(*keys), "_keys", how).drop("_keys")
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

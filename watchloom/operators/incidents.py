@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import as_sorted_set, collect_sorted, is_true, or_empty, present
@@ -91,15 +91,15 @@ def _stacked_periods(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "started_at")
         .agg(F.sum("change").alias("change"))
     )
-    last_instant = shifted("started_at", -timedelta(microseconds=1))
+
+    def with_end(rows: DataFrame, newest_first: WindowSpec) -> DataFrame:
+        next_start = F.lag("started_at").over(newest_first)
+        return rows.withColumn("ended_at", shifted(next_start, -timedelta(microseconds=1)))
+
     return (
         Groups.of(changes, keys)
         .running(["started_at"], events=Total("sum", "change"))
-        .looking_back(
-            [F.desc("started_at")], 1, lambda rows, window: rows.withColumn(
-                "ended_at", F.lag(last_instant).over(window)
-            )
-        )
+        .looking_back([F.desc("started_at")], 1, with_end)
         .rows()
         .filter("events > 0")
     )

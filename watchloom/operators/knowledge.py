@@ -91,10 +91,8 @@ def page_profiles(wiki_pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def crawl_changes(wiki_pages: DataFrame) -> DataFrame:
     """The pages that each crawl added, changed or removed. Only hashes of the pages are shuffled."""
-    versions = (
-        wiki_pages.select("crawl_date", "page_id", "revision", fingerprint("title", "body").alias("content"))
-        .distinct()
-    )
+    content = fingerprint("title", "body").alias("content")
+    versions = wiki_pages.select("crawl_date", "page_id", "revision", content).distinct()
     # One row per crawl date.
     crawls = wiki_pages.select("crawl_date").distinct()
     steps = crawls.withColumn("previous_date", F.lag("crawl_date").over(Window.orderBy("crawl_date"))).dropna()

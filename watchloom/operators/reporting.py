@@ -32,9 +32,8 @@ def health_by_period(logs: DataFrame, period: timedelta, period_name: str) -> Da
         F.expr("avg(int(failed)) AS error_rate"),
         F.avg("latency_ms").alias("mean_latency_ms"),
     ]
-    return Groups.of(lines, ["service", period_name]).distinct().summarize(
-        aggregates, "latency_ms", p95_latency_ms=0.95
-    )
+    periods = Groups.of(lines, ["service", period_name]).distinct()
+    return periods.summarize(aggregates, "latency_ms", p95_latency_ms=0.95)
 
 
 def latency_sketches(logs: DataFrame, rank_error: float) -> DataFrame:
@@ -75,10 +74,8 @@ def response_times(tickets: DataFrame, actions: DataFrame, catalog: DataFrame) -
         .filter("delay >= 0")
         .groupBy("incident_id")
         .agg(
-            *(
-                F.expr(f"min(delay) FILTER (WHERE action_type = '{kind}') AS until_{kind}")
-                for kind in ("acknowledged", "resolved")
-            )
+            F.expr("min(delay) FILTER (WHERE action_type = 'acknowledged') AS until_acknowledged"),
+            F.expr("min(delay) FILTER (WHERE action_type = 'resolved') AS until_resolved"),
         )
     )
     until_detected = seconds_between("started_at", "detected_at")

@@ -151,9 +151,8 @@ def fused(queries: DataFrame, documents: DataFrame, count: int) -> DataFrame:
         lambda rows: _ranks_within_tiles(queries, rows, count), lambda rows: _ranks_across_tiles(queries, rows, count)
     )
     score = F.expr(" + ".join(f"coalesce(1 / ({FUSION_OFFSET} + {name}_rank), 0)" for name in _RANKINGS))
-    return top_rows(
-        ranked.rows().withColumn("score", score), ["query_id"], [comparable("score").desc(), "doc_id"], count
-    )
+    scored = ranked.rows().withColumn("score", score)
+    return top_rows(scored, ["query_id"], [comparable("score").desc(), "doc_id"], count)
 
 
 def _both_scores(queries: pd.DataFrame, documents: pd.DataFrame) -> dict[str, np.ndarray]:
@@ -194,11 +193,8 @@ def _ranks_across_tiles(queries: DataFrame, documents: DataFrame, count: int) ->
             rivals, ahead = query.rivals[:, None], {}
             for name, matrix in scores.items():
                 theirs, others = getattr(query, f"{name}_scores")[:, None], matrix[row]
-                ahead[name] = (
-                    (((others > theirs) & (ids != rivals)) | ((others == theirs) & (ids < rivals)))
-                    .sum(axis=1)
-                )
-                ahead[name] = np.where(np.isfinite(theirs[:, 0]), ahead[name], -1)
+                ranks_before = np.where(others == theirs, ids < rivals, (others > theirs) & (ids != rivals))
+                ahead[name] = np.where(np.isfinite(theirs[:, 0]), ranks_before.sum(axis=1), -1)
             yield pd.DataFrame({"query_id": query.query_id, "doc_id": query.rivals, **ahead})
 
     leading = _over_tiles(queries, documents, leaders, "keyword DOUBLE, vector DOUBLE, score DOUBLE, ranking STRING")

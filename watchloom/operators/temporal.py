@@ -130,11 +130,8 @@ def totals_in_band(probes: DataFrame, events: DataFrame, keys: Sequence[str], ba
     def stop(bucket: Column, direction: int, at: Column) -> Column:
         return F.struct(bucket.alias("_bucket"), F.lit(direction).alias("_direction"), (at * direction).alias("_stop"))
 
-    readings = anchors.select(
-        *keys,
-        F.col(band.at).alias("_anchor"),
-        F.inline(F.array(stop(first_bucket, -1, band.start), stop(second_bucket, 1, band.end))),
-    )
+    band_ends = F.array(stop(first_bucket, -1, band.start), stop(second_bucket, 1, band.end))
+    readings = anchors.select(*keys, F.col(band.at).alias("_anchor"), F.inline(band_ends))
     both_ways = F.array(*(stop(band.bucket_of("ts"), direction, F.unix_micros("ts")) for direction in (-1, 1)))
     instants = (
         events.filter(present("ts", *keys))
@@ -142,8 +139,12 @@ def totals_in_band(probes: DataFrame, events: DataFrame, keys: Sequence[str], ba
         .agg(*(total.of(total.value).alias(name) for name, total in totals.items()))
         .select(*keys, *totals, F.inline(both_ways))
     )
+    unreduced = [
+        events.filter(present("ts", *keys)).select(*keys, F.inline(both_ways)),
+        probes.filter(present(*keys)).select(*keys, F.inline(band_ends)),
+    ]
     found = (
-        Groups.of(union_all([instants, readings]), [*keys, "_bucket", "_direction"])
+        Groups.of(union_all([instants, readings]), [*keys, "_bucket", "_direction"], counted=union_all(unreduced))
         .running(["_stop", "_anchor"], **{name: Total(total.function, name) for name, total in totals.items()})
         .rows()
         .filter(present("_anchor"))
@@ -172,8 +173,9 @@ def totals_as_of(
         .groupBy(*keys, F.unix_micros("ts").alias("_at"))
         .agg(*(total.of(total.value).alias(name) for name, total in totals.items()))
     )
+    unreduced = events.filter(present(*keys)).select(*keys).union(probes.select(*keys))
     return (
-        Groups.of(union_all([instants, asking]), keys)
+        Groups.of(union_all([instants, asking]), keys, counted=unreduced)
         .running(["_at", "_turn"], **{name: Total(total.function, name) for name, total in totals.items()})
         .rows()
         .filter(present("_turn"))

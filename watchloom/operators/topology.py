@@ -73,10 +73,8 @@ def all_dependencies(catalog: DataFrame) -> DataFrame:
 
 def hourly_status(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
     """The status of every service in every hour in which a ticket was detected."""
-    critical = tickets.filter(present("service")).select(
-        bucket_start("detected_at", HOUR).alias("hour_start"), "service"
-    )
-    critical = critical.distinct()
+    hour = bucket_start("detected_at", HOUR).alias("hour_start")
+    critical = tickets.filter(present("service")).select(hour, "service").distinct()
 
     def neighbours(role: str, other: str, status: str) -> DataFrame:
         linked = critical.withColumnRenamed("service", role).join(calls(catalog), role)
@@ -99,16 +97,21 @@ def hourly_status(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
 def call_trees(catalog: DataFrame, roots: DataFrame) -> DataFrame:
     """``(root, span_no, parent_span_no, service, depth)``: the spans of one request to each service in ``roots``.
 
-    All trees grow by one level per pass. A span's ``trail`` of list positions sorts the tree depth first.
+    All trees grow together, level by level. A span's ``trail`` of list positions sorts the tree depth first.
     """
     edges = materialize(ordered_calls(catalog))
     trees = roots.select("service").distinct()
-    levels = [trees.selectExpr("service AS root", "service", "array(service) AS visited", "array(0) AS trail")]
+    found = [trees.selectExpr("service AS root", "service", "array(service) AS visited", "array(0) AS trail")]
     step = "root", "callee AS service", "visited || array(callee) AS visited", "trail || array(ordinal) AS trail"
-    while not levels[-1].isEmpty():
-        deeper = levels[-1].join(edges, "service").filter("NOT array_contains(visited, callee)")
-        levels.append(materialize(deeper.selectExpr(*step)))
-    spans = materialize(Groups.of(union_all(levels).drop("visited"), ["root"]).numbered(["trail"], "span_no").rows())
+    length = 1
+    while not (deepest := found[-1].filter(F.size("trail") == length)).isEmpty():
+        levels = [deepest]
+        for _ in range(graph.HOPS_PER_PASS):
+            deeper = levels[-1].join(edges, "service").filter("NOT array_contains(visited, callee)")
+            levels.append(deeper.selectExpr(*step))
+        found.append(materialize(union_all(levels[1:]).hint("rebalance")))
+        length += graph.HOPS_PER_PASS
+    spans = materialize(Groups.of(union_all(found).drop("visited"), ["root"]).numbered(["trail"], "span_no").rows())
     parents = spans.selectExpr("root", "trail AS parent_trail", "span_no AS parent_span_no")
     return (
         spans.withColumn("parent_trail", F.expr("slice(trail, 1, size(trail) - 1)"))

@@ -35,9 +35,8 @@ def service_map(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     declared = topology.calls(catalog).withColumn("declared", F.lit(True))
-    return declared.join(observed, ["caller", "callee"], "full").fillna(
-        {"declared": False, "calls": 0, "failed_calls": 0}
-    )
+    compared = declared.join(observed, ["caller", "callee"], "full")
+    return compared.fillna({"declared": False, "calls": 0, "failed_calls": 0})
 
 
 def span_trees(logs: DataFrame) -> DataFrame:
@@ -46,10 +45,8 @@ def span_trees(logs: DataFrame) -> DataFrame:
     Ordinary traces are assembled inside tasks after a single shuffle, and oversize ones by joins.
     """
     traces = Groups.of(logs.filter(present(*SPAN)).select(*SPAN, "parent_span_id", "log_id"), ["trace_id"])
-    return (
-        traces.map(lambda rows: map_whole_groups(rows, ["trace_id"], _assemble, _TREE_SCHEMA), _assemble_by_joins)
-        .rows()
-    )
+    trees = traces.map(lambda rows: map_whole_groups(rows, ["trace_id"], _assemble, _TREE_SCHEMA), _assemble_by_joins)
+    return trees.rows()
 
 
 def _assemble(lines: pd.DataFrame) -> pd.DataFrame:
@@ -69,10 +66,8 @@ def _assemble(lines: pd.DataFrame) -> pd.DataFrame:
 def _assemble_by_joins(lines: DataFrame) -> DataFrame:
     found = materialize(spans(lines))
     parents = found.selectExpr("trace_id", "span_id AS parent_span_id", "span_id AS parent")
-    nodes = (
-        found.join(parents, ["trace_id", "parent_span_id"], "left")
-        .selectExpr("trace_id", "span_id AS node", "parent")
-    )
+    linked = found.join(parents, ["trace_id", "parent_span_id"], "left")
+    nodes = linked.selectExpr("trace_id", "span_id AS node", "parent")
     tops = found.selectExpr("trace_id", "span_id AS top", "parent_span_id IS NOT NULL AS orphaned")
     placed = graph.climb_forest(nodes, ["trace_id"]).join(tops, ["trace_id", "top"])
     return placed.withColumnsRenamed({"node": "span_id", "top": "top_span_id"})

@@ -3,7 +3,8 @@ WITH runbooks AS (
     SELECT DISTINCT * FROM wiki_pages
     WHERE space = 'runbooks' AND crawl_date = (SELECT max(crawl_date) FROM wiki_pages)
 ), defaults (severity, channel, target) AS (
-    VALUES ('critical', 'pagerduty', 'on-call'), ('critical', 'slack', '#critical-alerts'), ('high', 'slack', '#alerts'),
+    VALUES ('critical', 'pagerduty', 'on-call'), ('critical', 'slack', '#critical-alerts'),
+    ('high', 'slack', '#alerts'),
            ('high', 'jira', 'ticket'), ('medium', 'slack', '#notifications')
 ), extras AS (
     SELECT service, unnest(routes, recursive := true) FROM service_catalog
@@ -13,7 +14,8 @@ WITH runbooks AS (
     UNION
     SELECT incident_id, channel, target FROM incident_tickets t JOIN extras e USING (service)
     WHERE channel IS NOT NULL AND target IS NOT NULL
-      AND (e.severity IS NULL OR e.severity = t.severity) AND (e.incident_type IS NULL OR e.incident_type = t.incident_type)
+      AND (e.severity IS NULL OR e.severity = t.severity)
+          AND (e.incident_type IS NULL OR e.incident_type = t.incident_type)
       AND (business_hours IS NULL OR business_hours = (isodow(detected_at) <= 5 AND hour(detected_at) BETWEEN 9 AND 16))
 )
 SELECT incident_id, channel, target,

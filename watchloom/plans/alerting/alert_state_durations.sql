@@ -7,7 +7,8 @@ WITH clock AS (
     FROM alert_actions JOIN incident_tickets USING (incident_id)
     WHERE ts >= detected_at AND action_type IN ('acknowledged', 'resolved', 'reopened')
 ), spells AS (
-    SELECT *, epoch(coalesce(lead(ts) OVER (PARTITION BY incident_id ORDER BY ts, action_id NULLS FIRST), now) - ts) AS lasted
+    SELECT *, epoch(coalesce(lead(ts) OVER (PARTITION BY incident_id ORDER BY ts, action_id NULLS FIRST), now) - ts)
+           AS lasted
     FROM steps, clock
 )
 SELECT incident_id, last(state ORDER BY ts, action_id NULLS FIRST) AS state,

@@ -25,9 +25,8 @@ def dispatch_alerts(
         .join(knowledge.runbook_links(wiki), "service", "left")
     )
     outbox = Outbox(OutputFolder(spark, out_dir))
-    outbox.queue(
-        alerts.route(enriched, settings.routes).withColumn("payload", alerts.payload(["engineer", "runbook_url"]))
-    )
+    payload = alerts.payload(["engineer", "runbook_url"])
+    outbox.queue(alerts.route(enriched, settings.routes).withColumn("payload", payload))
     return outbox.read().select(
         "incident_id", "channel", "target", "engineer", "runbook_url", "payload", "idempotency_key"
     )

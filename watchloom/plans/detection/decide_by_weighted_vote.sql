@@ -8,7 +8,8 @@ WITH checks AS (
     GROUP BY ALL
 ), first_signals AS (
     SELECT service, metric_name, ts, value,
-           if(isfinite(value) AND isfinite(baseline) AND baseline != 0, abs(value - baseline) / abs(baseline), 0) AS deviation
+           if(isfinite(value) AND isfinite(baseline) AND baseline != 0, abs(value - baseline) / abs(baseline), 0)
+               AS deviation
     FROM monitor_signals QUALIFY row_number() OVER (PARTITION BY service, metric_name, ts ORDER BY signal_id) = 1
 )
 SELECT service, metric_name, ts AS timestamp, value, (40 * ml + 35 * statistical + 25 * rule) / 100 AS confidence,

@@ -9,11 +9,13 @@ WITH checks AS (
 ), anomalies AS (
     SELECT * FROM checks WHERE ml + statistical + rule >= 2
 ), marked AS (
-    SELECT *, (ts <= lag(ts) OVER (PARTITION BY service ORDER BY ts) + INTERVAL 5 MINUTE) IS NOT TRUE AS opens FROM anomalies
+    SELECT *, (ts <= lag(ts) OVER (PARTITION BY service ORDER BY ts) + INTERVAL 5 MINUTE) IS NOT TRUE AS opens
+    FROM anomalies
 ), numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY service ORDER BY ts) AS incident FROM marked
 )
 SELECT service, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS anomalies,
-       list_sort(list(DISTINCT metric_name)) AS metrics, max(40 * ml + 35 * statistical + 25 * rule) / 100 AS confidence,
+       list_sort(list(DISTINCT metric_name)) AS metrics,
+       max(40 * ml + 35 * statistical + 25 * rule) / 100 AS confidence,
        sha256(to_json({'v0': service, 'v1': strftime(min(ts), '%Y-%m-%dT%H:%M:%S.%fZ')})::VARCHAR) AS incident_key
 FROM numbered GROUP BY service, incident

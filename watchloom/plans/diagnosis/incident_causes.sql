@@ -1,6 +1,7 @@
 -- The columns of write_rca_reports that are not free text.
 WITH calls AS (
-    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee) WHERE callee IS NOT NULL
+    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee)
+    WHERE callee IS NOT NULL
 ), within_two_calls AS (
     SELECT caller, callee FROM calls
     UNION SELECT a.caller, b.callee FROM calls a JOIN calls b ON b.caller = a.callee
@@ -24,7 +25,8 @@ SELECT incident_id, service,
                          AND starts_at BETWEEN t.started_at - INTERVAL 1 HOUR AND t.started_at) THEN 'config'
             WHEN EXISTS (FROM calls JOIN incident_tickets other ON other.service = callee
                          WHERE caller = t.service AND callee != caller
-                           AND other.started_at BETWEEN t.started_at - INTERVAL 10 MINUTE AND t.started_at) THEN 'dependency'
+                           AND other.started_at BETWEEN t.started_at - INTERVAL 10 MINUTE
+                               AND t.started_at) THEN 'dependency'
             WHEN error_lines > 0 THEN 'errors' ELSE 'unknown' END AS cause,
        error_lines,
        ARRAY(SELECT DISTINCT if(caller = t.service, callee, caller) FROM within_two_calls

@@ -12,5 +12,6 @@ WITH changes AS (
           WHERE status >= 500 AND ts BETWEEN t.started_at - INTERVAL 5 MINUTE AND t.started_at + INTERVAL 5 MINUTE
     UNION SELECT incident_id, ts, 'action', action_id FROM incident_tickets JOIN alert_actions USING (incident_id)
 )
-SELECT incident_id, row_number() OVER in_order AS seq, ts, kind, source_id, epoch(ts - lag(ts) OVER in_order) AS gap_seconds
+SELECT incident_id, row_number() OVER in_order AS seq, ts, kind, source_id,
+       epoch(ts - lag(ts) OVER in_order) AS gap_seconds
 FROM entries WINDOW in_order AS (PARTITION BY incident_id ORDER BY ts, kind, source_id)

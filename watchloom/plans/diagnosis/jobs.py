@@ -22,9 +22,7 @@ def store_reports(out: OutputFolder, reports: DataFrame) -> None:
 
 def group_anomalies_into_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge a service's concurrent confirmed anomalies into one incident, so that many bad metrics raise one alert."""
-    anomalies = voting.confirm(
-        voting.ballots(read_table(spark, data_dir, "monitor_signals").filter("flagged")), settings.voting
-    )
+    anomalies = voting.confirmed_checks(read_table(spark, data_dir, "monitor_signals"), settings.voting)
     grouped = incidents.group_into_incidents(anomalies, settings.detection.incident_gap)
     return grouped.withColumn("incident_key", incidents.incident_key())
 
@@ -51,14 +49,9 @@ def incident_business_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_context_payload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gather signals, neighbours, changes and error codes into one stored JSON record and prompt per incident."""
-    tables = read_tables(
-        spark, data_dir, "incident_tickets", "monitor_signals", "service_catalog", "context_events", "app_logs"
-    )
-    return (
-        OutputFolder(spark, out_dir)
-        .table("incident_context", format="json")
-        .replace(evidence.context_records(*tables))
-    )
+    names = "incident_tickets", "monitor_signals", "service_catalog", "context_events", "app_logs"
+    records = evidence.context_records(*read_tables(spark, data_dir, *names))
+    return OutputFolder(spark, out_dir).table("incident_context", format="json").replace(records)
 
 
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +92,12 @@ def language_model_rca(
 
     No model comes with the library. Without one the prompts are still built, and the rule-based findings answer.
     """
-    tickets, *context = read_tables(
-        spark, data_dir, "incident_tickets", "context_events", "app_logs", "service_catalog"
-    )
-    sections = knowledge.sections(
-        knowledge.current_pages(read_table(spark, data_dir, "wiki_pages"), "url", "markup", "body")
-    )
+    names = "incident_tickets", "wiki_pages", "context_events", "app_logs", "service_catalog"
+    tickets, wiki, *context = read_tables(spark, data_dir, *names)
+    findings = diagnosis.explain(diagnosis.find_causes(tickets, *context))
+    sections = knowledge.sections(knowledge.current_pages(wiki, "url", "markup", "body"))
     passages = language.best_passages(tickets, search_pages_by_vector(spark, data_dir, count=3), sections)
-    answered = language.with_answers(
-        language.with_prompt(diagnosis.explain(diagnosis.find_causes(tickets, *context)), passages), model
-    )
+    answered = language.with_answers(language.with_prompt(findings, passages), model)
     answers = answered.select(
         "incident_id", "service", "cause", "explanation", "remedy", "sources", "answered_by", "prompt"
     )

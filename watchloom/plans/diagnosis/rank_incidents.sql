@@ -10,7 +10,8 @@ WITH verdicts AS (
 SELECT day,
        row_number() OVER (
            PARTITION BY day
-           ORDER BY list_position(['critical', 'high', 'medium', 'low'], severity) NULLS LAST, frequency DESC, false_alarms, incident_id
+           ORDER BY list_position(['critical', 'high', 'medium', 'low'], severity) NULLS LAST, frequency DESC,
+           false_alarms, incident_id
        )::INT AS rank,
        incident_id, severity, frequency, false_alarms
 FROM weighed QUALIFY rank <= 50

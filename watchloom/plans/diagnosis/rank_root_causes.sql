@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee) WHERE callee IS NOT NULL
+    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee)
+    WHERE callee IS NOT NULL
 ), within_two_calls AS (
     SELECT caller, callee FROM calls
     UNION SELECT a.caller, b.callee FROM calls a JOIN calls b ON b.caller = a.callee
@@ -14,7 +15,8 @@ WITH calls AS (
       ON other.started_at BETWEEN t.started_at - INTERVAL 30 MINUTE AND t.started_at + INTERVAL 30 MINUTE
     GROUP BY ALL
 ), candidates AS (
-    SELECT t.incident_id, started_at, callee AS candidate, failed_at, min(failed_at) OVER (PARTITION BY t.incident_id) AS earliest
+    SELECT t.incident_id, started_at, callee AS candidate, failed_at,
+           min(failed_at) OVER (PARTITION BY t.incident_id) AS earliest
     FROM incident_tickets t
     JOIN within_two_calls ON caller = t.service
     LEFT JOIN failures f ON f.incident_id = t.incident_id AND f.service = callee
@@ -27,7 +29,8 @@ WITH calls AS (
            + 20 * (EXISTS (FROM changes WHERE service = candidate
                            AND starts_at BETWEEN t.started_at - INTERVAL 1 HOUR AND t.started_at))::INT
            + 15 * (EXISTS (FROM errors WHERE service = candidate
-                           AND ts BETWEEN t.started_at - INTERVAL 5 MINUTE AND t.started_at + INTERVAL 5 MINUTE))::INT AS score
+                           AND ts BETWEEN t.started_at - INTERVAL 5 MINUTE AND t.started_at + INTERVAL 5 MINUTE))::INT
+                               AS score
     FROM candidates t
 )
 SELECT incident_id, row_number() OVER (PARTITION BY incident_id ORDER BY score DESC, candidate)::INT AS rank, candidate,

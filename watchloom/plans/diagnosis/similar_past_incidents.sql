@@ -2,7 +2,8 @@ WITH verdicts AS (
     SELECT * FROM operator_feedback
     QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY submitted_at DESC, feedback_id DESC) = 1
 ), sets AS (
-    SELECT incident_id, started_at, list_distinct(list_transform(symptoms, lambda s: lower(s))) AS signs FROM incident_tickets
+    SELECT incident_id, started_at, list_distinct(list_transform(symptoms, lambda s: lower(s))) AS signs
+    FROM incident_tickets
 ), members AS (
     SELECT incident_id, started_at, len(signs) AS size, unnest(signs) AS sign FROM sets
 ), matches AS (
@@ -12,7 +13,8 @@ WITH verdicts AS (
     GROUP BY a.incident_id, b.incident_id, b.started_at, a.size, b.size
 )
 SELECT m.incident_id,
-       row_number() OVER (PARTITION BY m.incident_id ORDER BY similarity DESC, started_at DESC, past_incident_id)::INT AS rank,
+       row_number() OVER (PARTITION BY m.incident_id ORDER BY similarity DESC, started_at DESC, past_incident_id)::INT
+           AS rank,
        past_incident_id, similarity, if(remediation_effective, action_taken, NULL) AS fix
 FROM matches m LEFT JOIN verdicts v ON v.incident_id = past_incident_id
 WHERE similarity >= 0.5 QUALIFY rank <= 3

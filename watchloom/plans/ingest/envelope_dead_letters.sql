@@ -18,7 +18,8 @@ WITH texts AS (
 SELECT sequence_no, stream_name,
        if(j IS NULL, ['unreadable'], list_filter([
            if(event_id IS NULL, 'event_id', NULL),
-           if(type = 'log' AND coalesce(lower(j ->> 'level'), '') NOT IN ('info', 'warn', 'error', 'critical'), 'level', NULL),
+           if(type = 'log' AND coalesce(lower(j ->> 'level'), '') NOT IN ('info', 'warn', 'error', 'critical'),
+               'level', NULL),
            if(type != 'log' AND metric_name IS NULL, 'metric_name', NULL),
            if(service IS NULL, 'service', NULL),
            if(instant IS NULL, 'timestamp', NULL),

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from watchloom.functions import records
 from watchloom.functions.columns import lookup, union_all
-from watchloom.functions.times import HOUR, HOUR_PARTS, bucket_start, calendar_parts
+from watchloom.functions.times import HOUR, bucket_start
 from watchloom.operators import cleaning, filters
 from watchloom.operators.groups import Groups
 from watchloom.session import materialize
@@ -18,8 +18,8 @@ from watchloom.sources.filtered_zone import output_key, write_filtered
 from watchloom.sources.raw_files import LandingFolder
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table, stream_table
+from watchloom.streaming.raw_zone import RawZone
 from watchloom.streaming.runner import run_stream
-from watchloom.streaming.stateful import drop_redeliveries
 
 # The log table's name for each field that the filter settings speak of.
 LOG_COLUMNS = {"timestamp": "ts", "severity": "level", "response_time_ms": "latency_ms", "status_code": "status"}
@@ -133,40 +133,10 @@ def ingest_stream_to_raw_zone(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Land each event of the broker streams once in the hourly ``raw`` zone, and count what the zone holds."""
-    out = OutputFolder(spark, out_dir)
-    raw_zone = out.table("raw", ["zone", *HOUR_PARTS, "batch_id"], "text")
-    messages = stream_table(spark, data_dir, "stream_records", settings.stream)
-    filed = envelopes.can_be_filed()
-    checked = envelopes.parse_envelopes(envelopes.decode_payloads(messages)).select(
-        F.when(filed, F.expr("'event ' || event_id")).otherwise(F.expr("'message ' || sequence_no")).alias("identity"),
-        "received_at",
-        "timestamp",
-        lookup("type", envelopes.ZONES).alias("zone"),
-        F.when(filed, envelopes.raw_line()).alias("line"),
-        F.when(~filed, F.struct(*messages.columns, "reasons")).alias("dead_letter"),
-    )
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch back moves it out of the stateful stream's session, which has no adaptive execution.
-        batch = out.table("state/ingest_batch").replace(batch)
-        lines = batch.filter("line IS NOT NULL").withColumns(calendar_parts("timestamp", HOUR_PARTS))
-        raw_zone.replace_partitions(
-            lines.withColumn("batch_id", F.lit(batch_id)).select("line", *raw_zone.partition_by)
-        )
-        dead_letters = batch.filter("line IS NULL").select("dead_letter.*")
-        out.table(f"dead_letters/batch_id={batch_id}", format="json").replace(dead_letters)
-        totals = batch.agg(
-            F.lit(batch_id).alias("batch_id"),
-            F.count("line").alias("landed"),
-            F.count("dead_letter").alias("dead_letters"),
-            F.max("received_at").alias("received_through"),
-        )
-        out.record_events("ingest.completed", totals, ["batch_id"], "received_through")
-
-    first_copies = drop_redeliveries(checked, "identity", "received_at", settings.stream.retention)
-    run_stream(first_copies, out, "ingest", land, settings.stream)
+    raw_zone = RawZone(OutputFolder(spark, out_dir))
+    raw_zone.consume(stream_table(spark, data_dir, "stream_records", settings.stream), settings.stream)
     return (
-        envelopes.read_raw_zone(spark, raw_zone.path)
+        raw_zone.read()
         .groupBy(lookup("type", envelopes.ZONES).alias("zone"), bucket_start("timestamp", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("events"), F.count_distinct("service").alias("services"))
     )

@@ -14,17 +14,21 @@ WITH current_pages AS (
     SELECT incident_id, page_id,
            list_transform(t.embedding, lambda v: coalesce(v::DOUBLE, 'nan')) AS a,
            list_transform(p.embedding, lambda v: coalesce(v::DOUBLE, 'nan')) AS b
-    FROM incident_tickets t JOIN service_catalog USING (service) JOIN current_pages p ON list_contains(labels, service_group)
+    FROM incident_tickets t JOIN service_catalog USING (service) JOIN current_pages p
+        ON list_contains(labels, service_group)
 ), bm25 AS (
     SELECT incident_id, page_id,
-           sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length * n / total_length))) AS score
+           sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length * n / total_length)))
+               AS score
     FROM candidates JOIN asked USING (incident_id) JOIN term_figures USING (page_id, term) GROUP BY ALL
 ), by_keyword AS (
-    SELECT incident_id, page_id, row_number() OVER (PARTITION BY incident_id ORDER BY round(score, 9) DESC, page_id)::INT AS keyword_rank
+    SELECT incident_id, page_id,
+           row_number() OVER (PARTITION BY incident_id ORDER BY round(score, 9) DESC, page_id)::INT AS keyword_rank
     FROM bm25
 ), by_vector AS (
     SELECT incident_id, page_id,
-           row_number() OVER (PARTITION BY incident_id ORDER BY round(list_cosine_similarity(a, b), 9) DESC, page_id)::INT AS vector_rank
+           row_number() OVER (PARTITION BY incident_id
+               ORDER BY round(list_cosine_similarity(a, b), 9) DESC, page_id)::INT AS vector_rank
     FROM candidates
     WHERE len(a) = 32 AND len(list_filter(a, lambda v: isfinite(v))) = 32
       AND len(list_filter(a, lambda v: v != 0)) > 0

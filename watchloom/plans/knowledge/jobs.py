@@ -68,9 +68,8 @@ def embed_sections_semantic(
     if model_dir is None:
         embedded = encoders.with_learned_embedding(materialize(sections), ["page_id", "chunk_no"])
     else:
-        embedded = sections.withColumn(
-            "embedding", encoders.embed("text", encoders.OnnxSentenceEncoder(spark, model_dir))
-        )
+        encoder = encoders.OnnxSentenceEncoder(spark, model_dir)
+        embedded = sections.withColumn("embedding", encoders.embed("text", encoder))
     labelled = embedded.withColumn("encoder", F.lit("sentence-model" if model_dir else "learned-from-wiki"))
     return OutputFolder(spark, out_dir).table("knowledge/section_vectors").replace(labelled)
 
@@ -79,10 +78,8 @@ def search_pages_by_vector(spark: SparkSession, data_dir: str, count: int = 5) -
     """Retrieve exactly the nearest wiki pages for each incident, among those of its service group."""
     tickets, wiki, catalog = read_tables(spark, data_dir, "incident_tickets", "wiki_pages", "service_catalog")
     queries = _as_queries(with_catalog(tickets, catalog, "service_group")).select("scope", "query_id", "vector")
-    documents = (
-        _as_documents(current_pages(wiki, "labels", "embedding"))
-        .select(each_label("scope"), "doc_id", "vector")
-    )
+    pages = _as_documents(current_pages(wiki, "labels", "embedding"))
+    documents = pages.select(each_label("scope"), "doc_id", "vector")
     found = search.nearest(queries.filter(is_usable("vector")), documents.filter(is_usable("vector")), count)
     return found.join(_as_documents(current_pages(wiki, "url")), "doc_id").selectExpr(*_AS_RESULTS, "url", "similarity")
 
@@ -142,9 +139,8 @@ def service_knowledge_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_from_resolved_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add resolved incidents and their confirmed fixes to the knowledge base's entries, beside the wiki's pages."""
-    wiki, *history = read_tables(
-        spark, data_dir, "wiki_pages", "incident_tickets", "alert_actions", "operator_feedback"
-    )
+    wiki = read_table(spark, data_dir, "wiki_pages")
+    history = read_tables(spark, data_dir, "incident_tickets", "alert_actions", "operator_feedback")
     pages, lessons = knowledge.page_entries(wiki), knowledge.lesson_entries(*history)
     out = OutputFolder(spark, out_dir)
     out.table("knowledge/entries/kind=page").append_new(pages, ["entry_id"])

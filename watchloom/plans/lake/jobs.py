@@ -41,9 +41,8 @@ def transform_raw_metrics(spark: SparkSession, raw_dir: str, data_dir: str, out_
     is_rejected = ~envelopes.can_be_filed() | F.expr("type != 'log' AND size(reasons) > 0")
     parsed = envelopes.read_raw_zone(spark, raw_dir).withColumn("text", F.when(is_rejected, F.col("text")))
     parsed = materialize(parsed.drop("record", "level"))
-    out.table("rejected/metrics", format="json").replace(
-        parsed.filter(is_rejected).select("sequence_no", "reasons", "text")
-    )
+    rejected = parsed.filter(is_rejected).select("sequence_no", "reasons", "text")
+    out.table("rejected/metrics", format="json").replace(rejected)
     first_copies = first_row(parsed.filter(envelopes.can_be_filed()), ["event_id"], ["sequence_no"])
     measurements = first_copies.filter("type != 'log' AND size(reasons) = 0")
     points = cleaning.unify_envelopes(measurements, read_table(spark, data_dir, "service_catalog"))
@@ -73,13 +72,13 @@ def load_new_metric_files(
     """Merge the JSON Lines files of readings that no earlier run loaded, and summarise all stored points by day."""
     out = OutputFolder(spark, out_dir)
     table = out.table("transformed/metric_points", ["point_date"])
-    files = file_stream(spark, settings.stream).schema(SCHEMAS["metric_samples"]).json(
-        landing_dir, recursiveFileLookup=True
-    )
+    files = file_stream(spark, settings.stream).json(landing_dir, SCHEMAS["metric_samples"], recursiveFileLookup=True)
     arriving = series.readings(files, "unit", "received_at").withColumn("point_date", F.to_date("ts"))
-    run_stream(
-        arriving, out, "metric_load", lambda batch, _: table.append_new(batch.distinct(), ["event_id"]), settings.stream
-    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.append_new(batch.distinct(), ["event_id"])
+
+    run_stream(arriving, out, "metric_load", merge, settings.stream)
     return (
         table.read(arriving.schema)
         .groupBy("point_date", *series.SERIES)

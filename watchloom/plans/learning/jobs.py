@@ -86,20 +86,16 @@ def density_cluster_anomalies(
     is_anomaly = present("service") & is_finite("cpu", "memory") & feedback.breaks_a_limit(settings.detection.limits)
     anomalies = read_table(spark, data_dir, "apm_samples").filter(is_anomaly)
     points = anomalies.selectExpr("service AS scope", "sample_id AS id", "cpu AS x", "memory AS y").distinct()
-    return density.dbscan(points, radius, min_points).selectExpr(
-        "id AS sample_id", "scope AS service", "role", "cluster_id"
-    )
+    clustered = density.dbscan(points, radius, min_points)
+    return clustered.selectExpr("id AS sample_id", "scope AS service", "role", "cluster_id")
 
 
 def false_positive_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from operators' verdicts how likely a ticket is a false alarm, save the model and score all tickets."""
     tickets, reviews, catalog = read_tables(spark, data_dir, "incident_tickets", "operator_feedback", "service_catalog")
     described = feedback.with_verdict(classifiers.ticket_traits(tickets, catalog), reviews, "is_false_positive")
-    described = materialize(
-        described.withColumnRenamed("is_false_positive", "label").withColumn(
-            "held_out", uniform_draw("incident_id") < HELD_OUT_SHARE
-        )
-    )
+    held_out = uniform_draw("incident_id") < HELD_OUT_SHARE
+    described = materialize(described.withColumnRenamed("is_false_positive", "label").withColumn("held_out", held_out))
     labelled = described.filter(present("label"))
     model, chosen = classifiers.train_false_alarm_model(labelled.filter("NOT held_out"))
     scored = materialize(classifiers.with_probability(described, model, "probability").drop("traits"))
@@ -122,9 +118,8 @@ def retrain_and_release_detector(
     labelled = read_table(spark, data_dir, "apm_samples").filter(present("trace_id", "is_anomaly"))
     samples = complete_samples(labelled, "trace_id", "is_anomaly")
     samples = materialize(samples.withColumn("split", weighted_class(uniform_draw("trace_id"), feedback.SPLITS)))
-    model, chosen = classifiers.train_anomaly_classifier(
-        samples.filter("split = 'train'"), samples.filter("split = 'validation'")
-    )
+    train, validation = samples.filter("split = 'train'"), samples.filter("split = 'validation'")
+    model, chosen = classifiers.train_anomaly_classifier(train, validation)
 
     versions = Versions(OutputFolder(spark, out_dir), "models/anomaly_classifier")
     version = versions.next()

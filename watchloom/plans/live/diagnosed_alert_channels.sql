@@ -15,7 +15,8 @@ SELECT incident_id,
             WHEN EXISTS (FROM changes c WHERE c.service = t.service
                          AND starts_at BETWEEN t.started_at - INTERVAL 1 HOUR AND t.started_at) THEN 'config'
             WHEN EXISTS (FROM errors e WHERE e.service = t.service
-                         AND ts BETWEEN t.started_at - INTERVAL 5 MINUTE AND t.started_at + INTERVAL 5 MINUTE) THEN 'errors'
+                         AND ts BETWEEN t.started_at - INTERVAL 5 MINUTE
+                             AND t.started_at + INTERVAL 5 MINUTE) THEN 'errors'
             ELSE 'unknown' END AS cause,
        (SELECT min(url) FROM runbooks WHERE list_contains(labels, t.service)) AS runbook_url
 FROM incident_tickets t

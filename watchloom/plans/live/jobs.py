@@ -25,7 +25,7 @@ from watchloom.streaming import stateful
 from watchloom.streaming.access import AccessBursts
 from watchloom.streaming.alert_status import AlertStatus
 from watchloom.streaming.live_alerts import LiveAlerts, over_limit_and_unusual
-from watchloom.streaming.runner import append_stream, run_stream
+from watchloom.streaming.runner import append_stream, hour_partition, run_stream
 from watchloom.streaming.tiers import HotAndColdStore
 from watchloom.streaming.windows import SlidingWindows
 
@@ -94,9 +94,8 @@ def stream_samples_to_alerts(
     out = OutputFolder(spark, out_dir)
     points = readings(stream_table(spark, data_dir, "metric_samples", settings.stream), "received_at")
     # A punctual point of a metric without a limit can neither be an anomaly nor affect one.
-    relevant = points.filter(
-        F.col("metric_name").isin(*settings.detection.limits) | arrived_late(settings.stream.lateness)
-    )
+    has_limit = F.col("metric_name").isin(*settings.detection.limits)
+    relevant = points.filter(has_limit | arrived_late(settings.stream.lateness))
     live = LiveAlerts(out, "live", points.schema, partial(over_limit_and_unusual, settings=settings), settings)
     run_stream(relevant, out, live.name, live.process, settings.stream)
     return live.alerts()
@@ -129,17 +128,16 @@ def stream_model_scoring(
         first_day = history.filter(F.to_date("ts") == history.agg(F.to_date(F.min("ts"))).scalar())
         version = release_forest(IsolationForest.fit(first_day, "sample_id", APM_MEASURES), APM_MEASURES, versions)
     model = IsolationForest.load(spark, versions.path(version, "model"))
-    scores = out.table("scores", ["date"])
+    scores = out.table("scores", ["date", "hour"])
 
     def score_batch(batch: DataFrame, _: int) -> None:
         scored = complete_samples(batch.filter(present("ts")), "service", "ts").withColumns(
-            {"score": model.score(*APM_MEASURES), "model_version": F.lit(version), "date": F.to_date("ts")}
+            {"score": model.score(*APM_MEASURES), "model_version": F.lit(version), **hour_partition("ts")}
         )
         scores.append_new(scored.drop(*APM_MEASURES), ["sample_id"])
 
-    run_stream(
-        stream_table(spark, data_dir, "apm_samples", settings.stream), out, "scoring", score_batch, settings.stream
-    )
+    arriving = stream_table(spark, data_dir, "apm_samples", settings.stream)
+    run_stream(arriving, out, "scoring", score_batch, settings.stream)
     return scores.read(StructType.fromDDL("sample_id BIGINT, service STRING, ts TIMESTAMP, score DOUBLE"))
 
 

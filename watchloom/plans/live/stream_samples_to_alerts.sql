@@ -5,13 +5,15 @@ WITH points AS (
     SELECT *, count(*) OVER earlier AS predecessors, avg(value) OVER earlier AS baseline,
            if(min(value) OVER earlier < max(value) OVER earlier, stddev_samp(value) OVER earlier, NULL) AS spread
     FROM points WHERE received_at <= ts + INTERVAL 10 MINUTE
-    WINDOW earlier AS (PARTITION BY service, metric_name ORDER BY ts, event_id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY service, metric_name ORDER BY ts, event_id
+        ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
 ), anomalies AS (
     SELECT * FROM history
     WHERE value > CASE metric_name WHEN 'cpu' THEN 90 WHEN 'memory' THEN 85 END
       AND predecessors >= 10 AND round(abs(value - baseline) / spread, 9) > 3
 ), marked AS (
-    SELECT *, (ts <= lag(ts) OVER (PARTITION BY service ORDER BY ts) + INTERVAL 5 MINUTE) IS NOT TRUE AS opens FROM anomalies
+    SELECT *, (ts <= lag(ts) OVER (PARTITION BY service ORDER BY ts) + INTERVAL 5 MINUTE) IS NOT TRUE AS opens
+    FROM anomalies
 ), numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY service ORDER BY ts) AS incident FROM marked
 ), incidents AS (

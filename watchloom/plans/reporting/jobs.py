@@ -27,9 +27,8 @@ def sla_compliance(spark: SparkSession, data_dir: str, objective: float = 0.999)
 
 def response_time_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each team's mean time to detect, acknowledge and resolve incidents, day by day."""
-    return reporting.response_times(
-        *read_tables(spark, data_dir, "incident_tickets", "alert_actions", "service_catalog")
-    )
+    tables = read_tables(spark, data_dir, "incident_tickets", "alert_actions", "service_catalog")
+    return reporting.response_times(*tables)
 
 
 def daily_platform_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

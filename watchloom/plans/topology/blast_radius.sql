@@ -1,5 +1,6 @@
 WITH RECURSIVE calls AS (
-    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee) WHERE callee IS NOT NULL
+    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee)
+    WHERE callee IS NOT NULL
 ), steps AS (
     SELECT 'downstream' AS direction, caller AS here, callee AS there FROM calls
     UNION ALL SELECT 'upstream', callee, caller FROM calls

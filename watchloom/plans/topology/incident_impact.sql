@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee) WHERE callee IS NOT NULL
+    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee)
+    WHERE callee IS NOT NULL
 ), within_two_calls AS (
     SELECT caller, callee FROM calls
     UNION SELECT a.caller, b.callee FROM calls a JOIN calls b ON b.caller = a.callee

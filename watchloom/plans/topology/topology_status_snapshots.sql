@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee) WHERE callee IS NOT NULL
+    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee)
+    WHERE callee IS NOT NULL
 ), critical AS (
     SELECT date_trunc('hour', detected_at) AS hour_start, service FROM incident_tickets WHERE service IS NOT NULL
 ), services AS (

@@ -1,5 +1,6 @@
 WITH RECURSIVE calls AS (
-    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee) WHERE callee IS NOT NULL
+    SELECT DISTINCT service AS caller, callee FROM service_catalog, unnest(callees) AS c(callee)
+    WHERE callee IS NOT NULL
 ), paths (service, dependency, hops) USING KEY (service, dependency) AS (
     SELECT caller, callee, 1 FROM calls
     UNION ALL

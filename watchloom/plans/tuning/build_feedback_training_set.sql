@@ -18,6 +18,7 @@ SELECT incident_id, c.metric_name, c.ts, c.service, if(is_false_positive, 'FP',
 FROM incident_tickets t
 JOIN verdicts USING (incident_id)
 JOIN checks c ON c.service = t.service AND c.ts BETWEEN started_at AND coalesce(ended_at, 'infinity')
-LEFT JOIN points p ON p.service = c.service AND p.metric_name = c.metric_name AND p.ts BETWEEN c.ts - INTERVAL 30 MINUTE AND c.ts
+LEFT JOIN points p ON p.service = c.service AND p.metric_name = c.metric_name
+    AND p.ts BETWEEN c.ts - INTERVAL 30 MINUTE AND c.ts
 WHERE is_false_positive IS NOT NULL AND ml + statistical + rule >= 2
 GROUP BY ALL

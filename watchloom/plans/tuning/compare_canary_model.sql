@@ -12,7 +12,8 @@ WITH verdicts AS (
     GROUP BY ALL
 ), judged AS (
     SELECT *,
-           EXISTS (FROM real_tickets t WHERE t.service = s.service AND s.ts BETWEEN started_at AND ended_at) AS anomalous
+           EXISTS (FROM real_tickets t WHERE t.service = s.service AND s.ts BETWEEN started_at AND ended_at)
+               AS anomalous
     FROM flags s QUALIFY count(*) OVER (PARTITION BY service, metric_name, ts) = 2
 ), counts AS (
     SELECT detector,

@@ -7,7 +7,8 @@ WITH verdicts AS (
     WHERE is_false_positive IS NOT TRUE
 ), judged AS (
     SELECT DISTINCT *,
-           EXISTS (FROM real_tickets t WHERE t.service = s.service AND s.ts BETWEEN started_at AND ended_at) AS anomalous
+           EXISTS (FROM real_tickets t WHERE t.service = s.service AND s.ts BETWEEN started_at AND ended_at)
+               AS anomalous
     FROM monitor_signals s WHERE service IS NOT NULL AND ts IS NOT NULL AND flagged IS NOT NULL
 )
 SELECT detector, ts::DATE AS day,

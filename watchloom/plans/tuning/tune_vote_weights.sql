@@ -15,14 +15,16 @@ WITH checks AS (
     WHERE is_false_positive IS NOT TRUE
 ), judged AS (
     SELECT *,
-           EXISTS (FROM real_tickets t WHERE t.service = s.service AND s.ts BETWEEN started_at AND ended_at) AS anomalous
+           EXISTS (FROM real_tickets t WHERE t.service = s.service AND s.ts BETWEEN started_at AND ended_at)
+               AS anomalous
     FROM checks s
 ), weights AS (
     SELECT a::INT AS ml_weight, b::INT AS statistical_weight, (100 - a - b)::INT AS rule_weight
     FROM range(5, 100, 5) AS x(a), range(5, 100, 5) AS y(b) WHERE a + b < 100
 ), trials AS (
     SELECT weights.*, anomalous,
-           ml + statistical + rule >= 2 OR ml * ml_weight + statistical * statistical_weight + rule * rule_weight > 70 AS flagged
+           ml + statistical + rule >= 2
+               OR ml * ml_weight + statistical * statistical_weight + rule * rule_weight > 70 AS flagged
     FROM weights LEFT JOIN judged ON true
 )
 SELECT ml_weight, statistical_weight, rule_weight,

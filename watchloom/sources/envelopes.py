@@ -25,9 +25,8 @@ _SEQUENCE_FIELD = "_sequence_no"
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add ``text``: the payload, decoded if it is base64, or null if that fails."""
     decoded = F.try_validate_utf8(F.try_to_binary("payload", F.lit("base64")).cast("string"))
-    return messages.withColumn(
-        "text", F.when(F.col("payload_encoding") == "base64", decoded).otherwise(F.col("payload"))
-    )
+    text = F.when(F.col("payload_encoding") == "base64", decoded).otherwise(F.col("payload"))
+    return messages.withColumn("text", text)
 
 
 def parse_envelopes(texts: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -46,20 +46,15 @@ class SectionStore:
         """Make the store hold exactly the pages of one full crawl."""
         raw = self.out.table(f"knowledge/raw/crawl_date={day}").replace(pages.distinct())
         content = "markup", "body", "page_title", "url", "author", "labels"
-        crawled = raw.withColumnRenamed("title", "page_title").select(
-            "page_id", *content, fingerprint(*content).alias("content")
-        )
+        crawled = raw.withColumnRenamed("title", "page_title").select("page_id", *content)
+        crawled = crawled.withColumn("content", fingerprint(*content))
         known = self.table.read(StructType.fromDDL("page_id BIGINT, content STRING")).filter(present("content"))
-        changed = (
-            crawled.join(known.toDF("page_id", "stored"), "page_id", "full")
-            .filter("content IS DISTINCT FROM stored")
-        )
-        changed = materialize(changed.drop("stored").repartition("page_id"))
+        compared = crawled.join(known.toDF("page_id", "stored"), "page_id", "full")
+        changed = materialize(compared.filter("content IS DISTINCT FROM stored").drop("stored"))
 
         sections = materialize(knowledge.sections(changed.drop("content")))
-        rows = union_all(
-            [sections.withColumn("embedding", embed("text", self.encoder)), changed.select("page_id", "content")]
-        )
+        embedded = sections.withColumn("embedding", embed("text", self.encoder))
+        rows = union_all([embedded, changed.select("page_id", "content")])
         self.table.upsert(rows.withColumn("bucket", F.pmod(F.hash("page_id"), F.lit(BUCKETS))), ["page_id"])
         # Written last, these records also mark the crawl as applied.
         self.out.table(f"knowledge/records/crawl_date={day}", format="json").replace(sections)

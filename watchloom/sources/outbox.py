@@ -38,7 +38,7 @@ class Outbox:
             folder("channel"),
             F.to_date("detected_at").alias("date"),
         )
-        self.table.append_new(entries, ["idempotency_key"], movable=["severity"])
+        self.table.append_new(entries, ["idempotency_key"])
 
     def read(self) -> DataFrame:
         return self.table.read(StructType.fromDDL(_SCHEMA)).select("*", "destination.*").drop("destination")

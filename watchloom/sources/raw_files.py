@@ -58,9 +58,8 @@ class LandingFolder:
     def records(self, input_format: str = "auto", whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """The records of all files. With ``input_format="json"`` each file is one object, which may span lines."""
         is_small = F.lit(True) if input_format == "json" else F.col("length") <= whole_file_bytes
-        texts = _cut_bodies(
-            self._files.filter(is_small).select(self._key, F.col("content").alias("body")), input_format
-        )
+        bodies = self._files.filter(is_small).select(self._key, F.col("content").alias("body"))
+        texts = _cut_bodies(bodies, input_format)
         if self._files.filter(~is_small).count():
             lines = (
                 self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)

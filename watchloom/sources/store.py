@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 from watchloom.functions.columns import column
 from watchloom.functions.hashing import JSON_OPTIONS, fingerprint
 from watchloom.functions.times import DAY_PARTS, calendar_parts
-from watchloom.operators.groups import KeySet
 from watchloom.session import configure, materialize, scratch_dir
 
+# Beyond this many wanted partitions, a table is simply read whole.
+MAX_LISTED_FOLDERS = 2_000
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _hadoop_path(spark: SparkSession, text: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(text)
@@ -46,17 +50,26 @@ class Table:
 
     def read(self, schema: StructType) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
-        if not self.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        return self.spark.read.format(self.format).schema(schema).load(self.path).select(*schema.names)
+        return self._read_folders(self.path, schema)
 
     def read_partitions(self, wanted: DataFrame, schema: StructType) -> DataFrame:
-        """The stored rows that agree with a row of ``wanted`` in its partition columns; no other file is read."""
-        stored, parts = self.read(schema), [name for name in self.partition_by if name in wanted.columns]
-        if not parts or not self.exists():
-            return stored
-        touched, _ = KeySet.found_in(wanted, parts).divide(stored)
-        return touched
+        """Whole partitions, among them all that a row of ``wanted`` could fall into.
+
+        Folders of other dates and numbers are not even listed, so the cost does not grow with the table's history.
+        """
+        types = dict(wanted.dtypes)
+
+        def folder_name(part: str) -> str:
+            is_plain = types.get(part) in ("date", "int", "bigint")
+            return f"'{part}=' || coalesce(string(`{part}`), '{_NULL_FOLDER}')" if is_plain else f"'{part}=*'"
+
+        if not self.partition_by or not self.exists():
+            return self.read(schema)
+        names = wanted.selectExpr(" || '/' || ".join(map(folder_name, self.partition_by))).distinct()
+        folders = [row[0] for row in names.take(MAX_LISTED_FOLDERS + 1)]
+        if not folders or len(folders) > MAX_LISTED_FOLDERS:
+            return self.read(schema) if folders else self._read_folders(None, schema)
+        return self._read_folders(f"{self.path}/{{{','.join(folders)}}}", schema)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives a small partition one file and spreads a large one over many tasks."""
@@ -75,15 +88,15 @@ class Table:
         mode = "overwrite" if self.exists() else "append"
         self.writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], movable: Sequence[str] = ()) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` are not stored yet, so that a repeat only completes a broken-off write.
 
-        A key is looked for in its own partition only, except along the ``movable`` partition columns.
+        A key is looked for under its own dates and numbers, but under every value of a text partition column.
         """
         if self.exists():
             rows = materialize(rows)
             # Going through the semi join lets Spark scan the stored keys without shuffling them when ``rows`` are few.
-            known = self.read_partitions(rows.drop(*movable), rows.schema).join(rows, list(keys), "left_semi")
+            known = self.read_partitions(rows, rows.schema).join(rows, list(keys), "left_semi")
             rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
         self.writer(rows).mode("append").save(self.path)
 
@@ -95,6 +108,12 @@ class Table:
             rows = rows.unionByName(materialize(others))
         self.replace_partitions(rows)
 
+    def _read_folders(self, pattern: str | None, schema: StructType) -> DataFrame:
+        folders = matching_paths(self.spark, pattern) if pattern else []
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+        return self.spark.read.load(folders, self.format, schema, basePath=self.path).select(*schema.names)
+
 
 class OutputFolder:
     """The folder under which a job keeps its tables. Without a ``root``, a new one in the shared folder is used."""
@@ -111,9 +130,8 @@ class OutputFolder:
 
     def one_row(self, **values: Any) -> DataFrame:
         """A table of one row of literals, for events and manifests."""
-        return self.spark.range(1, numPartitions=1).select(
-            *(F.lit(value).alias(name) for name, value in values.items())
-        )
+        columns = (F.lit(value).alias(name) for name, value in values.items())
+        return self.spark.range(1, numPartitions=1).select(*columns)
 
     def daily_json(self, name: str, rows: DataFrame, keys: Sequence[str], at: str) -> None:
         """Store results as JSON by year, month and day of ``at``, replacing earlier results with their ``keys``."""

@@ -40,10 +40,9 @@ _ALERT_SCHEMA = """
 def over_limit_and_unusual(points: DataFrame, settings: Settings) -> DataFrame:
     """The points on which the static limit and the z-score agree."""
     detection = settings.detection
-    agree = (
-        F.col("value") > detectors.limit_of(detection.limits)
-    ) & detectors.far_from("baseline", detection)["flagged"]
-    anomalies = with_history(series_of(points), detection.lookback).filter(agree)
+    over_limit = F.col("value") > detectors.limit_of(detection.limits)
+    unusual = detectors.far_from("baseline", detection)["flagged"]
+    anomalies = with_history(series_of(points), detection.lookback).filter(over_limit & unusual)
     return anomalies.select(*POINT, relative_deviation("value", "baseline").alias("deviation"))
 
 

@@ -13,9 +13,11 @@ from watchloom.sources.store import OutputFolder, Table
 
 
 def run_stream(
-    stream: DataFrame, out: OutputFolder, name: str, on_batch: Callable[
-        [DataFrame, int], None
-    ], settings: StreamSettings
+    stream: DataFrame,
+    out: OutputFolder,
+    name: str,
+    on_batch: Callable[[DataFrame, int], None],
+    settings: StreamSettings,
 ) -> None:
     """Pass each micro-batch to ``on_batch``, resuming from the checkpoint ``name`` in the output folder."""
     every = settings.trigger_seconds

@@ -28,7 +28,10 @@ def closed_windows(metric_samples: DataFrame, length: timedelta, lateness: timed
         drop_redeliveries(readings(metric_samples), "event_id", "ts", lateness)
         .groupBy(*SERIES, F.window("ts", interval(length)))
         .agg(
-            F.count("*").alias("points"), *(F.expr(f"{name}(value) AS {name}_value") for name in ("mean", "min", "max"))
+            F.count("*").alias("points"),
+            F.avg("value").alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
         .selectExpr(*SERIES, "window.start AS window_start", "points", "mean_value", "min_value", "max_value")
     )

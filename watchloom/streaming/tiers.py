@@ -50,9 +50,8 @@ class HotAndColdStore:
         """Per series: its cache key, its points in either store, and its last hot point."""
         cold = self.cold.read().groupBy(*SERIES).agg(F.count("*").alias("cold_points"))
         last = F.max(F.struct("ts", "event_id", "value")).alias("last")
-        return cold.join(
-            self.hot().groupBy(*SERIES).agg(F.count("*").alias("hot"), last), list(SERIES), "left"
-        ).selectExpr(
+        hot = self.hot().groupBy(*SERIES).agg(F.count("*").alias("hot"), last)
+        return cold.join(hot, list(SERIES), "left").selectExpr(
             *SERIES,
             "concat_ws(':', 'metrics', service, metric_name) AS hot_key",
             "cold_points",

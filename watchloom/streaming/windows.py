@@ -30,15 +30,13 @@ class SlidingWindows:
     def update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.points.land(batch, batch_id)
         touched = materialize(fresh.select(bucket_start("ts", self.slide).alias("pane")).distinct())
-        reach = self.length - self.slide
+        reach, window = self.length - self.slide, F.window("pane", interval(self.length), interval(self.slide))
         # Points are summed up per pane of one slide first, so that each is shuffled once and not once per window.
         windows = (
             self.points.read(hours_around(touched, "pane", reach, self.length + HOUR))
             .groupBy(*SERIES, bucket_start("ts", self.slide).alias("pane"))
             .agg(*(F.expr(f"{name}(value) AS {name}") for name in ("count", "sum", "min", "max")))
-            .groupBy(
-                *SERIES, F.window("pane", interval(self.length), interval(self.slide))["start"].alias("window_start")
-            )
+            .groupBy(*SERIES, window["start"].alias("window_start"))
             .agg(
                 F.sum("count").alias("points"),
                 (F.sum("sum") / F.sum("count")).alias("mean_value"),
