@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, deliver
 from watchloom.operators import detectors, graph, groups, series
 from watchloom.operators.groups import Groups, Total
+from watchloom.operators.joins import join_skewed
+from watchloom.session import configure
 from watchloom.sources.tables import read_table
 
 
@@ -53,6 +55,19 @@ def test_too_many_hot_keys_to_list_are_found_by_a_join(crowded, monkeypatch):
     assert_same_rows(divided.rows(), skewed_rows(crowded))
 
 
+def test_a_join_with_an_aggregate_of_its_own_key_is_still_split(spark, capsys):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = session.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert max(joined.toArrow()["count"].to_pylist()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_kernel_gets_whole_groups_across_arrow_batches(spark):
     def count_per_key(chunk: pd.DataFrame) -> pd.DataFrame:
         return chunk.groupby("key").size().reset_index(name="count")

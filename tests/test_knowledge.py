@@ -1,7 +1,9 @@
 """Sections, encoders, retrieval and explanations. The pages and the model's answers are made up for the tests."""
 
 import json
+import re
 from collections.abc import Sequence
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -49,6 +51,63 @@ def test_pages_are_cut_at_real_headings_only(spark):
     ]
 
 
+class SectionParser(HTMLParser):
+    """Collects ``[title, text]`` pairs from a stream of tags."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.sections, self.hidden, self.in_heading = [[None, ""]], 0, False
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._handle_tag(tag, opens=True)
+
+    def handle_endtag(self, tag: str) -> None:
+        self._handle_tag(tag, opens=False)
+
+    def handle_data(self, data: str) -> None:
+        if not self.hidden:
+            self.sections[-1][0 if self.in_heading else 1] += data
+
+    def _handle_tag(self, tag: str, opens: bool) -> None:
+        if tag in ("head", "script", "style", "nav", "footer"):
+            self.hidden += 1 if opens else -1
+        elif re.fullmatch("h[1-6]", tag) and not self.hidden:
+            self.in_heading = opens
+            self.sections += [["", ""]] if opens else []
+        self.handle_data(" ")
+
+
+def parsed_sections(markup: str, body: str) -> list[tuple[str | None, str]]:
+    parser, fenced = SectionParser(), False
+    if markup == "html":
+        parser.feed(body)
+        parser.close()
+    else:
+        for line in body.split("\n"):
+            fenced ^= line.startswith("```")
+            if not fenced and (heading := re.match("#{1,6} (.*)", line)):
+                parser.sections.append([heading[1], ""])
+            else:
+                parser.handle_data(f" {line}")
+    return [
+        (title and " ".join(title.split()), " ".join(text.split())) for title, text in parser.sections if text.strip()
+    ]
+
+
+def test_the_store_ends_up_with_the_sections_of_the_newest_crawl(spark):
+    crawls = read_input(sample_data("sf0.1"), "wiki_pages")
+    newest = max(row["crawl_date"] for row in crawls)
+    expected = {
+        (row["page_id"], number, *section, row["title"], row["url"], row["author"])
+        for row in crawls
+        if row["crawl_date"] == newest
+        for number, section in enumerate(parsed_sections(row["markup"], row["body"] or ""), start=1)
+    }
+    stored = jobs.refresh_knowledge_base(spark, sample_data("sf0.1")).collect()
+    assert sorted(row[:-1] for row in stored) == sorted(expected)
+    assert len({tuple(row["embedding"]) for row in stored}) > 0.99 * len({row["text"] for row in stored})
+
+
 def test_very_long_pages_are_processed_whole(spark):
     lines = "<i>word</i>\n" * 100_000
     pages = [(1, "html", f"<nav>{lines}</nav><h1>{lines}</h1>{lines}"), (2, "markdown", f"```\n{lines}```\n{lines}")]

@@ -6,6 +6,7 @@ import json
 import operator
 import random
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -274,6 +275,29 @@ def test_typed_records_accept_aliases_and_null_what_does_not_fit(spark, tmp_path
     ]
 
 
+def test_typed_records_match_a_conversion_in_python(spark, files, tmp_path):
+    def converted(convert: Callable, record: dict, *names: str) -> object:
+        try:
+            return convert(next(str(record[name]) for name in names if record.get(name) is not None).strip() or None)
+        except (StopIteration, TypeError, ValueError):
+            return None
+
+    expected = [
+        {
+            "object_key": key,
+            "record_no": number,
+            "ts": converted(lambda text: datetime.fromisoformat(text).replace(tzinfo=UTC), record, "timestamp"),
+            "service": converted(str.lower, record, "service"),
+            "severity": converted(str.upper, record, "severity", "level"),
+            "response_time_ms": converted(float, record, "response_time_ms", "latency_ms"),
+            "status_code": converted(lambda text: int(float(text)), record, "status_code", "status"),
+        }
+        for key, body in files.items()
+        for number, record in enumerate(parse(body)[1], start=1)
+    ]
+    assert_same_rows(jobs.read_typed_records(spark, land(tmp_path, files)), expected)
+
+
 def test_times_without_an_offset_are_local_to_the_given_zone(spark):
     texts = ["2025-01-30T07:00", "2025-01-30T07:00:00.5Z", "2025-01-30T07:00-0100", "2025-02-30T07:00:00", "2025-01-30"]
     (row,) = as_rows(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.vectors import is_usable, unit_vector
 from watchloom.models.training import fit_all, in_fixed_order
 from watchloom.operators.feedback import commonest, with_verdict
+from watchloom.operators.joins import join_skewed
 from watchloom.session import materialize
 
 
@@ -23,11 +24,12 @@ def cluster_tickets(tickets: DataFrame, clusters: int, restarts: int = 3) -> Dat
         best = min(runs, key=lambda model: model.summary.trainingCost)
         assigned = materialize(best.transform(vectors.select("incident_id", features)).drop("features"))
     names = assigned.groupBy("prediction").agg(F.min("incident_id").alias("cluster_id"))
-    return assigned.join(names, "prediction").drop("prediction")
+    # One row per cluster.
+    return assigned.join(F.broadcast(names), "prediction").drop("prediction")
 
 
 def with_known_causes(clustered: DataFrame, feedback: DataFrame) -> DataFrame:
     """Add the reason most often confirmed in the ticket's cluster, and its share of the confirmed reasons."""
     confirmed = with_verdict(clustered, feedback, "is_false_positive", "reason").filter("NOT is_false_positive")
     causes = commonest(confirmed, "cluster_id", "reason").toDF("cluster_id", "known_cause", "cause_share")
-    return clustered.join(causes, "cluster_id", "left").select(*clustered.columns, "known_cause", "cause_share")
+    return join_skewed(clustered, causes, ["cluster_id"], "left")

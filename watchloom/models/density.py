@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.columns import union_all
 from watchloom.functions.numbers import exceeds
 from watchloom.operators.graph import connected_components
+from watchloom.operators.joins import join_skewed
 from watchloom.session import materialize
 
 # A cell's side as a share of the radius: just under 1 / sqrt(2). Neighbours then lie at most two cells apart.
@@ -30,7 +31,7 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     sites = points.groupBy(*_SITE).agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
     sites = sites.selectExpr("*", f"rint(x / {side}d) AS column", f"rint(y / {side}d) AS row")
     cells = sites.groupBy(*_CELL).agg((F.sum("weight") >= min_points).alias("dense"), F.min("first_id").alias("cell"))
-    sites = materialize(sites.join(cells, list(_CELL)))
+    sites = materialize(join_skewed(sites, cells, _CELL))
 
     others = sites.select(*_CELL, F.struct("x", "y", "weight", "cell").alias("other"))
     contacts = materialize(
@@ -61,7 +62,7 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     ]
     roles = (
         union_all(memberships)
-        .join(components.join(names, ["scope", "component"]), ["scope", "cell"])
+        .join(join_skewed(components, names, ["scope", "component"]), ["scope", "cell"])
         .groupBy(*_SITE)
         .agg(F.max("role").alias("role"), F.min("cluster_id").alias("cluster_id"))
     )

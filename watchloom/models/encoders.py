@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.hashing import md5_number
 from watchloom.functions.text import unicode_terms
 from watchloom.functions.vectors import unit_vector
+from watchloom.operators.joins import join_skewed
 from watchloom.session import materialize
 
 # Maps a batch of texts to a matrix with one row for each. It runs on the executors.
@@ -102,7 +103,8 @@ def with_learned_embedding(texts: DataFrame, keys: Sequence[str], dimensions: in
     counts = texts.select(*keys, F.explode(unicode_terms("text")).alias("term")).groupBy(*keys, "term").count()
     spread = counts.groupBy("term").agg(F.count("*").alias("texts"))
     rarity = F.log((texts.agg(F.count("*")).scalar() + 1) / F.col("texts"))
-    usage = materialize(counts.join(spread, "term").select(*keys, "term", (F.log1p("count") * rarity).alias("weight")))
+    weight = (F.log1p("count") * rarity).alias("weight")
+    usage = materialize(join_skewed(counts, spread, ["term"]).select(*keys, "term", weight))
 
     def summed(rows: DataFrame, by: list[str], component: Callable[[int], str]) -> DataFrame:
         weighted = (F.expr(f"sum(weight * {component(axis)}) AS d{axis}") for axis in range(dimensions))
@@ -111,6 +113,6 @@ def with_learned_embedding(texts: DataFrame, keys: Sequence[str], dimensions: in
 
     first = summed(usage, keys, lambda axis: f"(bit_get(xxhash64(term, {axis // 64}), {axis % 64}) - 0.5d)")
     terms = summed(usage.join(first, keys), ["term"], lambda axis: f"vector[{axis}]")
-    second = summed(usage.join(terms, "term"), keys, lambda axis: f"vector[{axis}]")
+    second = summed(join_skewed(usage, terms, ["term"]), keys, lambda axis: f"vector[{axis}]")
     embedding = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).cast("array<float>")
     return texts.join(second, keys, "left").select(*texts.columns, embedding.alias("embedding"))

@@ -12,6 +12,7 @@ from watchloom.functions.columns import or_empty
 from watchloom.functions.text import ascii_terms
 from watchloom.operators.evidence import listing
 from watchloom.operators.groups import top_rows
+from watchloom.operators.joins import join_skewed
 
 # Maps a batch of prompts to one answer each. It runs on the executors.
 LanguageModel = Callable[[Sequence[str]], Sequence[str]]
@@ -27,7 +28,7 @@ def best_passages(tickets: DataFrame, retrieved: DataFrame, sections: DataFrame,
     candidates = (
         retrieved.selectExpr("incident_id", "page_id", "rank AS page_rank")
         .join(tickets.select("incident_id", ascii_terms("summary").alias("asked")), "incident_id")
-        .join(sections.withColumn("terms", F.array_distinct(ascii_terms("text"))), "page_id")
+        .transform(join_skewed, sections.withColumn("terms", F.array_distinct(ascii_terms("text"))), ["page_id"])
     )
     return (
         top_rows(candidates, ["incident_id"], [shared_terms.desc(), "page_rank", "chunk_no"], count)

@@ -66,14 +66,10 @@ def _cells_to_search(centroids: np.ndarray, probes: int, sizes: np.ndarray, at_l
 
 def approximately_nearest(queries: DataFrame, documents: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
     """Like :func:`nearest` without scopes, finding about ``recall`` of the true neighbours."""
-
-    def exactly(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        return nearest(asking.withColumn("scope", F.lit(0)), offered.withColumn("scope", F.lit(0)), count)
-
-    documents = materialize(documents)
+    queries, documents = (materialize(rows.withColumn("scope", F.lit(0))) for rows in (queries, documents))
     size = documents.count()
     if size <= count:
-        return exactly(queries, documents)
+        return nearest(queries, documents, count)
     centroids = _centroids(documents, min(MAX_CELLS, math.isqrt(size)))
 
     def cell_of(vectors: pd.Series) -> pd.Series:
@@ -87,7 +83,7 @@ def approximately_nearest(queries: DataFrame, documents: DataFrame, count: int,
     trial = materialize(_lowest_hashes(queries, "query_id", CALIBRATION_QUERIES).drop("draw"))
     all_cells = _cells_to_search(centroids, len(centroids), sizes, 0)
     probes = (
-        exactly(trial, documents)
+        nearest(trial, documents, count)
         .join(filed.select("doc_id", "scope"), "doc_id")
         .join(trial.select("query_id", all_cells.alias("cells")), "query_id")
         .agg(F.ceil(F.percentile(F.array_position("cells", F.col("scope")), recall)))

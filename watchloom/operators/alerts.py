@@ -9,7 +9,8 @@ from watchloom.functions.columns import all_of, as_sorted_set, lookup, or_empty,
 from watchloom.functions.hashing import JSON_OPTIONS
 from watchloom.functions.times import HOUR, MINUTE, bucket_start, micros, micros_between
 from watchloom.operators.cleaning import with_catalog
-from watchloom.operators.groups import Groups, Total, first_row, top_rows, with_key_in
+from watchloom.operators.groups import Groups, Total, first_row, top_rows
+from watchloom.operators.joins import join_skewed, with_key_in
 from watchloom.operators.temporal import totals_as_of
 from watchloom.settings import Route
 
@@ -118,8 +119,8 @@ def enrich(tickets: DataFrame, catalog: DataFrame, runbooks: DataFrame, feedback
     alerts = totals_as_of(alerts, confirmed, kind, "detected_at", strict=True, review=last_review)
     return (
         with_catalog(alerts, catalog, "team", "on_call")
-        .join(general, "service", "left")
-        .join(specific, kind, "left")
+        .transform(join_skewed, general, ["service"], "left")
+        .transform(join_skewed, specific, kind, "left")
         .select(
             "incident_id",
             "team",

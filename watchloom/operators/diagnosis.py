@@ -9,6 +9,7 @@ from watchloom.functions.columns import collect_sorted, lookup, or_empty, presen
 from watchloom.operators import evidence, topology
 from watchloom.operators.evidence import AROUND_START, HOUR_BEFORE
 from watchloom.operators.groups import Total, top_rows
+from watchloom.operators.joins import join_skewed
 from watchloom.operators.temporal import Band, totals_in_band, witnesses
 from watchloom.session import materialize
 
@@ -118,7 +119,7 @@ def reports(
     return (
         explain(find_causes(probes, context_events, logs, catalog))
         .join(counts.select("incident_id", "error_lines").fillna(0), "incident_id")
-        .join(surroundings, "service", "left")
+        .transform(join_skewed, surroundings, ["service"], "left")
         .withColumns({name: or_empty(name) for name in ("blast_radius", "related_docs")})
         .select(
             "incident_id", "service", "cause", "error_lines", "blast_radius", "related_docs", *EXPLANATION, "started_at"

@@ -9,6 +9,7 @@ from watchloom.functions.times import FIVE_MINUTES, HOUR, micros_between, second
 from watchloom.operators import topology
 from watchloom.operators.cleaning import log_lines
 from watchloom.operators.groups import Groups, Total, top_rows
+from watchloom.operators.joins import join_skewed
 from watchloom.operators.temporal import Band, band_join, interval_join, near_any, totals_as_of, witnesses
 from watchloom.session import materialize
 
@@ -112,7 +113,7 @@ def context_records(
     )
     return (
         tickets.join(gathered, "incident_id", "left")
-        .join(topology.direct_neighbours(catalog), "service", "left")
+        .transform(join_skewed, topology.direct_neighbours(catalog), ["service"], "left")
         .withColumns({name: or_empty(name) for name in lists})
         .select("incident_id", *lists, as_sorted_set(keywords).alias("keywords"), prompt.alias("prompt"))
     )

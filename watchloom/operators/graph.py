@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import union_all
-from watchloom.operators.groups import Groups, map_whole_groups, with_key_in
+from watchloom.operators.groups import Groups, map_whole_groups
+from watchloom.operators.joins import with_key_in
 from watchloom.session import materialize
 
 # A search takes this many steps between two checkpoints, which cost more than a step does.

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from watchloom.operators.joins import join_nulls_equal
 from watchloom.session import materialize, max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -188,17 +189,6 @@ def _quantiles_by_rank(rows: DataFrame, keys: Sequence[str], value: str, shares:
     return join_nulls_equal(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which a null key matches a null key."""
-    left, right = (side.withColumn("_keys", F.struct(*keys)) for side in (left, right))
-    return left.join(right.drop(*keys), "_keys", how).drop("_keys")
-
-
-def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose ``keys`` occur in ``others``, which are reduced first as Spark cannot split that side."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
-
-
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, ranked from 1.
 

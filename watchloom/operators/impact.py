@@ -7,7 +7,8 @@ from watchloom.functions.columns import present
 from watchloom.functions.severity import is_server_error
 from watchloom.operators import topology
 from watchloom.operators.cleaning import is_placed
-from watchloom.operators.groups import Groups, Total, with_key_in
+from watchloom.operators.groups import Groups, Total
+from watchloom.operators.joins import join_skewed, with_key_in
 from watchloom.operators.temporal import end_or_never, interval_join, totals_as_of
 from watchloom.session import materialize, max_group_rows
 
@@ -31,7 +32,7 @@ def incident_reach(tickets: DataFrame, catalog: DataFrame, logs: DataFrame, max_
         lambda rows: _count_by_join(rows, affected, lines), lambda rows: _count_by_sweep(rows, affected, lines)
     )
     sizes = affected.groupBy("service").agg(F.count("*").alias("services"))
-    sized = tickets.join(sizes, "service", "left").select("incident_id", "services")
+    sized = join_skewed(tickets, sizes, ["service"], "left").select("incident_id", "services")
     return sized.join(counts.rows(), "incident_id", "left").fillna(0)
 
 

@@ -12,7 +12,8 @@ from watchloom.functions.numbers import comparable
 from watchloom.functions.severity import severity_of, severity_order
 from watchloom.functions.times import HOUR, bucket_start, micros, micros_between, shifted
 from watchloom.operators.feedback import with_verdict
-from watchloom.operators.groups import Groups, Total, join_nulls_equal, top_rows
+from watchloom.operators.groups import Groups, Total, top_rows
+from watchloom.operators.joins import join_nulls_equal
 from watchloom.operators.temporal import interval_join
 
 

@@ -13,6 +13,7 @@ from watchloom.functions.text import ascii_terms, collapse_spaces, strip
 from watchloom.functions.times import DAY, shifted
 from watchloom.operators import topology
 from watchloom.operators.feedback import verdicts
+from watchloom.operators.joins import join_skewed, with_key_in
 
 
 def current_pages(wiki_pages: DataFrame, *columns: str) -> DataFrame:
@@ -69,7 +70,7 @@ def page_profiles(wiki_pages: DataFrame, catalog: DataFrame) -> DataFrame:
     owners = pages.groupBy(F.col("url").alias("link")).agg(F.count("*").alias("owners"))
     links = (
         bodies.select("page_id", "url", F.explode(markup.link_targets(F.col("body"))).alias("link"))
-        .join(owners, "link")
+        .transform(join_skewed, owners, ["link"])
         .filter("link != url OR owners > 1")
         .select("page_id", "link")
     )
@@ -82,7 +83,7 @@ def page_profiles(wiki_pages: DataFrame, catalog: DataFrame) -> DataFrame:
     incoming = links.groupBy(F.col("link").alias("url")).agg(F.count("*").alias("linking"))
     return (
         pages.join(outgoing, "page_id", "left")
-        .join(incoming, "url", "left")
+        .transform(join_skewed, incoming, ["url"], "left")
         .withColumns({"labels": as_sorted_set("labels"), "links": or_empty("links"), "services": or_empty("services")})
         .withColumn("inbound_links", F.expr("coalesce(linking, 0) - int(array_contains(links, url))"))
         .select("page_id", "url", "title", "author", "labels", "links", "inbound_links", "services")
@@ -125,7 +126,7 @@ def graph_edges(catalog: DataFrame, wiki_pages: DataFrame, tickets: DataFrame) -
         current_pages(wiki_pages, "space", "url", "labels")
         .filter("space IN ('runbooks', 'postmortems')")
         .select("url", each_label("incident_type"))
-        .join(tickets.select("incident_type").distinct(), "incident_type")
+        .transform(with_key_in, tickets, "incident_type")
     )
     relations = [
         edges(topology.calls(catalog), ("service", "caller"), "calls", ("service", "callee")),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.columns import or_empty
 from watchloom.functions.numbers import COMPARED_DECIMALS, comparable
 from watchloom.operators.groups import Groups, top_rows
+from watchloom.operators.joins import join_skewed, with_key_in
 from watchloom.session import materialize, max_group_rows
 
 BM25_SATURATION = 1.2
@@ -40,7 +41,7 @@ def _over_tiles(
         return rows.groupBy("scope").agg(F.ceil(F.count("*") / _tile_side(rows)).alias(name))
 
     def tiled(rows: DataFrame, row: str, column: str) -> GroupedData:
-        placed = rows.join(grid, "scope").selectExpr(*rows.columns, f"{row} AS _row", f"{column} AS _column")
+        placed = join_skewed(rows, grid, ["scope"]).selectExpr(*rows.columns, f"{row} AS _row", f"{column} AS _column")
         return placed.groupBy("scope", "_row", "_column")
 
     def score_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
@@ -121,10 +122,10 @@ def bm25_weights(documents: DataFrame, queries: DataFrame) -> DataFrame:
     ``terms`` holds every occurrence in ``documents``, which must be the whole collection.
     """
     size, mean_length = (documents.agg(figure).scalar() for figure in (F.count("*"), F.avg(F.size("terms"))))
-    asked = queries.selectExpr("explode(terms) AS term").distinct()
+    asked = queries.selectExpr("explode(terms) AS term")
     frequencies = (
         documents.selectExpr("doc_id", "size(terms) AS length", "explode(terms) AS term")
-        .join(asked, "term", "left_semi")
+        .transform(with_key_in, asked, "term")
         .groupBy("doc_id", "length", "term")
         .agg(F.count("*").alias("tf"))
     )
@@ -133,7 +134,7 @@ def bm25_weights(documents: DataFrame, queries: DataFrame) -> DataFrame:
     damping = BM25_SATURATION * (1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * F.col("length") / mean_length)
     weight = rarity * F.col("tf") * (BM25_SATURATION + 1) / (F.col("tf") + damping)
     return (
-        frequencies.join(spread, "term")
+        join_skewed(frequencies, spread, ["term"])
         .withColumn("weight", weight)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("term", "weight")).alias("entries"))

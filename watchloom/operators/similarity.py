@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import as_sorted_set, union_all
 from watchloom.operators.groups import Groups, Total, top_rows
+from watchloom.operators.joins import join_skewed
 from watchloom.session import materialize
 
 # Larger sets have too many subsets. They are filed under the whole set only, and found by their rarest symptoms.
@@ -71,7 +72,7 @@ def _sets_like_large_sets(incidents: DataFrame, min_similarity: float, max_enume
     members = sets.withColumn("symptom", F.explode("symptoms"))
     prefix_size = F.expr(f"size(symptoms) - int(ceil(size(symptoms) * {min_similarity}d - {_SLACK})) + 1")
     prefixes = (
-        members.join(members.groupBy("symptom").count(), "symptom")
+        join_skewed(members, members.groupBy("symptom").count(), ["symptom"])
         .groupBy("symptoms")
         .agg(F.sort_array(F.collect_list(F.struct("count", "symptom")))["symptom"].alias("by_rarity"))
         .select("symptoms", F.explode(F.slice("by_rarity", 1, prefix_size)).alias("symptom"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import is_true, present, union_all
 from watchloom.functions.times import DAY, NO_TIME, QUARTER_HOUR, floor_to, micros
-from watchloom.operators.groups import Groups, Total, with_key_in
+from watchloom.operators.groups import Groups, Total
+from watchloom.operators.joins import join_skewed, with_key_in
 
 # The end, in microseconds, of a period that has not ended.
 NEVER = 2**63 - 1
@@ -90,7 +91,7 @@ def interval_join(
     busy_days = events.groupBy(*keys).agg(F.collect_set(floor_to(at, day)).alias("_days"))
     first, last = F.greatest(start, "_day"), F.least(end, F.col("_day") + (day - 1))
     spread = (
-        periods.join(busy_days, list(keys))
+        join_skewed(periods, busy_days, keys)
         .withColumn("_day", F.explode("_days"))
         .filter(first <= last)
         .withColumn("_bucket", F.explode(F.sequence(floor_to(first, width), last, F.lit(width).cast("long"))))
@@ -151,7 +152,7 @@ def totals_in_band(probes: DataFrame, events: DataFrame, keys: Sequence[str], ba
         .groupBy(*keys, F.col("_anchor").alias(band.at))
         .agg(*(total.of(name).alias(name) for name, total in totals.items()))
     )
-    return probes.join(found, [*keys, band.at], "left")
+    return join_skewed(probes, found, [*keys, band.at], "left")
 
 
 def totals_as_of(

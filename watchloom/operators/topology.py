@@ -9,6 +9,7 @@ from watchloom.functions.columns import collect_sorted, or_empty, present, union
 from watchloom.functions.times import HOUR, bucket_start, micros, micros_between
 from watchloom.operators import graph
 from watchloom.operators.groups import Groups, Total, first_row
+from watchloom.operators.joins import join_skewed
 from watchloom.operators.temporal import totals_as_of
 from watchloom.session import materialize
 
@@ -133,7 +134,7 @@ def failure_chains(tickets: DataFrame, catalog: DataFrame, max_delay: timedelta)
     preceded = (
         totals_as_of(asking, starts, ["service"], "started_at", strict=True, latest=Total("max", "ts"))
         .filter(micros_between("latest", "started_at") <= micros(max_delay))
-        .join(starts.withColumnRenamed("ts", "latest"), ["service", "latest"])
+        .transform(join_skewed, starts.withColumnRenamed("ts", "latest"), ["service", "latest"])
     )
     parents = first_row(preceded, ["incident_id"], [F.desc("latest"), "parent_id"]).select("incident_id", "parent_id")
     links = materialize(tickets.select("incident_id").join(parents, "incident_id", "left"))

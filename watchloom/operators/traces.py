@@ -9,6 +9,7 @@ from watchloom.functions.numbers import finite_or_null
 from watchloom.functions.severity import is_server_error
 from watchloom.operators import graph, topology
 from watchloom.operators.groups import Groups, first_row, map_whole_groups
+from watchloom.operators.joins import join_skewed
 from watchloom.session import materialize
 
 SPAN = ("trace_id", "span_id")
@@ -26,7 +27,7 @@ def service_map(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     described = spans(logs).filter(present("service"))
     parents = described.selectExpr("trace_id", "span_id AS parent_span_id", "service AS caller")
     observed = (
-        described.join(parents, ["trace_id", "parent_span_id"])
+        join_skewed(described, parents, ["trace_id", "parent_span_id"])
         .groupBy("caller", F.col("service").alias("callee"))
         .agg(
             F.count("*").alias("calls"),

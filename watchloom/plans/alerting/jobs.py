@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from watchloom.models import ensemble
 from watchloom.operators import alerts, diagnosis, incidents, knowledge
 from watchloom.operators.cleaning import with_catalog
+from watchloom.operators.joins import join_skewed
 from watchloom.plans.diagnosis.jobs import store_reports
 from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Settings
@@ -22,7 +23,7 @@ def dispatch_alerts(
     enriched = (
         with_catalog(tickets, catalog, "on_call", "routes")
         .withColumn("engineer", alerts.engineer_on_call())
-        .join(knowledge.runbook_links(wiki), "service", "left")
+        .transform(join_skewed, knowledge.runbook_links(wiki), ["service"], "left")
     )
     outbox = Outbox(OutputFolder(spark, out_dir))
     payload = alerts.payload(["engineer", "runbook_url"])
@@ -35,7 +36,7 @@ def dispatch_alerts(
 def queue_diagnosed(tickets: DataFrame, wiki: DataFrame, out: OutputFolder, settings: Settings) -> DataFrame:
     """Store the reports on tickets whose causes are known, then queue their alerts. Returns the reports."""
     kept = "incident_id", "service", "severity", "summary", "started_at", "detected_at", "cause", "runbook_url"
-    linked = diagnosis.explain(tickets).join(knowledge.runbook_links(wiki), "service", "left")
+    linked = join_skewed(diagnosis.explain(tickets), knowledge.runbook_links(wiki), ["service"], "left")
     reports = materialize(linked.select(*kept, *diagnosis.EXPLANATION))
     store_reports(out, reports)
     payload = alerts.payload(["cause", "root_cause_hypothesis", "runbook_url"])

@@ -6,6 +6,7 @@ from watchloom.models import language
 from watchloom.models.language import LanguageModel
 from watchloom.operators import diagnosis, evidence, incidents, knowledge, similarity, voting
 from watchloom.operators.feedback import verdicts
+from watchloom.operators.joins import join_skewed
 from watchloom.plans.knowledge.jobs import search_pages_by_vector
 from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Settings
@@ -70,11 +71,9 @@ def similar_past_incidents(spark: SparkSession, data_dir: str, count: int = 3) -
     """Find for each incident the earlier ones with the most similar symptoms, and the fixes that worked for them."""
     tickets, feedback = read_tables(spark, data_dir, "incident_tickets", "operator_feedback")
     fixes = verdicts(feedback, "remediation_effective", "action_taken").filter("remediation_effective")
-    return (
-        similarity.most_similar_earlier(tickets, count)
-        .join(fixes.selectExpr("incident_id AS past_incident_id", "action_taken AS fix"), "past_incident_id", "left")
-        .select("incident_id", "rank", "past_incident_id", "similarity", "fix")
-    )
+    fixes = fixes.selectExpr("incident_id AS past_incident_id", "action_taken AS fix")
+    matches = join_skewed(similarity.most_similar_earlier(tickets, count), fixes, ["past_incident_id"], "left")
+    return matches.select("incident_id", "rank", "past_incident_id", "similarity", "fix")
 
 
 def write_rca_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from watchloom.models import encoders, vector_index
 from watchloom.models.encoders import TextEncoder
 from watchloom.operators import knowledge, search
 from watchloom.operators.cleaning import with_catalog
-from watchloom.operators.groups import with_key_in
+from watchloom.operators.joins import with_key_in
 from watchloom.operators.knowledge import current_pages, each_label
 from watchloom.session import materialize
 from watchloom.sources.knowledge_base import SectionStore

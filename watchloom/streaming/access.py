@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from watchloom.functions.times import HOUR, NO_TIME, arrived_late
 from watchloom.operators import rules
-from watchloom.operators.groups import with_key_in
+from watchloom.operators.joins import with_key_in
 from watchloom.session import materialize
 from watchloom.sources.store import OutputFolder
 from watchloom.streaming.runner import ArrivalLog, hour_partition, hours_around

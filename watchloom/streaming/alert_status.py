@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchloom.functions.columns import union_all
-from watchloom.operators.groups import with_key_in
+from watchloom.operators.joins import with_key_in
 from watchloom.session import side_by_side
 from watchloom.sources.store import OutputFolder
 from watchloom.streaming.runner import ArrivalLog
