@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import sample_data
+from tests.support import deliver, sample_data
 from watchloom import cli
 from watchloom.session import shared_dir
 from watchloom.settings import Comparison, Rule, Settings
+from watchloom.sources.tables import SCHEMAS
 
 
 def test_a_settings_file_overrides_only_what_it_names():
@@ -52,6 +53,21 @@ def test_the_command_line_runs_a_job_with_a_settings_file(fleet_dir, tmp_path):
     assert set(pq.read_table(tmp_path / "result")["metric_name"].to_pylist()) == {"latency"}
 
 
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("alert_on_detected_incidents", 0),
+        ("approx_page_search", 0),
+        ("false_positive_model", 0),
+        ("neural_temporal_detector", 0),
+        ("retrain_and_release_detector", 0),
+        ("tune_vote_weights", 171),
+    ],
+)
+def test_jobs_that_learn_also_run_before_there_is_any_data(spark, tmp_path, name, rows):
+    assert cli.all_jobs()[name](spark, deliver(tmp_path, **dict.fromkeys(SCHEMAS, []))).count() == rows
+
+
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(name: str) -> str:

@@ -38,6 +38,13 @@ def test_append_skips_known_keys_and_upsert_replaces_them(spark, tmp_path):
     assert set((tmp_path / "t/part=1").iterdir()) == untouched
 
 
+def test_a_repeated_append_ignores_what_a_killed_run_left_behind(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t/_temporary/0/task_202501300000_0001_m_000000"))
+    table = OutputFolder(spark, str(tmp_path)).table("t")
+    table.append_new(spark.range(3), ["id"])
+    assert_same_rows(table.read(spark.range(3).schema), spark.range(3))
+
+
 def test_a_rerun_of_the_vote_stores_and_announces_nothing_twice(spark, fleet_dir, tmp_path):
     for _ in range(2):
         count = decide_by_weighted_vote(spark, fleet_dir, str(tmp_path)).count()

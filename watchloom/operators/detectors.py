@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import is_true, lookup
 from watchloom.functions.numbers import COMPARED_DECIMALS, exceeds
-from watchloom.operators.groups import Groups
+from watchloom.operators.groups import Groups, map_whole_groups
 from watchloom.operators.series import POINT, SERIES, SERIES_ORDER
 from watchloom.session import MAX_GROUP_ROWS
 from watchloom.settings import DetectionSettings
@@ -99,15 +99,16 @@ def apply_detector(series: Groups, detector: SeriesDetector) -> DataFrame:
     schema = f"{series.ordinary.schema.toDDL()}, score DOUBLE, flagged BOOLEAN, reason STRING"
     judge = detector.judge
 
-    def judge_in_order(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values(list(SERIES_ORDER), ignore_index=True)
-        verdicts = judge(ordered)
+    def judge_each(chunk: pd.DataFrame) -> pd.DataFrame:
+        ordered = chunk.sort_values([*SERIES, *SERIES_ORDER], ignore_index=True)
+        each = ordered.groupby(list(SERIES), sort=False)
+        verdicts = pd.concat([judge(points.reset_index(drop=True)) for _, points in each])
         return ordered.assign(**{name: verdicts[name].to_numpy() for name in answer})
 
     def judge_on_cluster(rows: DataFrame) -> DataFrame:
         return detector.judge_oversize(replace(series, ordinary=rows.limit(0))).select(*rows.columns, *answer)
 
-    return series.map(lambda rows: rows.groupBy(*SERIES).applyInPandas(judge_in_order, schema), judge_on_cluster).rows()
+    return series.map(lambda rows: map_whole_groups(rows, SERIES, judge_each, schema), judge_on_cluster).rows()
 
 
 def median_deviation_detector(threshold: float = 3.5) -> SeriesDetector:

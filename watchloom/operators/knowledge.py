@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchloom.functions import markup
-from watchloom.functions.columns import as_sorted_set, collect_sorted, evaluated_once, or_empty, union_all
+from watchloom.functions.columns import as_sorted_set, collect_sorted, evaluated_once, or_empty, present, union_all
 from watchloom.functions.hashing import fingerprint
 from watchloom.functions.text import ascii_terms, collapse_spaces, strip
-from watchloom.functions.times import DAY, shifted
+from watchloom.functions.times import DAY, seconds_between, shifted
 from watchloom.operators import topology
 from watchloom.operators.feedback import verdicts
+from watchloom.operators.groups import top_rows
 from watchloom.operators.joins import join_skewed, with_key_in
 
 
@@ -191,3 +192,24 @@ def lesson_entries(tickets: DataFrame, actions: DataFrame, feedback: DataFrame)
         "reason AS cause",
         "action_taken AS fix",
     )
+
+
+def playbook_steps(tickets: DataFrame, feedback: DataFrame, count: int) -> DataFrame:
+    """Each incident type's most dependable pairs of cause and remedy, with the time to recover when they worked."""
+    reviews = verdicts(feedback, "is_false_positive", "remediation_effective", "reason", "action_taken")
+    tried = tickets.join(reviews, "incident_id").filter("NOT is_false_positive")
+    recovered = F.expr("remediation_effective AND ended_at >= started_at")
+    recovery = F.when(recovered, seconds_between("started_at", "ended_at"))
+    remedies = (
+        tried.filter(present("incident_type", "action_taken", "remediation_effective"))
+        .groupBy("incident_type", F.col("reason").alias("cause"), F.col("action_taken").alias("remedy"))
+        .agg(
+            F.count("*").alias("tried"),
+            F.count_if("remediation_effective").alias("worked"),
+            F.avg(recovery).alias("mean_recovery_seconds"),
+        )
+        .filter("worked > 0")
+    )
+    # Laplace's rule of succession, so that one lucky try does not outrank a long good record.
+    dependability = F.expr("(worked + 1) / (tried + 2)")
+    return top_rows(remedies, ["incident_type"], [dependability.desc(), "remedy", "cause"], count, "step")

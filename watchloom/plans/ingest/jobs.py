@@ -123,7 +123,7 @@ def slow_failed_requests(spark: SparkSession, data_dir: str, settings: Settings
 def envelope_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split broker messages into valid envelopes and dead letters, and return the latter with all their faults."""
     messages = read_table(spark, data_dir, "stream_records")
-    checked = envelopes.parse_envelopes(envelopes.decode_payloads(messages))
+    checked = envelopes.check_messages(messages)
     sorted_out = checked.selectExpr(*messages.columns, "reasons", "IF(size(reasons) = 0, 'valid', 'dead') AS outcome")
     stored = OutputFolder(spark, out_dir).table("envelopes", ["outcome"]).replace(sorted_out)
     return stored.filter("outcome = 'dead'").select("sequence_no", "stream_name", "reasons", "payload")

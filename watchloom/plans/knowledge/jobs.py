@@ -146,3 +146,8 @@ def learn_from_resolved_incidents(spark: SparkSession, data_dir: str, out_dir: s
     out.table("knowledge/entries/kind=page").append_new(pages, ["entry_id"])
     out.table("knowledge/entries/kind=incident").upsert(lessons, ["entry_id"])
     return out.table("knowledge/entries").read(pages.schema)
+
+
+def draft_playbooks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Draft a playbook for each incident type from the remedies that operators found to work."""
+    return knowledge.playbook_steps(*read_tables(spark, data_dir, "incident_tickets", "operator_feedback"), count)

@@ -72,6 +72,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share input out by ``key`` before costly parsing, unless it comes in enough files to keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if not rows.isStreaming and len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

@@ -10,7 +10,7 @@ from watchloom.functions.columns import evaluated_once, is_true
 from watchloom.functions.records import as_measure, as_text, field, first_filled, parse_object
 from watchloom.functions.severity import LOG_LEVELS
 from watchloom.functions.times import parse_iso
-from watchloom.session import configure
+from watchloom.session import configure, spread
 from watchloom.sources.store import matching_paths
 
 # The raw zone's folder for each envelope type.
@@ -65,6 +65,11 @@ def parse_envelopes(texts: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Decode and parse broker messages on all cores, however few or uneven the broker's own partitions are."""
+    return parse_envelopes(decode_payloads(spread(messages, "sequence_no")))
+
+
 def can_be_filed() -> Column:
     return ~F.arrays_overlap("reasons", F.lit(list(FILING_FAULTS)))
 

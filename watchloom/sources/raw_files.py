@@ -12,7 +12,7 @@ from watchloom.functions.columns import evaluated_once, union_all
 from watchloom.functions.records import parse_object
 from watchloom.functions.text import decode_dropping_invalid
 from watchloom.operators.groups import Groups, Total
-from watchloom.session import configure, materialize, shuffle_partitions
+from watchloom.session import configure, materialize, shuffle_partitions, spread
 from watchloom.settings import StreamSettings
 from watchloom.sources.store import qualified_path
 from watchloom.sources.tables import file_stream
@@ -32,7 +32,8 @@ def object_records(
 ) -> DataFrame:
     """The records of a table of files, ``(object_key, body)``."""
     is_small = F.length("body") <= whole_file_bytes
-    small, large = (_cut_bodies(objects.filter(size), input_format) for size in (is_small, ~is_small))
+    small = _cut_bodies(spread(objects.filter(is_small), "object_key"), input_format)
+    large = _cut_bodies(objects.filter(~is_small), input_format)
     shared_out = large.repartition(shuffle_partitions(objects.sparkSession), "object_key", "position")
     return _parse(small.unionByName(shared_out))
 

@@ -1,5 +1,6 @@
 """Output tables: plain partitioned Parquet or JSON folders, with writes that are safe to repeat."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -75,7 +76,12 @@ class Table:
         """A writer that gives a small partition one file and spreads a large one over many tasks."""
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        options = JSON_OPTIONS if self.format == "json" else {}
+        options = {
+            # With the default number, a write would also commit the finished tasks of a killed run before it.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            **(JSON_OPTIONS if self.format == "json" else {}),
+        }
         return rows.write.format(self.format).options(**options).partitionBy(*self.partition_by)
 
     def replace(self, rows: DataFrame) -> DataFrame:

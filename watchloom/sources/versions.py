@@ -31,7 +31,8 @@ class Versions:
 
     def publish(self, version: int, manifest: Mapping[str, Any]) -> None:
         """Complete a version with its JSON manifest. ``"promoted": false`` keeps it from becoming the current one."""
-        self.out.one_row(manifest=json.dumps(manifest)).write.text(self.path(version, "manifest"))
+        line = self.out.one_row(manifest=json.dumps(manifest))
+        Table(self.out.spark, self.path(version, "manifest"), format="text").replace(line)
 
     def manifest(self, version: int) -> dict[str, Any]:
         return json.loads(self.out.spark.read.text(self.path(version, "manifest")).first()[0])

@@ -26,7 +26,7 @@ class RawZone:
         """
         filed = envelopes.can_be_filed()
         identity = F.when(filed, F.expr("'event ' || event_id")).otherwise(F.expr("'message ' || sequence_no"))
-        checked = envelopes.parse_envelopes(envelopes.decode_payloads(messages)).select(
+        checked = envelopes.check_messages(messages).select(
             identity.alias("identity"),
             "received_at",
             "timestamp",
