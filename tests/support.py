@@ -54,7 +54,7 @@ def deliver(data_dir: Path, **tables: list[dict]) -> str:
 
 def json_rows(folder: Path) -> list[dict]:
     """Every line of the JSON files that Spark wrote below ``folder``."""
-    return [json.loads(line) for path in folder.rglob("part-*") for line in path.read_bytes().splitlines()]
+    return [json.loads(line) for path in folder.rglob("part-*.json") for line in path.read_bytes().splitlines()]
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

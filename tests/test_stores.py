@@ -1,6 +1,7 @@
 """What jobs leave on disk, and what running them again does."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tests.support import as_rows, assert_same_rows, at, deliver, json_rows
 from watchloom.plans.alerting.jobs import alert_on_detected_incidents, dispatch_alerts
 from watchloom.plans.detection.jobs import decide_by_weighted_vote, run_detection_rules
 from watchloom.plans.diagnosis.jobs import incident_context_payload
+from watchloom.plans.knowledge.jobs import learn_from_resolved_incidents
 from watchloom.plans.lake import jobs as lake
 from watchloom.plans.topology.jobs import load_dependency_map
 from watchloom.plans.tuning.jobs import tune_vote_weights
@@ -38,6 +40,28 @@ def test_append_skips_known_keys_and_upsert_replaces_them(spark, tmp_path):
     assert set((tmp_path / "t/part=1").iterdir()) == untouched
 
 
+def test_an_upsert_that_was_killed_while_swapping_a_partition_is_finished_later(spark, tmp_path, monkeypatch):
+    def rows(*ids: int):
+        return spark.createDataFrame([(n, 0) for n in ids], "id INT, part INT")
+
+    def die_halfway(*_: object) -> None:
+        shutil.rmtree(tmp_path / "t/part=0")
+        raise SystemExit
+
+    table = OutputFolder(spark, str(tmp_path)).table("t", ["part"], "json")
+    table.upsert(rows(1), ["id"])
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(type(table), "replace_partitions", die_halfway)
+        table.upsert(rows(2), ["id"])
+    table.upsert(rows(3), ["id"])
+    assert_same_rows(table.read(rows().schema), rows(1, 2, 3))
+
+
+def test_a_second_run_adds_no_knowledge_entries(spark, fleet_dir, tmp_path):
+    first, second = (as_rows(learn_from_resolved_incidents(spark, fleet_dir, str(tmp_path))) for _ in range(2))
+    assert_same_rows(second, first)
+
+
 def test_a_repeated_append_ignores_what_a_killed_run_left_behind(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "t/_temporary/0/task_202501300000_0001_m_000000"))
     table = OutputFolder(spark, str(tmp_path)).table("t")

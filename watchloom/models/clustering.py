@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.vectors import is_usable, unit_vector
 from watchloom.models.training import fit_all, in_fixed_order
 from watchloom.operators.feedback import commonest, with_verdict
-from watchloom.operators.joins import join_skewed
+from watchloom.operators.joins import broadcast_if_few, join_skewed
 from watchloom.session import materialize
 
 
@@ -32,4 +32,4 @@ def with_known_causes(clustered: DataFrame, feedback: DataFrame) -> DataFrame:
     """Add the reason most often confirmed in the ticket's cluster, and its share of the confirmed reasons."""
     confirmed = with_verdict(clustered, feedback, "is_false_positive", "reason").filter("NOT is_false_positive")
     causes = commonest(confirmed, "cluster_id", "reason").toDF("cluster_id", "known_cause", "cause_share")
-    return join_skewed(clustered, causes, ["cluster_id"], "left")
+    return join_skewed(clustered, broadcast_if_few(causes), ["cluster_id"], "left")

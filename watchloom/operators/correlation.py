@@ -9,6 +9,7 @@ from watchloom.functions.columns import present
 from watchloom.functions.numbers import comparable
 from watchloom.functions.times import micros
 from watchloom.operators.groups import first_row
+from watchloom.operators.joins import never_broadcast
 
 MIN_SHARED_BUCKETS = 12
 
@@ -30,7 +31,7 @@ def within_services(buckets: DataFrame) -> DataFrame:
 
     return (
         side("a")
-        .join(side("b"), ["service", "bucket_start"])
+        .join(never_broadcast(side("b")), ["service", "bucket_start"])
         .filter("metric_a < metric_b")
         .groupBy("service", "metric_a", "metric_b")
         .agg(*_pearson("a", "b"))
@@ -47,7 +48,7 @@ def best_lags(buckets: DataFrame, calls: DataFrame, step: timedelta, max_lag: in
     )
     by_lag = (
         callers.join(calls.filter("caller != callee"), "caller")
-        .join(callees, ["callee", "slot"])
+        .join(never_broadcast(callees), ["callee", "slot"])
         .groupBy("caller", "callee", "lag_steps")
         .agg(*_pearson("leader", "follower"))
         .filter((F.col("buckets") >= MIN_SHARED_BUCKETS) & present("correlation"))

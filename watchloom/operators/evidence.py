@@ -9,7 +9,7 @@ from watchloom.functions.times import FIVE_MINUTES, HOUR, micros_between, second
 from watchloom.operators import topology
 from watchloom.operators.cleaning import log_lines
 from watchloom.operators.groups import Groups, Total, top_rows
-from watchloom.operators.joins import join_skewed
+from watchloom.operators.joins import join_skewed, never_broadcast
 from watchloom.operators.temporal import Band, band_join, interval_join, near_any, totals_as_of, witnesses
 from watchloom.session import materialize
 
@@ -66,7 +66,8 @@ def telling_lines(tickets: DataFrame, logs: DataFrame, count: int = 10, band: Ba
     # Looking back, an instant's best lines come last, so the search goes one instant's worth further that way.
     places = F.sequence(F.col("place") - 2 * count, F.col("place") + count)
     asking = numbered.filter(~is_line).select("incident_id", "started_at", *stream, F.explode(places).alias("place"))
-    nearby = asking.join(numbered.filter(is_line).drop("incident_id", "started_at"), [*stream, "place"])
+    placed_lines = numbered.filter(is_line).drop("incident_id", "started_at")
+    nearby = never_broadcast(asking).join(placed_lines, [*stream, "place"])
     order = ["level", F.abs(micros_between("started_at", "ts")), "log_id"]
     chosen = top_rows(nearby.filter(band.holds("ts")), ["incident_id"], order, count)
     return chosen.select("incident_id", "rank", "log_id", "ts", "level", "message")

@@ -125,9 +125,7 @@ class Groups:
 
         def by_rank(rows: DataFrame) -> DataFrame:
             rows = materialize(rows)
-            found = _quantiles_by_rank(rows, self.keys, value, shares)
-            # There is one row per oversize key, and those have been counted.
-            return join_nulls_equal(rows, F.broadcast(found) if self.few_oversize else found, self.keys, "left")
+            return self._with_key_figures(rows, self._quantiles_by_rank(rows, value, shares))
 
         return self.map(in_window, by_rank)
 
@@ -139,11 +137,31 @@ class Groups:
             return rows.groupBy(*self.keys).agg(*aggregates, *quantiles)
 
         def by_rank(rows: DataFrame) -> DataFrame:
-            quantiles = _quantiles_by_rank(rows, self.keys, value, shares)
-            return join_nulls_equal(rows.groupBy(*self.keys).agg(*aggregates), quantiles, self.keys, "left")
+            quantiles = self._quantiles_by_rank(rows, value, shares)
+            return self._with_key_figures(rows.groupBy(*self.keys).agg(*aggregates), quantiles)
 
         return self.map(at_once, by_rank).rows()
 
+    def _with_key_figures(self, rows: DataFrame, figures: DataFrame) -> DataFrame:
+        """Join a table with one row per oversize key, which is broadcast if those were counted to be few."""
+        return join_nulls_equal(rows, F.broadcast(figures) if self.few_oversize else figures, self.keys, "left")
+
+    def _quantiles_by_rank(self, rows: DataFrame, value: str, shares: dict[str, float]) -> DataFrame:
+        """Exact quantiles per group from the running count of its distinct values."""
+        known = rows.filter(F.col(value).isNotNull())
+        counts = materialize(known.groupBy(*self.keys, value).agg(F.count("*").alias("_copies")))
+        ranked = _running_in_ranges(counts, self.keys, [value], {"_through": Total("sum", "_copies")})
+        sizes = counts.groupBy(*self.keys).agg(F.sum("_copies").alias("_size"))
+
+        def quantile(share: float) -> Column:
+            position = (F.col("_size") - 1) * share
+            below = F.min(F.when(F.col("_through") > F.floor(position), F.col(value)))
+            above = F.min(F.when(F.col("_through") > F.ceil(position), F.col(value)))
+            return below + (above - below) * F.max(position - F.floor(position))
+
+        quantiles = (quantile(share).alias(name) for name, share in shares.items())
+        return self._with_key_figures(ranked, sizes).groupBy(*self.keys).agg(*quantiles)
+
 
 def _running_in_window(rows: DataFrame, keys: Sequence[str], order: Order, totals: dict[str, Total]) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -172,23 +190,6 @@ def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, total
     )
 
 
-def _quantiles_by_rank(rows: DataFrame, keys: Sequence[str], value: str, shares: dict[str, float]) -> DataFrame:
-    """Exact quantiles per group from the running count of its distinct values."""
-    counts = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counts = materialize(counts)
-    ranked = _running_in_ranges(counts, keys, [value], {"_through": Total("sum", "_copies")})
-    sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-
-    def quantile(share: float) -> Column:
-        position = (F.col("_size") - 1) * share
-        below = F.min(F.when(F.col("_through") > F.floor(position), F.col(value)))
-        above = F.min(F.when(F.col("_through") > F.ceil(position), F.col(value)))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    quantiles = (quantile(share).alias(name) for name, share in shares.items())
-    return join_nulls_equal(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)
-
-
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, ranked from 1.
 

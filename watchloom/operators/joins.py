@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import present
+from watchloom.session import materialize
+
+MAX_BROADCAST_ROWS = 100_000
 
 
 def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,3 +31,14 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 def with_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``. Either side may be skewed."""
     return join_skewed(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a table of a few short columns per key, and have it broadcast only if it is small."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side that grows with the data. Spark's estimate ignores ``explode`` and can take it for a small one."""
+    return rows.hint("merge")

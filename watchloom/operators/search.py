@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.columns import or_empty
 from watchloom.functions.numbers import COMPARED_DECIMALS, comparable
 from watchloom.operators.groups import Groups, top_rows
-from watchloom.operators.joins import join_skewed, with_key_in
+from watchloom.operators.joins import broadcast_if_few, join_skewed, with_key_in
 from watchloom.session import materialize, max_group_rows
 
 BM25_SATURATION = 1.2
@@ -51,7 +51,7 @@ def _over_tiles(
         slices = (asking.iloc[at : at + _QUERIES_PER_PRODUCT] for at in range(0, len(asking), _QUERIES_PER_PRODUCT))
         return pd.concat([found for part in slices for found in kernel(part, offered)])
 
-    grid = shards(queries, "_rows").join(shards(documents, "_columns"), "scope")
+    grid = broadcast_if_few(shards(queries, "_rows").join(shards(documents, "_columns"), "scope"))
     if not split_documents:
         grid = grid.withColumn("_columns", F.lit(1).cast("long"))
     left = tiled(queries, "pmod(xxhash64(query_id), _rows)", "explode(sequence(0L, _columns - 1))")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import as_sorted_set, union_all
 from watchloom.operators.groups import Groups, Total, top_rows
-from watchloom.operators.joins import join_skewed
+from watchloom.operators.joins import join_skewed, never_broadcast
 from watchloom.session import materialize
 
 # Larger sets have too many subsets. They are filed under the whole set only, and found by their rarest symptoms.
@@ -55,7 +55,7 @@ def most_similar_earlier(
     matches = (
         numbered.filter(~is_filed)
         .selectExpr("shelf", "incident_id", "similarity", latest_places)
-        .join(past, ["shelf", "place"])
+        .join(never_broadcast(past), ["shelf", "place"])
         .groupBy("incident_id", "past_incident_id", "started_at")
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -142,10 +142,10 @@ def learn_from_resolved_incidents(spark: SparkSession, data_dir: str, out_dir: s
     wiki = read_table(spark, data_dir, "wiki_pages")
     history = read_tables(spark, data_dir, "incident_tickets", "alert_actions", "operator_feedback")
     pages, lessons = knowledge.page_entries(wiki), knowledge.lesson_entries(*history)
-    out = OutputFolder(spark, out_dir)
-    out.table("knowledge/entries/kind=page").append_new(pages, ["entry_id"])
-    out.table("knowledge/entries/kind=incident").upsert(lessons, ["entry_id"])
-    return out.table("knowledge/entries").read(pages.schema)
+    base = OutputFolder(spark, out_dir).table("knowledge/entries", ["learned"])
+    base.upsert(lessons.withColumn("learned", F.lit(1)), ["entry_id"])
+    base.append_new(pages.withColumn("learned", F.lit(0)), ["entry_id"])
+    return base.read(pages.schema)
 
 
 def draft_playbooks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -44,6 +44,7 @@ class SectionStore:
 
     def apply_crawl(self, day: date, pages: DataFrame) -> None:
         """Make the store hold exactly the pages of one full crawl."""
+        self.table.recover()
         raw = self.out.table(f"knowledge/raw/crawl_date={day}").replace(pages.distinct())
         content = "markup", "body", "page_title", "url", "author", "labels"
         crawled = raw.withColumnRenamed("title", "page_title").select("page_id", *content)

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +19,8 @@ from watchloom.session import configure, materialize, scratch_dir
 MAX_LISTED_FOLDERS = 2_000
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_JOURNAL = "_journal/rows"
+_JOURNAL_FLAG = "_journal/open"
 
 
 def _hadoop_path(spark: SparkSession, text: str) -> tuple[Any, Any]:
@@ -107,12 +110,34 @@ class Table:
         self.writer(rows).mode("append").save(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in the place of the stored rows with their ``keys``, rewriting only their partitions."""
-        if self.exists():
-            rows = materialize(rows)
-            others = self.read_partitions(rows, rows.schema).join(rows.select(*keys), list(keys), "left_anti")
-            rows = rows.unionByName(materialize(others))
-        self.replace_partitions(rows)
+        """Put ``rows`` in the place of the stored rows with their ``keys``, rewriting only their partitions.
+
+        Spark replaces a partition in two steps. The new content is therefore written to a journal first, from
+        which :meth:`recover` finishes the work of a run that was killed in between.
+        """
+        if not self.partition_by:
+            raise ValueError("Only a partitioned table can be upserted")
+        if not self.exists():
+            self.replace_partitions(rows)
+            return
+        self.recover()
+        rows = materialize(rows)
+        others = self.read_partitions(rows, rows.schema).join(rows.select(*keys), list(keys), "left_anti")
+        Table(self.spark, f"{self.path}/{_JOURNAL}").replace(rows.unionByName(others))
+        self._set_journal_open(True)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish an interrupted :meth:`upsert`, if there is one."""
+        file_system, flag = _hadoop_path(self.spark, f"{self.path}/{_JOURNAL_FLAG}")
+        if file_system.exists(flag) and file_system.getFileStatus(flag).getLen():
+            self.replace_partitions(self.spark.read.parquet(f"{self.path}/{_JOURNAL}"))
+            self._set_journal_open(False)
+
+    def _set_journal_open(self, is_open: bool) -> None:
+        file_system, flag = _hadoop_path(self.spark, f"{self.path}/{_JOURNAL_FLAG}")
+        with closing(file_system.create(flag, True)) as stream:
+            stream.writeBytes("open" if is_open else "")
 
     def _read_folders(self, pattern: str | None, schema: StructType) -> DataFrame:
         folders = matching_paths(self.spark, pattern) if pattern else []

@@ -33,6 +33,7 @@ class AlertStatus:
             actions = fresh.filter(F.col("state") == state).select("action_id", "incident_id", "actor", "ts")
             self.out.record_events(f"alert.{state}", actions, ["action_id"], "ts")
 
+        self.table.recover()
         self.table.upsert(self._merged(fresh, batch_id), ["incident_id"])
         side_by_side(self.out.spark, lambda: announce("acknowledged"), lambda: announce("resolved"))
 
