@@ -130,9 +130,8 @@ def test_a_crawl_reprocesses_only_what_changed(spark, tmp_path):
     )
     second = refresh(2, page(1, 1, "same", revision=2), page(2, 1, "c"), page(4, 1, None), page(5, 1, "new"))
     assert second == refresh(3) == [(1, 1, "same", 1), (2, 1, "c", 2), (5, 1, "new", 2)]
-    assert sorted(
-        record["text"] for record in json_rows(tmp_path / "knowledge/records/crawl_date=2025-01-31")
-    ) == ["c", "new"]
+    records = json_rows(tmp_path / "knowledge/records/crawl_date=2025-01-31")
+    assert sorted(record["text"] for record in records) == ["c", "new"]
     assert refresh(4, page(3, 2, "gone")) == [(3, 1, "gone", 4)]
 
 

@@ -82,10 +82,8 @@ def test_every_family_votes_as_its_own_detector_would(spark, tmp_path):
     judged = set(points["event_id"][points.groupby(["service", "metric_name"]).cumcount() >= 10])
     outliers = flagged("zscore_outliers")
     assert voted("statistical") == set(outliers["event_id"])
-    assert voted("rule") == {
-        *flagged("threshold_breaches")["event_id"],
-        *flagged("spike_ratio_points")["event_id"],
-    } & judged
+    breaking = {*flagged("threshold_breaches")["event_id"], *flagged("spike_ratio_points")["event_id"]}
+    assert voted("rule") == breaking & judged
     assert len(voted("ml")) <= 0.05 * len(judged)
     assert outliers["event_id"][outliers["zscore"].abs() > 10].isin(voted("ml")).mean() > 0.95
 
@@ -179,6 +177,18 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_plain_runs(spark):
         assert set(zip(members["known_cause"], members["cause_share"])) == {(cause, count / counts.total())}
 
 
+def test_dense_blobs_join_exactly_when_two_of_their_points_are_neighbours(spark, tmp_path):
+    random, samples = np.random.default_rng(0), []
+    for service in range(60):
+        direction, distance = np.exp(2j * np.pi * random.random()), random.uniform(7.9, 8.1)
+        rings = np.exp(2j * np.pi * random.random((2, 40))) + [[200 + 50j], [200 + 50j + distance * direction]]
+        samples += [{"service": str(service), "cpu": point.real, "memory": point.imag} for point in rings.ravel()]
+    data_dir = deliver(tmp_path, apm_samples=[row | {"sample_id": number} for number, row in enumerate(samples)])
+    expected = run_sql(STATED["density_cluster_anomalies"], data_dir)
+    assert 70 < len(expected["cluster_id"].unique()) < 110
+    assert_same_rows(jobs.density_cluster_anomalies(spark, data_dir), expected)
+
+
 def test_few_distinct_directions_make_one_cluster_each(spark, tmp_path):
     vectors = {"a": [1.0] * 32, "b": [2.0] * 32, "c": [-1.0] * 32, "zero": [0.0] * 32, "short": [1.0], "none": None}
     tickets = [{"incident_id": name, "embedding": vector} for name, vector in vectors.items()]

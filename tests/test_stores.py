@@ -111,11 +111,8 @@ def test_an_escalated_incident_is_queued_only_for_its_new_destinations(spark, tm
     assert sorted(alert["target"] for alert in queued) == ["#alerts", "#notifications", "team", "ticket"]
     assert len({alert["idempotency_key"] for alert in queued}) == 4
     for alert in queued:
-        assert json.loads(alert["payload"]).items() >= {
-            "incident_id": 'I "1"',
-            "summary": "slow",
-            "engineer": "bo",
-        }.items()
+        payload = json.loads(alert["payload"])
+        assert (payload["incident_id"], payload["summary"], payload["engineer"]) == ('I "1"', "slow", "bo")
 
 
 @pytest.fixture

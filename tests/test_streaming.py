@@ -132,9 +132,8 @@ def test_each_diagnosed_alert_is_queued_once(resume, fleet, tmp_path):
     queued = resume(jobs.stream_incidents_to_outbox, incident_tickets=[tickets[:70], tickets[70:]])
     assert_matches_sql(queued, "diagnosed_alert_channels", tmp_path)
     for alert in queued:
-        assert json.loads(alert["payload"]).items() >= {
-            name: alert[name] for name in ("incident_id", "cause", "runbook_url")
-        }.items()
+        payload = json.loads(alert["payload"])
+        assert all(payload[name] == alert[name] for name in ("incident_id", "cause", "runbook_url"))
     assert len(json_rows(tmp_path / "out/anomalies-rca")) == len(json_rows(tmp_path / "out/events")) == len(tickets)
 
 

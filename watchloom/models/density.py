@@ -27,46 +27,58 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
 
     A cluster is named after its lowest core id, and a border point joins the lowest cluster that it touches.
     """
-    side = _SIDE * radius
-    sites = points.groupBy(*_SITE).agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
-    sites = sites.selectExpr("*", f"rint(x / {side}d) AS column", f"rint(y / {side}d) AS row")
-    cells = sites.groupBy(*_CELL).agg((F.sum("weight") >= min_points).alias("dense"), F.min("first_id").alias("cell"))
-    sites = materialize(join_skewed(sites, cells, _CELL))
-
-    others = sites.select(*_CELL, F.struct("x", "y", "weight", "cell").alias("other"))
-    contacts = materialize(
-        _in_cells_around(sites.filter("NOT dense"))
-        .join(others, list(_CELL))
-        .filter(_within(F.expr("x - other.x"), F.expr("y - other.y"), radius))
-        .select(*_SITE, "cell", "first_id", "other")
-    )
-    well_connected = contacts.groupBy(*_SITE, "cell", "first_id").agg(F.sum("other.weight").alias("neighbours"))
-    cores = union_all([sites.filter("dense"), well_connected.filter(F.col("neighbours") >= min_points)])
+    sites = materialize(_sites(points, _SIDE * radius, min_points))
+    contacts = materialize(_contacts_of_sparse_sites(sites, radius))
+    counted = contacts.groupBy(*_SITE, "cell", "first_id").agg(F.sum("other.weight").alias("neighbours"))
+    cores = union_all([sites.filter("dense"), counted.filter(F.col("neighbours") >= min_points)])
     cores = materialize(cores.select(*_SITE, "cell", "first_id"))
-    core_contacts = contacts.selectExpr(
-        "scope", "struct(x, y) AS own", "cell AS source", "other.cell AS target", "other.x", "other.y"
-    ).join(cores, list(_SITE), "left_semi")
 
+    seen_from_other = "scope", "struct(x, y) AS own", "cell AS source", "other.cell AS target", "other.x", "other.y"
+    core_contacts = contacts.selectExpr(*seen_from_other).join(cores, list(_SITE), "left_semi")
     links = [
         cores.selectExpr("scope", "cell AS source", "cell AS target"),
         core_contacts.select(*_LINK, "own.*").join(cores, list(_SITE), "left_semi").select(*_LINK),
-        _touching_dense_cells(sites.filter("dense"), side, radius),
+        _touching_dense_cells(sites.filter("dense"), _SIDE * radius, radius),
     ]
-    components = connected_components(materialize(union_all(links).distinct()), "scope")
-    components = materialize(components.withColumnRenamed("node", "cell"))
-    members = cores.join(components, ["scope", "cell"])
-    names = members.groupBy("scope", "component").agg(F.min("first_id").alias("cluster_id"))
     memberships = [
         cores.selectExpr(*_SITE, "cell", "'core' AS role"),
         core_contacts.selectExpr("scope", "own.*", "target AS cell", "'border' AS role"),
     ]
     roles = (
         union_all(memberships)
-        .join(join_skewed(components, names, ["scope", "component"]), ["scope", "cell"])
+        .join(_clusters_of_cells(union_all(links), cores), ["scope", "cell"])
         .groupBy(*_SITE)
         .agg(F.max("role").alias("role"), F.min("cluster_id").alias("cluster_id"))
     )
-    return points.join(roles, list(_SITE), "left").fillna({"role": "noise"})
+    return join_skewed(points, roles, _SITE, "left").fillna({"role": "noise"})
+
+
+def _sites(points: DataFrame, side: float, min_points: int) -> DataFrame:
+    """The distinct positions with their ``weight``, the id of their ``cell``, and whether that cell is ``dense``."""
+    sites = points.groupBy(*_SITE).agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
+    sites = sites.selectExpr("*", f"rint(x / {side}d) AS column", f"rint(y / {side}d) AS row")
+    cells = sites.groupBy(*_CELL).agg((F.sum("weight") >= min_points).alias("dense"), F.min("first_id").alias("cell"))
+    return join_skewed(sites, cells, _CELL)
+
+
+def _contacts_of_sparse_sites(sites: DataFrame, radius: float) -> DataFrame:
+    """Each site of a sparse cell with every ``other`` site in reach. No site meets more than 25 cells' worth."""
+    others = sites.select(*_CELL, F.struct("x", "y", "weight", "cell").alias("other"))
+    return (
+        _in_cells_around(sites.filter("NOT dense"))
+        .join(others, list(_CELL))
+        .filter(_within(F.expr("x - other.x"), F.expr("y - other.y"), radius))
+        .select(*_SITE, "cell", "first_id", "other")
+    )
+
+
+def _clusters_of_cells(links: DataFrame, cores: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of each ``cell`` that holds a core."""
+    components = connected_components(materialize(links.distinct()), "scope")
+    components = materialize(components.withColumnRenamed("node", "cell"))
+    members = cores.join(components, ["scope", "cell"])
+    names = members.groupBy("scope", "component").agg(F.min("first_id").alias("cluster_id"))
+    return join_skewed(components, names, ["scope", "component"])
 
 
 def _within(dx: Column, dy: Column, radius: float) -> Column:

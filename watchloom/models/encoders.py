@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.hashing import md5_number
 from watchloom.functions.text import unicode_terms
 from watchloom.functions.vectors import unit_vector
-from watchloom.operators.joins import join_skewed
+from watchloom.operators.joins import broadcast_if_few, join_skewed
 from watchloom.session import materialize
 
 # Maps a batch of texts to a matrix with one row for each. It runs on the executors.
@@ -104,7 +104,7 @@ def with_learned_embedding(texts: DataFrame, keys: Sequence[str], dimensions: in
     spread = counts.groupBy("term").agg(F.count("*").alias("texts"))
     rarity = F.log((texts.agg(F.count("*")).scalar() + 1) / F.col("texts"))
     weight = (F.log1p("count") * rarity).alias("weight")
-    usage = materialize(join_skewed(counts, spread, ["term"]).select(*keys, "term", weight))
+    usage = materialize(join_skewed(counts, broadcast_if_few(spread), ["term"]).select(*keys, "term", weight))
 
     def summed(rows: DataFrame, by: list[str], component: Callable[[int], str]) -> DataFrame:
         weighted = (F.expr(f"sum(weight * {component(axis)}) AS d{axis}") for axis in range(dimensions))

@@ -8,7 +8,7 @@ from watchloom.functions.severity import is_server_error
 from watchloom.operators import topology
 from watchloom.operators.cleaning import is_placed
 from watchloom.operators.groups import Groups, Total
-from watchloom.operators.joins import join_skewed, with_key_in
+from watchloom.operators.joins import join_skewed, never_broadcast, with_key_in
 from watchloom.operators.temporal import end_or_never, interval_join, totals_as_of
 from watchloom.session import materialize, max_group_rows
 
@@ -38,7 +38,7 @@ def incident_reach(tickets: DataFrame, catalog: DataFrame, logs: DataFrame, max_
 
 def _count_by_join(periods: DataFrame, affected: DataFrame, lines: DataFrame) -> DataFrame:
     """For services with few tickets, where pairing tickets with their lines repeats a line only a few times."""
-    during = interval_join(periods.join(affected, "service"), lines, ["reached"])
+    during = interval_join(periods.join(affected, "service"), never_broadcast(lines), ["reached"])
     return during.groupBy("incident_id").agg(*(F.count_distinct(name).alias(name) for name in COUNTED))
 
 

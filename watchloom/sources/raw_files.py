@@ -1,17 +1,18 @@
 """Raw JSON, JSON Lines and CSV files, read as schemaless records.
 
 A file's format is told from its content, never from its name. Both readers return one row per record:
-``object_key``, ``position`` (rising in file order), ``file_format``, the ``record`` and its original ``text``.
+``object_key``, ``position`` (sorts in file order), ``file_format``, the ``record`` and its original ``text``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchloom.functions import delimited
-from watchloom.functions.columns import evaluated_once, union_all
+from watchloom.functions.columns import evaluated_once, is_true, union_all
 from watchloom.functions.records import parse_object
 from watchloom.functions.text import decode_dropping_invalid
 from watchloom.operators.groups import Groups, Total
+from watchloom.operators.joins import broadcast_if_few, join_skewed
 from watchloom.session import configure, materialize, shuffle_partitions, spread
 from watchloom.settings import StreamSettings
 from watchloom.sources.store import qualified_path
@@ -67,14 +68,13 @@ class LandingFolder:
                 .filter(F.col("_metadata.file_size") > whole_file_bytes)
                 .select(
                     self._key,
-                    F.col("_metadata.file_block_start").alias("_split"),
-                    F.monotonically_increasing_id().alias("_turn"),
+                    F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
                     decode_dropping_invalid("value").alias("text"),
                     F.octet_length("value").alias("_bytes"),
                     F.col("_metadata.file_size").alias("_file_bytes"),
                 )
             )
-            texts = union_all([texts, _cut_lines(materialize(lines), input_format)])
+            texts = union_all([texts, _cut_lines(lines, input_format)])
         return _parse(texts)
 
     def watch(self, settings: StreamSettings) -> DataFrame:
@@ -101,32 +101,41 @@ def _cut_bodies(objects: DataFrame, input_format: str) -> DataFrame:
         .withColumn("header", F.when(is_csv, delimited.split_cells(F.get("_texts", 0))))
         .select("object_key", "file_format", "header", F.posexplode("_texts").alias("position", "text"))
         .filter(~is_csv | (F.col("position") > 0))
+        .withColumn("position", F.expr("array(bigint(position))"))
     )
 
 
 def _cut_lines(lines: DataFrame, input_format: str) -> DataFrame:
-    """:func:`_cut_bodies` for large files, which arrive as lines read by many tasks."""
-    # A file that ends with a line feed has an empty last line, which Spark's line reader leaves out.
-    last_lines = (
-        lines.groupBy("object_key", "_file_bytes")
-        .agg(F.expr("sum(_bytes + 1) AS _split"), F.lit("").alias("text"))
-        .filter("_split = _file_bytes")
+    """:func:`_cut_bodies` for large files, which arrive as lines read by many tasks. JSON lines are not shuffled."""
+    filled_at = F.when(F.col("text").rlike(r"(?U)\S"), F.col("position"))
+    is_csv = F.min_by(detect_format(F.col("text")) == "csv", filled_at)
+    detected = F.when(is_true(~is_csv), F.when(F.count(filled_at) > 1, "jsonl").otherwise("json")).otherwise("csv")
+    files = broadcast_if_few(
+        lines.groupBy("object_key", "_file_bytes").agg(
+            (detected if input_format == "auto" else F.lit(input_format)).alias("file_format"),
+            F.expr("sum(_bytes + 1) = _file_bytes AS _ends_with_line_feed"),
+        )
     )
-    lines = union_all([lines, last_lines]).drop("_bytes", "_file_bytes")
-    numbered = Groups.of(lines, ["object_key"]).numbered(["_split", "_turn"], "position").rows()
-    filled = lines.filter(F.col("text").rlike(r"(?U)\S"))
-    is_csv = F.min_by(detect_format(F.col("text")) == "csv", F.struct("_split", "_turn"))
-    detected = F.when(is_csv, "csv").when(F.count("*") > 1, "jsonl").otherwise("json")
-    file_format = detected if input_format == "auto" else F.lit(input_format)
-    formats = filled.groupBy("object_key").agg(file_format.alias("file_format"))
-    texts = materialize(numbered.drop("_split", "_turn").join(formats, "object_key"))
-
-    rows = _join_quoted_lines(texts.filter("file_format = 'csv'"))
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        texts = lines.select("object_key", "position", "text")
+        return join_skewed(texts, chosen.select("object_key", "file_format"), ["object_key"])
+
+    json_texts, csv_files = lines_of(files.filter("file_format != 'csv'")), files.filter("file_format = 'csv'")
+    if csv_files.isEmpty():
+        return json_texts
+    # Spark's line reader leaves out the empty line after a final line feed, which matters inside an open quote.
+    last_lines = csv_files.filter("_ends_with_line_feed").selectExpr(
+        "object_key", "array(_file_bytes) AS position", "'' AS text"
+    )
+    rows = materialize(_join_quoted_lines(lines_of(csv_files).drop("file_format").unionByName(last_lines)))
     headers = rows.groupBy("object_key").agg(
-        F.min("position").alias("_header_position"), delimited.split_cells(F.min_by("text", "position")).alias("header")
+        F.min("position").alias("_header_position"),
+        delimited.split_cells(F.min_by("text", "position")).alias("header"),
+        F.lit("csv").alias("file_format"),
     )
-    below_header = rows.join(headers, "object_key").filter("position > _header_position").drop("_header_position")
-    return union_all([texts.filter("file_format != 'csv'"), below_header.withColumn("file_format", F.lit("csv"))])
+    csv_texts = join_skewed(rows, broadcast_if_few(headers), ["object_key"]).filter("position > _header_position")
+    return union_all([json_texts, csv_texts.drop("_header_position")])
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .groupBy("object_key", (F.col("_closed") - closes).alias("_row"))
         .agg(F.array_join(in_order, "\n").alias("text"))
         .select("object_key", "_row", F.posexplode(delimited.split_rows(F.col("text"))).alias("_part", "text"))
-        .selectExpr("object_key", "shiftleft(_row, 24) + _part AS position", "text")
+        .selectExpr("object_key", "array(_row, _part) AS position", "text")
     )
 
 

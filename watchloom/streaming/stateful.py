@@ -1,7 +1,10 @@
 """Stream operators whose memory is Spark's state store."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,13 @@ JOIN_SALTS = 8
 
 def drop_redeliveries(stream: DataFrame, key: str, time: str, retention: timedelta | None) -> DataFrame:
     """The first row of each ``key``. Keys are forgotten ``retention`` after their ``time``, or never."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.take(pc.index_in(pc.unique(rows[key]), rows[key]))
+
+    # A stream has no partial aggregation, so a storm of copies is thinned before it is shuffled to one task.
+    stream = stream.mapInArrow(first_of_each, stream.schema)
     if retention is None:
         return stream.dropDuplicates([key])
     return stream.withWatermark(time, interval(retention)).dropDuplicatesWithinWatermark([key])
