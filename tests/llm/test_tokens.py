@@ -18,6 +18,7 @@ from watchloom.llm.corpus import Memo
 from watchloom.llm.perfect_hash import PerfectHash
 from watchloom.llm.token_counts import count_tokens
 from watchloom.llm.tokenizer import ship_tokenizer
+from watchloom.llm.word_cache import WordCache
 
 RANKS, WORDS = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("word_bpe_49k.json")
 ASSIGNED_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t'stΣe\u0301"))
@@ -78,14 +79,27 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark):
     tokenizer, expected = ship_tokenizer(spark, WORDS)(), library_for(WORDS)
     assert tokenizer.drops_spaces
 
-    @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-    @given(ASSIGNED_TEXT)
+    @settings(max_examples=800, deadline=None, database=None, derandomize=True)
+    @given(ASSIGNED_TEXT | st.text(st.characters(max_codepoint=0x180, categories=["L"]) | st.sampled_from(" .,'")))
     def check(text):
-        assert list(array("I", tokenizer.encode(text.encode()))) == expected(text)
+        assert list(array("I", tokenizer.encode(pa.array([text]))[0].as_py())) == expected(text)
 
     check()
 
 
+def test_words_that_share_a_slot_or_a_prefix_are_never_confused():
+    def encode_word(word: bytes) -> bytes:
+        asked.append(word)
+        return array("I", list(word[-1::-2])).tobytes()
+
+    asked, words = [], [b"", b"\0", b"\0\0", b"a" * 15, b"a" * 16, b"a" * 17, b"a" * 16 + b"b", b"a" * 15 + b"b"]
+    cache = WordCache(encode_word, slot_bits=1)
+    for some in [random.Random(seed).choices(words, k=3) for seed in range(100)]:
+        assert cache.encode(pa.array(some)).to_pylist() == list(map(encode_word, some))
+    asked.clear()
+    assert cache.encode(pa.array([b"new"])) == cache.encode(pa.array([b"new"])) and asked == [b"new"]
+
+
 def test_counts_equal_the_libraries_and_tokenizers_share_a_cache_without_mixing(spark, tmp_path):
     rows = [*odd_rows(), (20, "same words"), (21, " same\n\nwords ")]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"):

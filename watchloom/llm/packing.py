@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from watchloom.llm.corpus import store, text_rows
-from watchloom.llm.tokenizer import ID_BYTES, ship_tokenizer
+from watchloom.llm.corpus import store, text_chunks, text_rows
+from watchloom.llm.tokenizer import ID_BYTES, TEXT_BYTES_PER_CALL, ship_tokenizer
 
 # One task merges the leftovers of this many partitions.
 PARTITIONS_PER_MERGE = 64
@@ -135,10 +135,9 @@ def pack_documents(
     tokenizer, end = ship_tokenizer(docs.sparkSession, tokenizer_path), array("I", [end_id]).tobytes()
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                ids = tokenizer().encode(text) + end
-                whole = Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
+        for chunk in text_chunks(batches, TEXT_BYTES_PER_CALL):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), tokenizer().encode(chunk["text"]).to_pylist()):
+                whole = Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + end)
                 yield from (whole.part(begin, begin + capacity) for begin in range(0, whole.length, capacity))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

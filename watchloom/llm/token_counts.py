@@ -1,12 +1,13 @@
 """Token counts through a cache of digests, so that no text is encoded twice: neither a copy nor in a later run."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchloom.llm.corpus import map_texts, store, temporary_store, text_rows, whole_text
-from watchloom.llm.tokenizer import ID_BYTES, Tokenizer, ship_tokenizer
+from watchloom.llm.tokenizer import ID_BYTES, TEXT_BYTES_PER_CALL, Tokenizer, ship_tokenizer
 from watchloom.operators.joins import join_nulls_equal, join_skewed
 from watchloom.sources.store import OutputFolder
 
@@ -37,8 +38,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str | None = N
     def cached() -> DataFrame:
         return cache.read(StructType.fromDDL(_CACHE_SCHEMA)).filter(F.col("tokenizer") == tokenizer().version)
 
-    def count(texts: pa.Array) -> list[list[int]]:
-        return [[len(tokenizer().encode(text)) // ID_BYTES for text in texts.cast(pa.binary()).to_pylist()]]
+    def count(texts: pa.Array) -> list[pa.Array]:
+        return [pc.divide(pc.binary_length(tokenizer().encode(texts)), ID_BYTES)]
 
     digests = store(docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), *key))
     with temporary_store(spark) as keep:
@@ -47,5 +48,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str | None = N
         misses = keep(distinct.join(cached(), _KEY, "left_anti").drop("tokenizer"))
         if not misses.isEmpty():
             unseen = join_nulls_equal(docs.select("doc_id", "text", *key), misses, ["doc_id", "content"], "left_semi")
-            cache.writer(map_texts(text_rows(unseen, _KEY), count, "n_tokens BIGINT")).mode("append").save(cache.path)
+            counts = map_texts(text_rows(unseen, _KEY), count, "n_tokens BIGINT", TEXT_BYTES_PER_CALL)
+            cache.writer(counts).mode("append").save(cache.path)
     return join_skewed(digests, cached().distinct(), _KEY).select("doc_id", "n_bytes", "n_tokens")

@@ -1,67 +1,113 @@
 """Published tokenizers, run by their own libraries: ``tokenizers`` for ``.json``, ``sentencepiece`` for ``.model``."""
 
 import hashlib
+import importlib
 import os
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from watchloom.llm.corpus import Memo, per_worker
+from watchloom.llm.arrays import pack, unpack
+from watchloom.llm.corpus import per_worker
+from watchloom.llm.word_cache import WordCache
 
 ID_BYTES = 4
 
+# The working set of about this much text stays in the processor's caches.
+TEXT_BYTES_PER_CALL = 1 << 17
+
+# Turns UTF-8 into ids, packed as unsigned 32-bit integers.
+Encoder = Callable[[bytes], bytes]
+
 # Words of many kinds, and the ASCII white space to put between them.
 _PROBE_WORDS = ["It's", "a", "New", "York", "12", "3.5", "...", "!?", "'", "s", "Éé", "e", "\u0301", "世界", "x"]
 _PROBE_SPACES = [" ", "  ", "\t", "\n", "\n\n", "\x0b", "\x0c", "\r"]
 
 
-def _open(model: bytes, suffix: str) -> tuple[Callable[[str], list[int]], str, bool]:
-    """An encoding function, the version of its library, and whether a token might span white space."""
-    if suffix == ".model":
-        import sentencepiece
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
 
-        return sentencepiece.SentencePieceProcessor(model_proto=model).encode, sentencepiece.__version__, True
-    if suffix != ".json":
-        raise ValueError(f"Expected a .json or .model tokenizer, not {suffix!r}")
-    import tokenizers
+def _plain_words_first(library: Any, encode: Encoder) -> Encoder:
+    """``encode``, with a short cut for Latin words with at most a mark after them, which go straight to the model.
+
+    The library tells how it spells each letter, and whether it keeps letters together and a mark apart.
+    """
 
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    library = tokenizers.Tokenizer.from_buffer(model)
-    library.no_truncation()
-    library.no_padding()
+    def pre_tokens(text: str) -> list[str]:
+        normal = library.normalizer.normalize_str(text) if library.normalizer else text
+        return [token for token, _ in library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelled = {char: "".join(pre_tokens(char)) for char in map(chr, range(0x180)) if char.isalpha()}
+    letters = {char: form for char, form in spelled.items() if pre_tokens(f"{char}a{char}") == [f"{form}a{form}"]}
+    marks = {mark: encode(mark.encode()) for mark in ".,;:!?" if pre_tokens(f"a{mark}") == ["a", *pre_tokens(mark)]}
     added = [token.content for token in library.get_added_tokens_decoder().values()]
-    may_span = library.pre_tokenizer is None or any(token.split() != [token] for token in added)
+    if not letters or any(set(token) <= {*letters, *marks} for token in added):
+        return encode
+    is_plain, spelling = re.compile(f"[{''.join(letters)}]+").fullmatch, str.maketrans(letters)
+    tokenize = library.model.tokenize
+
+    def encode_word(word: bytes) -> bytes:
+        text = word.decode()
+        mark = marks.get(text[-1:])
+        if not is_plain(stem := text[:-1] if mark else text):
+            return encode(word)
+        return _packed([token.id for token in tokenize(stem.translate(spelling))]) + (mark or b"")
 
-    def encode(text: str) -> list[int]:
-        return library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    return encode_word
 
-    return encode, tokenizers.__version__, may_span
+
+def _drops_spaces(library: Any, encode: Encoder) -> bool:
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    if library.pre_tokenizer is None or any(token.split() != [token] for token in added):
+        return False
+    word_by_word = b"".join(encode(word.encode()) for word in _PROBE_WORDS)
+    return all(encode(space.join(["", *_PROBE_WORDS, ""]).encode()) == word_by_word for space in _PROBE_SPACES)
 
 
 class Tokenizer:
     """Encodes without begin, end or other added special tokens, truncation or padding.
 
     ``version`` is a digest of the model and the library's version. ``drops_spaces`` tells whether white space only
-    separates words. If so, the library encodes each distinct word once, which is many times faster.
+    separates words. If so, the library encodes only the words that are not cached, many times faster.
     """
 
     def __init__(self, model: bytes, suffix: str) -> None:
-        encode, library_version, may_span = _open(model, suffix)
-        self.version = hashlib.sha256(library_version.encode() + b"\0" + model).hexdigest()
-        word_by_word = [token for word in _PROBE_WORDS for token in encode(word)]
-        self.drops_spaces = not may_span and all(
-            encode(space.join(["", *_PROBE_WORDS, ""])) == word_by_word for space in _PROBE_SPACES
-        )
-        self._words = Memo(lambda text: array("I", encode(text.decode())).tobytes())
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as unsigned 32-bit integers."""
-        if self.drops_spaces:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._words.compute(text)
+        if suffix not in (".json", ".model"):
+            raise ValueError(f"Expected a .json or .model tokenizer, not {suffix!r}")
+        package = importlib.import_module("tokenizers" if suffix == ".json" else "sentencepiece")
+        self.version = hashlib.sha256(package.__version__.encode() + b"\0" + model).hexdigest()
+        if suffix == ".model":
+            pieces = package.SentencePieceProcessor(model_proto=model)
+            self.drops_spaces, self._encode_text = False, lambda text: _packed(pieces.encode(text.decode()))
+            return
+
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = package.Tokenizer.from_buffer(model)
+        library.no_truncation()
+        library.no_padding()
+
+        def encode(text: bytes) -> bytes:
+            return _packed(library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
+
+        self.drops_spaces, self._encode_text = _drops_spaces(library, encode), encode
+        self._words = WordCache(_plain_words_first(library, encode)) if self.drops_spaces else None
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, packed as unsigned 32-bit integers."""
+        if not self.drops_spaces:
+            return pa.array(map(self._encode_text, texts.cast(pa.binary()).to_pylist()), pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        ids, offsets = unpack(self._words.encode(words.flatten()), np.uint32)
+        return pack(ids, offsets[words.offsets.to_numpy()])
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
