@@ -7,8 +7,8 @@ from watchloom.functions.columns import or_empty
 
 # Comments, scripts and styles go first, because markup inside them means nothing.
 _OPAQUE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-_BOILERPLATE = r"(?is)<(head|nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\1[\s/>]))*+</\1\s*>"
-_BOILERPLATE_NESTING = 3
+_BOILERPLATE = r"(?:head|nav|footer)(?=[\s/>])"
+_BODY = r"<body[\s/>]"
 _TAG = r"<[/!?]?[A-Za-z][^>]*+>"
 _HTML_HEADING = r"(?is)\A<h[1-6](?=[\s/>])[^>]*+>(.*?)(?:</h[1-6]\s*>|\z)"
 
@@ -24,11 +24,26 @@ def _title_and_text(section: Column, heading: str) -> tuple[Column, Column]:
     return F.when(section.rlike(heading), F.regexp_extract(section, heading, 1)), F.regexp_replace(section, heading, "")
 
 
+def _without_boilerplate(html: Column) -> Column:
+    """Cut at every boilerplate tag and keep the pieces at depth zero. ``<body>`` closes a head that was left open."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = (
+            F.when(piece.rlike(rf"(?i)\A<{_BOILERPLATE}[^>]*+(?<!/)"), state["depth"] + 1)
+            .when(piece.rlike(rf"(?i)\A</{_BOILERPLATE}"), F.greatest(state["depth"] - 1, F.lit(0)))
+            .when(piece.rlike(rf"(?i)\A{_BODY}"), 0)
+            .otherwise(state["depth"])
+        )
+        shown = F.when(depth == 0, F.regexp_replace(piece, rf"(?i)\A</{_BOILERPLATE}[^>]*+>", "")).otherwise("")
+        return F.struct(depth.alias("depth"), F.concat(state["kept"], shown).alias("kept"))
+
+    pieces = F.split(html, rf"(?i)(?=</?{_BOILERPLATE}|{_BODY})")
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step)["kept"]
+
+
 def html_sections(body: Column) -> Column:
     """An array of ``(title, text)``, cut at h1 to h6, without boilerplate or tags. Entities stay encoded."""
-    content = F.regexp_replace(body, _OPAQUE, "")
-    for _ in range(_BOILERPLATE_NESTING):
-        content = F.regexp_replace(content, _BOILERPLATE, "")
+    content = _without_boilerplate(F.regexp_replace(body, _OPAQUE, ""))
 
     def describe(section: Column) -> Column:
         title, text = (F.regexp_replace(part, _TAG, " ") for part in _title_and_text(section, _HTML_HEADING))

@@ -18,7 +18,9 @@ DAY_PARTS = ("year", "month", "day")
 HOUR_PARTS = (*DAY_PARTS, "hour")
 
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_ISO_DATE_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_OFFSET}?\z"
+_ISO_USUAL = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}?\z"
+# Also without separators, with a decimal comma, or only to the hour or minute.
+_ISO_ANY = rf"\A(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](?<part>\d+))?)?)?({_OFFSET}?)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -62,9 +64,9 @@ def calendar_parts(ts: Column | str, parts: tuple[str, ...] = DAY_PARTS) -> dict
 
 
 def parse_iso(text: Column, zone: str = "UTC") -> Column:
-    """The instant of an ISO 8601 date-time, or null. Text without an offset is local time in ``zone``."""
-    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    instant = with_seconds.try_cast("timestamp")
+    """The instant of an ISO 8601 calendar date and time, or null. Without an offset, it is local time in ``zone``."""
+    spelled_out = F.regexp_replace(F.regexp_replace(text, _ISO_ANY, "$1-$2-$3T$4:$5:$6.${part}0$8"), ":(?=[:.])", ":00")
+    instant = F.when(text.rlike(_ISO_USUAL), text).when(text.rlike(_ISO_ANY), spelled_out).try_cast("timestamp")
     if zone != "UTC":
         instant = F.when(text.rlike(rf"T.*{_OFFSET}\z"), instant).otherwise(F.to_utc_timestamp(instant, zone))
-    return F.when(text.rlike(_ISO_DATE_TIME), instant)
+    return instant
