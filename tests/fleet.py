@@ -243,7 +243,28 @@ def _operator_feedback(dice: Dice) -> list[dict]:
         texts = {"reason": dice.pick("pool", "Pool", "loop"), "action_taken": dice.pick("restart", "rollback")}
         return {"incident_id": f"INC-{dice.randrange(160)}", "submitted_at": dice.time()} | answers | texts
 
-    return dice.redelivered([review() for _ in range(220)], "feedback_id")
+    reviews, adjustments = [review() for _ in range(220)], ["none", "up", "up", "down", "down", "Up"]
+    return dice.redelivered([row | {"severity_adjustment": dice.pick(*adjustments)} for row in reviews], "feedback_id")
+
+
+def _outbox_entries(dice: Dice) -> list[dict]:
+    def entry() -> dict:
+        route = {"channel": dice.choice(["slack", "slack", "slack", "jira"]), "priority": dice.pick("low", "high")}
+        return route | {"queued_at": at(dice.randrange(12)), "payload": dice.pick('{"text": "ü"}', '{"cut')}
+
+    return dice.redelivered([entry() for _ in range(300)], "idempotency_key")
+
+
+def _delivery_attempts(dice: Dice) -> list[dict]:
+    def attempt() -> dict:
+        return {
+            "idempotency_key": 2**60 + dice.choice([0, dice.randrange(60), dice.randrange(320)]),
+            "attempted_at": at(dice.randrange(16), seconds=dice.choice([0, 0, 4, 5, 30])),
+            "channel": dice.pick("slack", "email"),
+            "outcome": dice.pick("delivered", "rejected", "Delivered", *["timeout"] * 6),
+        }
+
+    return dice.redelivered([attempt() for _ in range(700)], "attempt_id")
 
 
 def _wiki_pages(dice: Dice) -> list[dict]:
@@ -288,5 +309,7 @@ def odd_fleet(seed: int = 0) -> dict[str, list[dict]]:
         _alert_actions,
         _operator_feedback,
         _wiki_pages,
+        _outbox_entries,
+        _delivery_attempts,
     ]
     return {build.__name__.lstrip("_"): build(Dice(f"{seed}{build.__name__}")) for build in builders}

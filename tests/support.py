@@ -24,6 +24,8 @@ STATED = {path.stem: path.read_text(encoding="utf-8") for path in Path(plans.__f
 
 
 def sample_data(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -2,22 +2,24 @@
 
 import json
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_rows, assert_same_rows, at, deliver, json_rows
+from tests.support import as_rows, assert_same_rows, at, deliver, json_rows, read_input
 from watchloom.plans.alerting.jobs import alert_on_detected_incidents, dispatch_alerts
-from watchloom.plans.detection.jobs import decide_by_weighted_vote, run_detection_rules
-from watchloom.plans.diagnosis.jobs import incident_context_payload
+from watchloom.plans.detection.jobs import decide_by_weighted_vote, detect_and_confirm_anomalies, run_detection_rules
+from watchloom.plans.diagnosis.jobs import incident_context_payload, write_rca_reports
 from watchloom.plans.knowledge.jobs import learn_from_resolved_incidents
 from watchloom.plans.lake import jobs as lake
 from watchloom.plans.topology.jobs import load_dependency_map
 from watchloom.plans.tuning.jobs import tune_vote_weights
 from watchloom.settings import Rule, Settings, VotingSettings
 from watchloom.sources.archive import TieredTable
+from watchloom.sources.lake import Lake
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table
 from watchloom.sources.versions import Versions
@@ -41,15 +43,15 @@ def test_append_skips_known_keys_and_upsert_replaces_them(spark, tmp_path):
 
 
 def test_an_upsert_that_was_killed_while_swapping_a_partition_is_finished_later(spark, tmp_path, monkeypatch):
-    def rows(*ids: int):
-        return spark.createDataFrame([(n, 0) for n in ids], "id INT, part INT")
+    def rows(*ids: int, text: str = "new"):
+        return spark.createDataFrame([(n, text, 0) for n in ids], "id INT, text STRING, part INT")
 
     def die_halfway(*_: object) -> None:
         shutil.rmtree(tmp_path / "t/part=0")
         raise SystemExit
 
     table = OutputFolder(spark, str(tmp_path)).table("t", ["part"], "json")
-    table.upsert(rows(1), ["id"])
+    table.upsert(rows(1).union(rows(2, text="old")), ["id"])
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(type(table), "replace_partitions", die_halfway)
         table.upsert(rows(2), ["id"])
@@ -57,6 +59,42 @@ def test_an_upsert_that_was_killed_while_swapping_a_partition_is_finished_later(
     assert_same_rows(table.read(rows().schema), rows(1, 2, 3))
 
 
+def test_an_indexed_key_may_move_and_be_withdrawn_and_unchanged_rows_are_left_alone(spark, tmp_path):
+    def rows(*values: tuple):
+        return spark.createDataFrame(values, "id INT, text STRING, day INT, name STRING")
+
+    table = OutputFolder(spark, str(tmp_path)).table("t", ["day", "name"], indexed_by=["id"])
+    table.upsert(rows((1, "moves", 1, "a/b=%ü"), (2, "goes", 2, None), (3, "stays", 3, "c")), ["id"])
+    untouched = set(tmp_path.glob("t/day=3/*/*"))
+    table.upsert(rows((3, "stays", 3, "c"), (4, "new", 3, "c")), ["id"])
+    assert untouched < set(tmp_path.glob("t/day=3/*/*"))
+    table.upsert(rows((1, "moved", 9, "a")), ["id"], withdrawn=rows((2, "", 7, "")))
+    assert_same_rows(table.read(rows().schema), rows((1, "moved", 9, "a"), (3, "stays", 3, "c"), (4, "new", 3, "c")))
+
+
+def test_a_ticket_moved_across_midnight_has_one_report_one_event_and_one_alert(spark, tmp_path):
+    nothing = dict.fromkeys(["context_events", "app_logs", "service_catalog", "wiki_pages"], [])
+    for minutes in (5, -5):
+        ticket = {"incident_id": "INC-1", "service": "api", "started_at": at(minutes), "detected_at": at(minutes)}
+        data_dir = deliver(tmp_path / str(minutes), incident_tickets=[ticket], **nothing)
+        write_rca_reports(spark, data_dir, str(tmp_path))
+        assert dispatch_alerts(spark, data_dir, str(tmp_path)).count() == 1
+    assert [report["started_at"][:16] for report in json_rows(tmp_path / "anomalies-rca")] == ["2025-01-29T23:55"]
+    assert len(json_rows(tmp_path / "events")) == 1
+
+
+def test_a_rerun_drops_the_anomalies_that_it_no_longer_confirms_but_keeps_other_days(spark, bad_deploy, tmp_path):
+    def stored_after(data_dir: str, min_votes: int) -> tuple[int, int]:
+        settings = Settings(voting=VotingSettings(min_votes=min_votes, decisive_weight=100))
+        found = detect_and_confirm_anomalies(spark, data_dir, str(tmp_path / "out"), settings).count()
+        return found, len(json_rows(tmp_path / "out/anomalies"))
+
+    next_day = [row | {"ts": row["ts"] + timedelta(days=1)} for row in read_input(bad_deploy, "metric_samples")]
+    assert stored_after(bad_deploy, 2) == (4, 4)
+    assert stored_after(deliver(tmp_path / "later", metric_samples=next_day), 2) == (4, 8)
+    assert stored_after(bad_deploy, 4) == (0, 4)
+
+
 def test_a_second_run_adds_no_knowledge_entries(spark, fleet_dir, tmp_path):
     first, second = (as_rows(learn_from_resolved_incidents(spark, fleet_dir, str(tmp_path))) for _ in range(2))
     assert_same_rows(second, first)
@@ -159,7 +197,8 @@ def test_a_prompt_names_its_incident_and_every_keyword(spark, bad_deploy):
 
 
 def test_rerunning_a_date_of_logs_replaces_only_that_date(spark, tmp_path):
-    runs = {"first": [log_line(1, 1), log_line(2, 2), log_line(3, None)], "second": [log_line(4, 2), log_line(3, None)]}
+    first = [log_line(1, 1), log_line(2, 2), log_line(3, None), log_line(5, 2, service="gone/=%")]
+    runs = {"first": first, "second": [log_line(4, 2), log_line(3, None)]}
     for name, logs in runs.items():
         stored = lake.etl_logs_to_transformed(
             spark, deliver(tmp_path / name, app_logs=logs, service_catalog=[]), str(tmp_path)
@@ -179,6 +218,14 @@ def test_the_catalog_sees_partitions_that_are_added_later(spark, tmp_path):
         assert answer.first()[0] == day
 
 
+def test_the_catalog_sees_a_column_that_a_later_partition_adds(spark, tmp_path):
+    out = OutputFolder(spark, str(tmp_path))
+    for rows in (out.one_row(id=1, day=1), out.one_row(id=2, region="eu", day=2)):
+        out.table("zone", ["day"]).replace_partitions(rows)
+        name = Lake(out).register("zone", out.table("zone", ["day"]), rows.schema)
+    assert sorted(spark.table(name).select("id", "region").collect()) == [(1, None), (2, "eu")]
+
+
 def test_the_metric_load_reads_only_new_files_and_merges_late_rows(spark, tmp_path):
     def land(name: str, *points: tuple[int, int, int]) -> None:
         lines = (
@@ -232,6 +279,28 @@ def test_archiving_survives_a_broken_run_a_repeat_and_late_rows(spark, tmp_path)
     assert sorted(event["detail"]["rows"] for event in json_rows(tmp_path / "out/events")) == [1, 3]
 
 
+def test_a_reused_file_name_loses_no_row_and_its_owner_may_expire_archived_files(spark, tmp_path):
+    def put(day: int, *log_ids: int) -> None:
+        data_dir = deliver(tmp_path / str(log_ids[0]), app_logs=[log_line(log_id, day) for log_id in log_ids])
+        folder = tmp_path / f"live/day={at(days=day).date()}"
+        shutil.copytree(f"{data_dir}/app_logs.parquet", folder, copy_function=shutil.copy, dirs_exist_ok=True)
+
+    def expire(retired) -> None:
+        for (path,) in retired.collect():
+            Path(path.removeprefix("file:")).unlink()
+
+    def tiers(**options) -> list[list[int]]:
+        lake.archive_aged_logs(spark, str(tmp_path / "live"), str(tmp_path / "out"), **options)
+        return [sorted(row["log_id"] for row in spark.table(view).collect()) for view in ("archive_logs", "live_logs")]
+
+    put(1, 1)
+    put(5, 2)
+    assert tiers() == [[1], [2]]
+    put(1, 3, 4, 5)
+    assert tiers(expire=expire) == tiers() == [[1, 3, 4, 5], [2]]
+    assert pq.read_table(tmp_path / "live")["log_id"].to_pylist() == [2]
+
+
 def test_a_dependency_map_keeps_order_and_leaves(spark, tmp_path):
     (tmp_path / "map.json").write_text(json.dumps({"a": ["b", None, "c", "b"], "b": []}, indent=2))
     edges = set(map(tuple, load_dependency_map(spark, str(tmp_path)).collect()))

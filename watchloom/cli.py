@@ -15,7 +15,7 @@ from watchloom.settings import Settings
 Job = Callable[..., DataFrame]
 
 # How an option's text becomes each type of job parameter. Parameters of other types can only be set from Python.
-_PARSERS = {str: str, str | None: str, int: int, float: float, Settings: Settings.load}
+_PARSERS = {str: str, str | None: str, int: int, int | None: int, float: float, Settings: Settings.load}
 
 
 def all_jobs() -> dict[str, Job]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchloom.functions.times import DAY_PARTS, calendar_parts
 from watchloom.models import language
 from watchloom.models.language import LanguageModel
 from watchloom.operators import diagnosis, evidence, incidents, knowledge, similarity, voting
@@ -14,11 +15,13 @@ from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table, read_tables
 
 
-def store_reports(out: OutputFolder, reports: DataFrame) -> None:
-    """Store root cause reports by the day their incident began, and announce each once."""
-    out.daily_json("anomalies-rca", reports, ["incident_id"], "started_at")
+def store_reports(out: OutputFolder, reports: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    """Keep one report per incident under the day it began, even if that is corrected, and announce each once."""
+    key, day = ["incident_id"], calendar_parts("started_at")
+    withdrawn = None if withdrawn is None else withdrawn.withColumns(day).select(*key, *day)
+    out.table("anomalies-rca", DAY_PARTS, "json", indexed_by=key).upsert(reports.withColumns(day), key, withdrawn)
     ready = reports.select("incident_id", "service", "cause", "started_at")
-    out.record_events("anomaly.rca.ready", ready, ["incident_id"], "started_at")
+    out.record_events("anomaly.rca.ready", ready, key, "started_at", time_may_change=True)
 
 
 def group_anomalies_into_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that clean telemetry into the lake and keep the lake in order."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +92,25 @@ def load_new_metric_files(
     )
 
 
-def archive_aged_logs(spark: SparkSession, live_dir: str, out_dir: str | None = None, keep_days: int = 1) -> DataFrame:
-    """Move the aged days of a log table partitioned by ``day`` into monthly archives, and count both tiers."""
+def archive_aged_logs(
+    spark: SparkSession,
+    live_dir: str,
+    out_dir: str | None = None,
+    keep_days: int = 1,
+    expire: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Move the aged days of a log table partitioned by ``day`` into monthly archives, and count both tiers.
+
+    The views ``live_logs`` and ``archive_logs`` hold each row once between them. The owner of ``live_dir`` can pass
+    ``expire``, which gets the ``path`` of every live file that is safely archived and may be removed.
+    """
     logs = TieredTable(live_dir, StructType.fromDDL(f"{SCHEMAS['app_logs']}, day DATE"), OutputFolder(spark, out_dir))
     logs.archive(keep_days)
+    if expire is not None:
+        expire(logs.retired_paths())
     tiers = {"live": logs.live(), "archive": logs.archived()}
+    for tier, rows in tiers.items():
+        rows.createOrReplaceTempView(f"{tier}_logs")
     return (
         union_all(rows.withColumn("tier", F.lit(tier)) for tier, rows in tiers.items())
         .groupBy("tier", F.date_format("ts", "yyyy-MM").alias("month"), "service")

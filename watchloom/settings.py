@@ -66,6 +66,7 @@ class Rule:
     alert: bool = True
     log_event: bool = True
     description: str = ""
+    severity: str = "high"
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Self:
@@ -84,6 +85,9 @@ DEFAULT_RULES = (
     Rule("failed_access", "failed_access", {"threshold": 5, "window_minutes": 10}),
 )
 
+# A candidate to take the place of the rule of its name, which is tried on history and raises no alerts.
+PROPOSED_RULE = Rule("high_cpu", "sustained", {"metric": "cpu", "threshold": 90, "duration_minutes": 5})
+
 
 @dataclass(frozen=True)
 class DetectionSettings:
@@ -97,6 +101,8 @@ class DetectionSettings:
     max_rise: float = 0.5
     fence_factor: float = 1.5
     limits: Mapping[str, float] = field(default_factory=lambda: {"cpu": 90.0, "memory": 85.0})
+    sustained_cpu: float = 90
+    sustained_minutes: float = 5
     contamination: float = 0.03
     incident_gap_minutes: float = 5
 
@@ -140,19 +146,35 @@ DEFAULT_ROUTES = (
 )
 
 
+@dataclass(frozen=True)
+class DeliverySettings:
+    """How many alerts a team gets per destination and hour, how failed ones are retried, and what a healthy queue is.
+
+    The wait after a failure starts at ``backoff_seconds`` and doubles with each further one.
+    """
+
+    alerts_per_hour: int = 3
+    max_attempts: int = 5
+    backoff_seconds: float = 30
+    target_seconds: float = 5
+    max_backlog: int = 100
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How streaming jobs run.
 
     Without ``trigger_seconds`` a job works off what has arrived and stops. ``lateness_minutes`` is how long live
-    detection waits for a straggler. ``retention_hours`` bounds the state of the two jobs that otherwise match rows
-    however far apart they arrive: envelope de-duplication and the join of incidents with failed calls.
+    detection waits for a straggler. Envelope de-duplication and the join of incidents with failed calls match rows
+    however far apart they arrive, through tables. With ``retention_hours`` they remember only that long, and do so in
+    Spark's state store, where the join spreads a storm of errors over ``join_salts`` tasks.
     """
 
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
     lateness_minutes: float = 10
     retention_hours: float | None = None
+    join_salts: int = 8
 
     @property
     def lateness(self) -> timedelta:
@@ -167,9 +189,11 @@ class StreamSettings:
 class Settings:
     filter: FilterSettings = FilterSettings()
     rules: Sequence[Rule] = DEFAULT_RULES
+    proposed_rule: Rule = PROPOSED_RULE
     detection: DetectionSettings = DetectionSettings()
     voting: VotingSettings = VotingSettings()
     routes: Sequence[Route] = DEFAULT_ROUTES
+    delivery: DeliverySettings = DeliverySettings()
     stream: StreamSettings = StreamSettings()
 
     @classmethod
@@ -178,9 +202,11 @@ class Settings:
         readers = {
             "filter": FilterSettings.from_dict,
             "rules": lambda rules: [Rule.from_dict(rule) for rule in rules],
+            "proposed_rule": Rule.from_dict,
             "detection": lambda section: DetectionSettings(**section),
             "voting": lambda section: VotingSettings(**section),
             "routes": lambda routes: [Route(**route) for route in routes],
+            "delivery": lambda section: DeliverySettings(**section),
             "stream": lambda section: StreamSettings(**section),
         }
         if unknown := sorted(values.keys() - readers.keys()):

@@ -4,14 +4,15 @@ A run first writes down which live files it will take, then archives them. The c
 step that moves the rows: from then on they are read from the archive and no longer from the live table. A run that
 stops earlier has moved nothing, and the next run takes its place.
 
-The job deletes no live file. :meth:`TieredTable.retired_files` lists those that the storage's own lifecycle rule
-may expire.
+A file is known by its path, size and time of modification, so new rows under a used name are never taken for archived
+ones. The library deletes no live file. That is up to the table's owner, for whom :meth:`TieredTable.retired_paths`
+lists the files that may go.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,11 @@ from watchloom.sources.store import OutputFolder, Table, matching_paths
 ROWS_PER_ARCHIVE_FILE = 20_000_000
 
 
+def _file_identity() -> Column:
+    name = F.substring_index("_metadata.file_path", "/", -2)
+    return F.concat_ws(" ", name, "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+
+
 @dataclass(frozen=True)
 class TieredTable:
     """Rows of ``schema``, which includes the ``day`` that partitions ``live_dir``, with their archive in ``out``."""
@@ -29,11 +35,9 @@ class TieredTable:
     out: OutputFolder
 
     def live(self) -> DataFrame:
-        return self._live_with_files().drop("file")
+        return self._rows_of(self._live_files()).drop("file")
 
     def archived(self) -> DataFrame:
-        if not self._runs():
-            return self.live().limit(0)
         stored = self.out.table("archive/rows").read(StructType([*self.schema]).add("run", "integer"))
         return stored.filter(F.col("run").isin(self._runs())).drop("run")
 
@@ -42,20 +46,21 @@ class TieredTable:
         listed = self.out.table("archive/files").read(StructType.fromDDL("run INT, file STRING, day DATE, rows BIGINT"))
         return listed.filter(F.col("run").isin(self._runs()))
 
+    def retired_paths(self) -> DataFrame:
+        """The ``path`` of every retired file that is still in the live folder, unchanged."""
+        return self._files().join(self.retired_files(), "file", "left_semi").select("path")
+
     def archive(self, keep_days: int) -> None:
         """Move the days that lie more than ``keep_days`` before the newest live day."""
-        run = max(self._runs(), default=0) + 1
-        files = self._live_with_files().groupBy("file", "day").agg(F.count("*").alias("rows"))
+        run, files = max(self._runs(), default=0) + 1, self._live_files()
         newest = files.agg(F.max("day")).scalar()
-        aged = self.out.table(f"archive/files/run={run}").replace(files.filter(F.datediff(newest, "day") > keep_days))
-        first_day, last_day = aged.agg(F.min("day"), F.max("day")).first()
-        if first_day is not None:
-            rows = self._live_with_files().filter(F.col("day").between(first_day, last_day))
-            rows = rows.join(aged.select("file"), "file", "left_semi").drop("file")
+        aged = self._rows_of(files.filter(F.datediff(newest, "day") > keep_days))
+        counted = aged.groupBy("file", "day").agg(F.count("*").alias("rows"))
+        if not self.out.table(f"archive/files/run={run}").replace(counted).isEmpty():
             target = self.out.table(f"archive/rows/run={run}", ["month"])
-            writer = target.writer(rows.withColumn("month", F.date_format("day", "yyyy-MM"))).mode("overwrite")
+            writer = target.writer(aged.drop("file").withColumn("month", F.date_format("day", "yyyy-MM")))
             writer = writer.options(compression="zstd", maxRecordsPerFile=ROWS_PER_ARCHIVE_FILE)
-            writer.save(target.path, partitionOverwriteMode="static")
+            writer.save(target.path, mode="overwrite", partitionOverwriteMode="static")
         runs = self.retired_files().groupBy("run").agg(F.sum("rows").alias("rows"), F.max("day").alias("last_day"))
         self.out.record_events("storage.cold.archived", runs, ["run"], F.to_timestamp("last_day"))
 
@@ -64,8 +69,19 @@ class TieredTable:
         markers = matching_paths(self.out.spark, self.out.path("archive/rows/run=*/_SUCCESS"))
         return [int(re.search(r"run=(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
 
-    def _live_with_files(self) -> DataFrame:
-        table = Table(self.out.spark, self.live_dir, ["day"])
-        file = F.substring_index("_metadata.file_path", "/", -2) if table.exists() else F.lit("")
-        rows = table.read(self.schema).withColumn("file", file)
-        return rows.join(self.retired_files().select("file"), "file", "left_anti")
+    def _files(self) -> DataFrame:
+        """``(path, day, file)`` for the live folder, from its listing alone."""
+        spark = self.out.spark
+        if not matching_paths(spark, f"{self.live_dir}/day=*/[^_.]*"):
+            return spark.createDataFrame([], "path STRING, day DATE, file STRING")
+        listed = spark.read.load(self.live_dir, "binaryFile")
+        return listed.select("path", F.col("day").cast("date"), _file_identity().alias("file"))
+
+    def _live_files(self) -> DataFrame:
+        return self._files().join(self.retired_files(), "file", "left_anti")
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files``, each with its ``file``. Days without one of them are not scanned."""
+        rows = Table(self.out.spark, self.live_dir, ["day"]).read_partitions(files, self.schema)
+        identity = _file_identity() if rows.inputFiles() else F.lit("")
+        return rows.withColumn("file", identity).join(files.select("file"), "file", "left_semi")

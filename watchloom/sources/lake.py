@@ -13,11 +13,8 @@ from watchloom.sources.store import OutputFolder, Table, matching_paths
 
 def describe_in_catalog(out: OutputFolder, name: str, table: Table, schema: StructType) -> None:
     """Record a table's place, layout and schema as JSON under ``catalog/tables``, for tools outside Spark."""
-    entry = out.one_row(
-        name=name, location=table.path, format=table.format, partition_by=list(
-            table.partition_by
-        ), schema=schema.toDDL()
-    )
+    layout = {"format": table.format, "partition_by": list(table.partition_by)}
+    entry = out.one_row(name=name, location=table.path, **layout, schema=schema.toDDL())
     out.table(f"catalog/tables/{name}", format="json").replace(entry)
 
 
@@ -33,9 +30,7 @@ def write_transformed(out: OutputFolder, name: str, rows: DataFrame, keys: Seque
         table.append_new(partitioned, keys)
     else:
         partitioned = materialize(partitioned)
-        for (day,) in partitioned.select("date").distinct().collect():
-            of_day = partitioned.filter(F.col("date") == day).drop("date")
-            out.table(f"transformed/{name}/date={day}", ["service"]).replace(of_day)
+        table.replace_partitions(partitioned, also=table.read_partitions(partitioned, partitioned.schema))
     describe_in_catalog(out, name, table, partitioned.schema)
     return table.read(partitioned.schema).select(*rows.columns)
 
@@ -51,7 +46,7 @@ class Lake:
         )
 
     def register(self, name: str, table: Table, schema_if_empty: StructType) -> str:
-        """Register a zone, or pick up its new partitions, and return its qualified name.
+        """Register a zone, or pick up its new partitions and their new columns, and return its qualified name.
 
         Columns and partitions are discovered from the files; ``schema_if_empty`` serves a zone that has none yet.
         """
@@ -65,5 +60,15 @@ class Lake:
                     f" PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {{place}}",
                     place=table.path,
                 )
+        else:
+            self._add_new_columns(qualified, table)
         catalog.recoverPartitions(qualified)
         return qualified
+
+    def _add_new_columns(self, qualified: str, table: Table) -> None:
+        registered = {row[0].split("/")[0] for row in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+        folders = matching_paths(self.spark, f"{table.path}/*=*")
+        if unseen := [folder for folder in folders if folder.rsplit("/", 1)[1] not in registered]:
+            found = self.spark.read.load(unseen, table.format, mergeSchema=True, basePath=table.path)
+            if added := found.drop(*self.spark.table(qualified).columns).schema.toDDL():
+                self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({added})")

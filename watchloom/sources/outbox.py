@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from watchloom.functions.hashing import fingerprint
 from watchloom.sources.store import OutputFolder
 
+_KEY = ("idempotency_key",)
 _SCHEMA = """
     idempotency_key STRING, incident_id STRING, destination STRUCT<channel: STRING, target: STRING>, payload STRING,
     engineer STRING, cause STRING, runbook_url STRING"""
@@ -16,29 +17,39 @@ class Outbox:
     """Payloads by severity, channel and date of detection, with one entry per incident and destination."""
 
     def __init__(self, out: OutputFolder) -> None:
-        self.table = out.table("outbox", ["severity", "channel", "date"])
+        self.table = out.table("outbox", ["severity", "channel", "date"], indexed_by=_KEY)
 
     def queue(self, alerts: DataFrame) -> None:
-        """Add the routed alerts that are not queued yet, even if their severity has changed since."""
-
-        def folder(name: str) -> Column:
-            return F.coalesce(F.nullif(name, F.lit("")), F.lit("none")).alias(name)
-
-        details = (
-            F.col(name) if name in alerts.columns else F.lit(None).cast("string").alias(name)
-            for name in ("engineer", "cause", "runbook_url")
-        )
-        entries = alerts.select(
-            fingerprint("incident_id", "channel", "target").alias("idempotency_key"),
-            "incident_id",
-            F.struct("channel", "target").alias("destination"),
-            "payload",
-            *details,
-            folder("severity"),
-            folder("channel"),
-            F.to_date("detected_at").alias("date"),
-        )
-        self.table.append_new(entries, ["idempotency_key"])
+        """Add the routed alerts that are not queued yet, even if their severity or their time has changed since."""
+        self.table.append_new(_entries(alerts, destination_key()), _KEY)
+
+    def amend(self, alerts: DataFrame, earlier: DataFrame) -> None:
+        """Keep one entry per incident and channel up to date. Those that only ``earlier`` alerts had are withdrawn."""
+        key = fingerprint("incident_id", "channel")
+        self.table.upsert(_entries(alerts, key), _KEY, _entries(earlier, key))
 
     def read(self) -> DataFrame:
         return self.table.read(StructType.fromDDL(_SCHEMA)).select("*", "destination.*").drop("destination")
+
+
+def destination_key() -> Column:
+    return fingerprint("incident_id", "channel", "target")
+
+
+def _entries(alerts: DataFrame, key: Column) -> DataFrame:
+    def folder(name: str) -> Column:
+        return F.coalesce(F.nullif(name, F.lit("")), F.lit("none")).alias(name)
+
+    details = (
+        F.col(name) if name in alerts.columns else F.lit(None).cast("string").alias(name)
+        for name in ("payload", "engineer", "cause", "runbook_url")
+    )
+    return alerts.select(
+        key.alias("idempotency_key"),
+        "incident_id",
+        F.struct("channel", "target").alias("destination"),
+        *details,
+        folder("severity"),
+        folder("channel"),
+        F.to_date("detected_at").alias("date"),
+    )

@@ -1,5 +1,6 @@
 """Output tables: plain partitioned Parquet or JSON folders, with writes that are safe to repeat."""
 
+import re
 import secrets
 from collections.abc import Sequence
 from contextlib import closing
@@ -10,15 +11,20 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchloom.functions.columns import column
+from watchloom.functions.columns import column, union_all
 from watchloom.functions.hashing import JSON_OPTIONS, fingerprint
-from watchloom.functions.times import DAY_PARTS, calendar_parts
+from watchloom.operators.joins import join_nulls_equal
 from watchloom.session import configure, materialize, scratch_dir
 
 # Beyond this many wanted partitions, a table is simply read whole.
 MAX_LISTED_FOLDERS = 2_000
 
+KEY_BUCKETS = 16
+
+# How Spark names the folder of a null or empty partition value, and the characters that it escapes in others.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
 _JOURNAL = "_journal/rows"
 _JOURNAL_FLAG = "_journal/open"
 
@@ -40,14 +46,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def key_bucket(*keys: str) -> Column:
+    """A partition column for a table that is searched by key, so that a few keys lead to a few folders."""
+    return F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of ``format`` files with a single writer."""
+    """A folder of ``format`` files with a single writer.
+
+    A key is normally looked for only in the partition that its row falls into. ``indexed_by`` names keys for which
+    that can change, as when a ticket's time is corrected. An index then notes every partition that a key was put in.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    indexed_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(matching_paths(self.spark, self.path))
@@ -92,40 +108,64 @@ class Table:
         self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
         return self.read(rows.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all others alone."""
+    def read_for(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        """Whole partitions, among them all that could hold a key of ``rows``."""
+        places = [rows.select(*self.partition_by)]
+        if self.indexed_by:
+            entries = self._index_entries(rows)
+            noted = self._index.read_partitions(entries, entries.schema)
+            places.append(noted.join(entries, list(self.indexed_by), "left_semi").select(*self.partition_by))
+        return self.read_partitions(union_all(places), schema)
+
+    def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into, and of those that ``also`` do."""
+        vacated = [] if also is None else self._vacated(also, rows)
         mode = "overwrite" if self.exists() else "append"
         self.writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._empty(vacated, rows.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        self.writer(rows).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` are not stored yet, so that a repeat only completes a broken-off write.
 
         A key is looked for under its own dates and numbers, but under every value of a text partition column.
         """
-        if self.exists():
-            rows = materialize(rows)
+        is_first = not self.exists()
+        rows = rows if is_first and not self.indexed_by else self._noted_in_index(rows)
+        if not is_first:
             # Going through the semi join lets Spark scan the stored keys without shuffling them when ``rows`` are few.
-            known = self.read_partitions(rows, rows.schema).join(rows, list(keys), "left_semi")
+            known = self.read_for(rows, rows.schema).join(rows, list(keys), "left_semi")
             rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
-        self.writer(rows).mode("append").save(self.path)
+        self.append(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in the place of the stored rows with their ``keys``, rewriting only their partitions.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows with their ``keys``, and with those of ``withdrawn``.
 
-        Spark replaces a partition in two steps. The new content is therefore written to a journal first, from
-        which :meth:`recover` finishes the work of a run that was killed in between.
+        Partitions are rewritten only if a stored row changes or goes. Spark replaces a partition in two steps, so the
+        new content is written to a journal first, from which :meth:`recover` finishes the work of a killed run.
         """
         if not self.partition_by:
             raise ValueError("Only a partitioned table can be upserted")
         if not self.exists():
-            self.replace_partitions(rows)
+            self.append_new(rows, keys)
             return
         self.recover()
-        rows = materialize(rows)
-        others = self.read_partitions(rows, rows.schema).join(rows.select(*keys), list(keys), "left_anti")
-        Table(self.spark, f"{self.path}/{_JOURNAL}").replace(rows.unionByName(others))
+        rows, keys = self._noted_in_index(rows), list(keys)
+        touched = rows if withdrawn is None else materialize(union_all([rows, withdrawn]))
+        stored = self.read_for(touched, rows.schema).join(touched.select(*keys), keys, "left_semi")
+        stored = materialize(stored.select(*rows.columns))
+        outdated = materialize(stored.subtract(rows))
+        if outdated.isEmpty():
+            self.append(rows.subtract(stored))
+            return
+        neighbours = self.read_partitions(outdated.union(rows), rows.schema)
+        others = neighbours.join(touched.select(*keys), keys, "left_anti")
+        journalled = Table(self.spark, f"{self.path}/{_JOURNAL}").replace(rows.unionByName(others))
         self._set_journal_open(True)
         self.recover()
+        self._empty(self._vacated(outdated, journalled), rows.schema)
 
     def recover(self) -> None:
         """Finish an interrupted :meth:`upsert`, if there is one."""
@@ -134,6 +174,37 @@ class Table:
             self.replace_partitions(self.spark.read.parquet(f"{self.path}/{_JOURNAL}"))
             self._set_journal_open(False)
 
+    @property
+    def _index(self) -> "Table":
+        return Table(self.spark, f"{self.path}/_index", ["key_bucket"])
+
+    def _index_entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.indexed_by, *self.partition_by, key_bucket(*self.indexed_by).alias("key_bucket"))
+
+    def _noted_in_index(self, rows: DataFrame) -> DataFrame:
+        """The index is written before the rows, so it can name too many partitions but never too few."""
+        rows = materialize(rows)
+        if self.indexed_by:
+            self._index.append_new(self._index_entries(rows), [*self.indexed_by, *self.partition_by])
+        return rows
+
+    def _vacated(self, before: DataFrame, after: DataFrame) -> list[str]:
+        """The folders of the partitions that hold a row of ``before`` but none of ``after``."""
+
+        def folder(part: str, value: str | None) -> str:
+            return f"{part}={re.sub(_ESCAPED, lambda odd: f'%{ord(odd[0]):02X}', value or _NULL_FOLDER)}"
+
+        old, new = (rows.select(*self.partition_by).distinct() for rows in (before, after))
+        left = join_nulls_equal(old, new, self.partition_by, "left_anti")
+        names = left.select(*(F.col(part).cast("string") for part in self.partition_by)).collect()
+        return ["/".join(map(folder, self.partition_by, values)) for values in names]
+
+    def _empty(self, folders: Sequence[str], schema: StructType) -> None:
+        """A dynamic overwrite skips partitions without new rows, so these are overwritten one by one."""
+        nothing = self._read_folders(None, schema).drop(*self.partition_by)
+        for folder in folders:
+            nothing.write.save(f"{self.path}/{folder}", self.format, "overwrite")
+
     def _set_journal_open(self, is_open: bool) -> None:
         file_system, flag = _hadoop_path(self.spark, f"{self.path}/{_JOURNAL_FLAG}")
         with closing(file_system.create(flag, True)) as stream:
@@ -156,19 +227,19 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition_by: Sequence[str] = (), format: str = "parquet") -> Table:
-        return Table(self.spark, self.path(name), partition_by, format)
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), format: str = "parquet", indexed_by: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, self.path(name), partition_by, format, indexed_by)
 
     def one_row(self, **values: Any) -> DataFrame:
         """A table of one row of literals, for events and manifests."""
         columns = (F.lit(value).alias(name) for name, value in values.items())
         return self.spark.range(1, numPartitions=1).select(*columns)
 
-    def daily_json(self, name: str, rows: DataFrame, keys: Sequence[str], at: str) -> None:
-        """Store results as JSON by year, month and day of ``at``, replacing earlier results with their ``keys``."""
-        self.table(name, DAY_PARTS, "json").upsert(rows.withColumns(calendar_parts(at)), keys)
-
-    def record_events(self, name: str, rows: DataFrame, keys: Sequence[str], at: Column | str) -> None:
+    def record_events(
+        self, name: str, rows: DataFrame, keys: Sequence[str], at: Column | str, time_may_change: bool = False
+    ) -> None:
         """Announce each row once to later stages, as a JSON event under ``events/<name>``."""
         events = rows.select(
             F.lit(name).alias("event"),
@@ -177,4 +248,5 @@ class OutputFolder:
             F.struct(*rows.columns).alias("detail"),
             F.to_date(at).alias("date"),
         )
-        self.table(f"events/{name}", ["date"], "json").append_new(events, ["event_key"])
+        key = ["event_key"]
+        self.table(f"events/{name}", ["date"], "json", key if time_may_change else ()).append_new(events, key)

@@ -43,6 +43,11 @@ SCHEMAS = {
     "wiki_pages": """
         page_id BIGINT, crawl_date DATE, revision INT, url STRING, space STRING, title STRING, author STRING,
         labels ARRAY<STRING>, updated_at TIMESTAMP, markup STRING, body STRING, embedding ARRAY<FLOAT>""",
+    "outbox_entries": """
+        idempotency_key BIGINT, incident_id STRING, channel STRING, target STRING, priority STRING,
+        queued_at TIMESTAMP, payload STRING""",
+    "delivery_attempts": """
+        attempt_id BIGINT, idempotency_key BIGINT, attempted_at TIMESTAMP, channel STRING, outcome STRING""",
 }
 
 

@@ -42,6 +42,12 @@ class Versions:
         candidates = (version for version in reversed(self.published()) if before is None or version < before)
         return next((version for version in candidates if self.manifest(version).get("promoted", True)), None)
 
+    def roll_back(self) -> None:
+        """Withdraw the promotion of the current version, so that the next run uses the one before it."""
+        if (version := self.current()) is None:
+            raise ValueError(f"No version of {self.name} is in use")
+        self.publish(version, self.manifest(version) | {"promoted": False})
+
     def _numbers(self, suffix: str) -> list[int]:
         paths = matching_paths(self.out.spark, self.out.path(f"{self.name}/version=*{suffix}"))
         return sorted(int(re.search(rf"version=(\d+){suffix}$", path)[1]) for path in paths)
