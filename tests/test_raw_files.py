@@ -1,6 +1,7 @@
 """Raw files against Python's own JSON and CSV parsers. The corrupted files here are made up for the tests."""
 
 import csv
+import hashlib
 import io
 import json
 import operator
@@ -18,7 +19,8 @@ from watchloom.functions.text import decode_dropping_invalid
 from watchloom.functions.times import parse_iso
 from watchloom.operators import filters
 from watchloom.plans.ingest import jobs
-from watchloom.settings import Comparison, FilterSettings, Settings, StreamSettings
+from watchloom.settings import Comparison, FilterSettings, Settings
+from watchloom.sources.files import list_files
 from watchloom.sources.raw_files import LandingFolder, object_records
 
 SLOW = {
@@ -41,6 +43,10 @@ ODD_FILES = {
     "raw/twice.csv": 'a,b,a\n1,x"y,3\n"p"q,,\n""\n"never closed\n,',
     "raw/long.jsonl": "\n".join(json.dumps(SLOW | {"response_time_ms": 3000 - n}) for n in range(70)),
     "raw/blank.txt": " \n",
+    "raw/empty": "",
+    "raw/_underscore.json": json.dumps(SLOW),
+    "raw/plain.gz": f"{json.dumps(SLOW)}\n" * 3,
+    "raw/marked.jsonl": '\ufeff{"a": 1}\n{"a": 2}\n',
 }
 
 
@@ -80,17 +86,16 @@ def destination(key: str) -> str:
 
 def expected_output(files: dict[str, bytes]) -> dict[str, list[dict]]:
     output = {}
-    for key, body in sorted(files.items()):
-        output.setdefault(destination(key), []).extend(filter(is_slow_failure, parse(body)[1]))
+    for key in sorted(files, key=lambda key: hashlib.sha256(key.encode()).digest()):
+        output.setdefault(destination(key), []).extend(filter(is_slow_failure, parse(files[key])[1]))
     return output
 
 
-def written_output(*folders: Path) -> dict[str, list[dict]]:
+def written_output(folder: Path) -> dict[str, list[dict]]:
     output = {}
-    for folder in folders:
-        for path in sorted(path for path in folder.glob("filtered/**/*") if path.is_file()):
-            key = str(path.relative_to(folder)).split(".part-")[0]
-            output.setdefault(key, []).extend(map(json.loads, path.read_bytes().splitlines()))
+    for path in sorted(path for path in folder.glob("filtered/**/*") if path.is_file()):
+        key = str(path.parent.relative_to(folder))
+        output.setdefault(key, []).extend(map(json.loads, path.read_bytes().splitlines()))
     return output
 
 
@@ -111,17 +116,14 @@ def files() -> dict[str, bytes]:
     return given | {key: text.encode() for key, text in ODD_FILES.items()}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "split"])
+@pytest.mark.parametrize("whole_file_bytes", [2**20, 7], ids=["whole", "split"])
 def test_records_match_the_standard_parsers(crowded, tmp_path, whole_file_bytes):
     dice = random.Random(0)
     noise = {f"noise/{n}": "a,b,c\n" + "".join(dice.choices('x7,""\n\r', k=dice.choice([9, 400]))) for n in range(40)}
     files = {key: text.encode() for key, text in (ODD_FILES | noise).items()}
-    crowded.conf.set("spark.sql.files.maxPartitionBytes", 300 if whole_file_bytes == 0 else 2**27)
-    try:
-        records = LandingFolder(crowded, land(tmp_path, files)).records(whole_file_bytes=whole_file_bytes)
-        found = sorted(records.select("object_key", "position", "file_format", F.to_json("record")).collect())
-    finally:
-        crowded.conf.unset("spark.sql.files.maxPartitionBytes")
+    landing = LandingFolder(crowded, land(tmp_path, files))
+    records = landing.records(landing.objects(), whole_file_bytes=whole_file_bytes)
+    found = sorted(records.select("object_key", "position", "file_format", F.to_json("record")).collect())
     expected = [(key, parse(body)[0], record) for key, body in sorted(files.items()) for record in parse(body)[1]]
     assert [(key, file_format, json.loads(text)) for key, _, file_format, text in found] == expected
 
@@ -137,7 +139,7 @@ def test_filtered_zone_mirrors_the_landing_folder_and_a_rerun_replaces_it(crowde
     landing, out = land(tmp_path / "landing", files), tmp_path / "out"
     kept = as_rows(jobs.filter_landing_folder(crowded, landing, str(out)))
     assert written_output(out) == expected_output(files)
-    assert (out / "filtered/long.jsonl.part-00002").exists()
+    assert len(list((out / "filtered/long.jsonl").iterdir())) == 3
     assert_same_rows(
         kept,
         [
@@ -155,7 +157,7 @@ def test_filtered_zone_mirrors_the_landing_folder_and_a_rerun_replaces_it(crowde
 
 
 def test_arriving_files_are_handled_once_across_a_restart(spark, files, tmp_path):
-    first = {key: body for key, body in files.items() if key != "in/2/same.log"} | {"raw/empty": b""}
+    first = {key: body for key, body in files.items() if key != "in/2/same.log"}
     second = {"in/2/same.log": files["in/2/same.log"]}
     for delivery in (first, second):
         data_dir = deliver(tmp_path / "data", raw_objects=as_table(delivery))
@@ -167,20 +169,29 @@ def test_arriving_files_are_handled_once_across_a_restart(spark, files, tmp_path
             for key, body in (first | second).items()
         ],
     )
-    assert written_output(*sorted((tmp_path / "out/arrivals/output").iterdir())) == expected_output(first | second)
+    assert written_output(tmp_path / "out") == expected_output(first | second)
 
 
 def test_a_key_cannot_leave_the_output_folder(spark, tmp_path):
     data_dir = deliver(tmp_path / "data", raw_objects=as_table({"raw/../../../../../escaped": b"{}"}))
     jobs.filter_objects_on_arrival(spark, data_dir, str(tmp_path / "out"))
     (written,) = tmp_path.rglob("escaped")
-    assert written.is_relative_to(tmp_path / "out/arrivals/output")
+    assert written.is_relative_to(tmp_path / "out/filtered")
 
 
-def test_a_watched_folder_reports_each_file(spark, tmp_path):
-    landing = land(tmp_path / "landing", {"raw/one": json.dumps(SLOW).encode()})
-    manifest = jobs.watch_landing_folder(spark, landing, settings=Settings(stream=StreamSettings(files_per_batch=1)))
-    assert as_rows(manifest) == [{"object_key": "raw/one", "output_key": "filtered/one", "kept": 1}]
+def test_a_watched_folder_reports_each_file_once_even_an_empty_or_underscored_one(spark, tmp_path):
+    slow = json.dumps(SLOW).encode()
+    for delivery in ({"raw/one": slow, "raw/empty": b"", "raw/.uploading": slow}, {"raw/_two": slow}):
+        manifest = jobs.watch_landing_folder(spark, land(tmp_path / "landing", delivery), str(tmp_path / "out"))
+    kept = {"one": 1, "empty": 0, "_two": 1}
+    assert sorted(manifest.collect()) == sorted((f"raw/{name}", f"filtered/{name}", kept[name]) for name in kept)
+    assert written_output(tmp_path / "out") == {f"filtered/{name}": [SLOW] * kept[name] for name in kept}
+
+
+def test_a_tree_is_listed_whole_when_tasks_hand_folders_on(spark, tmp_path):
+    files = {f"{a}/{b}/{name}": b"x" * b for a in range(3) for b in range(3) for name in "pq"}
+    listed = list_files(spark, f"file:{land(tmp_path, files)}", entries_per_task=5)
+    assert sorted(listed.collect()) == sorted((path, len(body)) for path, body in files.items())
 
 
 def test_schema_crawl_counts_fields_by_format_and_type(spark, files, tmp_path):
@@ -304,3 +315,15 @@ def test_times_without_an_offset_are_local_to_the_given_zone(spark):
         spark.range(1).select(F.array(*(parse_iso(F.lit(text), "Asia/Bangkok") for text in texts)).alias("times"))
     )
     assert row["times"] == [at(), datetime(2025, 1, 30, 7, 0, 0, 500000, UTC), at(hours=8), None, None]
+
+
+def test_times_may_be_basic_shortened_or_have_a_decimal_comma(spark):
+    times = {
+        "20250130T100000Z": at(hours=10),
+        "2025-01-30T10:00:00,5Z": at(hours=10, seconds=0.5),
+        "20250130T1030+0530": at(hours=5),
+        "2025-01-30T10-02": at(hours=12),
+        "20250230T1000": None,
+    }
+    (row,) = as_rows(spark.range(1).select(F.transform(F.lit(list(times)), lambda text: parse_iso(text)).alias("at")))
+    assert row["at"] == list(times.values())

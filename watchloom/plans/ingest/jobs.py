@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,15 +32,24 @@ TRIAL_RULES = tuple(
     for operator in ("==", "!=", *filters.ORDERINGS)
 )
 
+_MANIFEST = "object_key STRING, output_key STRING, kept BIGINT"
+
 
 def _numbered_per_file(rows: DataFrame) -> DataFrame:
     return Groups.of(rows, ["object_key"]).numbered(["position"], "record_no").rows()
 
 
-def _kept_lines(raw_records: DataFrame, settings: FilterSettings) -> DataFrame:
-    return filters.filter_records(raw_records, settings).withColumns(
-        {"output_key": output_key(), "line": raw_files.json_line()}
-    )
+def _filter_into_zone(
+    raw_records: DataFrame, objects: DataFrame, out: OutputFolder, settings: FilterSettings, **shown: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Write the records that pass. Returns them with ``shown``, and how many each of ``objects`` has ``kept``."""
+    described = {"output_key": output_key(), "line": raw_files.json_line(), **shown}
+    passed = filters.filter_records(raw_records, settings).withColumns(described)
+    kept = materialize(_numbered_per_file(materialize(passed.select("object_key", "position", *described))))
+    files = objects.select("object_key", output_key().alias("output_key"))
+    manifest = union_all([files, kept]).groupBy(*files.columns).agg(F.count("line").alias("kept"))
+    write_filtered(kept, manifest, out.root)
+    return kept.select("object_key", "record_no", "output_key", *shown), manifest
 
 
 def filter_landing_folder(
@@ -52,44 +61,48 @@ def filter_landing_folder(
 ) -> DataFrame:
     """Filter a folder of raw JSON and CSV files into the ``filtered`` zone; a rerun replaces each file's output."""
     landing = LandingFolder(spark, landing_dir, encoded_names)
-    raw_records = landing.records(settings.filter.input_format)
+    objects = landing.objects()
     shown = {name: records.as_text(records.field("record", name)) for name in ("service", "severity", "message")}
     shown["response_time_ms"] = records.as_number(records.field("record", "response_time_ms"))
-    kept = materialize(_kept_lines(raw_records, settings.filter).withColumns(shown).drop("record", "text"))
-    write_filtered(kept, landing.keys(), OutputFolder(spark, out_dir).root)
-    return _numbered_per_file(kept).select("object_key", "record_no", "output_key", *shown)
-
-
-def filter_arrivals(objects: DataFrame, out: OutputFolder, settings: Settings) -> DataFrame:
-    """Filter a stream of ``(object_key, body)``, and return the manifest of all files handled so far."""
-
-    def filter_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = _kept_lines(raw_files.object_records(batch, settings.filter.input_format), settings.filter)
-        kept = materialize(lines.select("object_key", "output_key", "position", "line"))
-        files = batch.select("object_key", output_key().alias("output_key"))
-        counts = materialize(union_all([files, kept]).groupBy(*files.columns).agg(F.count("line").alias("kept")))
-        # Files of different batches may share an output key, so each batch has a folder of its own.
-        write_filtered(kept, counts, out.path(f"arrivals/output/batch_id={batch_id}"))
-        out.table(f"arrivals/manifest/batch_id={batch_id}").replace(counts)
-
-    run_stream(objects, out, "arrivals", filter_batch, settings.stream)
-    return out.table("arrivals/manifest").read(StructType.fromDDL("object_key STRING, output_key STRING, kept BIGINT"))
+    raw_records = landing.records(objects, settings.filter.input_format)
+    return _filter_into_zone(raw_records, objects, OutputFolder(spark, out_dir), settings.filter, **shown)[0]
 
 
 def filter_objects_on_arrival(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Filter each new file of the ``raw_objects`` table once, and report how many of its records were kept."""
-    objects = stream_table(spark, data_dir, "raw_objects", settings.stream)
-    return filter_arrivals(objects, OutputFolder(spark, out_dir), settings)
+    out = OutputFolder(spark, out_dir)
+
+    def filter_batch(objects: DataFrame, batch_id: int) -> None:
+        raw_records = raw_files.object_records(objects, settings.filter.input_format)
+        _, manifest = _filter_into_zone(raw_records, objects, out, settings.filter)
+        out.table(f"arrivals/batch_id={batch_id}").replace(manifest)
+
+    arriving = stream_table(spark, data_dir, "raw_objects", settings.stream)
+    run_stream(arriving, out, "arrivals", filter_batch, settings.stream)
+    return out.table("arrivals").read(StructType.fromDDL(_MANIFEST))
 
 
 def watch_landing_folder(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Filter each file that lands in a folder once, and report how many of its records were kept."""
-    objects = LandingFolder(spark, landing_dir).watch(settings.stream)
-    return filter_arrivals(objects, OutputFolder(spark, out_dir), settings)
+    """Filter each file that lands in a folder once, and report how many of its records were kept.
+
+    Spark's file source would hide some of the files, so each trigger takes those that the report does not name yet.
+    """
+    out, landing = OutputFolder(spark, out_dir), LandingFolder(spark, landing_dir)
+    report, schema = out.table("landed_files"), StructType.fromDDL(_MANIFEST)
+
+    def filter_new_files(*_: object) -> None:
+        new = materialize(landing.objects().join(report.read(schema), "object_key", "left_anti"))
+        if not new.isEmpty():
+            raw_records = landing.records(new, settings.filter.input_format)
+            report.append(_filter_into_zone(raw_records, new, out, settings.filter)[1])
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    run_stream(ticks, out, "landed_files", filter_new_files, settings.stream)
+    return report.read(schema)
 
 
 def read_typed_records(
@@ -97,7 +110,8 @@ def read_typed_records(
 ) -> DataFrame:
     """Read a folder of JSON and CSV files with differing headers and field names as one typed table."""
     fields = cleaning.request_fields(settings.filter.timestamp_field)
-    raw_records = LandingFolder(spark, landing_dir, encoded_names).records(settings.filter.input_format)
+    landing = LandingFolder(spark, landing_dir, encoded_names)
+    raw_records = landing.records(landing.objects(), settings.filter.input_format)
     typed = materialize(raw_records.withColumns(fields).select("object_key", "position", *fields))
     return _numbered_per_file(typed).select("object_key", "record_no", *fields)
 

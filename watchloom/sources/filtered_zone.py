@@ -1,21 +1,21 @@
-"""The filtered zone, which mirrors the raw zone file by file.
+"""The filtered zone, which mirrors the raw zone with a folder per output key.
 
-Spark's own writer can only give each key a folder, and its commit visits all folders one after another. With one
-output per landed file that would take longer than the filtering, so tasks write the files themselves. A file's
-content is fixed by the input and it appears all at once, which makes retried and speculative tasks harmless.
+Spark's own commit visits all folders one after another. With one folder per landed file that would take longer than
+the filtering, so tasks write the files themselves. A file's name and content are fixed by the input and it appears
+all at once, which makes retried and speculative tasks harmless.
 """
 
+import hashlib
 import re
-import uuid
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import union_all
-from watchloom.operators.groups import Groups, map_whole_groups
+from watchloom.operators.groups import map_whole_groups
 from watchloom.session import max_group_rows
+from watchloom.sources.files import open_folder, put_file
 from watchloom.sources.store import qualified_path
 
 
@@ -27,57 +27,34 @@ def output_key(object_key: str = "object_key") -> Column:
 
 
 def file_name(key: str) -> str:
-    """``key`` as a relative path, percent-encoded wherever it could leave its folder or be hidden from Spark."""
-    return re.sub(r"[%:\x00-\x1f]|(?<![^/])[._/]|/\Z", lambda odd: f"%{ord(odd[0]):02X}", key)
+    """``key`` as a relative path, percent-encoded wherever it could leave its folder or pass for a temporary file."""
+    unsafe = r"[%:\x00-\x1f]|(?<![^/])(?:[./]|_(?=SUCCESS|temporary))|/\Z"
+    return re.sub(unsafe, lambda odd: f"%{ord(odd[0]):02X}", key)
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+def write_filtered(kept: DataFrame, manifest: DataFrame, folder: str) -> None:
+    """Write the ``line`` of each kept record to ``<folder>/<output_key>/<source>-<part>.jsonl``.
 
-
-def put_file(files: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a file so that readers see all of it or none."""
-    parent = path.rsplit("/", 1)[0]
-    unfinished = f"{parent}/.{uuid.uuid4().hex}"
-    files.create_dir(parent)
-    with files.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
-    files.move(unfinished, path)
-
-
-def write_filtered(kept: DataFrame, objects: DataFrame, folder: str) -> None:
-    """Write the ``line`` of each kept record, in input order, to the file ``<folder>/<output_key>``.
-
-    Each of ``objects`` gets its file, even an empty one. Very long output continues in ``<output_key>.part-00001``
-    and so on, which different tasks write.
+    Records are numbered by ``record_no``, and ``manifest`` says how many each raw file has ``kept``. A raw file's
+    parts, at least one, sort in input order. ``source`` is a digest of its key, as several may share an output key.
     """
     spark = kept.sparkSession
     root = qualified_path(spark, folder)
 
     def write_parts(chunk: pd.DataFrame) -> pd.DataFrame:
         files, base = open_folder(root)
-
-        def path_of(key: str, part: int) -> str:
-            return f"{base}/{file_name(key)}" + (f".part-{part:05}" if part else "")
-
-        chunk = chunk.sort_values("place")
+        chunk = chunk.sort_values("record_no")
         lines = chunk["line"].to_numpy()
-        for (key, part), rows in chunk.groupby(["output_key", "part"]).indices.items():
-            put_file(files, path_of(key, part), "".join(f"{line}\n" for line in lines[rows] if line).encode())
+        for (source, key, part), rows in chunk.groupby(["object_key", "output_key", "part"]).indices.items():
+            stem = f"{base}/{file_name(key)}/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+            put_file(files, f"{stem}-{part:05}.jsonl", "".join(f"{line}\n" for line in lines[rows] if line).encode())
             # An earlier run may have needed more parts, whose lines this output replaces too.
-            while lines[rows[-1]] is None and files.get_file_info(path_of(key, part := part + 1)).is_file:
-                put_file(files, path_of(key, part), b"")
+            while lines[rows[-1]] is None and files.get_file_info(f"{stem}-{(part := part + 1):05}.jsonl").is_file:
+                put_file(files, f"{stem}-{part:05}.jsonl", b"")
         return pd.DataFrame()
 
-    # A row without a line marks the end of each output.
-    rows = union_all([kept, objects.select(output_key().alias("output_key"))])
-    parts = (
-        Groups.of(rows, ["output_key"])
-        .numbered([F.isnull("line"), "object_key", "position"], "place")
-        .rows()
-        .selectExpr("output_key", f"(place - 1) div {max_group_rows(spark)} AS part", "place", "line")
-    )
-    map_whole_groups(parts, ["output_key", "part"], write_parts, "nothing INT").write.format("noop").save(mode="append")
+    # A row without a line marks the end of each raw file.
+    ends = manifest.selectExpr("object_key", "output_key", "kept + 1 AS record_no")
+    part = f"(record_no - 1) div {max_group_rows(spark)} AS part"
+    parts = union_all([kept, ends]).selectExpr("object_key", "output_key", part, "record_no", "line")
+    map_whole_groups(parts, ["object_key", "part"], write_parts, "nothing INT").write.format("noop").save(mode="append")

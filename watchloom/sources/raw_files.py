@@ -1,6 +1,6 @@
 """Raw JSON, JSON Lines and CSV files, read as schemaless records.
 
-A file's format is told from its content, never from its name. Both readers return one row per record:
+A file's format is told from its content, never from its name or its size. Both readers return one row per record:
 ``object_key``, ``position`` (sorts in file order), ``file_format``, the ``record`` and its original ``text``.
 """
 
@@ -14,9 +14,8 @@ from watchloom.functions.text import decode_dropping_invalid
 from watchloom.operators.groups import Groups, Total
 from watchloom.operators.joins import broadcast_if_few, join_skewed
 from watchloom.session import configure, materialize, shuffle_partitions, spread
-from watchloom.settings import StreamSettings
+from watchloom.sources import files
 from watchloom.sources.store import qualified_path
-from watchloom.sources.tables import file_stream
 
 # A file up to this size is parsed by one task without any shuffle. A larger one is shared between tasks.
 WHOLE_FILE_BYTES = 8 * 2**20
@@ -40,49 +39,31 @@ def object_records(
 
 
 class LandingFolder:
-    """A folder of raw files. A file's key is its path below the folder, percent-decoded if ``encoded_names``.
-
-    Spark does not list files of zero bytes, or those whose name begins with a dot or an underscore.
-    """
+    """A folder of raw files. A file's key is its path below the folder, percent-decoded if ``encoded_names``."""
 
     def __init__(self, spark: SparkSession, folder: str, encoded_names: bool = False) -> None:
-        def decode(text: Column) -> Column:
-            return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
         self.spark, self.folder = configure(spark), qualified_path(spark, folder)
-        key = F.substr(decode(F.col("_metadata.file_path")), F.lit(len(self.folder.rstrip("/")) + 2))
-        self._key = (decode(key) if encoded_names else key).alias("object_key")
-        self._files = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-
-    def keys(self) -> DataFrame:
-        return self._files.select(self._key)
-
-    def records(self, input_format: str = "auto", whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-        """The records of all files. With ``input_format="json"`` each file is one object, which may span lines."""
-        is_small = F.lit(True) if input_format == "json" else F.col("length") <= whole_file_bytes
-        bodies = self._files.filter(is_small).select(self._key, F.col("content").alias("body"))
+        decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        self._key = (decoded if encoded_names else F.col("path")).alias("object_key")
+
+    def objects(self) -> DataFrame:
+        """``(object_key, path, size)`` of the files that are there now, empty ones included."""
+        return files.list_files(self.spark, self.folder).select(self._key, "path", "size")
+
+    def records(
+        self, objects: DataFrame, input_format: str = "auto", whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> DataFrame:
+        """The records of some :meth:`objects`. With ``input_format="json"`` each file is one, which may span lines."""
+        is_small = F.lit(True) if input_format == "json" else F.col("size") <= whole_file_bytes
+        bodies = files.read_whole(objects.filter(is_small), self.folder).select(self._key, "body")
         texts = _cut_bodies(bodies, input_format)
-        if self._files.filter(~is_small).count():
-            lines = (
-                self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
-                .filter(F.col("_metadata.file_size") > whole_file_bytes)
-                .select(
-                    self._key,
-                    F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-                    decode_dropping_invalid("value").alias("text"),
-                    F.octet_length("value").alias("_bytes"),
-                    F.col("_metadata.file_size").alias("_file_bytes"),
-                )
+        if not (large := objects.filter(~is_small)).isEmpty():
+            lines = files.read_lines(large, self.folder, whole_file_bytes).select(
+                self._key, F.array("position").alias("position"), decode_dropping_invalid("line").alias("text")
             )
             texts = union_all([texts, _cut_lines(lines, input_format)])
         return _parse(texts)
 
-    def watch(self, settings: StreamSettings) -> DataFrame:
-        """A stream of ``(object_key, body)`` for the files as they land."""
-        reader = file_stream(self.spark, settings)
-        files = reader.load(self.folder, "binaryFile", self._files.schema, recursiveFileLookup=True)
-        return files.select(self._key, F.col("content").alias("body"))
-
 
 def json_line() -> Column:
     """A record with all its fields as one line of JSON. JSON input keeps its own spelling."""
@@ -110,25 +91,13 @@ def _cut_lines(lines: DataFrame, input_format: str) -> DataFrame:
     filled_at = F.when(F.col("text").rlike(r"(?U)\S"), F.col("position"))
     is_csv = F.min_by(detect_format(F.col("text")) == "csv", filled_at)
     detected = F.when(is_true(~is_csv), F.when(F.count(filled_at) > 1, "jsonl").otherwise("json")).otherwise("csv")
-    files = broadcast_if_few(
-        lines.groupBy("object_key", "_file_bytes").agg(
-            (detected if input_format == "auto" else F.lit(input_format)).alias("file_format"),
-            F.expr("sum(_bytes + 1) = _file_bytes AS _ends_with_line_feed"),
-        )
-    )
-
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        texts = lines.select("object_key", "position", "text")
-        return join_skewed(texts, chosen.select("object_key", "file_format"), ["object_key"])
-
-    json_texts, csv_files = lines_of(files.filter("file_format != 'csv'")), files.filter("file_format = 'csv'")
+    file_format = detected if input_format == "auto" else F.lit(input_format)
+    formats = broadcast_if_few(lines.groupBy("object_key").agg(file_format.alias("file_format")))
+    csv_files = formats.filter("file_format = 'csv'")
+    json_texts = join_skewed(lines, formats.filter("file_format != 'csv'"), ["object_key"])
     if csv_files.isEmpty():
         return json_texts
-    # Spark's line reader leaves out the empty line after a final line feed, which matters inside an open quote.
-    last_lines = csv_files.filter("_ends_with_line_feed").selectExpr(
-        "object_key", "array(_file_bytes) AS position", "'' AS text"
-    )
-    rows = materialize(_join_quoted_lines(lines_of(csv_files).drop("file_format").unionByName(last_lines)))
+    rows = materialize(_join_quoted_lines(join_skewed(lines, csv_files, ["object_key"], "left_semi")))
     headers = rows.groupBy("object_key").agg(
         F.min("position").alias("_header_position"),
         delimited.split_cells(F.min_by("text", "position")).alias("header"),
