@@ -14,6 +14,9 @@ from watchloom.session import materialize, max_group_rows
 
 COUNTED = ("requests", "failed_requests", "users")
 
+# Up to this many overlapping tickets, a join makes no more rows of a line than the sweep would.
+MAX_JOINED_DEPTH = 4
+
 
 def incident_reach(tickets: DataFrame, catalog: DataFrame, logs: DataFrame, max_hops: int = 2) -> DataFrame:
     """Count each ticket's affected services (its own and their callers), and their distinct traces and users."""
@@ -26,18 +29,35 @@ def incident_reach(tickets: DataFrame, catalog: DataFrame, logs: DataFrame, max_
         F.when(is_server_error(), F.col("trace_id")).alias("failed_requests"),
         F.col("user_id").cast("string").alias("users"),
     )
-    periods = tickets.select("incident_id", "service", "started_at", "ended_at")
-    few_tickets = max(1, max_group_rows(tickets.sparkSession) // 1000)
-    counts = Groups.of(periods.filter("(ended_at < started_at) IS NOT TRUE"), ["service"], few_tickets).map(
-        lambda rows: _count_by_join(rows, affected, lines), lambda rows: _count_by_sweep(rows, affected, lines)
-    )
+    periods = tickets.filter("(ended_at < started_at) IS NOT TRUE")
+    periods = periods.select("incident_id", "service", "started_at", "ended_at")
+    swept = _services_to_sweep(periods, affected, lines)
+    counts = _count_by_join(join_skewed(periods, swept, ["service"], "left_anti"), affected, lines)
+    if not swept.isEmpty():
+        counts = counts.unionByName(_count_by_sweep(with_key_in(periods, swept, "service"), affected, lines))
     sizes = affected.groupBy("service").agg(F.count("*").alias("services"))
     sized = join_skewed(tickets, sizes, ["service"], "left").select("incident_id", "services")
-    return sized.join(counts.rows(), "incident_id", "left").fillna(0)
+    return sized.join(counts, "incident_id", "left").fillna(0)
+
+
+def _services_to_sweep(periods: DataFrame, affected: DataFrame, lines: DataFrame) -> DataFrame:
+    """The services that could have too many pairs: their lines in reach, times the most tickets open at once."""
+    changes = periods.selectExpr("service", "stack(2, started_at, 1, ended_at, -1) AS (ts, change)")
+    depths = (
+        Groups.of(changes.filter(present("ts")), ["service"])
+        .running(["ts", F.desc("change")], depth=Total("sum", "change"))
+        .rows()
+        .groupBy("service")
+        .agg(F.max("depth").alias("depth"))
+        .filter(F.col("depth") > MAX_JOINED_DEPTH)
+    )
+    reach = depths.join(affected, "service").transform(join_skewed, lines.groupBy("reached").count(), ["reached"])
+    pairs = reach.groupBy("service").agg(F.expr("sum(double(count) * depth) AS pairs"))
+    return materialize(pairs.filter(F.col("pairs") > max_group_rows(periods.sparkSession)).select("service"))
 
 
 def _count_by_join(periods: DataFrame, affected: DataFrame, lines: DataFrame) -> DataFrame:
-    """For services with few tickets, where pairing tickets with their lines repeats a line only a few times."""
+    """For services whose tickets seldom overlap, so that pairing them with their lines hardly repeats a line."""
     during = interval_join(periods.join(affected, "service"), never_broadcast(lines), ["reached"])
     return during.groupBy("incident_id").agg(*(F.count_distinct(name).alias(name) for name in COUNTED))
 

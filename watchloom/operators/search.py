@@ -32,7 +32,7 @@ def _tile_side(rows: DataFrame) -> int:
     return max(16, max_group_rows(rows.sparkSession) // 64)
 
 
-def _over_tiles(
+def over_tiles(
     queries: DataFrame, documents: DataFrame, kernel: TileKernel, columns: str, split_documents: bool = True
 ) -> DataFrame:
     """Run ``kernel`` on slices of queries with the documents of their tile in order of id."""
@@ -42,7 +42,8 @@ def _over_tiles(
 
     def tiled(rows: DataFrame, row: str, column: str) -> GroupedData:
         placed = join_skewed(rows, grid, ["scope"]).selectExpr(*rows.columns, f"{row} AS _row", f"{column} AS _column")
-        return placed.groupBy("scope", "_row", "_column")
+        # Renaming gives a side columns of its own, which a cogroup needs if both come from one table.
+        return placed.toDF(*placed.columns).groupBy("scope", "_row", "_column")
 
     def score_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or offered.empty:
@@ -74,32 +75,38 @@ def _cosines(queries: pd.DataFrame, documents: pd.DataFrame) -> np.ndarray:
     return scores
 
 
-def _keyword_scores(queries: pd.DataFrame, documents: pd.DataFrame) -> np.ndarray:
-    """The summed weights of the terms that each pair shares; minus infinity where it shares none."""
+def shared_terms(asking: pd.Series, offered: pd.Series, weights: pd.Series | None = None) -> np.ndarray:
+    """For each pair of lists of distinct terms, how many they share, or the sum of the offered ``weights`` of those."""
 
     def postings(terms: pd.Series) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         flat = pd.Series(np.concatenate(terms.to_numpy()))
         return np.repeat(np.arange(len(terms)), terms.map(len)), flat.groupby(flat).indices
 
-    (query_of, asked), (document_of, offered) = postings(queries["terms"]), postings(documents["terms"])
-    weights = np.concatenate(documents["weights"].to_numpy())
-    scores = np.zeros((len(queries), len(documents)))
-    for term in sorted(asked.keys() & offered.keys()):
-        scores[query_of[asked[term], None], document_of[offered[term]]] += weights[offered[term]]
+    (query_of, asked), (document_of, held) = postings(asking), postings(offered)
+    amounts = np.ones(len(document_of)) if weights is None else np.concatenate(weights.to_numpy())
+    scores = np.zeros((len(asking), len(offered)))
+    for term in sorted(asked.keys() & held.keys()):
+        scores[query_of[asked[term]]] += np.bincount(document_of[held[term]], amounts[held[term]], len(offered))
+    return scores
+
+
+def _keyword_scores(queries: pd.DataFrame, documents: pd.DataFrame) -> np.ndarray:
+    """The summed weights of the terms that each pair shares; minus infinity where it shares none."""
+    scores = shared_terms(queries["terms"], documents["terms"], documents["weights"])
     return np.where(scores > 0, scores, -np.inf)
 
 
-def _best_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def best_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's ``count`` highest finite scores, ties going to the lower column."""
     scores = scores.round(COMPARED_DECIMALS)
     cut = max(scores.shape[1] - count, 0)
-    rows, columns = np.nonzero((scores >= np.partition(scores, cut, axis=1)[:, [cut]]) & np.isfinite(scores))
-    order = np.lexsort((-scores[rows, columns], rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-    return rows[kept], columns[kept]
+    last = np.partition(scores, cut, axis=1)[:, [cut]]
+    is_better, is_tied = scores > last, (scores == last) & np.isfinite(last)
+    places_left = count - is_better.sum(axis=1, keepdims=True)
+    return np.nonzero(is_better | (is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= places_left)))
 
 
-def _pairs(queries: pd.DataFrame, documents: pd.DataFrame, cells: tuple, **matrices: np.ndarray) -> pd.DataFrame:
+def as_pairs(queries: pd.DataFrame, documents: pd.DataFrame, cells: tuple, **matrices: np.ndarray) -> pd.DataFrame:
     ids = {"query_id": queries["query_id"].to_numpy()[cells[0]], "doc_id": documents["doc_id"].to_numpy()[cells[1]]}
     return pd.DataFrame(ids | {name: matrix[cells] for name, matrix in matrices.items()})
 
@@ -109,9 +116,9 @@ def nearest(queries: DataFrame, documents: DataFrame, count: int) -> DataFrame:
 
     def best_in_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> Iterator[pd.DataFrame]:
         cosines = _cosines(asking, offered)
-        yield _pairs(asking, offered, _best_cells(cosines, count), similarity=cosines)
+        yield as_pairs(asking, offered, best_cells(cosines, count), similarity=cosines)
 
-    found = _over_tiles(queries, documents, best_in_tile, "similarity DOUBLE")
+    found = over_tiles(queries, documents, best_in_tile, "similarity DOUBLE")
     found = found.withColumn("similarity", comparable("similarity"))
     return top_rows(found, ["query_id"], [F.desc("similarity"), "doc_id"], count)
 
@@ -170,12 +177,30 @@ def _ranks_within_tiles(queries: DataFrame, documents: DataFrame, count: int) ->
             for name, scores in _both_scores(asking, offered).items()
         }
         total = sum((rank > 0) / (FUSION_OFFSET + rank) for rank in ranks.values())
-        yield _pairs(asking, offered, _best_cells(np.where(total > 0, total, -np.inf), count), **ranks)
+        yield as_pairs(asking, offered, best_cells(np.where(total > 0, total, -np.inf), count), **ranks)
 
-    found = _over_tiles(queries, documents, rank_tile, "keyword_rank INT, vector_rank INT", split_documents=False)
+    found = over_tiles(queries, documents, rank_tile, "keyword_rank INT, vector_rank INT", split_documents=False)
     return found.withColumns({f"{name}_rank": F.nullifzero(f"{name}_rank") for name in _RANKINGS})
 
 
+def _count_ahead(
+    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, rivals: np.ndarray, rival_scores: np.ndarray
+) -> np.ndarray:
+    """How many documents of a tile rank before each rival for the query in its row; -1 if it has no score there.
+
+    All rivals are placed at once, by a binary search in their rows' rankings.
+    """
+    own = np.minimum(np.searchsorted(ids, rivals), len(ids) - 1)
+    wanted = np.where(ids[own] == rivals, scores[rows, own], rival_scores)
+    ranking, ahead = (-scores).argsort(kind="stable"), np.zeros(len(rows), np.int64)
+    for stride in 1 << np.arange(len(ids).bit_length())[::-1]:
+        tried = np.minimum(ahead + stride, len(ids))
+        last = ranking[rows, tried - 1]
+        is_before = np.where(scores[rows, last] == wanted, ids[last] < rivals, scores[rows, last] > wanted)
+        ahead = np.where(is_before, tried, ahead)
+    return np.where(np.isfinite(wanted), ahead, -1)
+
+
 def _ranks_across_tiles(queries: DataFrame, documents: DataFrame, count: int) -> DataFrame:
     """For larger scopes: find the contenders, then count in every tile the documents that rank before each.
 
@@ -186,19 +211,18 @@ def _ranks_across_tiles(queries: DataFrame, documents: DataFrame, count: int) ->
     def leaders(asking: pd.DataFrame, offered: pd.DataFrame) -> Iterator[pd.DataFrame]:
         scores = _both_scores(asking, offered)
         for name, matrix in scores.items():
-            yield _pairs(asking, offered, _best_cells(matrix, depth), **scores, score=matrix).assign(ranking=name)
+            yield as_pairs(asking, offered, best_cells(matrix, depth), **scores, score=matrix).assign(ranking=name)
 
     def count_ahead(asking: pd.DataFrame, offered: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        scores, ids = _both_scores(asking, offered), offered["doc_id"].to_numpy()
-        for row, query in enumerate(asking.itertuples()):
-            rivals, ahead = query.rivals[:, None], {}
-            for name, matrix in scores.items():
-                theirs, others = getattr(query, f"{name}_scores")[:, None], matrix[row]
-                ranks_before = np.where(others == theirs, ids < rivals, (others > theirs) & (ids != rivals))
-                ahead[name] = np.where(np.isfinite(theirs[:, 0]), ranks_before.sum(axis=1), -1)
-            yield pd.DataFrame({"query_id": query.query_id, "doc_id": query.rivals, **ahead})
-
-    leading = _over_tiles(queries, documents, leaders, "keyword DOUBLE, vector DOUBLE, score DOUBLE, ranking STRING")
+        rows = np.repeat(np.arange(len(asking)), asking["rivals"].map(len))
+        ids, rivals = offered["doc_id"].to_numpy(), np.concatenate(asking["rivals"].to_numpy())
+        ahead = {
+            name: _count_ahead(matrix, ids, rows, rivals, np.concatenate(asking[f"{name}_scores"].to_numpy()))
+            for name, matrix in _both_scores(asking, offered).items()
+        }
+        yield pd.DataFrame({"query_id": asking["query_id"].to_numpy()[rows], "doc_id": rivals, **ahead})
+
+    leading = over_tiles(queries, documents, leaders, "keyword DOUBLE, vector DOUBLE, score DOUBLE, ranking STRING")
     contenders = (
         top_rows(leading, ["query_id", "ranking"], [F.desc("score"), "doc_id"], depth)
         .groupBy("query_id")
@@ -208,7 +232,7 @@ def _ranks_across_tiles(queries: DataFrame, documents: DataFrame, count: int) ->
     asking = materialize(queries.join(contenders, "query_id"))
     ranks = (F.expr(f"int(sum(nullif({name}, -1)) + 1) AS {name}_rank") for name in _RANKINGS)
     return (
-        _over_tiles(asking, documents, count_ahead, "keyword BIGINT, vector BIGINT")
+        over_tiles(asking, documents, count_ahead, "keyword BIGINT, vector BIGINT")
         .groupBy("query_id", "doc_id")
         .agg(*ranks)
     )

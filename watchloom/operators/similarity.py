@@ -1,21 +1,30 @@
-"""Finding the earlier incidents whose symptoms are most like an incident's, without comparing pairs of incidents.
+"""Finding the earlier incidents whose symptoms are most like an incident's, without shuffling pairs of incidents.
 
 Every incident is filed under each subset of its symptoms that is large enough to matter, together with the size of
 its whole set. Take the incidents on one such *shelf* that began before incident A, and let the subset be A's
 intersection with one of them, B. All others on the shelf are at least as similar to A as B is, so B can be among
 A's best ``count`` only if it is among the shelf's latest ``count``. A therefore looks at ``count`` incidents per
 shelf, and the search is exact and linear in the number of incidents, however many share their symptoms.
+
+Subsets are worked out per distinct set. An incident with ``count`` earlier ones of the very same set needs no others,
+so only the first few of each set look further.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import as_sorted_set, union_all
+from watchloom.functions.hashing import fingerprint
+from watchloom.operators import search
 from watchloom.operators.groups import Groups, Total, top_rows
 from watchloom.operators.joins import join_skewed, never_broadcast
 from watchloom.session import materialize
 
-# Larger sets have too many subsets. They are filed under the whole set only, and found by their rarest symptoms.
+# Larger sets have too many subsets. They are found by their rarest symptoms, and scored in tiles.
 MAX_ENUMERATED = 10
 
 # Keeps rounding from excluding a size that is exactly on the limit.
@@ -28,60 +37,106 @@ def most_similar_earlier(
     """``(incident_id, past_incident_id, similarity, rank)`` by Jaccard similarity, then by recency."""
     symptoms = as_sorted_set(F.transform("symptoms", lambda symptom: F.lower(symptom)))
     incidents = tickets.select("incident_id", "started_at", symptoms.alias("symptoms")).filter("size(symptoms) > 0")
-    small, large = (incidents.filter(f"size(symptoms) {test} {max_enumerated}") for test in ("<=", ">"))
+    # Incidents with the same symptoms and start ask the same question.
+    incidents = materialize(incidents.withColumn("query_id", F.unhex(fingerprint("symptoms", "started_at"))))
+    questions = incidents.drop("incident_id").distinct()
+    pioneers = materialize(top_rows(questions, ["symptoms"], ["started_at"], count).drop("rank"))
+    past = incidents.selectExpr("incident_id AS doc_id", "started_at", "symptoms")
+
+    own_shelf = {"shelf": _shelf("symptoms", F.size("symptoms"))}
+    shelves = _shared_shelves(pioneers.filter(F.size("symptoms") <= max_enumerated), min_similarity)
+    filed = [past.withColumns(own_shelf), past.join(shelves.filter("similarity IS NULL"), "symptoms")]
+    asking = [
+        questions.withColumns(own_shelf | {"similarity": F.lit(1.0)}),
+        pioneers.join(shelves.filter("similarity < 1"), "symptoms"),
+    ]
+    found = [_latest_on_shelves(union_all([*filed, *asking]).drop("symptoms"), count)]
+    if not pioneers.filter(F.size("symptoms") > max_enumerated).isEmpty():
+        found.append(_best_with_large_sets(pioneers, past, count, min_similarity, max_enumerated))
+
+    matches = union_all(found).groupBy("query_id", "doc_id", "started_at").agg(F.max("similarity").alias("similarity"))
+    best = top_rows(matches, ["query_id"], [F.desc("similarity"), F.desc("started_at"), "doc_id"], count)
+    answered = join_skewed(incidents.select("incident_id", "query_id"), best, ["query_id"])
+    return answered.selectExpr("incident_id", "doc_id AS past_incident_id", "similarity", "rank")
+
+
+def _shelf(subset: str, size: Column | str) -> Column:
+    return F.unhex(F.substring(fingerprint(subset, size), 1, 32))
+
+
+def _shared_shelves(incidents: DataFrame, min_similarity: float) -> DataFrame:
+    """``(symptoms, shelf, similarity)``: where each set looks, and with a null similarity where else it is filed.
 
+    Shelves on which no set would meet another are left out.
+    """
     subsets = (
-        small.repartition("incident_id")
+        incidents.select("symptoms")
+        .distinct()
         .selectExpr("*", "size(symptoms) AS own", "explode(sequence(1, shiftleft(1, size(symptoms)) - 1)) AS mask")
         .withColumn("shared", F.bit_count("mask"))
         .filter(F.col("shared") / F.col("own") >= min_similarity)
         .withColumn("subset", F.expr("filter(symptoms, (symptom, place) -> bit_get(mask, place) = 1)"))
     )
-    other_sizes = f"explode(sequence(shared, int(shared / {min_similarity}d + {_SLACK}) + shared - own)) AS size"
-    filed = [subsets.withColumn("size", F.col("own"))]
-    asking = [subsets.selectExpr("*", other_sizes).withColumn("similarity", F.expr("shared / (own + size - shared)"))]
-    if not large.isEmpty():
-        filed.append(large.selectExpr("*", "symptoms AS subset", "size(symptoms) AS size"))
-        asking.append(incidents.join(_sets_like_large_sets(incidents, min_similarity, max_enumerated), "symptoms"))
-
-    shelf = F.unhex(F.md5(F.to_json(F.struct("subset", "size")))).alias("shelf")
-    entries = union_all([*filed, *asking]).select(shelf, "incident_id", "started_at", "similarity")
-    is_filed = F.isnull("similarity")
-    shelves = Groups.of(entries, ["shelf"])
-    order = ["started_at", is_filed, F.desc("incident_id")]
-    numbered = materialize(shelves.running(order, place=Total("sum", is_filed.cast("int"))).rows().filter("place > 0"))
-    past = numbered.filter(is_filed).selectExpr("shelf", "place", "incident_id AS past_incident_id", "started_at")
-    latest_places = f"explode(sequence(greatest(place - {count - 1}, 1), place)) AS place"
-    matches = (
-        numbered.filter(~is_filed)
-        .selectExpr("shelf", "incident_id", "similarity", latest_places)
-        .join(never_broadcast(past), ["shelf", "place"])
-        .groupBy("incident_id", "past_incident_id", "started_at")
-        .agg(F.max("similarity").alias("similarity"))
+    other_sizes = f"sequence(shared, int(shared / {min_similarity}d + {_SLACK}) + shared - own)"
+    uses = materialize(
+        subsets.selectExpr("*", f"explode(array_append({other_sizes}, NULL)) AS size").select(
+            "symptoms",
+            _shelf("subset", F.coalesce("size", "own")).alias("shelf"),
+            F.expr("shared / (own + size - shared) AS similarity"),
+            F.expr("size IS NULL AND shared = own AS is_own_shelf"),
+        )
     )
-    best_first = [F.desc("similarity"), F.desc("started_at"), "past_incident_id"]
-    return top_rows(matches, ["incident_id"], best_first, count).drop("started_at")
+    meet = "bool_or(similarity IS NULL) AND count(similarity) > 0 AND min(symptoms) != max(symptoms)"
+    busy = uses.groupBy("shelf").agg(F.expr(f"{meet} AS meet")).filter("meet")
+    needed = join_skewed(uses.filter("NOT is_own_shelf").drop("is_own_shelf"), busy, ["shelf"], "left_semi")
+    return never_broadcast(materialize(needed))
+
+
+def _latest_on_shelves(entries: DataFrame, count: int) -> DataFrame:
+    """For each entry that asks, the ``count`` latest of those filed on its shelf before it."""
+    is_filed = F.isnull("query_id")
+    order = ["started_at", is_filed, F.desc("doc_id"), "query_id"]
+    placed = Groups.of(entries, ["shelf"]).running(order, place=Total("sum", is_filed.cast("int")))
+    numbered = materialize(placed.rows().filter("place > 0"))
+    past = numbered.filter(is_filed).select("shelf", "place", "doc_id", "started_at")
+    latest_places = f"explode(sequence(greatest(place - {count - 1}, 1), place)) AS place"
+    asking = numbered.filter(~is_filed).selectExpr("shelf", "query_id", "similarity", latest_places)
+    return asking.join(never_broadcast(past), ["shelf", "place"])
 
 
-def _sets_like_large_sets(incidents: DataFrame, min_similarity: float, max_enumerated: int) -> DataFrame:
-    """``(symptoms, subset, size, similarity)`` for the similar pairs of distinct sets of which one is large.
+def _best_with_large_sets(
+    questions: DataFrame, past: DataFrame, count: int, min_similarity: float, max_enumerated: int
+) -> DataFrame:
+    """Candidates that include each question's best among the pairs in which a set is too large to enumerate.
 
-    By prefix filtering: two similar sets share one of the rarest symptoms of either.
+    Two similar sets share one of the rarest symptoms of either. The sets with such a symptom are scored in tiles of
+    bounded size, and a tile passes on only the best ``count`` for each of its questions.
     """
-    sets = incidents.select("symptoms").filter(F.size("symptoms") >= min_similarity * max_enumerated).distinct()
+    sets = questions.select("symptoms").filter(F.size("symptoms") > min_similarity * max_enumerated).distinct()
     members = sets.withColumn("symptom", F.explode("symptoms"))
     prefix_size = F.expr(f"size(symptoms) - int(ceil(size(symptoms) * {min_similarity}d - {_SLACK})) + 1")
     prefixes = (
         join_skewed(members, members.groupBy("symptom").count(), ["symptom"])
         .groupBy("symptoms")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "symptom")))["symptom"].alias("by_rarity"))
-        .select("symptoms", F.explode(F.slice("by_rarity", 1, prefix_size)).alias("symptom"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "symptom"))).alias("by_rarity"))
+        .select("symptoms", F.inline(F.slice("by_rarity", 1, prefix_size)))
+        .filter("count > 1")
+        .selectExpr("symptoms", "symptom AS scope")
     )
-    pairs = (
-        prefixes.filter(F.size("symptoms") > max_enumerated)
-        .join(prefixes.withColumnRenamed("symptoms", "other"), "symptom")
-        .withColumn("similarity", F.expr("size(array_intersect(symptoms, other)) / size(array_union(symptoms, other))"))
-        .filter(F.col("similarity") >= min_similarity)
+    prefixes = materialize(prefixes)
+
+    def best_in_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        offered = offered.sort_values("at", ascending=False, kind="stable")
+        shared = search.shared_terms(asking["symptoms"], offered["symptoms"])
+        sizes = np.add.outer(asking["symptoms"].map(len).to_numpy(), offered["symptoms"].map(len).to_numpy())
+        similarity = shared / (sizes - shared)
+        matches = (similarity >= min_similarity) & np.greater.outer(asking["at"].to_numpy(), offered["at"].to_numpy())
+        cells = search.best_cells(np.where(matches, similarity, -np.inf), count)
+        yield search.as_pairs(asking, offered, cells, similarity=similarity).assign(at=offered["at"].values[cells[1]])
+
+    scoped = (
+        rows.join(prefixes, "symptoms").withColumn("at", F.unix_micros("started_at")).drop("started_at")
+        for rows in (questions, past)
     )
-    both_ways = pairs.selectExpr("stack(2, symptoms, other, other, symptoms) AS (symptoms, subset)", "similarity")
-    return both_ways.distinct().withColumn("size", F.size("subset"))
+    found = search.over_tiles(*map(materialize, scoped), best_in_tile, "similarity DOUBLE, at BIGINT")
+    return found.withColumn("started_at", F.timestamp_micros("at"))
