@@ -9,9 +9,13 @@ import numpy as np
 import pytest
 
 from tests.support import as_rows, at, deliver, json_rows, read_input, sample_data
+from watchloom.models.encoders import with_embedding
 from watchloom.operators import knowledge
 from watchloom.plans.diagnosis.jobs import language_model_rca
 from watchloom.plans.knowledge import jobs
+from watchloom.sources.knowledge_base import SectionStore
+from watchloom.sources.store import OutputFolder
+from watchloom.sources.tables import read_table
 
 HTML = """<!DOCTYPE html><html><HEAD><title>Hidden</title></HEAD><body><header>Intro &amp;lt; 1 <2s</header>
 <nav><nav>a</nav><h3>Menu</h3><script>"</nav>"</script></nav><!-- <h2>no</h2> <script> -->
@@ -108,6 +112,12 @@ def test_the_store_ends_up_with_the_sections_of_the_newest_crawl(spark):
     assert len({tuple(row["embedding"]) for row in stored}) > 0.99 * len({row["text"] for row in stored})
 
 
+def test_boilerplate_is_dropped_however_deep_it_nests(spark):
+    body = f"<head><title>t</title><body>{'<nav>menu' * 10}{'</nav>more' * 9}</nav><h1>Title</h1>text</footer> end"
+    pages = spark.createDataFrame([(1, "html", body)], ["page_id", "markup", "body"])
+    assert knowledge.sections(pages).collect() == [(1, 1, "Title", "text end")]
+
+
 def test_very_long_pages_are_processed_whole(spark):
     lines = "<i>word</i>\n" * 100_000
     pages = [(1, "html", f"<nav>{lines}</nav><h1>{lines}</h1>{lines}"), (2, "markdown", f"```\n{lines}```\n{lines}")]
@@ -135,6 +145,21 @@ def test_a_crawl_reprocesses_only_what_changed(spark, tmp_path):
     assert refresh(4, page(3, 2, "gone")) == [(3, 1, "gone", 4)]
 
 
+def test_a_crawl_in_several_deliveries_is_whole_across_compactions(spark, tmp_path):
+    store = SectionStore(OutputFolder(spark, str(tmp_path)), None, compact_every=2)
+    deliveries = [[page(1, 0, "a"), page(2, 0, "b")], [page(1, 1, "a")], [page(3, 1, "c")], [page(2, 1, "d")]]
+    for pages, texts in zip(deliveries, ["ab", "a", "ac", "acd"]):
+        store.apply_new_crawls(read_table(spark, deliver(tmp_path, wiki_pages=pages), "wiki_pages"))
+        assert sorted(row["text"] for row in store.sections().collect()) == list(texts)
+
+
+def test_the_default_encoder_stays_in_the_jvm(spark, capsys):
+    embedded = with_embedding(spark.sql("SELECT 'Disk disk disk full FULL full full' AS text"), "text", "vector")
+    assert sorted(embedded.first()["vector"])[-3:] == pytest.approx([0, 0.6, 0.8])
+    embedded.explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
 def unit_vectors(rows: list[dict], key: str) -> dict[object, np.ndarray]:
     vectors = {row[key]: np.array(row["embedding"] or [], float) for row in rows}
     return {

@@ -1,13 +1,14 @@
 """Turning text into vectors: by hashing terms, by learning from the collection, or with a user's sentence model."""
 
-import re
-import zlib
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchloom.functions.hashing import md5_number
@@ -20,23 +21,29 @@ from watchloom.session import materialize
 TextEncoder = Callable[[Sequence[str]], np.ndarray]
 
 LEXICAL_DIMENSIONS = 768
+HASHED_DIMENSIONS = 256
 
+_WINDOWS_PER_CALL = 32
+# What a sentence transformer may ask for, and the field of a tokenizer's encoding that holds it.
+_MODEL_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
+
+def with_embedding(rows: DataFrame, text: str, name: str, encoder: TextEncoder | None = None) -> DataFrame:
+    """Add the vector that ``encoder`` gives column ``text``.
+
+    By default it is a unit vector of hashed word counts, which needs no model and no Python, and knows no meaning.
+    """
+    if encoder is None:
+        words = rows.withColumn("_words", F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+|\S"), 0))
+        counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=HASHED_DIMENSIONS).transform(words)
+        scaled = Normalizer(inputCol="_counts", outputCol="_unit").transform(counted)
+        return scaled.withColumn(name, vector_to_array("_unit", "float32")).drop("_words", "_counts", "_unit")
 
-def embed(text: Column | str, encoder: TextEncoder) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(list(np.asarray(encoder(texts.tolist()), np.float32)))
 
-    return F.pandas_udf(encode, "array<float>")(text)
-
-
-def hashing_encoder(texts: Sequence[str], dimensions: int = 256) -> np.ndarray:
-    """Unit vectors of hashed word counts. It needs no model, and knows nothing of meaning."""
-    counts = np.zeros((len(texts), dimensions))
-    for row, text in zip(counts, texts):
-        words = re.findall(r"\w+|\S", text.lower())
-        row += np.bincount([zlib.crc32(word.encode()) % dimensions for word in words], minlength=dimensions)
-    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+    return rows.withColumn(name, F.pandas_udf(encode, "array<float>")(text))
 
 
 class OnnxSentenceEncoder:
@@ -54,17 +61,25 @@ class OnnxSentenceEncoder:
         self.loaded = self.loaded or self._load()
         tokenizer, model = self.loaded
         wanted = [expected.name for expected in model.get_inputs()]
+        encoded = tokenizer.encode_batch(list(texts))
+        windows = [(row, window) for row, first in enumerate(encoded) for window in (first, *first.overflowing)]
+        # Windows of about one length share a call, so that little of it is padding.
+        windows.sort(key=lambda entry: len(entry[1]))
 
-        def token_sum(window) -> np.ndarray:
+        def token_sums(some: Sequence) -> np.ndarray:
+            for window in some:
+                window.pad(max(len(some[-1]), 1))
             inputs = {
-                "input_ids": window.ids,
-                "attention_mask": window.attention_mask,
-                "token_type_ids": window.type_ids,
+                name: np.array([getattr(window, field) for window in some], np.int64)
+                for name, field in _MODEL_INPUTS.items()
             }
-            return model.run(None, {name: np.array([inputs[name]], np.int64) for name in wanted})[0][0].sum(axis=0)
+            states = model.run(None, {name: inputs[name] for name in wanted})[0]
+            return (states * inputs["attention_mask"][..., None]).sum(axis=1)
 
-        encoded = tokenizer.encode_batch(list(texts))
-        sums = np.array([sum(map(token_sum, [first, *first.overflowing])) for first in encoded])
+        rows, ordered = zip(*windows)
+        by_window = np.concatenate([token_sums(some) for some in itertools.batched(ordered, _WINDOWS_PER_CALL)])
+        sums = np.zeros((len(texts), by_window.shape[1]))
+        np.add.at(sums, list(rows), by_window)
         return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
 
     def _load(self) -> tuple:

@@ -1,93 +1,88 @@
 """Approximate nearest neighbours by an inverted file (Sivic and Zisserman, 2003).
 
-Documents are filed under their nearest centroid, and a query searches exactly, but only in its nearest cells. How
-many cells that takes for the wanted recall is measured on a sample of the queries, not guessed.
+K-means over all documents makes as many cells as each has documents, the square root of their number. A query searches
+exactly, but only in its nearest cells. Only the centroids and a size per cell leave the executors.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchloom.functions.numbers import COMPARED_DECIMALS
+from watchloom.functions.vectors import unit_vector
+from watchloom.models.training import in_fixed_order
 from watchloom.operators.search import nearest
 from watchloom.session import materialize
 
-# These bound what leaves the executors: the centroids, a size per cell, and the calibration's results.
-MAX_CELLS = 4096
-CALIBRATION_QUERIES = 256
-
-_SAMPLE_PER_CELL = 32
 _LLOYD_PASSES = 8
-
-
-def _directions(vectors: pd.Series) -> np.ndarray:
-    matrix = np.stack(vectors.to_numpy()).astype(np.float64)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _closest(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    slices = np.array_split(directions, len(directions) // 1024 + 1)
-    return np.concatenate([(some @ centroids.T).argmax(axis=1) for some in slices])
-
-
-def _lowest_hashes(rows: DataFrame, identifier: str, count: int) -> DataFrame:
-    return rows.withColumn("draw", F.xxhash64(identifier)).orderBy("draw", identifier).limit(count)
+_SCORES_PER_PRODUCT = 1 << 22
 
 
 def _centroids(documents: DataFrame, cells: int) -> np.ndarray:
-    def spherical_k_means(sample: pd.DataFrame) -> pd.DataFrame:
-        directions = _directions(sample.sort_values("draw")["vector"])
-        centroids = np.unique(directions[:cells], axis=0)
-        for _ in range(_LLOYD_PASSES):
-            sums = 1e-6 * centroids
-            np.add.at(sums, _closest(directions, centroids), directions)
-            centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        return pd.DataFrame({"vector": list(centroids)})
-
-    sample = _lowest_hashes(documents, "doc_id", cells * _SAMPLE_PER_CELL)
-    fitted = sample.groupBy().applyInPandas(spherical_k_means, "vector ARRAY<DOUBLE>")
-    return np.array([row["vector"] for row in fitted.collect()])
-
-
-def _cells_to_search(centroids: np.ndarray, probes: int, sizes: np.ndarray, at_least: int) -> Column:
-    """A vector's ``probes`` nearest cells in order, and more until they hold ``at_least`` documents."""
-
-    def enough_of(cells: np.ndarray) -> np.ndarray:
-        return cells[: max(probes, sizes[cells].cumsum().searchsorted(at_least) + 1)].copy()
-
-    def choose(vectors: pd.Series) -> pd.Series:
-        by_nearness = ((-centroids @ direction).argsort(kind="stable") for direction in _directions(vectors))
-        return pd.Series([enough_of(cells) for cells in by_nearness])
+    directions = in_fixed_order(documents, "doc_id").select(array_to_vector(unit_vector("vector")).alias("features"))
+    model = KMeans(k=max(cells, 2), initMode="random", maxIter=_LLOYD_PASSES, seed=0).fit(materialize(directions))
+    # Rounding removes the noise of the order in which partial sums happened to be added.
+    centres = np.array(model.clusterCenters()).round(COMPARED_DECIMALS)
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+
+
+def _nearest_cells(centroids: np.ndarray, count: int) -> Column:
+    """The ``count`` cells nearest to ``vector``, in order."""
+    count = min(count, len(centroids))
+
+    def choose(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for vectors in batches:
+            matrix = np.stack(vectors.to_numpy()).astype(np.float64)
+            for some in np.array_split(matrix, len(matrix) * len(centroids) // _SCORES_PER_PRODUCT + 1):
+                remoteness = -some @ centroids.T
+                cells = remoteness.argpartition(count - 1)[:, :count]
+                order = np.take_along_axis(remoteness, cells, 1).argsort(kind="stable")
+                yield pd.Series(list(np.take_along_axis(cells, order, 1)))
 
     return F.pandas_udf(choose, "array<bigint>")("vector")
 
 
-def approximately_nearest(queries: DataFrame, documents: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
-    """Like :func:`nearest` without scopes, finding about ``recall`` of the true neighbours."""
+def _probes_for(trial: DataFrame, filed: DataFrame, centroids: np.ndarray, count: int, recall: float) -> int:
+    """How many cells the ``trial`` queries must search to find the share ``recall`` of their exact neighbours."""
+    needed = (
+        nearest(trial, filed.withColumn("scope", F.lit(0)), count)
+        .join(filed.select("doc_id", "scope"), "doc_id")
+        .join(trial.select("query_id", _nearest_cells(centroids, len(centroids)).alias("cells")), "query_id")
+        .agg(F.ceil(F.percentile(F.array_position("cells", F.col("scope")), recall)))
+    )
+    return needed.first()[0] or 1
+
+
+def approximately_nearest(
+    queries: DataFrame,
+    documents: DataFrame,
+    count: int,
+    probes: int | None = None,
+    recall: float = 0.97,
+    trial_queries: int = 1000,
+) -> DataFrame:
+    """Like :func:`nearest` without scopes, but each query searches only its ``probes`` nearest cells.
+
+    Every document is indexed and every query is answered. If ``probes`` is not given, it is set to what gives
+    ``recall`` against an exact search, as measured on ``trial_queries`` queries drawn by a hash of their id.
+    """
     queries, documents = (materialize(rows.withColumn("scope", F.lit(0))) for rows in (queries, documents))
-    size = documents.count()
-    if size <= count:
+    if (size := documents.count()) <= count:
         return nearest(queries, documents, count)
-    centroids = _centroids(documents, min(MAX_CELLS, math.isqrt(size)))
-
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_closest(_directions(vectors), centroids))
-
-    filed = materialize(documents.withColumn("scope", F.pandas_udf(cell_of, "bigint")("vector")))
+    centroids = _centroids(documents, math.isqrt(size))
+    filed = materialize(documents.withColumn("scope", _nearest_cells(centroids, 1)[0]))
     sizes = np.zeros(len(centroids), np.int64)
     for cell, members in filed.groupBy("scope").count().collect():
         sizes[cell] = members
-
-    trial = materialize(_lowest_hashes(queries, "query_id", CALIBRATION_QUERIES).drop("draw"))
-    all_cells = _cells_to_search(centroids, len(centroids), sizes, 0)
-    probes = (
-        nearest(trial, documents, count)
-        .join(filed.select("doc_id", "scope"), "doc_id")
-        .join(trial.select("query_id", all_cells.alias("cells")), "query_id")
-        .agg(F.ceil(F.percentile(F.array_position("cells", F.col("scope")), recall)))
-        .first()[0]
-    )
-    probing = queries.withColumn("scope", F.explode(_cells_to_search(centroids, probes or 1, sizes, count)))
-    return nearest(materialize(probing), filed, count)
+    if probes is None:
+        trial = materialize(queries.orderBy(F.xxhash64("query_id"), "query_id").limit(trial_queries))
+        probes = _probes_for(trial, filed, centroids, count, recall)
+    # Even the smallest cells must hold a full answer between them.
+    probes = max(probes, int(np.sort(sizes).cumsum().searchsorted(count)) + 1)
+    return nearest(materialize(queries.withColumn("scope", F.explode(_nearest_cells(centroids, probes)))), filed, count)

@@ -28,7 +28,7 @@ def _as_documents(pages: DataFrame) -> DataFrame:
 
 
 def refresh_knowledge_base(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: TextEncoder = encoders.hashing_encoder
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: TextEncoder | None = None
 ) -> DataFrame:
     """Apply each new wiki crawl to the store of embedded sections, reprocessing only what changed."""
     store = SectionStore(OutputFolder(spark, out_dir), encoder)
@@ -69,7 +69,7 @@ def embed_sections_semantic(
         embedded = encoders.with_learned_embedding(materialize(sections), ["page_id", "chunk_no"])
     else:
         encoder = encoders.OnnxSentenceEncoder(spark, model_dir)
-        embedded = sections.withColumn("embedding", encoders.embed("text", encoder))
+        embedded = encoders.with_embedding(sections, "text", "embedding", encoder)
     labelled = embedded.withColumn("encoder", F.lit("sentence-model" if model_dir else "learned-from-wiki"))
     return OutputFolder(spark, out_dir).table("knowledge/section_vectors").replace(labelled)
 
@@ -85,14 +85,14 @@ def search_pages_by_vector(spark: SparkSession, data_dir: str, count: int = 5) -
 
 
 def search_sections_by_summary(
-    spark: SparkSession, data_dir: str, count: int = 3, encoder: TextEncoder = encoders.hashing_encoder
+    spark: SparkSession, data_dir: str, count: int = 3, encoder: TextEncoder | None = None
 ) -> DataFrame:
     """Retrieve the passages closest to each incident's summary from the pages labelled with its service."""
     tickets, wiki = read_tables(spark, data_dir, "incident_tickets", "wiki_pages")
     sections = knowledge.sections(current_pages(wiki, "url", "labels", "markup", "body"))
-    vectors = {"doc_id": F.format_string("%d/%d", "page_id", "chunk_no"), "vector": encoders.embed("text", encoder)}
-    sections = materialize(sections.withColumns(vectors))
-    queries = tickets.filter(F.col("summary").rlike(r"(?U)\S")).withColumn("vector", encoders.embed("summary", encoder))
+    sections = sections.withColumn("doc_id", F.format_string("%d/%d", "page_id", "chunk_no"))
+    sections = materialize(encoders.with_embedding(sections, "text", "vector", encoder))
+    queries = encoders.with_embedding(tickets.filter(F.col("summary").rlike(r"(?U)\S")), "summary", "vector", encoder)
     found = search.nearest(
         queries.selectExpr("service AS scope", "incident_id AS query_id", "vector"),
         sections.select(each_label("scope"), "doc_id", "vector"),
@@ -102,12 +102,18 @@ def search_sections_by_summary(
     return found.join(sections, "doc_id").selectExpr("query_id AS incident_id", *shown)
 
 
-def approx_page_search(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.97) -> DataFrame:
-    """Retrieve about the nearest pages of the whole wiki for each incident, trading a little recall for scale."""
+def approx_page_search(
+    spark: SparkSession, data_dir: str, count: int = 5, probes: int | None = None, recall: float = 0.97
+) -> DataFrame:
+    """Retrieve about the nearest pages of the whole wiki for each incident, trading a little recall for scale.
+
+    An incident searches the ``probes`` nearest cells of the index; by default, as many as it takes to reach ``recall``.
+    """
     tickets, wiki = read_tables(spark, data_dir, "incident_tickets", "wiki_pages")
     queries = _as_queries(tickets).select("query_id", "vector").filter(is_usable("vector"))
     documents = _as_documents(current_pages(wiki, "embedding")).filter(is_usable("vector"))
-    return vector_index.approximately_nearest(queries, documents, count, recall).selectExpr(*_AS_RESULTS, "similarity")
+    found = vector_index.approximately_nearest(queries, documents, count, probes, recall)
+    return found.selectExpr(*_AS_RESULTS, "similarity")
 
 
 def hybrid_page_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """The searchable store of wiki sections."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from watchloom.functions.columns import present, union_all
 from watchloom.functions.hashing import fingerprint
-from watchloom.models.encoders import TextEncoder, embed
+from watchloom.models.encoders import TextEncoder, with_embedding
 from watchloom.operators import knowledge
 from watchloom.session import materialize
 from watchloom.sources.store import OutputFolder, matching_paths
 
-BUCKETS = 16
+# Every so many generations, one holds the whole store again, and readers can skip all before it.
+COMPACT_EVERY = 16
 
 _SECTION = """
     page_id BIGINT, chunk_no INT, section_title STRING, text STRING, page_title STRING, url STRING, author STRING,
@@ -21,41 +23,54 @@ _SECTION = """
 
 
 class SectionStore:
-    """Sections and their vectors, in buckets by page.
+    """Sections and their vectors, in numbered generations that each hold only the pages which changed.
 
-    Beside its sections, each page has one row with the hash of the content they came from, which is null once the
-    page is removed. A page's sections and that note of their state are therefore always written together.
+    Beside its sections, a page has one row with the hash of the content they came from, which is null if the page was
+    removed. Only a page's newest generation counts, and a generation counts only once it is written completely.
     """
 
-    def __init__(self, out: OutputFolder, encoder: TextEncoder) -> None:
-        self.out, self.encoder = out, encoder
-        self.table = out.table("knowledge/sections", ["bucket"])
+    def __init__(self, out: OutputFolder, encoder: TextEncoder | None, compact_every: int = COMPACT_EVERY) -> None:
+        self.out, self.encoder, self.compact_every = out, encoder, compact_every
 
     def sections(self) -> DataFrame:
-        return self.table.read(StructType.fromDDL(_SECTION)).filter(present("chunk_no"))
+        return self._current().filter(present("chunk_no")).drop("content")
 
     def apply_new_crawls(self, wiki_pages: DataFrame) -> None:
-        """Apply in order the crawls that are newer than the last one applied."""
-        markers = matching_paths(self.out.spark, self.out.path("knowledge/records/crawl_date=*/_SUCCESS"))
-        applied = max((marker.split("/")[-2].removeprefix("crawl_date=") for marker in markers), default="")
+        """Apply the crawls in order, beginning with the last one applied, of which more pages may have landed."""
+        begun = matching_paths(self.out.spark, self.out.path("knowledge/raw/crawl_date=*"))
+        newest = max((path.rsplit("=", 1)[1] for path in begun), default="")
         for (day,) in sorted(wiki_pages.select("crawl_date").distinct().collect()):
-            if day.isoformat() > applied:
+            if day.isoformat() >= newest:
                 self.apply_crawl(day, wiki_pages.filter(F.col("crawl_date") == day).drop("crawl_date"))
 
     def apply_crawl(self, day: date, pages: DataFrame) -> None:
         """Make the store hold exactly the pages of one full crawl."""
-        self.table.recover()
         raw = self.out.table(f"knowledge/raw/crawl_date={day}").replace(pages.distinct())
         content = "markup", "body", "page_title", "url", "author", "labels"
         crawled = raw.withColumnRenamed("title", "page_title").select("page_id", *content)
-        crawled = crawled.withColumn("content", fingerprint(*content))
-        known = self.table.read(StructType.fromDDL("page_id BIGINT, content STRING")).filter(present("content"))
-        compared = crawled.join(known.toDF("page_id", "stored"), "page_id", "full")
+        crawled, current = crawled.withColumn("content", fingerprint(*content)), self._current()
+        known = current.filter(present("content")).selectExpr("page_id", "content AS stored")
+        compared = crawled.join(known, "page_id", "full")
         changed = materialize(compared.filter("content IS DISTINCT FROM stored").drop("stored"))
+        if changed.isEmpty():
+            return
 
-        sections = materialize(knowledge.sections(changed.drop("content")))
-        embedded = sections.withColumn("embedding", embed("text", self.encoder))
-        rows = union_all([embedded, changed.select("page_id", "content")])
-        self.table.upsert(rows.withColumn("bucket", F.pmod(F.hash("page_id"), F.lit(BUCKETS))), ["page_id"])
-        # Written last, these records also mark the crawl as applied.
-        self.out.table(f"knowledge/records/crawl_date={day}", format="json").replace(sections)
+        number, sections = self._newest_generation() + 1, materialize(knowledge.sections(changed.drop("content")))
+        self.out.table(f"knowledge/records/crawl_date={day}/generation={number}", format="json").replace(sections)
+        parts = [with_embedding(sections, "text", "embedding", self.encoder), changed.select("page_id", "content")]
+        if number % self.compact_every == 0:
+            unchanged = current.join(changed, "page_id", "left_anti")
+            parts.append(unchanged.filter(present("chunk_no") | present("content")))
+        self.out.table(f"knowledge/sections/generation={number}").replace(union_all(parts))
+
+    def _newest_generation(self) -> int:
+        markers = matching_paths(self.out.spark, self.out.path("knowledge/sections/generation=*/_SUCCESS"))
+        return max((int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=-1)
+
+    def _current(self) -> DataFrame:
+        """The rows of each page's newest generation."""
+        last, schema = self._newest_generation(), StructType.fromDDL(f"{_SECTION}, content STRING, generation INT")
+        since_compaction = F.col("generation").between(last - last % self.compact_every, last)
+        rows = self.out.table("knowledge/sections").read(schema).filter(since_compaction)
+        newest = rows.groupBy("page_id").agg(F.max("generation").alias("generation"))
+        return rows.join(newest, ["page_id", "generation"], "left_semi").drop("generation")
