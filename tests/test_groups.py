@@ -108,6 +108,13 @@ def test_the_moving_average_remembers_even_a_huge_value_exactly(long_series):
     )
 
 
-def test_a_whole_series_detector_is_never_run_on_pieces(long_series):
-    with pytest.raises(ValueError, match="judge_oversize"):
-        detectors.apply_detector(long_series[1], detectors.SeriesDetector(judge=lambda points: points))
+@pytest.mark.parametrize("lookback", [None, 9])
+def test_a_plain_detector_judges_an_oversize_series(long_series, lookback):
+    def judge(points: pd.DataFrame) -> pd.DataFrame:
+        score = points["value"].rank() if lookback is None else points["value"].rolling(lookback + 1, 1).max()
+        return pd.DataFrame({"score": score, "flagged": False, "reason": ""})
+
+    values, points = long_series
+    found = detectors.apply_detector(points, detectors.SeriesDetector(judge, lookback=lookback)).orderBy("event_id")
+    assert points.oversize is not None
+    assert [row["score"] for row in found.collect()] == judge(pd.DataFrame({"value": values}))["score"].tolist()

@@ -61,7 +61,10 @@ def test_the_command_line_runs_a_job_with_a_settings_file(fleet_dir, tmp_path):
         ("false_positive_model", 0),
         ("neural_temporal_detector", 0),
         ("retrain_and_release_detector", 0),
+        ("stream_metrics_to_outbox", 0),
+        ("triage_incidents_by_feedback", 0),
         ("tune_vote_weights", 171),
+        ("vote_all_detectors", 0),
     ],
 )
 def test_jobs_that_learn_also_run_before_there_is_any_data(spark, tmp_path, name, rows):

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 
 from tests.support import STATED, assert_same_rows, at, deliver, json_rows, read_input, run_sql, sample_data
 from watchloom.models import seasonal
-from watchloom.plans.detection.jobs import detect_and_confirm_anomalies
+from watchloom.models.classifiers import train_false_alarm_model, with_probability
+from watchloom.models.ensemble import FULL_PANEL
+from watchloom.plans.detection.jobs import detect_and_confirm_anomalies, vote_all_detectors
 from watchloom.plans.learning import jobs
+from watchloom.plans.live.jobs import stream_model_scoring
 from watchloom.plans.reporting.jobs import approx_latency_percentiles
+from watchloom.plans.tuning.jobs import triage_incidents_by_feedback
 from watchloom.session import MAX_GROUP_ROWS
-from watchloom.settings import Settings, VotingSettings
+from watchloom.settings import DetectionSettings, Settings, VotingSettings
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.versions import Versions
 
@@ -42,7 +46,7 @@ def series_table(folder: Path, **series: np.ndarray) -> str:
     return deliver(folder, metric_samples=rows)
 
 
-@pytest.mark.parametrize("job", [jobs.isolation_forest_scores, jobs.random_cut_forest_scores])
+@pytest.mark.parametrize("job", [jobs.isolation_forest_scores, jobs.random_cut_forest_scores, stream_model_scoring])
 def test_forests_rank_anomalies_first(spark, job):
     labels = {row["sample_id"]: row["is_anomaly"] for row in read_input(sample_data("sf0.01"), "apm_samples")}
     scored = frame(job(spark, sample_data("sf0.01")))
@@ -94,6 +98,73 @@ def test_every_family_votes_as_its_own_detector_would(spark, tmp_path):
         assert all(verdict["flagged"] == bool(verdict["reason"]) for verdict in stored["verdicts"].values())
 
 
+def test_copies_of_rows_change_no_anomaly(spark, tmp_path):
+    samples = read_input(sample_data("sf0.01"), "metric_samples")
+    with_copies = detect_and_confirm_anomalies(spark, deliver(tmp_path, metric_samples=samples + samples[::7]))
+    assert_same_rows(with_copies, detect_and_confirm_anomalies(spark, sample_data("sf0.01")))
+
+
+@pytest.mark.parametrize("data", ["sample", "odd_and_crowded"])
+def test_the_full_panel_flags_what_each_detector_finds_alone(spark, crowded, fleet_dir, tmp_path, data):
+    def stated(name: str) -> pd.DataFrame:
+        return run_sql(STATED[name], data_dir).to_pandas()
+
+    session, data_dir = (spark, sample_data("sf0.01")) if data == "sample" else (crowded, fleet_dir)
+    votes = frame(vote_all_detectors(session, data_dir, str(tmp_path))).set_index("event_id")
+    assert sorted(votes.index) == sorted(stated("custom_series_detector")["event_id"])
+    alone = {"zscore": "zscore_outliers", "ewma": "ewma_deviations", "iqr": "iqr_outliers"}
+    for flag, name in (alone | {"spike": "spike_ratio_points", "over_limit": "tuned_threshold_breaches"}).items():
+        assert set(votes.index[votes[flag]]) == set(stated(name)["event_id"])
+    assert set(votes["service"][votes["sustained"]]) == set(stated("sustained_cpu_runs")["service"])
+    extreme = stated("zscore_outliers").query("abs(zscore) > 10")["event_id"]
+    for forest in FULL_PANEL["ml"]:
+        assert votes[forest].mean() <= 0.05 and votes[forest][extreme].mean() > 0.5
+
+    weights = stated("tune_vote_weights").query("rank == 1").iloc[0]
+    families = pd.DataFrame({family: votes[list(flags)].any(axis=1) for family, flags in FULL_PANEL.items()})
+    total = sum(families[family] * weights[f"{family}_weight"] for family in families)
+    assert (votes["confidence"] == total / 100).all()
+    assert (votes["confirmed"] == ((families.sum(axis=1) >= 2) | (total > 70))).all()
+    stored = [row["event_id"] for row in json_rows(tmp_path / "panel_anomalies")]
+    assert sorted(stored) == sorted(votes.index[votes["confirmed"]])
+    assert len(json_rows(tmp_path / "events")) == len(stored) > 0
+
+
+def test_the_season_can_decide_a_vote_and_new_limits_apply_to_the_next_run(spark, tmp_path):
+    def publish_limit(threshold: int) -> None:
+        version = limits.next()
+        limits.table(version, "limits").replace(out.one_row(service="api", metric_name="latency", threshold=threshold))
+        limits.publish(version, {})
+
+    def confirmed() -> list[dict]:
+        found = vote_all_detectors(spark, data_dir, out.root, Settings(detection=DetectionSettings(contamination=0)))
+        rows = found.filter("confirmed").select("event_id", "zscore", "ewma", "iqr", "stl", "confidence").collect()
+        assert len(json_rows(tmp_path / "panel_anomalies")) == len(rows)
+        return rows
+
+    # A value that is usual at the top of the hourly cycle comes at its bottom.
+    values = 50 + np.tile(PATTERN, 8)
+    values[57] = 55
+    data_dir, out = series_table(tmp_path, api=values), OutputFolder(spark, str(tmp_path))
+    limits = Versions(out, "settings/limits")
+    Versions(out, "settings/voting").publish(1, {"voting": {"ml": 50, "statistical": 30, "rule": 20}})
+    publish_limit(60)
+    publish_limit(54)
+    assert confirmed() == [(57, False, False, False, True, 0.5)]
+    limits.roll_back()
+    assert confirmed() == []
+
+
+def test_a_rare_trait_reaches_the_false_alarm_model(spark):
+    common = [(f"t{n}", [f"common{(n + step) % 1200}" for step in range(6)], n % 2 == 0) for n in range(1200)]
+    rare = [(f"r{n}", ["rare"], True) for n in range(4)]
+    labelled = spark.createDataFrame(common + rare, ["incident_id", "traits", "label"])
+    model, _ = train_false_alarm_model(labelled, penalties=(0.01,), folds=1)
+    unseen = spark.createDataFrame([(["rare"],), ([],)], "traits ARRAY<STRING>")
+    with_trait, without = (row["p"] for row in with_probability(unseen, model, "p").collect())
+    assert with_trait > without + 0.02
+
+
 @pytest.mark.parametrize(
     "slots", [np.arange(36), np.r_[5:60, 5000:5040], np.arange(0, 300, 2)], ids=["short", "gap", "sparse"]
 )
@@ -210,6 +281,12 @@ def test_false_alarm_model_ranks_held_out_tickets_without_seeing_their_labels(sp
     manifest = Versions(OutputFolder(spark, str(tmp_path)), "models/false_alarms").manifest(1)
     assert manifest["held_out_auc"] == pytest.approx(inverted_area, abs=0.005)
 
+    for _ in range(2):
+        triage_incidents_by_feedback(spark, str(tmp_path), str(tmp_path))
+    stored = pd.read_parquet(tmp_path / "triage").sort_values("incident_id")
+    assert stored["false_alarm_probability"].tolist() == scored.sort_values("incident_id")["probability"].tolist()
+    assert set(stored["model_version"]) == {1}
+
 
 def test_retrained_detector_beats_the_static_limits_on_test_traces(spark, tmp_path):
     scored = frame(jobs.retrain_and_release_detector(spark, sample_data("sf0.1"), str(tmp_path)))

@@ -4,11 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ from watchloom.operators.alerts import in_business_hours
 from watchloom.operators.cleaning import APM_MEASURES, with_catalog
 from watchloom.session import materialize
 
-# The false-alarm model has one coefficient for each of this many commonest traits.
-MAX_TRAITS = 1000
+# Every trait of a ticket, however rare, is hashed to one of this many coefficients.
+TRAIT_SLOTS = 1 << 15
 
 _SCORE_STEPS = 1000
 
@@ -108,20 +107,17 @@ def train_false_alarm_model(
 ) -> TunedModel:
     """Learn the boolean ``label`` from :func:`ticket_traits` by logistic regression with a cross-validated penalty."""
     fold = f"pmod(xxhash64(incident_id), {folds}) AS fold"
+    labelled = in_fixed_order(labelled, "incident_id")
     examples = materialize(labelled.selectExpr("traits", "double(label) AS target", fold))
-    usage = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row["trait"] for row in usage.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
-    if not vocabulary:
+    best, filled = max(penalties), sorted(row["fold"] for row in examples.select("fold").distinct().collect())
+    if not filled:
         return TunedModel(_undecided(), {})
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True)
 
     def learner(penalty: float) -> Pipeline:
-        regression = GeneralizedLinearRegression(
-            family="binomial", labelCol="target", regParam=penalty, maxIter=8, tol=0.01
-        )
+        regression = LogisticRegression(labelCol="target", regParam=penalty, maxIter=20, standardization=False)
         return Pipeline(stages=[encoder, regression])
 
-    best, filled = max(penalties), [row["fold"] for row in examples.select("fold").distinct().collect()]
     if len(filled) > 1:
         trials = [(penalty, F.col("fold") == left_out) for penalty in penalties for left_out in filled]
         models = fit_all([(learner(penalty), examples.filter(~tested)) for penalty, tested in trials])

@@ -21,7 +21,6 @@ MIN_RANGE = 1e-6
 CONTEXT = 6
 HIDDEN_UNITS = 8
 PLANTED_SHARE = 0.02
-NORMAL_PER_PLANTED = 8
 
 
 def filled_grid(slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
@@ -61,11 +60,14 @@ def saliency_windows(values: np.ndarray) -> np.ndarray:
     return sliding_window_view(np.pad(relative, CONTEXT, "reflect"), 2 * CONTEXT + 1)
 
 
-def train_network(buckets: DataFrame, step: timedelta) -> MultilayerPerceptronClassificationModel | None:
+def train_network(
+    buckets: DataFrame, step: timedelta, normal_per_planted: int | None = None
+) -> MultilayerPerceptronClassificationModel | None:
     """Learn to tell planted spikes and dips from the rest of real series, so that no labels are needed.
 
     One perceptron slides along every saliency map, which makes it a one-dimensional convolutional network. Returns
-    None if no series is long enough to learn from.
+    None if no series is long enough to learn from. Every bucket is an example, unless ``normal_per_planted`` bounds
+    how many untouched ones are drawn for each planted one.
     """
 
     def examples(slots: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray] | None:
@@ -75,7 +77,7 @@ def train_network(buckets: DataFrame, step: timedelta) -> MultilayerPerceptronCl
         noise = np.abs(np.diff(values)).mean()
         slots, values = grid
         count = max(1, round(PLANTED_SHARE * len(slots)))
-        chosen = random.choice(len(slots), count * (1 + NORMAL_PER_PLANTED), replace=False)
+        chosen = random.permutation(len(slots))[: count * (1 + normal_per_planted) if normal_per_planted else None]
         values[chosen[:count]] += random.choice([-1, 1], count) * random.uniform(5, 15, count) * noise
         return dict(slot=slots[chosen], window=saliency_windows(values)[chosen], label=np.arange(len(chosen)) < count)
 
@@ -86,7 +88,7 @@ def train_network(buckets: DataFrame, step: timedelta) -> MultilayerPerceptronCl
 
 
 def network_scores(
-    buckets: DataFrame, step: timedelta, network: MultilayerPerceptronClassificationModel | None, cutoff: float = 0.9
+    buckets: DataFrame, step: timedelta, network: MultilayerPerceptronClassificationModel | None, cutoff: float = 0.5
 ) -> DataFrame:
     """Every grid bucket with the network's belief, from 0 to 1, that it is anomalous."""
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import is_true, lookup
 from watchloom.functions.numbers import COMPARED_DECIMALS, exceeds
-from watchloom.operators.groups import Groups, map_whole_groups
+from watchloom.operators.groups import Groups, in_blocks, map_whole_groups
 from watchloom.operators.series import POINT, SERIES, SERIES_ORDER
-from watchloom.session import MAX_GROUP_ROWS
 from watchloom.settings import DetectionSettings
 
 
@@ -65,50 +64,60 @@ def flagged_points(rows: DataFrame, detector: Column, *columns: str, score: str)
     return rows.filter(detector["flagged"]).select(*POINT, *columns, detector["score"].alias(score))
 
 
-def with_fences(series: Groups, factor: float, value: str = "value", tolerance: float = 1e-9) -> DataFrame:
-    """Add Tukey's fences around the group's exact quartiles, and ``flagged`` for values beyond them."""
+def with_fences(series: Groups, factor: float) -> Groups:
+    """Add Tukey's ``lower_fence`` and ``upper_fence`` around the exact quartiles of the series."""
     reach = (F.col("_q3") - F.col("_q1")) * factor
-    outside = F.greatest(F.col("lower_fence") - F.col(value), F.col(value) - F.col("upper_fence"))
-    return (
-        series.with_quantiles(value, _q1=0.25, _q3=0.75)
-        .rows()
-        .withColumns({"lower_fence": F.col("_q1") - reach, "upper_fence": F.col("_q3") + reach})
-        .withColumn("flagged", outside > tolerance)
-        .drop("_q1", "_q3")
-    )
+    fences = {"lower_fence": F.col("_q1") - reach, "upper_fence": F.col("_q3") + reach}
+    quartered = series.with_quantiles("value", _q1=0.25, _q3=0.75)
+    return quartered.map(lambda rows: rows.withColumns(fences).drop("_q1", "_q3"))
+
+
+def beyond_fences(tolerance: float = 1e-9) -> Column:
+    """Scores how far the value lies outside the columns of :func:`with_fences`."""
+    outside = F.expr("greatest(lower_fence - value, value - upper_fence)")
+    reason = F.format_string("%.2f is outside the usual range from %.2f to %.2f", "value", "lower_fence", "upper_fence")
+    return verdict(outside > tolerance, outside, reason)
 
 
 @dataclass(frozen=True)
 class SeriesDetector:
     """A user's own detector.
 
-    ``judge`` gets one whole series as a pandas frame of ``event_id``, ``ts`` and ``value`` in order, and returns a
-    frame of ``score``, ``flagged`` and ``reason`` with a row for each point. ``judge_oversize`` does the same with
-    Spark operators for the series that are too large for one task; it is needed only if there are any.
+    ``judge`` gets one series as a pandas frame of ``event_id``, ``ts`` and ``value`` in order, and returns a frame of
+    ``score``, ``flagged`` and ``reason`` with a row for each point. That is all it takes. Two options let a series
+    that is too large for one task be shared out: ``judge_oversize`` does the same work with Spark operators, and
+    ``lookback`` promises that a verdict depends on no more than so many earlier points.
     """
 
     judge: Callable[[pd.DataFrame], pd.DataFrame]
     judge_oversize: Callable[[Groups], DataFrame] | None = None
+    lookback: int | None = None
 
 
 def apply_detector(series: Groups, detector: SeriesDetector) -> DataFrame:
-    """Every point with the detector's ``score``, ``flagged`` and ``reason``. No series is ever judged in pieces."""
-    if series.oversize is not None and detector.judge_oversize is None:
-        raise ValueError(f"Some series exceed {MAX_GROUP_ROWS}: raise it, or give the detector a judge_oversize")
-    answer = ["score", "flagged", "reason"]
-    schema = f"{series.ordinary.schema.toDDL()}, score DOUBLE, flagged BOOLEAN, reason STRING"
-    judge = detector.judge
-
-    def judge_each(chunk: pd.DataFrame) -> pd.DataFrame:
-        ordered = chunk.sort_values([*SERIES, *SERIES_ORDER], ignore_index=True)
-        each = ordered.groupby(list(SERIES), sort=False)
-        verdicts = pd.concat([judge(points.reset_index(drop=True)) for _, points in each])
-        return ordered.assign(**{name: verdicts[name].to_numpy() for name in answer})
-
-    def judge_on_cluster(rows: DataFrame) -> DataFrame:
-        return detector.judge_oversize(replace(series, ordinary=rows.limit(0))).select(*rows.columns, *answer)
-
-    return series.map(lambda rows: map_whole_groups(rows, SERIES, judge_each, schema), judge_on_cluster).rows()
+    """Every point with the detector's ``score``, ``flagged`` and ``reason``, as if it had seen each series whole."""
+    answer, judge = ["score", "flagged", "reason"], detector.judge
+
+    def judge_each(rows: DataFrame, *parts: str) -> DataFrame:
+        keys = [*SERIES, *parts]
+
+        def judge_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+            ordered = chunk.sort_values([*keys, *SERIES_ORDER], ignore_index=True)
+            each = ordered.groupby(keys, sort=False)
+            verdicts = pd.concat([judge(points.reset_index(drop=True)) for _, points in each])
+            return ordered.assign(**{name: verdicts[name].to_numpy() for name in answer})
+
+        schema = f"{rows.schema.toDDL()}, score DOUBLE, flagged BOOLEAN, reason STRING"
+        return map_whole_groups(rows, keys, judge_chunk, schema)
+
+    def judge_oversize(rows: DataFrame) -> DataFrame:
+        if detector.judge_oversize is not None:
+            return detector.judge_oversize(replace(series, ordinary=rows.limit(0))).select(*rows.columns, *answer)
+        if detector.lookback is not None:
+            return in_blocks(rows, SERIES, SERIES_ORDER, detector.lookback, lambda cut: judge_each(cut, "_block"))
+        return judge_each(rows)
+
+    return series.map(judge_each, judge_oversize).rows()
 
 
 def median_deviation_detector(threshold: float = 3.5) -> SeriesDetector:

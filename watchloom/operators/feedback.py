@@ -3,16 +3,17 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from watchloom.functions.columns import any_of, is_true, present
+from watchloom.functions.columns import any_of, is_true, present, union_all
 from watchloom.functions.hashing import uniform_draw, weighted_class
 from watchloom.functions.numbers import is_finite
+from watchloom.functions.severity import SEVERITIES, severity_order
 from watchloom.operators import voting
-from watchloom.operators.groups import Total, first_row
+from watchloom.operators.groups import Groups, Total, first_row
 from watchloom.operators.series import SERIES, readings
-from watchloom.operators.temporal import Band, flag_overlap, interval_join, near_any, totals_in_band
+from watchloom.operators.temporal import Band, flag_overlap, interval_join, near_any, totals_as_of, totals_in_band
 from watchloom.session import materialize
 from watchloom.settings import VotingSettings
 
@@ -56,10 +57,43 @@ def summarize_verdicts(tickets: DataFrame, feedback: DataFrame) -> DataFrame:
     return totals.join(excuses.selectExpr("incident_type", "reason AS top_false_reason"), "incident_type", "left")
 
 
+def adjust_severities(tickets: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Move each ticket's severity a step if most other tickets of its service and type had theirs moved that way.
+
+    Only the reviews known before its detection count, and of each ticket the latest. A review is therefore turned
+    into the change that it makes to the running counts, which every ticket reads off at its own time.
+    """
+    kind, counted = ["service", "incident_type"], {"reviews": ["none", "up", "down"], "ups": ["up"], "downs": ["down"]}
+
+    def as_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        flags = {name: is_true(F.col("adjustment").isin(values)).cast("int") for name, values in counted.items()}
+        return rows.withColumns({name: flag - F.lag(flag, 1, 0).over(window) for name, flag in flags.items()})
+
+    probes = tickets.select("incident_id", "severity", *kind, "detected_at")
+    reviews = feedback.selectExpr("incident_id", "feedback_id", "submitted_at AS ts", "severity_adjustment adjustment")
+    changes = Groups.of(reviews, ["incident_id"]).distinct().looking_back(["ts", "feedback_id"], 1, as_changes).rows()
+    changes = materialize(changes.join(probes.filter(present(*kind)), "incident_id"))
+    totals = {name: Total("sum", name) for name in counted}
+    of_kind = totals_as_of(probes, changes, kind, "detected_at", strict=True, **totals)
+    less_own = changes.filter("ts < detected_at").withColumns({name: -F.col(name) for name in counted})
+    place = severity_order("severity") + F.expr("int(2 * downs > reviews) - int(2 * ups > reviews)")
+    moved = F.when(F.col("severity").isin(*SEVERITIES), F.get(F.lit(list(SEVERITIES)), place))
+    return (
+        union_all([of_kind, less_own])
+        .groupBy("incident_id", "detected_at", "severity")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
+        .withColumn("adjusted_severity", F.coalesce(moved, "severity"))
+    )
+
+
+def real_tickets(tickets: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The tickets whose latest review, if any, does not call them a false alarm."""
+    return with_verdict(tickets, feedback, "is_false_positive").filter("is_false_positive IS NOT TRUE")
+
+
 def with_truth(judged: DataFrame, tickets: DataFrame, feedback: DataFrame) -> DataFrame:
     """Add ``anomalous``: whether the row's ``ts`` lies in a ticket of its service that was no false alarm."""
-    real = with_verdict(tickets, feedback, "is_false_positive").filter("is_false_positive IS NOT TRUE")
-    return flag_overlap(judged, real, ["service"], "ts", "ts", "anomalous")
+    return flag_overlap(judged, real_tickets(tickets, feedback), ["service"], "ts", "ts", "anomalous")
 
 
 def confusion(flagged: str = "flagged", anomalous: str = "anomalous", weight: str = "1") -> list[Column]:

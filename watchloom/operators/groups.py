@@ -100,20 +100,12 @@ class Groups:
         return self.running(order, **{name: Total("sum", F.lit(1))})
 
     def looking_back(self, order: Order, reach: int, step: Callable[[DataFrame, WindowSpec], DataFrame]) -> Self:
-        """Apply ``step(rows, window)``, whose window functions look at most ``reach`` rows back.
-
-        An oversize group is cut into blocks, each preceded by a copy of the ``reach`` rows before it.
-        """
-
-        def in_blocks(rows: DataFrame) -> DataFrame:
-            size = max(reach, max_group_rows(rows.sparkSession) // 4, 1)
-            placed = _running_in_ranges(rows, self.keys, order, {"_place": Total("sum", F.lit(1))})
-            own, later = f"(_place - 1) div {size}", f"(_place - 1 + {reach}) div {size}"
-            blocks = placed.selectExpr("*", f"explode(sequence({own}, {later})) AS _block")
-            stepped = step(blocks, Window.partitionBy(*self.keys, "_block").orderBy("_place"))
-            return stepped.filter(f"_block = {own}").drop("_place", "_block")
-
-        return self.map(lambda rows: step(rows, Window.partitionBy(*self.keys).orderBy(*order)), in_blocks)
+        """Apply ``step(rows, window)``, whose window functions look at most ``reach`` rows back."""
+        in_block = Window.partitionBy(*self.keys, "_block").orderBy("_place")
+        return self.map(
+            lambda rows: step(rows, Window.partitionBy(*self.keys).orderBy(*order)),
+            lambda rows: in_blocks(rows, self.keys, order, reach, lambda blocks: step(blocks, in_block)),
+        )
 
     def with_quantiles(self, value: str, **shares: float) -> Self:
         """Add the group's exact, linearly interpolated quantiles of ``value`` to each of its rows."""
@@ -190,6 +182,20 @@ def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, total
     )
 
 
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, reach: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``step`` to groups cut into blocks, each preceded by a copy of the ``reach`` rows before it.
+
+    ``step`` sees each row's ``_block`` and its ``_place`` in the group. What it returns for the copies is dropped.
+    """
+    size = max(reach, max_group_rows(rows.sparkSession) // 4, 1)
+    placed = _running_in_ranges(rows, keys, order, {"_place": Total("sum", F.lit(1))})
+    own, later = f"(_place - 1) div {size}", f"(_place - 1 + {reach}) div {size}"
+    blocks = placed.selectExpr("*", f"explode(sequence({own}, {later})) AS _block")
+    return step(blocks).filter(f"_block = {own}").drop("_place", "_block")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, ranked from 1.
 

@@ -47,10 +47,15 @@ def spectral_residual_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectral.salient_buckets(_grid(spark, data_dir), FIVE_MINUTES)
 
 
-def neural_temporal_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a network on the saliency maps of the series, save it, and score every bucket with it."""
+def neural_temporal_detector(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, normal_per_planted: int | None = None
+) -> DataFrame:
+    """Train a network on the saliency maps of the series, save it, and score every bucket with it.
+
+    It learns from all buckets, or from at most ``normal_per_planted`` normal ones for each planted anomaly.
+    """
     buckets = materialize(_grid(spark, data_dir))
-    network = spectral.train_network(buckets, FIVE_MINUTES)
+    network = spectral.train_network(buckets, FIVE_MINUTES, normal_per_planted)
     if network is not None:
         versions = Versions(OutputFolder(spark, out_dir), "models/saliency_network")
         version = versions.next()
