@@ -10,8 +10,9 @@ from watchloom.functions.hashing import JSON_OPTIONS
 from watchloom.functions.times import HOUR, MINUTE, bucket_start, micros, micros_between
 from watchloom.operators.cleaning import with_catalog
 from watchloom.operators.groups import Groups, Total, first_row, top_rows
-from watchloom.operators.joins import join_skewed, with_key_in
+from watchloom.operators.joins import join_nulls_equal, join_skewed, with_key_in
 from watchloom.operators.temporal import totals_as_of
+from watchloom.session import materialize
 from watchloom.settings import Route
 
 # The state in which each operator action leaves an alert.
@@ -145,6 +146,24 @@ def throttle(tickets: DataFrame, catalog: DataFrame, per_hour: int) -> DataFrame
     )
 
 
+def hold_back(routed: DataFrame, per_hour: int) -> DataFrame:
+    """Add each routed alert's ``outcome`` within its destination and hour, and for a duplicate ``duplicate_of``.
+
+    Only the first alert of a service and type counts. Of those, a ``team``'s first are ``queued``, the rest ``capped``.
+    """
+    alerts, place = routed.withColumn("_hour", bucket_start("detected_at", HOUR)), ["channel", "target", "_hour"]
+    kind, order = [*place, "service", "incident_type"], ["detected_at", "incident_id"]
+    originals = materialize(first_row(alerts.select(*kind, "team", *order), kind, order))
+    allowed = top_rows(originals, [*place, "team"], order, per_hour).select(*place, "incident_id", "rank")
+    firsts = originals.join(allowed, [*place, "incident_id"], "left").selectExpr(*kind, "incident_id AS _first", "rank")
+    outcome = "CASE WHEN incident_id != _first THEN 'duplicate' WHEN rank IS NULL THEN 'capped' ELSE 'queued' END"
+    return (
+        join_nulls_equal(alerts, firsts, kind)
+        .withColumns({"outcome": F.expr(outcome), "duplicate_of": F.nullif("_first", "incident_id")})
+        .drop("_hour", "_first", "rank")
+    )
+
+
 def unanswered(
     tickets: DataFrame, actions: DataFrame, now: Column, remind_minutes: int = 15, escalate_minutes: int = 60
 ) -> DataFrame:

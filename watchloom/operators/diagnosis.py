@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import collect_sorted, lookup, or_empty, present, union_all
+from watchloom.functions.severity import is_error_level
 from watchloom.operators import evidence, topology
 from watchloom.operators.evidence import AROUND_START, HOUR_BEFORE
 from watchloom.operators.groups import Total, top_rows
@@ -108,25 +109,30 @@ def reports(
     tickets: DataFrame, context_events: DataFrame, logs: DataFrame, catalog: DataFrame, runbooks: DataFrame
 ) -> DataFrame:
     """The full report on each ticket, with the services within two calls and the runbooks of its service."""
+    # The few error lines are picked out once, for both the count and the causes.
+    logs = materialize(logs.filter(is_error_level()).select("log_id", "service", "ts", "level", "message"))
     probes, errors = evidence.starts(tickets), evidence.error_lines(logs, "log_id").distinct()
     counts = totals_in_band(probes, errors, ["service"], AROUND_START, error_lines=Total("sum", F.lit(1)))
-    nearby = topology.both_directions(catalog, tickets, 2).select("service", "reached")
-    surroundings = (
-        union_all([nearby, runbooks.select("service", "url")])
-        .groupBy("service")
-        .agg(collect_sorted("reached").alias("blast_radius"), collect_sorted("url").alias("related_docs"))
-    )
+    documents = runbooks.groupBy("service").agg(collect_sorted("url").alias("related_docs"))
     return (
         explain(find_causes(probes, context_events, logs, catalog))
         .join(counts.select("incident_id", "error_lines").fillna(0), "incident_id")
-        .transform(join_skewed, surroundings, ["service"], "left")
-        .withColumns({name: or_empty(name) for name in ("blast_radius", "related_docs")})
+        .transform(with_blast_radius, tickets, catalog)
+        .transform(join_skewed, documents, ["service"], "left")
+        .withColumn("related_docs", or_empty("related_docs"))
         .select(
             "incident_id", "service", "cause", "error_lines", "blast_radius", "related_docs", *EXPLANATION, "started_at"
         )
     )
 
 
+def with_blast_radius(rows: DataFrame, tickets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add to rows about ``tickets`` the other services within two calls of theirs, in either direction."""
+    nearby = topology.both_directions(catalog, tickets, 2).groupBy("service")
+    joined = join_skewed(rows, nearby.agg(collect_sorted("reached").alias("blast_radius")), ["service"], "left")
+    return joined.withColumn("blast_radius", or_empty("blast_radius"))
+
+
 def rank_suspects(
     tickets: DataFrame, catalog: DataFrame, context_events: DataFrame, logs: DataFrame, count: int = 3
 ) -> DataFrame:

@@ -35,6 +35,12 @@ def error_lines(logs: DataFrame, *columns: str) -> DataFrame:
     return logs.filter(is_error_level()).select("service", "ts", *columns)
 
 
+def logs_around(tickets: DataFrame, logs: DataFrame) -> DataFrame:
+    """The logs from just before the first start to just after the last. Literal bounds reach the scan."""
+    first, last = tickets.agg(F.min(AROUND_START.start), F.max(AROUND_START.end)).first()
+    return logs.filter(F.col("ts").between(*(F.timestamp_micros(F.lit(at).cast("long")) for at in (first, last))))
+
+
 def latest_change(tickets: DataFrame, context_events: DataFrame, band: Band = HOUR_BEFORE) -> DataFrame:
     """Each ticket with its service's last change inside ``band``, or with nulls."""
     latest = Total("max", F.struct("ts", "context_id", "kind", "title"))

@@ -1,12 +1,12 @@
 """Incidents: merging anomalies into them, ranking them and relating them to the business calendar."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from watchloom.functions.columns import as_sorted_set, collect_sorted, is_true, or_empty, present
+from watchloom.functions.columns import as_sorted_set, collect_sorted, is_true, or_empty, present, union_all
 from watchloom.functions.hashing import fingerprint
 from watchloom.functions.numbers import comparable
 from watchloom.functions.severity import severity_of, severity_order
@@ -17,55 +17,76 @@ from watchloom.operators.joins import join_nulls_equal
 from watchloom.operators.temporal import interval_join
 
 
-def anomaly_spells(anomalies: DataFrame, gap: timedelta, strength: str) -> DataFrame:
-    """Each service's anomalies per bucket of length ``gap``, which always belong to one incident."""
-    bucket = bucket_start("ts", max(gap, timedelta(microseconds=1))).alias("_bucket")
-    spells = anomalies.groupBy("service", bucket).agg(
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.count("*").alias("anomalies"),
-        collect_sorted("metric_name").alias("metrics"),
-        F.max(strength).alias(strength),
-    )
-    return spells.drop("_bucket")
-
+def runs_of(
+    events: DataFrame, keys: Sequence[str], gap: timedelta, listed: Mapping[str, str] | None = None, **totals: Total
+) -> DataFrame:
+    """One row per run of a key's events that follow each other within ``gap``, from ``started_at`` to ``ended_at``.
 
-def merge_spells(spells: DataFrame, gap: timedelta, strength: str) -> DataFrame:
-    """Merge a service's spells while they are at most ``gap`` apart. The result has the columns of the input."""
-    in_order = Window.partitionBy("service").orderBy("started_at")
+    Each run has its ``totals``, and under the names in ``listed`` the sorted distinct values of a column. The events
+    of a bucket of length ``gap`` always belong together, so only buckets are put in order, however dense a key is.
+    """
+    listed, in_order = listed or {}, Window.partitionBy(*keys).orderBy("started_at")
     joins_previous = is_true(micros_between(F.lag("ended_at").over(in_order), "started_at") <= micros(gap))
     return (
-        spells.withColumn("_opens_at", F.when(~joins_previous, F.col("started_at")))
+        events.groupBy(*keys, bucket_start("ts", max(gap, timedelta(microseconds=1))))
+        .agg(
+            F.min("ts").alias("started_at"),
+            F.max("ts").alias("ended_at"),
+            *(total.of(total.value).alias(name) for name, total in totals.items()),
+            *(F.collect_set(value).alias(name) for name, value in listed.items()),
+        )
+        .withColumn("_opens_at", F.when(~joins_previous, F.col("started_at")))
         .withColumn("started_at", F.max("_opens_at").over(in_order))
-        .groupBy("service", "started_at")
+        .groupBy(*keys, "started_at")
         .agg(
             F.max("ended_at").alias("ended_at"),
-            F.sum("anomalies").alias("anomalies"),
-            as_sorted_set(F.flatten(F.collect_set("metrics"))).alias("metrics"),
-            F.max(strength).alias(strength),
+            *(total.of(name).alias(name) for name, total in totals.items()),
+            *(as_sorted_set(F.flatten(F.collect_set(name))).alias(name) for name in listed),
         )
     )
 
 
-def group_into_incidents(anomalies: DataFrame, gap: timedelta, strength: str = "confidence") -> DataFrame:
+def group_into_incidents(
+    anomalies: DataFrame, gap: timedelta, strength: str = "confidence", **listed: str
+) -> DataFrame:
     """One row per run of a service's anomalies, of any metric, with the highest value of column ``strength``."""
-    return merge_spells(anomaly_spells(anomalies, gap, strength), gap, strength)
+    totals = {"anomalies": Total("sum", F.lit(1)), strength: Total("max", strength)}
+    runs = runs_of(anomalies, ["service"], gap, {"metrics": "metric_name"} | listed, **totals)
+    return runs.select("service", "started_at", "ended_at", "anomalies", "metrics", strength, *listed)
 
 
 def incident_key() -> Column:
     return fingerprint("service", "started_at")
 
 
+def with_lasting_ids(
+    runs: DataFrame, earlier: DataFrame, keys: Sequence[str], gap: timedelta, new_id: Column
+) -> DataFrame:
+    """Give each run the ``incident_id`` of the first ``earlier`` run that it continues, or else ``new_id``.
+
+    Late events can move a run's start, join runs or part one. An earlier run passes its id to the first run that comes
+    within ``gap`` of it, so whoever was told about an incident is not told again under another name.
+    """
+    reaches = [earlier.withColumn("_at", shifted("started_at", -gap)), runs.withColumn("_at", F.col("ended_at"))]
+    from_here_on = Window.partitionBy(*keys).orderBy(F.desc("_at"))
+    heirs = (
+        union_all(reaches)
+        .withColumn("_heir", F.min(F.when(F.isnull("incident_id"), F.col("started_at"))).over(from_here_on))
+        .filter(present("incident_id") & (F.col("_heir") <= shifted("ended_at", gap)))
+        .groupBy(*keys, F.col("_heir").alias("started_at"))
+        .agg(F.min_by("incident_id", "_at").alias("incident_id"))
+    )
+    return runs.join(heirs, [*keys, "started_at"], "left").withColumn("incident_id", F.coalesce("incident_id", new_id))
+
+
 def as_tickets(grouped: DataFrame) -> DataFrame:
-    """Incidents grouped by ``deviation``, in the shape of tickets, which diagnosis and alerting take."""
-    return grouped.select(
-        F.substring(incident_key(), 1, 24).alias("incident_id"),
-        "service",
-        severity_of(comparable("deviation")).alias("severity"),
-        "started_at",
-        F.col("started_at").alias("detected_at"),
-        "ended_at",
-        F.format_string("%d anomalies in %s", "anomalies", F.array_join("metrics", ", ")).alias("summary"),
+    """Incidents grouped by ``deviation``, with the further columns of a ticket that diagnosis and alerting take."""
+    return grouped.withColumns(
+        {
+            "severity": severity_of(comparable("deviation")),
+            "detected_at": F.col("started_at"),
+            "summary": F.format_string("%d anomalies in %s", "anomalies", F.array_join("metrics", ", ")),
+        }
     )
 
 

@@ -2,45 +2,118 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from watchloom.functions.columns import lookup
+from watchloom.functions.hashing import fingerprint
 from watchloom.models import ensemble
-from watchloom.operators import alerts, diagnosis, incidents, knowledge
+from watchloom.operators import alerts, delivery, diagnosis, incidents, knowledge
 from watchloom.operators.cleaning import with_catalog
+from watchloom.operators.groups import Total
 from watchloom.operators.joins import join_skewed
+from watchloom.plans.detection.jobs import queued_rule_hits, run_detection_rules
 from watchloom.plans.diagnosis.jobs import store_reports
 from watchloom.session import materialize
 from watchloom.settings import DEFAULTS, Settings
-from watchloom.sources.outbox import Outbox
+from watchloom.sources.outbox import Outbox, destination_key
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_tables
 
+_RULE_ALERTS = "incident_id STRING, rule_name STRING, service STRING, started_at TIMESTAMP, ended_at TIMESTAMP"
+
+
+def _with_responders(tickets: DataFrame, catalog: DataFrame, wiki: DataFrame) -> DataFrame:
+    """Add the ``engineer`` on call, the service's own ``routes`` and its ``runbook_url``."""
+    staffed = with_catalog(tickets, catalog, "on_call", "routes").withColumn("engineer", alerts.engineer_on_call())
+    return join_skewed(staffed.drop("on_call"), knowledge.runbook_links(wiki), ["service"], "left")
+
 
 def dispatch_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Route every incident by severity, service, type and hour, and queue one payload per destination."""
     tickets, catalog, wiki = read_tables(spark, data_dir, "incident_tickets", "service_catalog", "wiki_pages")
-    enriched = (
-        with_catalog(tickets, catalog, "on_call", "routes")
-        .withColumn("engineer", alerts.engineer_on_call())
-        .transform(join_skewed, knowledge.runbook_links(wiki), ["service"], "left")
-    )
+    routed = alerts.route(_with_responders(tickets, catalog, wiki), settings.routes)
     outbox = Outbox(OutputFolder(spark, out_dir))
-    payload = alerts.payload(["engineer", "runbook_url"])
-    outbox.queue(alerts.route(enriched, settings.routes).withColumn("payload", payload))
+    outbox.queue(routed.withColumn("payload", alerts.payload(["engineer", "runbook_url"])))
     return outbox.read().select(
         "incident_id", "channel", "target", "engineer", "runbook_url", "payload", "idempotency_key"
     )
 
 
+def queue_complete_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Queue alerts with cause, blast radius, engineer and runbook on every route, but hold back repeats and storms."""
+    out = OutputFolder(spark, out_dir)
+    names = "incident_tickets", "context_events", "app_logs", "service_catalog", "wiki_pages"
+    tickets, context_events, logs, catalog, wiki = read_tables(spark, data_dir, *names)
+    tickets = tickets.drop("symptoms", "embedding")
+    complete = (
+        diagnosis.explain(diagnosis.find_causes(tickets, context_events, logs, catalog))
+        .select(*tickets.columns, "cause", "recommended_actions")
+        .transform(diagnosis.with_blast_radius, tickets, catalog)
+        .transform(_with_responders, catalog, wiki)
+        .transform(alerts.with_team, catalog)
+    )
+    details = ["engineer", "runbook_url", "cause", "blast_radius"]
+    message = {"payload": alerts.payload([*details, "recommended_actions"]), "idempotency_key": destination_key()}
+    routed = alerts.route(materialize(complete), settings.routes).drop("routes")
+    decided = materialize(alerts.hold_back(routed, settings.delivery.alerts_per_hour).withColumns(message))
+    is_queued, key = F.col("outcome") == "queued", ["idempotency_key"]
+    Outbox(out).queue(decided.filter(is_queued))
+
+    shown = ["incident_id", "channel", "target", "outcome", "duplicate_of", *details, *message]
+    dated = decided.select(*shown, F.to_date("detected_at").alias("date"))
+    out.table("held_back", ["date"], indexed_by=key).upsert(dated.filter(~is_queued), key, dated.filter(is_queued))
+    return decided.select(*shown)
+
+
+def route_rule_hits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the detection rules, group the hits in their queue into alerts, and queue those with cause and engineer."""
+    out, keys, gap = OutputFolder(spark, out_dir), ["rule_name", "service"], settings.detection.incident_gap
+    names = "context_events", "app_logs", "service_catalog", "wiki_pages"
+    context_events, logs, catalog, wiki = read_tables(spark, data_dir, *names)
+    run_detection_rules(spark, data_dir, out.root, settings)
+    severities = {rule.name: rule.severity for rule in settings.rules if rule.alert}
+    hits = queued_rule_hits(out).filter(F.col("rule_name").isin(list(severities)))
+
+    known, runs = out.table("rule_alerts"), incidents.runs_of(hits, keys, gap, hits=Total("sum", F.lit(1)))
+    earlier, new_id = known.read(StructType.fromDDL(_RULE_ALERTS)), F.substring(fingerprint(*keys, "started_at"), 1, 24)
+    tickets = materialize(incidents.with_lasting_ids(runs, earlier, keys, gap, new_id))
+    known.append_new(tickets.select(*earlier.columns), ["incident_id"])
+    described = {
+        "incident_type": F.col("rule_name"),
+        "severity": lookup("rule_name", severities, ""),
+        "detected_at": F.col("started_at"),
+        "summary": F.format_string("%d hits of rule %s", "hits", "rule_name"),
+    }
+    diagnosed = diagnosis.find_causes(tickets.withColumns(described), context_events, logs)
+    routed = materialize(alerts.route(_with_responders(diagnosed, catalog, wiki), settings.routes))
+    details = ["hits", "engineer", "runbook_url", "cause"]
+    Outbox(out).queue(routed.withColumn("payload", alerts.payload(details)))
+    return routed.select(*keys, "started_at", "channel", "target", *details)
+
+
+def explained_reports(diagnosed: DataFrame, wiki: DataFrame) -> DataFrame:
+    """The reports on tickets whose causes are known, with their service's runbook."""
+    kept = "incident_id", "service", "severity", "summary", "started_at", "detected_at", "cause", "runbook_url"
+    linked = join_skewed(diagnosis.explain(diagnosed), knowledge.runbook_links(wiki), ["service"], "left")
+    return materialize(linked.select(*kept, *diagnosis.EXPLANATION))
+
+
+def explained_alerts(reports: DataFrame, settings: Settings) -> DataFrame:
+    payload = alerts.payload(["cause", "root_cause_hypothesis", "runbook_url"])
+    return alerts.route(reports, settings.routes).withColumn("payload", payload)
+
+
 def queue_diagnosed(tickets: DataFrame, wiki: DataFrame, out: OutputFolder, settings: Settings) -> DataFrame:
     """Store the reports on tickets whose causes are known, then queue their alerts. Returns the reports."""
-    kept = "incident_id", "service", "severity", "summary", "started_at", "detected_at", "cause", "runbook_url"
-    linked = join_skewed(diagnosis.explain(tickets), knowledge.runbook_links(wiki), ["service"], "left")
-    reports = materialize(linked.select(*kept, *diagnosis.EXPLANATION))
+    reports = explained_reports(tickets, wiki)
     store_reports(out, reports)
-    payload = alerts.payload(["cause", "root_cause_hypothesis", "runbook_url"])
-    Outbox(out).queue(alerts.route(reports, settings.routes).withColumn("payload", payload))
+    Outbox(out).queue(explained_alerts(reports, settings))
     return reports
 
 
@@ -53,11 +126,33 @@ def alert_on_detected_incidents(
     samples, wiki, *context = read_tables(spark, data_dir, *names)
     _, anomalies = ensemble.fit_and_confirm(samples, settings)
     grouped = incidents.group_into_incidents(anomalies, settings.detection.incident_gap, "deviation")
-    diagnosed = diagnosis.find_causes(materialize(incidents.as_tickets(grouped)), *context)
-    reports = queue_diagnosed(diagnosed, wiki, out, settings)
+    tickets = incidents.as_tickets(grouped).withColumn("incident_id", F.substring(incidents.incident_key(), 1, 24))
+    reports = queue_diagnosed(diagnosis.find_causes(materialize(tickets), *context), wiki, out, settings)
     return reports.withColumn("channels", alerts.default_channels(settings.routes)).drop("detected_at")
 
 
+def retry_failed_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Decide which outbox entries to send again, with exponential backoff, and which to give up as dead letters."""
+    steps = delivery.next_steps(*read_tables(spark, data_dir, "outbox_entries", "delivery_attempts"), settings.delivery)
+    steps, queue = materialize(steps), lookup("decision", {"send": "send", "retry": "send", "dead_letter": "dead"})
+    # Both queues are one table that is replaced as a whole, so no entry is ever in both.
+    queues = OutputFolder(spark, out_dir).table("delivery_queues", ["queue", "priority"])
+    queues.replace(steps.withColumn("queue", queue).filter("queue IS NOT NULL"))
+    return steps.drop("incident_id", "target", "queued_at", "payload")
+
+
+def monitor_alert_queues(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Watch each channel's backlog, failures and dead letters, and raise an internal alert when it is unhealthy."""
+    tables = read_tables(spark, data_dir, "outbox_entries", "delivery_attempts")
+    health, key = materialize(delivery.queue_health(*tables, settings.delivery)), ["channel", "bucket_start"]
+    OutputFolder(spark, out_dir).record_events("alerting.queue.unhealthy", health.filter("alarm"), key, "bucket_start")
+    return health
+
+
 def enrich_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each alert its owning team, the engineer on call, a runbook and the cause confirmed last time."""
     names = "incident_tickets", "service_catalog", "wiki_pages", "operator_feedback"
