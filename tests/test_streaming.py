@@ -1,18 +1,29 @@
 """Streams give their batch result whatever the batch boundaries, across restarts and replayed batches."""
 
 import json
+import zlib
 from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import STATED, as_rows, assert_same_rows, at, deliver, json_rows, run_sql
+from watchloom.functions.times import MINUTE
+from watchloom.models import ensemble
+from watchloom.operators.series import readings
+from watchloom.plans.alerting.jobs import alert_on_detected_incidents
 from watchloom.plans.detection.jobs import detect_and_confirm_anomalies
 from watchloom.plans.ingest.jobs import ingest_stream_to_raw_zone
 from watchloom.plans.lake.jobs import transform_raw_metrics
+from watchloom.plans.learning.jobs import release_forest
 from watchloom.plans.live import jobs
-from watchloom.settings import Settings, StreamSettings
+from watchloom.settings import DetectionSettings, Settings, StreamSettings
+from watchloom.sources.store import OutputFolder
+from watchloom.sources.tables import read_table
+from watchloom.sources.versions import Versions
+from watchloom.streaming.live_alerts import LiveAlerts, over_limit_and_unusual
 
 
 def by_arrival(rows: list[dict], *minutes: float) -> list[list[dict]]:
@@ -79,7 +90,7 @@ def test_sliding_windows_take_in_late_points(resume, fleet, tmp_path):
 def test_live_alerts_keep_history_and_open_incidents_between_batches(resume, fleet, tmp_path):
     alerts = resume(jobs.stream_samples_to_alerts, metric_samples=by_arrival(fleet["metric_samples"], 41, 52, 1491))
     assert_matches_sql(alerts, "stream_samples_to_alerts", tmp_path)
-    assert len(pq.read_table(tmp_path / "out/live/anomalies/final")) == sum(alert["anomalies"] for alert in alerts)
+    assert len(pq.read_table(tmp_path / "out/live/anomalies")) == sum(alert["anomalies"] for alert in alerts)
     late = pq.read_table(tmp_path / "out/live/late_points")["event_id"].to_pylist()
     assert len(late) == len(set(late)) > 0
 
@@ -89,6 +100,83 @@ def test_live_alerts_are_rebuilt_after_a_backfill(resume, fleet, tmp_path):
     assert_matches_sql(alerts, "stream_samples_to_alerts", tmp_path)
 
 
+def cpu(service: str, minute: float, value: float, received: float | None = None) -> dict:
+    times = {"ts": at(minute), "received_at": at(minute if received is None else received)}
+    identity = {"event_id": zlib.crc32(f"{service} {minute}".encode()), "service": service, "metric_name": "cpu"}
+    return identity | times | {"value": value}
+
+
+def calm(service: str, minutes: range) -> list[dict]:
+    return [cpu(service, minute, 30.0 + number % 3) for number, minute in enumerate(minutes)]
+
+
+def test_a_backfill_neither_judges_nor_rewrites_another_service(spark, tmp_path):
+    def judge(points: DataFrame) -> DataFrame:
+        judged.append(points.distinct().groupBy("service").count().collect())
+        return over_limit_and_unusual(points, Settings())
+
+    # The backfilled service reports so rarely that its lookback lies days back.
+    history = calm("sparse", range(-9000, 0, 200)) + calm("other", range(1440, 1500)) + [cpu("other", 1500, 99)]
+    judged, out, files = [], OutputFolder(spark, str(tmp_path)), []
+    for batch_id, points in enumerate([history, [cpu("sparse", 5, 99), *history[-20:-15]]]):
+        samples = read_table(spark, deliver(tmp_path / str(batch_id), metric_samples=points), "metric_samples")
+        batch = readings(samples, "received_at")
+        live = LiveAlerts(out, "live", batch.schema, judge, Settings())
+        live.process(batch, batch_id)
+        files.append({*tmp_path.glob("live/a*/date=2025-01-31/**/*.parquet")})
+    assert judged[1] == [("sparse", 31)] and files[0] == files[1] != set()
+    assert sorted(row["service"] for row in live.alerts().collect()) == ["other", "sparse"]
+
+
+def test_the_live_path_queues_what_the_batch_path_finds(spark, resume, fleet, tmp_path):
+    context = {name: fleet[name] for name in ("context_events", "app_logs", "wiki_pages")}
+    punctual = [row for row in fleet["metric_samples"] if row["ts"] and row["received_at"] <= row["ts"] + 10 * MINUTE]
+    whole = deliver(tmp_path / "whole", metric_samples=punctual, service_catalog=[], **context)
+    model, anomalies = ensemble.fit_and_confirm(read_table(spark, whole, "metric_samples"), Settings())
+    release_forest(model, [], Versions(OutputFolder(spark, str(tmp_path / "out")), "models/point_forest"))
+
+    deliver(tmp_path / "data", **context)
+    first, second, third = by_arrival(fleet["metric_samples"], 43, 1484)
+    queued = resume(jobs.stream_metrics_to_outbox, metric_samples=[first + second[::2], third, second[1::2]])
+    shown = ["service", "started_at", "severity", "cause"]
+    expected = alert_on_detected_incidents(spark, whole).selectExpr(*shown, "explode(channels) AS channel")
+    assert_same_rows([{name: row[name] for name in expected.columns} for row in queued], expected)
+    confirmed = {row["event_id"] for row in anomalies.collect()}
+    announced = [event["detail"]["event_id"] for event in json_rows(tmp_path / "out/events/anomaly.confirmed")]
+    assert {event_id for row in queued for event_id in row["event_ids"]} == confirmed <= set(announced)
+    assert len(announced) == len(set(announced))
+    assert len(pq.read_table(tmp_path / "out/outbox")) == len({row["idempotency_key"] for row in queued}) == len(queued)
+    assert len(json_rows(tmp_path / "out/anomalies-rca")) == expected.select(*shown).distinct().count()
+
+
+def test_later_points_update_or_withdraw_an_entry_but_never_queue_it_again(spark, tmp_path):
+    def queued_after(*points: dict) -> dict[str, tuple]:
+        rules_and_statistics = Settings(detection=DetectionSettings(contamination=0, deviations=2))
+        data_dir = deliver(tmp_path, metric_samples=list(points), context_events=[], app_logs=[], wiki_pages=[runbook])
+        rows = as_rows(jobs.stream_metrics_to_outbox(spark, data_dir, str(tmp_path / "out"), rules_and_statistics))
+        assert len(pq.read_table(tmp_path / "out/outbox")) == len(rows)
+        assert {json.loads(row["payload"])["runbook_url"] for row in rows} == {"wiki/api"}
+        return {(row["started_at"].minute, row["channel"]): row["idempotency_key"] for row in rows}
+
+    runbook = {"page_id": 1, "crawl_date": at().date(), "space": "runbooks", "url": "wiki/api", "labels": ["api"]}
+    apart = queued_after(*calm("api", range(40)), cpu("api", 41, 80), cpu("api", 48, 90))
+    assert apart.keys() == {(41, "jira"), (41, "slack"), (48, "jira"), (48, "slack")}
+    # Stragglers move the start, join the two incidents and make them critical.
+    joined = queued_after(cpu("api", 40, 99, received=49), cpu("api", 45, 95, received=49))
+    assert joined.keys() == {(40, "pagerduty"), (40, "slack")} and joined[40, "slack"] == apart[41, "slack"]
+
+
+def test_every_point_is_counted_or_open_or_set_aside(resume, tmp_path):
+    punctual, fast_clock = calm("api", range(131)), cpu("fast", 300, 1, received=1)
+    late, backfill = cpu("api", 100.5, 1, received=125), cpu("api", 20.5, 1)
+    deliveries = [[fast_clock, *punctual[:10]], punctual[10:75], [*punctual[50:], late, backfill]]
+    closed = resume(jobs.stream_closed_windows, metric_samples=deliveries)
+    assert sorted((row["window_start"], row["points"]) for row in closed) == [(at(0), 60), (at(60), 60)]
+    set_aside = pq.read_table(tmp_path / "out/set_aside")["event_id"].to_pylist()
+    assert sorted(set_aside) == sorted([late["event_id"], backfill["event_id"]])
+    assert len(pq.read_table(tmp_path / "out/state/closed_windows/points")) == len(punctual) + 1
+
+
 def test_live_vote_agrees_with_the_batch_vote(spark, fleet, tmp_path):
     punctual = [row for row in fleet["metric_samples"] if row["ts"] == row["received_at"]]
     for part in by_arrival(punctual, 1482):

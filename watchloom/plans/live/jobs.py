@@ -12,22 +12,23 @@ from watchloom.models import ensemble
 from watchloom.models.forests import IsolationForest
 from watchloom.operators import alerts, diagnosis, rules
 from watchloom.operators.cleaning import APM_MEASURES, complete_samples
-from watchloom.operators.evidence import AROUND_START
+from watchloom.operators.evidence import logs_around
 from watchloom.operators.series import readings
-from watchloom.plans.alerting.jobs import queue_diagnosed
+from watchloom.plans.alerting.jobs import explained_alerts, explained_reports, queue_diagnosed
+from watchloom.plans.diagnosis.jobs import store_reports
 from watchloom.plans.learning.jobs import release_forest
 from watchloom.settings import DEFAULTS, Settings
 from watchloom.sources.outbox import Outbox
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table, read_tables, stream_table
 from watchloom.sources.versions import Versions
-from watchloom.streaming import stateful
 from watchloom.streaming.access import AccessBursts
 from watchloom.streaming.alert_status import AlertStatus
-from watchloom.streaming.live_alerts import LiveAlerts, over_limit_and_unusual
-from watchloom.streaming.runner import append_stream, hour_partition, run_stream
+from watchloom.streaming.failed_calls import match_failed_calls
+from watchloom.streaming.live_alerts import LiveAlerts, Publisher, over_limit_and_unusual
+from watchloom.streaming.runner import hour_partition, run_stream
 from watchloom.streaming.tiers import HotAndColdStore
-from watchloom.streaming.windows import SlidingWindows
+from watchloom.streaming.windows import ClosedHours, SlidingWindows
 
 _ANOMALY_SCHEMA = """
     event_id BIGINT, service STRING, metric_name STRING, ts TIMESTAMP, value DOUBLE, severity STRING,
@@ -59,22 +60,22 @@ def stream_window_aggregates(
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append each series' hourly statistics once the watermark has closed the hour; later points are left out."""
+    """Append each series' hourly statistics once the watermark has closed the hour, and set later points aside."""
     out = OutputFolder(spark, out_dir)
-    samples = stream_table(spark, data_dir, "metric_samples", settings.stream)
-    windows = stateful.closed_windows(samples, HOUR, settings.stream.lateness)
-    return append_stream(windows, out, "closed_windows", settings.stream)
+    points = readings(stream_table(spark, data_dir, "metric_samples", settings.stream), "received_at")
+    hours = ClosedHours(out, points.schema, settings.stream.lateness)
+    run_stream(points, out, "closed_windows", hours.update, settings.stream)
+    return hours.read()
 
 
-def stream_confirmed_anomalies(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Let all three detector families vote on arriving points, with a model fitted once to the history so far."""
-    out = OutputFolder(spark, out_dir)
-    versions = Versions(out, "models/point_forest")
+def _run_live_vote(
+    out: OutputFolder, name: str, data_dir: str, settings: Settings, publish: Publisher | None = None
+) -> LiveAlerts:
+    """Judge the metric stream with the saved model, first fitting one to the punctual points so far if need be."""
+    spark, versions = out.spark, Versions(out, "models/point_forest")
     if (version := versions.current()) is None:
-        fitted, _ = ensemble.fit_and_confirm(read_table(spark, data_dir, "metric_samples"), settings)
-        version = release_forest(fitted, ensemble.FEATURES, versions)
+        history = read_table(spark, data_dir, "metric_samples").filter(~arrived_late(settings.stream.lateness))
+        version = release_forest(ensemble.fit_and_confirm(history, settings)[0], ensemble.FEATURES, versions)
     model, schema = IsolationForest.load(spark, versions.path(version, "model")), StructType.fromDDL(_ANOMALY_SCHEMA)
 
     def judge(points: DataFrame) -> DataFrame:
@@ -82,9 +83,40 @@ def stream_confirmed_anomalies(
         return confirmed.select(*schema.names, "deviation")
 
     arriving = readings(stream_table(spark, data_dir, "metric_samples", settings.stream), "received_at")
-    live = LiveAlerts(out, "live_vote", arriving.schema, judge, settings)
-    run_stream(arriving, out, live.name, live.process, settings.stream)
-    return live.read("anomalies", schema)
+    live = LiveAlerts(out, name, arriving.schema, judge, settings, publish)
+    run_stream(arriving, out, name, live.process, settings.stream)
+    return live
+
+
+def stream_confirmed_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Let all three detector families vote on arriving points, with a model fitted once to the history so far."""
+    live = _run_live_vote(OutputFolder(spark, out_dir), "live_vote", data_dir, settings)
+    return live.anomalies.read(StructType.fromDDL(_ANOMALY_SCHEMA))
+
+
+def stream_metrics_to_outbox(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take arriving points through the vote, incidents and root cause analysis to one outbox entry per channel.
+
+    Later points update an incident's report and entries, or withdraw them. Its idempotency keys stay the same.
+    """
+    out = OutputFolder(spark, out_dir)
+
+    def publish(anomalies: DataFrame, changed: DataFrame, before: DataFrame) -> None:
+        out.record_events("anomaly.confirmed", anomalies.drop("deviation"), ["event_id"], "ts")
+        if not changed.union(before).isEmpty():
+            context_events, logs, wiki = read_tables(spark, data_dir, "context_events", "app_logs", "wiki_pages")
+            diagnosed = diagnosis.find_causes(changed, context_events, logs_around(changed, logs))
+            reports = explained_reports(diagnosed, wiki)
+            store_reports(out, reports, before)
+            Outbox(out).amend(explained_alerts(reports, settings), alerts.route(before, settings.routes))
+
+    found = _run_live_vote(out, "live_outbox", data_dir, settings, publish).alerts()
+    shown = "service", "started_at", "channel", "event_ids", "severity", "cause", "payload", "idempotency_key"
+    return found.join(Outbox(out).read(), "incident_id").select(*shown)
 
 
 def stream_samples_to_alerts(
@@ -98,7 +130,7 @@ def stream_samples_to_alerts(
     relevant = points.filter(has_limit | arrived_late(settings.stream.lateness))
     live = LiveAlerts(out, "live", points.schema, partial(over_limit_and_unusual, settings=settings), settings)
     run_stream(relevant, out, live.name, live.process, settings.stream)
-    return live.alerts()
+    return live.alerts().select("service", "started_at", "ended_at", "anomalies", "metrics", "severity", "channels")
 
 
 def stream_failed_access_bursts(
@@ -145,10 +177,8 @@ def stream_incident_error_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Match live incidents with the failed calls around their start, whichever stream delivers first."""
-    out = OutputFolder(spark, out_dir)
     tickets, logs = (stream_table(spark, data_dir, name, settings.stream) for name in ("incident_tickets", "app_logs"))
-    matches = stateful.match_failed_calls(tickets, logs, settings.stream.retention)
-    return append_stream(matches, out, "incident_errors", settings.stream)
+    return match_failed_calls(tickets, logs, OutputFolder(spark, out_dir), settings.stream)
 
 
 def stream_incidents_to_outbox(
@@ -159,11 +189,7 @@ def stream_incidents_to_outbox(
 
     def diagnose_batch(tickets: DataFrame, _: int) -> None:
         context_events, logs, wiki = read_tables(spark, data_dir, "context_events", "app_logs", "wiki_pages")
-        # Literal bounds reach the scan, so a batch reads only the log files of its own time.
-        first, last = tickets.agg(F.min(AROUND_START.start), F.max(AROUND_START.end)).first()
-        if first is not None:
-            logs = logs.filter(f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-            queue_diagnosed(diagnosis.find_causes(tickets, context_events, logs), wiki, out, settings)
+        queue_diagnosed(diagnosis.find_causes(tickets, context_events, logs_around(tickets, logs)), wiki, out, settings)
 
     arriving = stream_table(spark, data_dir, "incident_tickets", settings.stream).drop("symptoms", "embedding")
     run_stream(arriving, out, "diagnosis", diagnose_batch, settings.stream)

@@ -1,4 +1,4 @@
--- The result when everything arrives in one batch, so that the watermark drops nothing.
+-- The result when points are delivered in the order in which they were received.
 WITH points AS (
     SELECT DISTINCT * FROM metric_samples
     WHERE ts IS NOT NULL AND service IS NOT NULL AND metric_name IS NOT NULL AND isfinite(value)
@@ -6,5 +6,6 @@ WITH points AS (
 SELECT service, metric_name, date_trunc('hour', ts) AS window_start,
        count(*) AS points, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM points
-WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(ts) - INTERVAL 10 MINUTE FROM points)
+WHERE received_at <= ts + INTERVAL 10 MINUTE
+  AND window_start + INTERVAL 1 HOUR <= (SELECT max(received_at) - INTERVAL 10 MINUTE FROM points)
 GROUP BY ALL

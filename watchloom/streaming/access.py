@@ -20,11 +20,9 @@ class AccessBursts:
 
     def __init__(self, out: OutputFolder, threshold: int, window: timedelta, lateness: timedelta) -> None:
         self.threshold, self.window, self.lateness = threshold, window, lateness
-        self.failures, self.late = (
-            ArrivalLog(out, f"access/{name}", "log_id", StructType.fromDDL(_FAILURE), hourly=False)
-            for name in ("failures", "late")
-        )
-        self.hits = out.table("access/bursts", ["date"])
+        self.failures = ArrivalLog(out, "access/failures", "log_id", StructType.fromDDL(_FAILURE))
+        self.late = ArrivalLog(out, "access/late", "log_id", StructType.fromDDL(_FAILURE), hourly=False)
+        self.hits = out.table("access/bursts", ["date", "hour"])
 
     def count(self, batch: DataFrame, batch_id: int) -> None:
         self.late.store(batch.filter(arrived_late(self.lateness)), batch_id)

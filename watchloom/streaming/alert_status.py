@@ -16,15 +16,15 @@ _STATUS = """
 
 
 class AlertStatus:
-    """A status row stays in the partition of the day on which its incident was first seen.
+    """A status row stays in the partition of the hour in which its incident was first seen, which an index tells.
 
-    Operators act on recent incidents, so a batch rewrites only the last few days however long the history grows.
+    Operators act on recent incidents, so a batch reads and rewrites only a few hours however long the history grows.
     """
 
     def __init__(self, out: OutputFolder, schema: StructType) -> None:
         self.out = out
-        self.actions = ArrivalLog(out, "alert_history", "action_id", schema, hourly=False)
-        self.table = out.table("alert_status", ["first_seen"])
+        self.actions = ArrivalLog(out, "alert_history", "action_id", schema)
+        self.table = out.table("alert_status", ["first_hour"], indexed_by=["incident_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.actions.land(batch, batch_id)
@@ -42,7 +42,6 @@ class AlertStatus:
 
     def _merged(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         """The new status of the incidents with fresh actions, except those that this batch has already updated."""
-        stored = self.table.read(StructType.fromDDL(f"{_STATUS}, action_id BIGINT, batch_id BIGINT, first_seen DATE"))
         as_status = fresh.selectExpr(
             "incident_id",
             "state",
@@ -51,7 +50,9 @@ class AlertStatus:
             "IF(state = 'acknowledged', ts, NULL) AS first_acknowledged_at",
             "1L AS actions",
             "action_id",
+            "bigint(date_format(ts, 'yyyyMMddHH')) AS first_hour",
         )
+        stored = self.table.read_for(as_status, StructType([*as_status.schema]).add("batch_id", "long"))
         return (
             union_all([with_key_in(stored, fresh, "incident_id"), as_status])
             .groupBy("incident_id")
@@ -59,7 +60,7 @@ class AlertStatus:
                 F.max(F.struct("updated_at", "action_id", "state", "updated_by")).alias("last"),
                 F.min("first_acknowledged_at").alias("first_acknowledged_at"),
                 F.sum("actions").alias("actions"),
-                F.coalesce(F.min("first_seen"), F.to_date(F.min("updated_at"))).alias("first_seen"),
+                F.min_by("first_hour", F.struct(F.isnull("batch_id"), "first_hour")).alias("first_hour"),
                 F.max("batch_id").alias("applied"),
             )
             .filter(~F.col("applied").eqNullSafe(batch_id))

@@ -1,40 +1,48 @@
 """The live path from metric points through anomalies and incidents to alerts.
 
-Points that take longer than the allowed lateness are set aside, so once the stream has reached some ``received_at``,
-everything before the *clock*, that time less the lateness, is settled. Anomalies before the clock are final, and an
-incident that nothing can join any more is closed. What lies after the clock is judged as well, at once, and shown as
-pending or open until a later batch settles it.
+A batch concerns only the services that it has points of, and each of them only from its oldest new point on. That
+*scope* is judged and grouped again, and whatever differs from the stored anomalies and alerts is amended. Nothing else
+is read or written, so the cost of a batch follows its own size, and an alert that has not changed is never touched.
 
-Between batches only the unsettled points, one lookback per series and the open incidents are kept. Should a backfill
-deliver punctual points from before the clock, the results are rebuilt from the log of all points.
+Points that take longer than the allowed lateness are set aside, so once the stream has reached some ``received_at``,
+no point is due from before the *clock*, that time less the lateness. The points after the clock and one lookback per
+series are handed from batch to batch, and they are all the history that a batch normally needs. Only a service with a
+backfill from before the clock has its history fetched from the log of all points.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchloom.functions.numbers import comparable
-from watchloom.functions.severity import relative_deviation, severity_of
-from watchloom.functions.times import arrived_late, micros
+from watchloom.functions.columns import union_all
+from watchloom.functions.hashing import fingerprint
+from watchloom.functions.severity import relative_deviation
+from watchloom.functions.times import DAY, arrived_late, micros, shifted
 from watchloom.operators import detectors, incidents
 from watchloom.operators.alerts import default_channels
 from watchloom.operators.groups import top_rows
+from watchloom.operators.joins import join_skewed, with_key_in
 from watchloom.operators.series import POINT, SERIES, SERIES_ORDER, series_of, with_history
 from watchloom.session import materialize, side_by_side
 from watchloom.settings import Settings
-from watchloom.sources.store import OutputFolder, Table
-from watchloom.streaming.runner import ArrivalLog, Handover
+from watchloom.sources.store import OutputFolder
+from watchloom.streaming.runner import ArrivalLog, Handover, hour_partition
 
 # Takes points, and returns the anomalous ones with their relative ``deviation``.
 Judge = Callable[[DataFrame], DataFrame]
 
+# Takes a batch's anomalies, its new or changed incidents, and the changed or vanished ones as they were before.
+Publisher = Callable[[DataFrame, DataFrame, DataFrame], None]
+
 _BEGINNING = -(2**62)
 
 _ALERT_SCHEMA = """
-    service STRING, started_at TIMESTAMP, ended_at TIMESTAMP, anomalies BIGINT, metrics ARRAY<STRING>, severity STRING,
-    channels ARRAY<STRING>"""
+    incident_id STRING, service STRING, started_at TIMESTAMP, ended_at TIMESTAMP, anomalies BIGINT,
+    metrics ARRAY<STRING>, event_ids ARRAY<BIGINT>, severity STRING, detected_at TIMESTAMP, summary STRING,
+    channels ARRAY<STRING>, date DATE"""
 
 
 def over_limit_and_unusual(points: DataFrame, settings: Settings) -> DataFrame:
@@ -46,13 +54,38 @@ def over_limit_and_unusual(points: DataFrame, settings: Settings) -> DataFrame:
     return anomalies.select(*POINT, relative_deviation("value", "baseline").alias("deviation"))
 
 
-class LiveAlerts:
-    """Writes ``late_points``, ``anomalies/{final,pending}`` and ``alerts/{final,pending}`` under ``name``."""
+def _with_since(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    return join_skewed(rows, scope, ["service"])
+
+
+def _in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    return _with_since(rows, scope).filter("ts >= since").drop("since")
+
+
+def _day_of(at: int) -> date:
+    return date(1970, 1, 1) + at // micros(DAY) * DAY
 
-    def __init__(self, out: OutputFolder, name: str, schema: StructType, judge: Judge, settings: Settings) -> None:
-        self.out, self.name, self.judge, self.settings = out, name, judge, settings
+
+class LiveAlerts:
+    """Writes ``points``, ``late_points``, ``anomalies`` and ``alerts`` under ``name``.
+
+    There is one alert per incident, under the date on which it ends. Its ``incident_id`` stays the same as it grows.
+    """
+
+    def __init__(
+        self,
+        out: OutputFolder,
+        name: str,
+        schema: StructType,
+        judge: Judge,
+        settings: Settings,
+        publish: Publisher | None = None,
+    ) -> None:
+        self.out, self.name, self.judge, self.settings, self.publish = out, name, judge, settings, publish
         self.log = ArrivalLog(out, f"{name}/points", "event_id", schema)
         self.late = ArrivalLog(out, f"{name}/late_points", "event_id", schema, hourly=False)
+        self.anomalies = out.table(f"{name}/anomalies", ["date", "hour"])
+        self._alerts = out.table(f"{name}/alerts", ["date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lateness, handover = self.settings.stream.lateness, Handover(self.out, self.name, batch_id)
@@ -62,61 +95,86 @@ class LiveAlerts:
         settled = _BEGINNING if settled is None else settled
         clock = settled if reached is None else max(settled, reached - micros(lateness))
 
-        # Points from before the clock are usually redelivered copies; only new ones make a backfill.
-        behind, ahead = punctual.filter(at < settled), punctual.filter(at >= settled)
-        rebuild = oldest is not None and oldest < settled and not self.log.land(behind, batch_id).isEmpty()
-        points = ahead.unionByName(self.log.read() if rebuild else handover.take("points", batch.schema))
-        anomalies = materialize(self.judge(points).filter(F.lit(rebuild) | (at >= settled)))
-        final, pending = anomalies.filter(at < clock), anomalies.filter(at >= clock)
-
-        # Someone is waiting for the open alerts, so they go out before anything else is written.
-        certain = self._spells(final)
-        if not rebuild:
-            certain = certain.unionByName(handover.take("incidents", certain.schema))
-        is_closed = F.unix_micros("ended_at") < clock - micros(self.settings.detection.incident_gap)
-        still_open = self._incidents(certain.unionByName(self._spells(pending))).filter(~is_closed)
-        self._table("alerts/pending").replace(self._as_alerts(still_open))
-
-        def publish_final(result: str, rows: DataFrame) -> None:
-            table = self._table(f"{result}/final", "batch_id")
-            write = table.replace if rebuild else table.replace_partitions
-            write(rows.withColumn("batch_id", F.lit(batch_id)))
+        new = ahead = punctual.filter(at >= settled)
+        recent = points = ahead.unionByName(handover.take("points", batch.schema))
+        if oldest is not None and oldest < settled:
+            # Points from before the clock are usually redelivered copies; only new ones make a backfill.
+            backfill = materialize(self.log.land(punctual.filter(at < settled), batch_id).filter(at < settled))
+            new, recent = ahead.unionByName(backfill), recent.unionByName(backfill)
+            if (oldest := new.agg(F.min(at)).first()[0]) is not None and oldest < settled:
+                points = recent.unionByName(self._logged_history(self._scope_of(backfill), recent, oldest))
 
+        still_needed = self._lookback(recent.filter(at < clock)).unionByName(recent.filter(at >= clock))
         side_by_side(
             self.out.spark,
-            lambda: publish_final("alerts", self._as_alerts(self._incidents(certain).filter(is_closed))),
-            lambda: publish_final("anomalies", final),
-            lambda: self._table("anomalies/pending").replace(pending),
+            lambda: None if oldest is None else self._amend(points, self._scope_of(new), oldest, batch_id),
             lambda: self.log.store(ahead, batch_id),
             lambda: self.late.store(batch.filter(arrived_late(lateness)), batch_id),
-            lambda: handover.leave("incidents", self._incidents(certain).filter(~is_closed)),
-            lambda: handover.leave("points", self._still_needed(points, clock)),
+            lambda: handover.leave("points", still_needed),
             lambda: handover.leave_clock(clock),
         )
 
-    def read(self, result: str, schema: StructType) -> DataFrame:
-        return self._table(f"{result}/final").read(schema).unionByName(self._table(f"{result}/pending").read(schema))
-
     def alerts(self) -> DataFrame:
         """One alert per incident, closed or open."""
-        return self.read("alerts", StructType.fromDDL(_ALERT_SCHEMA))
-
-    def _table(self, name: str, *partition_by: str) -> Table:
-        return self.out.table(f"{self.name}/{name}", partition_by)
-
-    def _still_needed(self, points: DataFrame, clock: int) -> DataFrame:
-        """The unsettled points, and the history by which they will be judged again."""
-        is_settled, newest_first = F.unix_micros("ts") < clock, [F.desc(name) for name in SERIES_ORDER]
-        history = top_rows(points.filter(is_settled).distinct(), SERIES, newest_first, self.settings.detection.lookback)
-        return history.drop("rank").unionByName(points.filter(~is_settled))
-
-    def _spells(self, anomalies: DataFrame) -> DataFrame:
-        return incidents.anomaly_spells(anomalies, self.settings.detection.incident_gap, "deviation")
-
-    def _incidents(self, spells: DataFrame) -> DataFrame:
-        return incidents.merge_spells(spells, self.settings.detection.incident_gap, "deviation")
-
-    def _as_alerts(self, found: DataFrame) -> DataFrame:
-        rated = found.withColumn("severity", severity_of(comparable("deviation"))).drop("deviation")
-        channels = default_channels(self.settings.routes)
-        return rated.withColumns({"channels": channels, "incident_key": incidents.incident_key()})
+        return self._alerts.read(StructType.fromDDL(_ALERT_SCHEMA))
+
+    def _scope_of(self, points: DataFrame) -> DataFrame:
+        return materialize(points.groupBy("service").agg(F.min("ts").alias("since")))
+
+    def _lookback(self, points: DataFrame) -> DataFrame:
+        newest_first = [F.desc(name) for name in SERIES_ORDER]
+        return top_rows(points.distinct(), SERIES, newest_first, self.settings.detection.lookback).drop("rank")
+
+    def _logged_history(self, scope: DataFrame, recent: DataFrame, oldest: int) -> DataFrame:
+        """The logged points in ``scope``, with one lookback before. Old days are searched only for sparse series."""
+        is_near = F.col("date") >= _day_of(oldest) - DAY
+        near = materialize(_with_since(self.log.read_dates(is_near), scope))
+        before = near.filter("ts < since").drop("since")
+        served = before.groupBy(*SERIES).count().filter(F.col("count") >= self.settings.detection.lookback)
+        sparse = materialize(_with_since(recent, scope).select(*SERIES).distinct().join(served, list(SERIES), "anti"))
+        if not sparse.isEmpty():
+            before = before.unionByName(with_key_in(self.log.read_dates(~is_near), sparse, *SERIES))
+        return materialize(self._lookback(before).unionByName(near.filter("ts >= since").drop("since")))
+
+    def _amend(self, points: DataFrame, scope: DataFrame, oldest: int, batch_id: int) -> None:
+        """Bring the stored results in ``scope`` up to date. Alerts are stored last, so a replay finds what is left."""
+        found = materialize(_in_scope(self.judge(with_key_in(points, scope, "service")), scope))
+        changed, before = self._changed_incidents(found, scope, oldest, batch_id)
+        dated = found.withColumns(hour_partition("ts"))
+        stored = _in_scope(self.anomalies.read(dated.schema).filter(F.col("date") >= _day_of(oldest)), scope)
+
+        def amend_alerts() -> None:
+            if self.publish is not None:
+                self.publish(found, changed, before)
+            self._alerts.upsert(changed, ["incident_id"], before)
+
+        side_by_side(self.out.spark, amend_alerts, lambda: self.anomalies.upsert(dated, ["event_id"], stored))
+
+    def _changed_incidents(
+        self, found: DataFrame, scope: DataFrame, oldest: int, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The incidents that the anomalies ``found`` in ``scope`` add, change or remove, as they are and were."""
+        gap = self.settings.detection.incident_gap
+        new_id = F.substring(fingerprint("service", "started_at", F.lit(batch_id)), 1, 24)
+
+        def as_alerts(anomalies: DataFrame, earlier: DataFrame) -> DataFrame:
+            runs = incidents.group_into_incidents(anomalies, gap, "deviation", event_ids="event_id")
+            tickets = incidents.as_tickets(incidents.with_lasting_ids(runs, earlier, ["service"], gap, new_id))
+            routing = {"channels": default_channels(self.settings.routes), "date": F.to_date("ended_at")}
+            return materialize(tickets.withColumns(routing).select(*earlier.columns))
+
+        if not self._alerts.exists():
+            return as_alerts(found, self.alerts()), self.alerts()
+        self._alerts.recover()
+        self.anomalies.recover()
+        recent = _with_since(self.alerts().filter(F.col("date") >= _day_of(oldest - micros(gap))), scope)
+        reopened = materialize(recent.filter(shifted("ended_at", gap) >= F.col("since")))
+        # An incident that began before the scope is put together again from all its anomalies.
+        heads = reopened.groupBy("service", "since").agg(F.min("started_at").alias("began"))
+        first_day = reopened.agg(F.to_date(F.min("started_at"))).first()[0]
+        stored = self.anomalies.read(StructType([*found.schema]).add("date", "date"))
+        heads = join_skewed(stored.filter(F.col("date") >= F.lit(first_day)), heads, ["service"])
+        earlier = reopened.drop("since")
+        current = as_alerts(union_all([found, heads.filter("ts >= began AND ts < since")]), earlier)
+        differing = materialize(current.subtract(earlier).union(earlier.subtract(current)).select("incident_id"))
+        return tuple(rows.join(differing, "incident_id", "left_semi") for rows in (current, earlier))

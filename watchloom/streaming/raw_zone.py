@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchloom.functions.columns import lookup
 from watchloom.functions.times import HOUR_PARTS, calendar_parts
+from watchloom.operators.groups import first_row
+from watchloom.session import materialize
 from watchloom.settings import StreamSettings
 from watchloom.sources import envelopes
-from watchloom.sources.store import OutputFolder
+from watchloom.sources.store import OutputFolder, key_bucket
 from watchloom.streaming.runner import run_stream
 from watchloom.streaming.stateful import drop_redeliveries
 
@@ -22,7 +25,8 @@ class RawZone:
     def consume(self, messages: DataFrame, settings: StreamSettings) -> None:
         """Land each event once, from any stream with the columns of the ``stream_records`` table.
 
-        Copies of an event may differ in their time, so they are found by streaming state and not by partition.
+        Copies of an event may differ in their time, so they are not looked for in the zone. Ids are remembered for good
+        in a table of their own, or in Spark's state store if a retention bounds them.
         """
         filed = envelopes.can_be_filed()
         identity = F.when(filed, F.expr("'event ' || event_id")).otherwise(F.expr("'message ' || sequence_no"))
@@ -34,14 +38,25 @@ class RawZone:
             F.when(filed, envelopes.raw_line()).alias("line"),
             F.when(~filed, F.struct(*messages.columns, "reasons")).alias("dead_letter"),
         )
-        first_copies = drop_redeliveries(checked, "identity", "received_at", settings.retention)
-        run_stream(first_copies, self.out, "ingest", self._land, settings)
+        if settings.retention is None:
+            run_stream(checked, self.out, "ingest", self._land_unseen, settings)
+        else:
+            first_copies = drop_redeliveries(checked, "identity", "received_at", settings.retention)
+            run_stream(first_copies, self.out, "ingest", self._land, settings)
 
     def read(self) -> DataFrame:
         return envelopes.read_raw_zone(self.out.spark, self.table.path)
 
-    def _land(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch back moves it out of the stateful stream's session, which has no adaptive execution.
+    def _land_unseen(self, batch: DataFrame, batch_id: int) -> None:
+        seen, key = self.out.table("state/ingested_ids", ["bucket", "batch_id"]), ["identity"]
+        arrived = materialize(first_row(batch, key, ["received_at", "line"]).withColumn("bucket", key_bucket(*key)))
+        earlier = seen.read_partitions(arrived, StructType.fromDDL("identity STRING, batch_id BIGINT"))
+        known = earlier.filter(F.col("batch_id") < batch_id).join(arrived, key, "left_semi")
+        landed = self._land(arrived.join(known, key, "left_anti"), batch_id)
+        seen.replace_partitions(landed.select(*key, "bucket", F.lit(batch_id).alias("batch_id")))
+
+    def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # Reading the batch back moves it out of a stateful stream's session, which has no adaptive execution.
         batch = self.out.table("state/ingest_batch").replace(batch)
         folders = calendar_parts("timestamp", HOUR_PARTS) | {"batch_id": F.lit(batch_id)}
         lines = batch.filter("line IS NOT NULL").withColumns(folders)
@@ -55,3 +70,4 @@ class RawZone:
             F.max("received_at").alias("received_through"),
         )
         self.out.record_events("ingest.completed", totals, ["batch_id"], "received_through")
+        return batch

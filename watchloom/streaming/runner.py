@@ -30,16 +30,6 @@ def run_stream(
         query.stop()
 
 
-def append_stream(stream: DataFrame, out: OutputFolder, name: str, settings: StreamSettings) -> DataFrame:
-    """Store every row of a stream once in the table ``name``, and return that table."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        out.table(f"{name}/batch_id={batch_id}").replace(batch)
-
-    run_stream(stream, out, name, store, settings)
-    return out.table(name).read(stream.schema)
-
-
 def hour_partition(ts: Column | str) -> dict[str, Column]:
     return {"date": F.to_date(ts), "hour": F.hour(ts)}
 
@@ -60,9 +50,8 @@ class ArrivalLog:
     """
 
     def __init__(self, out: OutputFolder, name: str, key: str, schema: StructType, hourly: bool = True) -> None:
-        self.table, self.key, self.columns = out.table(
-            name, ["date", "hour"] if hourly else ["date"]
-        ), key, schema.names
+        self.table = out.table(name, ["date", "hour"] if hourly else ["date"])
+        self.key, self.columns = key, schema.names
         self.schema = StructType([*schema, *StructType.fromDDL("batch_id BIGINT, date DATE, hour INT")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,6 +72,10 @@ class ArrivalLog:
         stored = self.table.read(self.schema) if hours is None else self.table.read_partitions(hours, self.schema)
         return stored.select(*self.columns)
 
+    def read_dates(self, wanted: Column) -> DataFrame:
+        """The stored rows of the partitions whose ``date`` is ``wanted``."""
+        return self.table.read(self.schema).filter(wanted).select(*self.columns)
+
 
 class Handover:
     """Tables that one batch leaves for the next. Two slots take turns, so a replayed batch finds its input intact."""

@@ -1,63 +1,28 @@
-"""Stream operators whose memory is Spark's state store."""
+"""Stream operators whose memory is Spark's state store, from which a watermark evicts it after a retention."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchloom.functions.severity import is_server_error
-from watchloom.functions.times import interval, seconds_between, shifted
-from watchloom.operators.cleaning import is_placed
-from watchloom.operators.evidence import AROUND_START, starts
-from watchloom.operators.series import SERIES, readings
+from watchloom.functions.times import interval, shifted
+from watchloom.operators.temporal import Band
 
-# The failed calls of one service and time bucket are spread over this many join keys.
-JOIN_SALTS = 8
 
-
-def drop_redeliveries(stream: DataFrame, key: str, time: str, retention: timedelta | None) -> DataFrame:
-    """The first row of each ``key``. Keys are forgotten ``retention`` after their ``time``, or never."""
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield rows.take(pc.index_in(pc.unique(rows[key]), rows[key]))
-
-    # A stream has no partial aggregation, so a storm of copies is thinned before it is shuffled to one task.
-    stream = stream.mapInArrow(first_of_each, stream.schema)
-    if retention is None:
-        return stream.dropDuplicates([key])
+def drop_redeliveries(stream: DataFrame, key: str, time: str, retention: timedelta) -> DataFrame:
+    """The first row of each ``key``. Keys are forgotten ``retention`` after their ``time``."""
     return stream.withWatermark(time, interval(retention)).dropDuplicatesWithinWatermark([key])
 
 
-def closed_windows(metric_samples: DataFrame, length: timedelta, lateness: timedelta) -> DataFrame:
-    """Statistics per series and tumbling window, emitted once when the watermark has passed the window's end."""
-    return (
-        drop_redeliveries(readings(metric_samples), "event_id", "ts", lateness)
-        .groupBy(*SERIES, F.window("ts", interval(length)))
-        .agg(
-            F.count("*").alias("points"),
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .selectExpr(*SERIES, "window.start AS window_start", "points", "mean_value", "min_value", "max_value")
-    )
-
-
-def match_failed_calls(tickets: DataFrame, logs: DataFrame, retention: timedelta | None) -> DataFrame:
-    """Join two streams: each ticket with its service's server errors around its start, whichever arrives first."""
-    band = AROUND_START
-    failures = logs.filter(is_placed() & is_server_error()).selectExpr("log_id", "service", "ts", "status")
-    failures = drop_redeliveries(failures, "log_id", "ts", retention).withColumns(
-        {"_bucket": band.bucket_of("ts"), "_salt": F.pmod(F.hash("log_id"), F.lit(JOIN_SALTS))}
-    )
-    waiting = starts(tickets) if retention is None else starts(tickets).withWatermark("started_at", interval(retention))
-    waiting = band.spread(waiting).withColumn("_salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
-    same_keys = [waiting[key] == failures[key] for key in ("service", "_bucket", "_salt")]
-    in_band = F.col("ts").between(shifted("started_at", -band.before), shifted("started_at", band.after))
-    return waiting.join(failures, [*same_keys, in_band]).select(
-        "incident_id", "log_id", "status", seconds_between("started_at", "ts").alias("offset_seconds")
-    )
+def join_in_band(tickets: DataFrame, lines: DataFrame, band: Band, retention: timedelta, salts: int) -> DataFrame:
+    """Join two streams: each ticket with its service's distinct log lines in its band, whichever arrives first.
+
+    The lines of one service and time bucket are spread over ``salts`` join keys.
+    """
+    placed = {"_bucket": band.bucket_of("ts"), "_salt": F.pmod(F.hash("log_id"), F.lit(salts))}
+    lines = drop_redeliveries(lines, "log_id", "ts", retention).withColumns(placed)
+    waiting = band.spread(tickets.withWatermark(band.at, interval(retention)))
+    waiting = waiting.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same_keys = [waiting[key] == lines[key] for key in ("service", "_bucket", "_salt")]
+    in_band = F.col("ts").between(shifted(band.at, -band.before), shifted(band.at, band.after))
+    return waiting.join(lines, [*same_keys, in_band])

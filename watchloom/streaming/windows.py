@@ -1,4 +1,4 @@
-"""Sliding statistics that stay exact however late a point comes."""
+"""Statistics per window: sliding ones that take in points however late, and hourly ones that are published once."""
 
 from datetime import timedelta
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchloom.functions.times import HOUR, bucket_start, interval
+from watchloom.functions.columns import is_true
+from watchloom.functions.times import HOUR, arrived_late, bucket_start, interval, micros
 from watchloom.operators.series import SERIES
-from watchloom.session import materialize
+from watchloom.session import materialize, side_by_side
 from watchloom.sources.store import OutputFolder
-from watchloom.streaming.runner import ArrivalLog, hour_partition, hours_around
+from watchloom.streaming.runner import ArrivalLog, Handover, hour_partition, hours_around
 
 _WINDOW_SCHEMA = """
     service STRING, metric_name STRING, window_start TIMESTAMP, points BIGINT, mean_value DOUBLE, min_value DOUBLE,
@@ -49,3 +50,48 @@ class SlidingWindows:
 
     def read(self) -> DataFrame:
         return self.table.read(StructType.fromDDL(_WINDOW_SCHEMA))
+
+
+class ClosedHours:
+    """Appends each hour's statistics to ``closed_windows`` once the watermark has passed its end.
+
+    The watermark follows ``received_at``, less the allowed lateness, so no producer's clock can move it. Every point
+    is counted, waits for its hour to close, or lies in ``set_aside``: because it was late, or its hour had closed.
+    """
+
+    def __init__(self, out: OutputFolder, schema: StructType, lateness: timedelta) -> None:
+        self.out, self.lateness = out, lateness
+        self.accepted = ArrivalLog(out, "state/closed_windows/points", "event_id", schema)
+        self.set_aside = ArrivalLog(out, "set_aside", "event_id", schema, hourly=False)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        handover = Handover(self.out, "closed_windows", batch_id)
+        before, reached = handover.take_clock(), batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        marks = [before, None if reached is None else reached - micros(self.lateness)]
+        watermark = max((mark for mark in marks if mark is not None), default=None)
+        was_closed, is_closed = (
+            is_true(F.col("ts") < bucket_start(F.timestamp_micros(F.lit(mark).cast("long")), HOUR))
+            for mark in (before, watermark)
+        )
+        is_late = arrived_late(self.lateness)
+        admitted, behind = batch.filter(~is_late & ~was_closed), batch.filter(~is_late & was_closed)
+        uncounted = behind.join(self.accepted.read(hours_around(behind, "ts")), "event_id", "left_anti")
+        side_by_side(
+            self.out.spark,
+            lambda: self.accepted.store(admitted, batch_id),
+            lambda: self.set_aside.store(batch.filter(is_late).unionByName(uncounted), batch_id),
+        )
+
+        hours = admitted.select(bucket_start("ts", HOUR).alias("ts"))
+        hours = materialize(hours.union(handover.take("open_hours", hours.schema)).distinct())
+        by_window = self.accepted.read(hours_around(hours.filter(is_closed), "ts")).groupBy(
+            *SERIES, bucket_start("ts", HOUR).alias("window_start")
+        )
+        figures = {"points": "count", "mean_value": "avg", "min_value": "min", "max_value": "max"}
+        windows = by_window.agg(*(F.expr(f"{function}(value) AS {name}") for name, function in figures.items()))
+        self.out.table(f"closed_windows/batch_id={batch_id}").replace(windows)
+        handover.leave("open_hours", hours.filter(~is_closed))
+        handover.leave_clock(watermark)
+
+    def read(self) -> DataFrame:
+        return self.out.table("closed_windows").read(StructType.fromDDL(_WINDOW_SCHEMA))
