@@ -58,8 +58,9 @@ def _sampled_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
 def _excerpts(rows: pa.Table, origins: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
     """``(doc_id, text_hash, start, text)`` for ranges of the rows' joined texts, which start at ``origins``."""
     data, offsets = unpack(rows["text"])
-    row, view = np.searchsorted(offsets, begins, "right") - 1, memoryview(data)
-    texts = pa.array([view[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
+    # Bytes, because Arrow never releases the memory views that it is given.
+    row, joined = np.searchsorted(offsets, begins, "right") - 1, data.tobytes()
+    texts = pa.array([joined[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
     starts = pa.array(origins[row] + begins - offsets[row])
     return rows.select(_ROW).take(row).append_column("start", starts).append_column("text", texts)
 
