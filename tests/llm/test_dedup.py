@@ -17,7 +17,8 @@ from watchloom.llm import bwt, exact_dedup, near_dedup, repeats
 from watchloom.llm.weighted_minhash import Sampler
 
 FLOODED = [*odd_rows(), *((100 + at, "flood" if at % 3 == 0 else f"text {at // 2}") for at in range(300))]
-SHARDS = st.lists(st.lists(st.text("ab", max_size=12), min_size=1, max_size=3), min_size=1, max_size=4)
+STRINGS = st.lists(st.sampled_from(["a", "b", "abababab", "aaaaaaaa"]), max_size=6).map("".join)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=3), min_size=1, max_size=4)
 
 
 def edited(text: str, edits: int, seed: int, marks: int = 10**9) -> str:
@@ -57,8 +58,9 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
         assert agreeing == pytest.approx(np.minimum(left, right).sum() / np.maximum(left, right).sum(), abs=0.035)
 
 
-@pytest.mark.parametrize("block_features", [100_000, 1500])
-def test_near_classes_equal_those_of_all_pairs(spark, block_features):
+@pytest.mark.parametrize("session, block_features", [("spark", 100_000), ("crowded", 1500)])
+def test_near_classes_equal_those_of_all_pairs(request, session, block_features):
+    spark = request.getfixturevalue(session)
     # Families that straddle the threshold and share edits, so that many links bypass the centres of their buckets.
     texts = [edited(prose(family, 150), 1 + seed % 5, seed, marks=2) for family in range(3) for seed in range(40)]
     chain = prose(9, 400).split()
@@ -81,7 +83,7 @@ def test_one_odd_row_of_each_near_class_stays(spark):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(SHARDS, st.integers(1, 14))
+@given(SHARDS, st.integers(1, 30))
 def test_merged_transforms_give_sorted_suffixes_and_their_common_prefixes(shards, depth):
     texts = ["".join(f"{string}\0" for string in strings) for strings in shards]
     transforms = [bwt.transform(np.array([ord(char) for char in text], np.uint16)) for text in texts]

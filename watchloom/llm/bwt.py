@@ -15,6 +15,9 @@ from watchloom.llm.arrays import offsets_of, ranges, run_starts, unpack
 _BITS = 21
 _END = 0
 
+# So many symbols of nine bits fit into one 64-bit number.
+_FIRST_DEPTH = 7
+
 
 class Transform(NamedTuple):
     """For the suffixes of a shard in sorted order: the symbol before each, and where it starts."""
@@ -50,6 +53,26 @@ def transform(text: np.ndarray) -> Transform:
     return Transform(text[positions - 1], positions)
 
 
+def _first_interleave(leading: np.ndarray, later: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`merge` for a ``depth`` that fits a number. Each shard is a sorted run, which a stable sort only merges."""
+    keys, symbol = np.zeros(len(leading), np.int64), leading
+    for _ in range(depth):
+        keys, symbol = keys << 9 | symbol, symbol.take(later) * (leading != _END)
+    rows = np.argsort(keys, kind="stable")
+    keys, common = keys.take(rows), np.zeros(len(rows), np.int32)
+    differences = keys[1:] ^ keys[:-1]
+    for shift in range(0, 9 * depth, 9):
+        common[1:] += (differences < 1 << shift) & (keys[1:] & 511 << shift != _END)
+    return rows, common
+
+
+def _sides_of_largest(sizes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """For the parts of consecutive blocks: 0 for the largest of each block, -1 before it and 1 after it."""
+    number = np.arange(len(sizes))
+    largest = np.maximum.reduceat(sizes << 32 | number, np.flatnonzero(is_first)) & 0xFFFFFFFF
+    return np.sign(number - largest.take(np.cumsum(is_first) - 1))
+
+
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms by the first ``depth`` symbols of their suffixes.
 
@@ -58,43 +81,48 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
 
     After pass ``h`` the interleave consists of blocks of suffixes that share ``h`` symbols. Stepping from each row to
     the suffix that starts one symbol earlier, stably by that symbol, gives the order by ``h + 1`` symbols. Only the
-    rows of a block that has just come apart can make another come apart, so a pass visits no others.
+    parts of a block that has just come apart can make another come apart, and one of them need not be visited: its
+    rows are the rest, between those that move to either side. This keeps periodic text as cheap as any other.
     """
-    symbols, firsts = np.concatenate(transforms), offsets_of([len(shard) for shard in transforms])
-    size, counter = len(symbols), np.arange(len(symbols), dtype=np.int32)
-    later = np.concatenate([np.argsort(shard, kind="stable") + first for shard, first in zip(transforms, firsts)])
-    earlier = np.empty(size, np.int64)
-    earlier[later] = counter
-
-    interleave = np.argsort(symbols[later], kind="stable")
-    leading = symbols[later][interleave]
-    is_boundary = run_starts(leading) | (leading == _END)
-    common = np.where(is_boundary, 0, depth).astype(np.int32)
-    # A block is known by its first place in the interleave.
-    rows, blocks = interleave.copy(), np.maximum.accumulate(counter * is_boundary)
-    block_of = np.empty(size, np.int32)
-    block_of[rows] = blocks
-
-    for shared in range(1, depth):
-        before = symbols.take(rows)
-        step = np.argsort(before, kind="stable")[len(rows) - np.count_nonzero(before) :]
-        if not len(step):
+    symbols, origins = np.concatenate(transforms), offsets_of([len(shard) for shard in transforms])
+    later = np.concatenate([np.argsort(shard, kind="stable") + origin for shard, origin in zip(transforms, origins)])
+    earlier, block_of, begin_of, size_of = np.empty((4, len(symbols)), np.int64)
+    earlier[later] = np.arange(len(symbols))
+
+    known = min(depth, _FIRST_DEPTH)
+    rows, common = _first_interleave(symbols.take(later), later, known)
+    heads = np.flatnonzero(common < known)
+    common[common == known] = depth
+    blocks, sizes = len(heads), np.diff(heads, append=len(rows))
+    begin_of[:blocks], size_of[:blocks] = heads, sizes
+    block_of[rows] = part = np.repeat(np.arange(blocks), sizes)
+    sides = _sides_of_largest(sizes, (common[heads] < known - 1) | (heads == 0))
+
+    for shared in range(known, depth):
+        before = symbols.take(rows) * (sides != 0).take(part)
+        if not len(step := np.argsort(before, kind="stable")[len(rows) - np.count_nonzero(before) :]):
             break
-        rows, count = earlier.take(rows.take(step)), counter[: len(step)]
-        old = block_of.take(rows)
-        was_boundary = run_starts(old)
-        is_boundary = was_boundary | run_starts(blocks.take(step))
-        run = np.maximum.accumulate(count * was_boundary)
-        places = old + (count - run)
-        interleave[places] = rows
-        block_of[rows] = blocks = np.maximum.accumulate(places * is_boundary)
-        fresh = np.flatnonzero(is_boundary & ~was_boundary)
-        common[places[fresh]] = shared
-        has_split = np.zeros(len(rows), bool)
-        has_split[run[fresh]] = True
-        active = np.flatnonzero(has_split.take(run))
-        rows, blocks = rows.take(active), blocks.take(active)
-    return interleave, common
+        rows, part = earlier.take(rows.take(step)), part.take(step)
+        block = block_of.take(rows)
+        is_head = run_starts(block) | run_starts(part)
+        heads = np.flatnonzero(is_head)
+        block, sides, part = block.take(heads), sides.take(part.take(heads)), np.cumsum(is_head) - 1
+        sizes, is_first = np.bincount(part), run_starts(block)
+
+        firsts, owner = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        split = block.take(firsts)
+        begins, rests = begin_of.take(split), size_of.take(split) - np.add.reduceat(sizes, firsts)
+        places = (begins - heads.take(firsts)).take(owner) + heads + rests.take(owner) * (sides > 0)
+        begin_of[split], size_of[split] = begins + np.add.reduceat(sizes * (sides < 0), firsts), rests
+        boundaries = np.concatenate([places, begin_of.take(split[rests > 0])])
+        common[boundaries] = np.minimum(common.take(boundaries), shared)
+
+        # The rest keeps the block's number, or where there is none, the largest part.
+        sides = np.where(rests.take(owner) > 0, sides, _sides_of_largest(sizes, is_first))
+        block = np.where(sides == 0, block, blocks + np.cumsum(sides != 0) - 1)
+        blocks += np.count_nonzero(sides)
+        begin_of[block], size_of[block], block_of[rows] = places, sizes, block.take(part)
+    return np.argsort(begin_of.take(block_of), kind="stable"), common
 
 
 def repeated_windows(
