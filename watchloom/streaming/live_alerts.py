@@ -137,44 +137,43 @@ class LiveAlerts:
         return materialize(self._lookback(before).unionByName(near.filter("ts >= since").drop("since")))
 
     def _amend(self, points: DataFrame, scope: DataFrame, oldest: int, batch_id: int) -> None:
-        """Bring the stored results in ``scope`` up to date. Alerts are stored last, so a replay finds what is left."""
-        found = materialize(_in_scope(self.judge(with_key_in(points, scope, "service")), scope))
-        changed, before = self._changed_incidents(found, scope, oldest, batch_id)
+        """Bring the stored results in ``scope`` up to date."""
+        found, reopened = side_by_side(
+            self.out.spark,
+            lambda: materialize(_in_scope(self.judge(with_key_in(points, scope, "service")), scope)),
+            lambda: self._reopened(scope, oldest),
+        )
+        current, earlier = self._regrouped(found, reopened, batch_id), reopened.drop("since")
         dated = found.withColumns(hour_partition("ts"))
         stored = _in_scope(self.anomalies.read(dated.schema).filter(F.col("date") >= _day_of(oldest)), scope)
 
         def amend_alerts() -> None:
+            # Alerts are stored after they are published, so a replay finds the same ones changed or none.
             if self.publish is not None:
-                self.publish(found, changed, before)
-            self._alerts.upsert(changed, ["incident_id"], before)
+                differing = materialize(current.subtract(earlier).union(earlier.subtract(current)))
+                self.publish(found, *(rows.join(differing, "incident_id", "left_semi") for rows in (current, earlier)))
+            self._alerts.upsert(current, ["incident_id"], earlier)
 
         side_by_side(self.out.spark, amend_alerts, lambda: self.anomalies.upsert(dated, ["event_id"], stored))
 
-    def _changed_incidents(
-        self, found: DataFrame, scope: DataFrame, oldest: int, batch_id: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The incidents that the anomalies ``found`` in ``scope`` add, change or remove, as they are and were."""
+    def _reopened(self, scope: DataFrame, oldest: int) -> DataFrame:
+        """The stored incidents that anomalies in ``scope`` could change, each with the ``since`` of its service."""
         gap = self.settings.detection.incident_gap
-        new_id = F.substring(fingerprint("service", "started_at", F.lit(batch_id)), 1, 24)
-
-        def as_alerts(anomalies: DataFrame, earlier: DataFrame) -> DataFrame:
-            runs = incidents.group_into_incidents(anomalies, gap, "deviation", event_ids="event_id")
-            tickets = incidents.as_tickets(incidents.with_lasting_ids(runs, earlier, ["service"], gap, new_id))
-            routing = {"channels": default_channels(self.settings.routes), "date": F.to_date("ended_at")}
-            return materialize(tickets.withColumns(routing).select(*earlier.columns))
-
-        if not self._alerts.exists():
-            return as_alerts(found, self.alerts()), self.alerts()
         self._alerts.recover()
         self.anomalies.recover()
-        recent = _with_since(self.alerts().filter(F.col("date") >= _day_of(oldest - micros(gap))), scope)
-        reopened = materialize(recent.filter(shifted("ended_at", gap) >= F.col("since")))
-        # An incident that began before the scope is put together again from all its anomalies.
-        heads = reopened.groupBy("service", "since").agg(F.min("started_at").alias("began"))
-        first_day = reopened.agg(F.to_date(F.min("started_at"))).first()[0]
-        stored = self.anomalies.read(StructType([*found.schema]).add("date", "date"))
-        heads = join_skewed(stored.filter(F.col("date") >= F.lit(first_day)), heads, ["service"])
-        earlier = reopened.drop("since")
-        current = as_alerts(union_all([found, heads.filter("ts >= began AND ts < since")]), earlier)
-        differing = materialize(current.subtract(earlier).union(earlier.subtract(current)).select("incident_id"))
-        return tuple(rows.join(differing, "incident_id", "left_semi") for rows in (current, earlier))
+        recent = self.alerts().filter(F.col("date") >= _day_of(oldest - micros(gap)))
+        return materialize(_with_since(recent, scope).filter(shifted("ended_at", gap) >= F.col("since")))
+
+    def _regrouped(self, found: DataFrame, reopened: DataFrame, batch_id: int) -> DataFrame:
+        """The alerts that take the place of the ``reopened`` ones, from the anomalies ``found`` and those before."""
+        gap, earlier = self.settings.detection.incident_gap, reopened.drop("since")
+        if (first_day := reopened.agg(F.to_date(F.min("started_at"))).first()[0]) is not None:
+            begun = reopened.groupBy("service", "since").agg(F.min("started_at").alias("began"))
+            stored = self.anomalies.read(StructType([*found.schema]).add("date", "date"))
+            before = join_skewed(stored.filter(F.col("date") >= first_day), begun, ["service"])
+            found = union_all([found, before.filter("ts >= began AND ts < since")])
+        runs = incidents.group_into_incidents(found, gap, "deviation", event_ids="event_id")
+        new_id = F.substring(fingerprint("service", "started_at", F.lit(batch_id)), 1, 24)
+        tickets = incidents.as_tickets(incidents.with_lasting_ids(runs, earlier, ["service"], gap, new_id))
+        routing = {"channels": default_channels(self.settings.routes), "date": F.to_date("ended_at")}
+        return materialize(tickets.withColumns(routing).select(*earlier.columns))
