@@ -26,7 +26,7 @@ from watchloom.llm import bwt
 from watchloom.llm.arrays import mix, offsets_of, ranges, run_starts, unpack
 from watchloom.llm.corpus import Store, let, row_identity, store, temporary_store, text_chunks, whole_text
 from watchloom.llm.shards import Shards, part_count
-from watchloom.operators.joins import join_nulls_equal, join_skewed
+from watchloom.operators.joins import join_nulls_equal, join_skewed, never_broadcast
 
 # The usual amount of text in one merge, and the most that one anchor may bring.
 MERGE_BYTES = 1 << 19
@@ -168,7 +168,7 @@ def _with_spans(docs: DataFrame, carried: list[Column], length: int, merge_bytes
         found = union_all(_repeated_ranges(docs, length, merge_bytes, keep))
         listed = found.groupBy(*_ROW).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges"))
         spans = store(listed.select(*_ROW, let(F.col("ranges"), _joined_up).alias("spans")))
-    joined = join_nulls_equal(docs.select(*row_identity(), *carried), spans, _ROW, "left")
+    joined = join_nulls_equal(docs.select(*row_identity(), *carried), never_broadcast(spans), _ROW, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
