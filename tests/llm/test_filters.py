@@ -120,6 +120,16 @@ PAGES = {
         f"<div>{LONG}</div><div><div class='banner'>Buy</div></div><div>{OTHER}</div><div>{LINKS}</div><div>Bye</div>",
         [LONG, OTHER],
     ),
+    "notices and longer comments without telling names": (
+        f"""<div class=a>{OTHER}</div><div class=b><h1>Head</h1><div class=c><p>A.<p>{LONG}
+        <div><div class=ad>Buy</div></div><p>End.</div></div>
+        <div class=d>{f"<div class=e><b>Al</b><p>{OTHER}</div>" * 2}</div>""",
+        ["Head", "A.", LONG, "End."],
+    ),
+    "a table as layout and breaks as paragraphs": (
+        f"<table><tr><td>{LINKS}About us<td>{LONG}<br> <br/>{OTHER}<br>End.<td>Cheap flights</table>",
+        [LONG, f"{OTHER} End."],
+    ),
     "a short article": (f"<div class='has-sidebar'><aside>{LONG}</aside><main><p>Hi.</main></div>", ["Hi."]),
     "only furniture": (f"<nav>{LINKS}</nav><p hidden>{LONG}<script>{LONG}", []),
     "no markup": ("just\n text", ["just text"]),

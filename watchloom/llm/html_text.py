@@ -2,12 +2,14 @@
 
 Markup is stripped, which leaves a line for every block of text and empty lines where layout and page furniture were.
 Text lengths are summed over a sliding window of lines. The article begins where that sum surges and ends where it
-dives. Pages are independent of each other, so nothing is shuffled.
+dives; if one element holds most of that text, both points are moved to the bounds of that element's text. Pages are
+independent of each other, so nothing is shuffled.
 """
 
+import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ _FURNITURE = frozenset("aside audio button dialog footer form menu nav object se
 
 # Words by which a class, id or role commonly names page furniture.
 _FURNITURE_NAME = re.compile(
-    r"""(?<![a-z])(?<!has.)(?<!with.)(?<!no.)
+    r"""(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)
     (?:ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie
     |dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|reply
     |share|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)s?(?![a-z])""",
@@ -40,6 +42,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+    |(?P<breaks>(?:<br\s*+/?>\s*+){2,}+)
     |<(?P<closing>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
     |<[!?/][^>]*+(?:>|\Z)""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
@@ -48,18 +51,33 @@ _MARKUP = re.compile(
 # A line with at least this share of its text in links is a menu entry, unless it is a paragraph or a heading.
 _MENU_LINK_SHARE = 0.8
 
+# Text counts this many times where the page itself marks it as an article or as its main part.
+_MARKED_WEIGHT = 4
+
+
+class Line(NamedTuple):
+    """A block of text or, by default, an empty line. ``holder`` tells which layout element it lies in."""
+
+    text: str = ""
+    holder: Hashable = None
+    is_marked: bool = False
+    is_headline: bool = False
+
 
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
+    number: int = -1
     tag: str = ""
     block: str = ""
+    holder: Hashable = None
     in_furniture: bool = False
     in_header: bool = False
+    in_main: bool = False
     in_article: bool = False
     in_link: bool = False
 
-    def child(self, tag: str, attribute_text: str) -> "_Element":
+    def child(self, tag: str, attribute_text: str, number: int) -> "_Element":
         attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text.lower())}
         is_main = tag == "main" or attributes.get("role") == "main"
         # The id of a heading merely repeats its words, and the classes of a whole page say nothing about its parts.
@@ -68,26 +86,37 @@ class _Element(NamedTuple):
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         is_furniture = tag in _FURNITURE or is_hidden or bool(_FURNITURE_NAME.search(names))
         return _Element(
+            number,
             tag,
             tag if tag in _BLOCKS or tag in _LAYOUT else self.block,
+            self._holder_of(tag, attributes.get("class"), number),
             is_furniture or (self.in_furniture and not is_main),
             tag == "header" or bool(_HEADER_NAME.search(names)) or (self.in_header and not is_main),
-            self.in_article or is_main or tag == "article",
+            self.in_main or is_main or tag == "article",
+            self.in_article or tag == "article",
             self.in_link or (tag == "a" and "href" in attributes),
         )
 
     @property
     def is_shown(self) -> bool:
         """Of a header, only an article's own headline counts."""
-        return not self.in_furniture and (not self.in_header or (self.in_article and self.block in _HEADINGS))
+        return not self.in_furniture and (not self.in_header or (self.in_main and self.block in _HEADINGS))
+
+    def _holder_of(self, tag: str, classes: str | None, number: int) -> Hashable:
+        """An article holds all that is in it. Elsewhere, sibling sections or elements of one class count as one."""
+        if tag == "article":
+            return number
+        if self.in_article or not (tag in _LAYOUT or tag == "td"):
+            return self.holder
+        return (self.number, tag, classes) if classes or tag == "section" else number
 
 
 class _Stripper:
-    """Collects ``(text, in_article)`` lines from tags and the text between them, however badly they nest."""
+    """Collects lines from tags and the text between them, however badly they nest."""
 
     def __init__(self) -> None:
-        self.lines: list[tuple[str, bool]] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self.lines: list[Line] = []
+        self._open, self._open_tags, self._numbers = [_Element()], Counter(), itertools.count()
         self._parts: list[str] = []
         self._link_chars = 0
 
@@ -105,7 +134,7 @@ class _Stripper:
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(self._open[-1].child(tag, attributes))
+            self._open.append(self._open[-1].child(tag, attributes, next(self._numbers)))
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -119,9 +148,9 @@ class _Stripper:
         here, text = self._open[-1], " ".join("".join(self._parts).split())
         is_prose = here.block == "p" or here.block in _HEADINGS or self._link_chars < _MENU_LINK_SHARE * len(text)
         if text and is_prose:
-            self.lines.append((text, here.in_article))
-        if not here.in_article and (tag in _LAYOUT or (text and not is_prose)):
-            self.lines.append(("", False))
+            self.lines.append(Line(text, here.holder, here.in_main, here.block == "h1"))
+        if tag == "article" or (not here.in_article and (tag in _LAYOUT or (text and not is_prose))):
+            self.lines.append(Line())
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -130,20 +159,20 @@ class _Stripper:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def strip_markup(html: str) -> list[str]:
-    """The page's lines. On a page that marks its article, whatever lies around that is furniture too."""
+def strip_markup(html: str) -> list[Line]:
     stripper, position = _Stripper(), 0
     for markup in _MARKUP.finditer(html):
         stripper.text(html[position : markup.start()])
         position = markup.end()
-        if markup["closing"]:
+        if markup["breaks"]:
+            stripper.end_line("p")
+        elif markup["closing"]:
             stripper.end(markup["tag"].lower())
         elif markup["tag"]:
             stripper.start(markup["tag"].lower(), markup["attributes"])
     stripper.text(html[position:])
     stripper.end_line("body")
-    has_article = any(in_article for _, in_article in stripper.lines)
-    return [text if in_article == has_article else "" for text, in_article in stripper.lines]
+    return stripper.lines
 
 
 def dense_stretches(lengths: np.ndarray, window: int, surge: int) -> Iterator[slice]:
@@ -164,14 +193,36 @@ def dense_stretches(lengths: np.ndarray, window: int, surge: int) -> Iterator[sl
         yield slice(before + 1, after)
 
 
-def main_text(html: str, window: int = 3, surge: int = 120, min_share: float = 0.3) -> str:
-    """The blocks of the longest dense stretch, and of those with ``min_share`` of its text, in page order."""
-    lines = strip_markup(html.removeprefix("\ufeff"))
-    lengths = np.array([len(line) for line in lines])
-    stretches = list(dense_stretches(lengths, window, surge))
-    enough = min_share * max((lengths[stretch].sum() for stretch in stretches), default=0)
-    kept = (line for stretch in stretches if lengths[stretch].sum() >= enough for line in lines[stretch])
-    return "\n\n".join(filter(None, kept))
+def _article_lines(lines: list[Line], window: int, surge: int, min_share: float) -> list[Line]:
+    """The lines of the best stretch: the longest, where a headline and text within a single element count extra."""
+    weights = np.array([len(line.text) * _MARKED_WEIGHT**line.is_marked + surge * line.is_headline for line in lines])
+    if not (stretches := list(dense_stretches(weights, window, surge))):
+        return []
+
+    def main_holder(stretch: slice) -> tuple[Hashable, int]:
+        held = Counter()
+        for line, weight in zip(lines[stretch], weights[stretch]):
+            held[line.holder] += weight
+        return held.most_common(1)[0]
+
+    def merit(stretch: slice) -> int:
+        has_headline = any(line.is_headline for line in lines[stretch])
+        return (weights[stretch].sum() + 2 * main_holder(stretch)[1]) * (1 + has_headline)
+
+    best = max(stretches, key=merit)
+    (holder, held_weight), total = main_holder(best), weights[best].sum()
+    held = [number for number, line in enumerate(lines) if line.text and line.holder == holder]
+    if len(held) > 1 and held_weight >= min_share * total:
+        headlines = [number for number in range(best.start, held[0] + 1) if lines[number].is_headline]
+        return lines[max(headlines, default=held[0]) : held[-1] + 1]
+    # Without such an element, the article may go on in other long stretches.
+    return [line for stretch in stretches if weights[stretch].sum() >= min_share * total for line in lines[stretch]]
+
+
+def main_text(html: str, window: int = 3, surge: int = 120, min_share: float = 0.4) -> str:
+    """The article's blocks in page order, with an empty line between them."""
+    lines = _article_lines(strip_markup(html.removeprefix("\ufeff")), window, surge, min_share)
+    return "\n\n".join(line.text for line in lines if line.text)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> DataFrame:
