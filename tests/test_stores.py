@@ -72,6 +72,17 @@ def test_an_indexed_key_may_move_and_be_withdrawn_and_unchanged_rows_are_left_al
     assert_same_rows(table.read(rows().schema), rows((1, "moved", 9, "a"), (3, "stays", 3, "c"), (4, "new", 3, "c")))
 
 
+def test_a_scope_too_large_to_list_still_spares_other_partitions(spark, tmp_path, monkeypatch):
+    def rows(*days: int):
+        return spark.createDataFrame([(day, day) for day in days], "id INT, day INT")
+
+    monkeypatch.setattr("watchloom.sources.store.MAX_LISTED_FOLDERS", 1)
+    table = OutputFolder(spark, str(tmp_path)).table("t", ["day"])
+    table.replace(rows(1, 2, 3))
+    table.replace_within(rows(1), rows(1, 2).select("day"))
+    assert_same_rows(table.read(rows().schema), rows(1, 3))
+
+
 def test_a_ticket_moved_across_midnight_has_one_report_one_event_and_one_alert(spark, tmp_path):
     nothing = dict.fromkeys(["context_events", "app_logs", "service_catalog", "wiki_pages"], [])
     for minutes in (5, -5):

@@ -30,7 +30,7 @@ def write_transformed(out: OutputFolder, name: str, rows: DataFrame, keys: Seque
         table.append_new(partitioned, keys)
     else:
         partitioned = materialize(partitioned)
-        table.replace_partitions(partitioned, also=table.read_partitions(partitioned, partitioned.schema))
+        table.replace_within(partitioned, partitioned.select("date"))
     describe_in_catalog(out, name, table, partitioned.schema)
     return table.read(partitioned.schema).select(*rows.columns)
 

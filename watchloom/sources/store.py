@@ -117,11 +117,17 @@ class Table:
             places.append(noted.join(entries, list(self.indexed_by), "left_semi").select(*self.partition_by))
         return self.read_partitions(union_all(places), schema)
 
-    def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into, and of those that ``also`` do."""
-        vacated = [] if also is None else self._vacated(also, rows)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into and leave all others alone."""
         mode = "overwrite" if self.exists() else "append"
         self.writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def replace_within(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Make ``rows`` all that is stored under the values in ``scope``, a table of some of the partition columns."""
+        scope = materialize(scope.distinct())
+        stored = join_nulls_equal(self.read_partitions(scope, rows.schema), scope, scope.columns, "left_semi")
+        vacated = self._vacated(stored, rows)
+        self.replace_partitions(rows)
         self._empty(vacated, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
