@@ -73,6 +73,15 @@ def test_near_classes_equal_those_of_all_pairs(request, session, block_features)
     assert len(set(classes[:120])) > 3 and len(set(classes[120:145])) == 1
 
 
+def test_equally_long_fillings_of_one_template_are_compared(spark):
+    # The first pair has a similarity of about 0.7, the second of about 0.9.
+    fillings = [(0, "a", 16), (0, "b", 16), (1, "c", 4), (1, "d", 4)]
+    texts = [" ".join([prose(seed, 100), *(f"{name}{at}" for at in range(size))]) for seed, name, size in fillings]
+    assert brute_force.near_classes(texts) == [0, 1, 2, 2] and brute_force.near_classes(texts, 0.68) == [0, 0, 2, 2]
+    labelled = near_dedup.label_near_copies(table(spark, enumerate(texts)))
+    assert counted(labelled, "doc_id", "class_id") == Counter(enumerate([0, 1, 2, 2]))
+
+
 def test_one_odd_row_of_each_near_class_stays(spark):
     rows = [*odd_rows(), (12, edited(prose(6, 40_000), 30, 0)), (13, "Two words"), (14, "two, words!"), (15, "two")]
     docs = table(spark, rows)

@@ -69,12 +69,13 @@ def _describe(docs: DataFrame, settings: MinHash) -> DataFrame:
         shingles = Shingles.of(shard["text"], settings.shingle_words)
         return shingles.hashes, np.bincount(shingles.codes)
 
-    def as_node(features: np.ndarray, weights: np.ndarray, shared: float, unshared: np.float64) -> dict:
+    def as_node(features: np.ndarray, weights: np.ndarray, shared: float, unshared: float, mark: np.ndarray) -> dict:
         vector = {"features": features.tobytes(), "weights": weights.tobytes(), "total": shared + unshared}
-        digest = hashlib.sha256(vector["features"] + vector["weights"] + unshared.tobytes()).digest()[:16]
+        # The mark is one of the unshared shingles, if there are any. No other text has it, so only equal vectors meet.
+        digest = hashlib.sha256(vector["features"] + vector["weights"] + mark.tobytes()).digest()[:16]
         if unshared:
             # One feature of its own with their total weight wins a sample as often as the unshared shingles would.
-            features, weights = np.append(features, np.frombuffer(digest[:8], np.uint64)), np.append(weights, unshared)
+            features, weights = np.append(features, mark), np.append(weights, unshared)
         buckets = sampler().buckets(features, weights.astype(float))
         return dict(zip(node_schema.names, [digest.hex(), unshared / shared, len(features), buckets, vector]))
 
@@ -86,8 +87,9 @@ def _describe(docs: DataFrame, settings: MinHash) -> DataFrame:
         unshared = np.add.reduceat(weights * ~is_shared, offsets[:-1], dtype=float)
         nodes = [{}] * len(shard)
         for row in np.flatnonzero(unshared <= settings.max_slack * shared):
-            own = offsets[row] + np.flatnonzero(is_shared[offsets[row] : offsets[row + 1]])
-            nodes[row] = as_node(hashes[codes[own]], weights[own], shared[row], unshared[row])
+            entries = np.arange(offsets[row], offsets[row + 1])
+            common, mark = entries[is_shared[entries]], hashes[codes[entries[~is_shared[entries]][:1]]]
+            nodes[row] = as_node(hashes[codes[common]], weights[common], shared[row], unshared[row], mark)
         described = pa.Table.from_pylist(nodes, node_schema)
         return described.append_column("doc_id", shard["doc_id"]).append_column("text_hash", shard["text_hash"])
 
