@@ -44,6 +44,19 @@ def test_junk_goes_and_prose_stays_even_under_a_flood_of_junk(spark):
     assert_columns_pass_through(left, docs)
 
 
+def test_keyword_lists_go_from_the_minimum_number_of_words(spark):
+    # Made-up keyword lists: prose without its common words, the last one with two of them put back.
+    keywords = [word for word in prose(75, 600).split() if len(word.strip(".")) > 3]
+    lists = [keywords[:99], keywords[:100], keywords[:150], [*keywords[:148], "the", "of"]]
+    texts = [*map(" ".join, lists), *(prose(seed, 100) for seed in range(200, 240))]
+    docs = table(spark, [(at, text, "en") for at, text in enumerate(texts)])
+    # Seven words that make up a quarter of the language, about as much as the common words of real prose do.
+    classes = next(known.classes for known in quality.learn_references(table(spark, CLEAN)) if known.lang == "en")
+    reference = quality.Reference("en", classes, "the of and to a in is".split(), [0.25 / 7] * 7 + [0.75])
+    rejected = quality.judge_quality(docs, references=[reference]).filter("NOT kept")
+    assert counted(rejected, "doc_id") == Counter([(1,), (2,), (3,)])
+
+
 def test_a_text_below_the_minimum_length_is_not_held_to_the_reference(spark):
     references, shouted = quality.learn_references(table(spark, CLEAN)), table(spark, [(1, prose(0, 60).upper(), "en")])
     for min_chars, kept in [(len(prose(0, 60)), False), (len(prose(0, 60)) + 1, True)]:

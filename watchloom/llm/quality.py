@@ -4,6 +4,9 @@ Prose in one language has a steady mix of character classes and of common words.
 keyword lists do not. A reference of both histograms is learned per language, and a document is rejected if its
 Jensen-Shannon distance to the reference is too large. Short texts have noisy histograms, so each test has a minimum
 length, and its limit widens by the noise to be expected. Judging shuffles nothing.
+
+Word by word, that noise can exceed the distance of a text without any common word. So the common words are also
+taken together, as one bin with little noise, and the limit for that is a share of what the reference allows at most.
 """
 
 import json
@@ -38,7 +41,10 @@ _REFERENCES_TYPE = "ARRAY<STRUCT<lang: STRING, classes: ARRAY<DOUBLE>, words: AR
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the base rules, of the two divergence tests, and of the references."""
+    """Limits of the base rules, of the divergence tests, and of the references.
+
+    ``max_word_shortfall`` is a share of the divergence that a text without any common word has.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -48,6 +54,7 @@ class QualityRules:
     word_test_min_words: int = 100
     common_words: int = 32
     reference_min_docs: int = 5
+    max_word_shortfall: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -135,6 +142,13 @@ def _word_counts(known: Column, n_words: Column, common: Column) -> Column:
     return let(counts, lambda counts: F.concat(counts, F.array(n_words - _total(counts))))
 
 
+def _shortfall(n_other: Column, n_words: Column, other_share: Column) -> Column:
+    """The distance of a text with too few common words, taken as one bin, and the ``largest`` that it can be."""
+    counts, shares = F.array(n_words - n_other, n_other), F.array(1 - other_share, other_share)
+    distance = F.when(n_other > other_share * n_words, js_distance(counts, n_words, shares))
+    return F.struct(distance.alias("distance"), js_distance(F.lit([0, 1]), F.lit(1), shares).alias("largest"))
+
+
 def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """A reference for every ``lang`` with enough distinct texts of the minimum length, largest language first.
 
@@ -216,12 +230,17 @@ def _measures(references: list[Reference]) -> Column:
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
-        word_counts = _word_counts(known, n_words, reference["words"])
+
+        def word_measures(word_counts: Column) -> Column:
+            n_other, other_share = (F.element_at(bins, -1) for bins in (word_counts, reference["shares"]))
+            distance = js_distance(word_counts, n_words, reference["shares"])
+            return F.struct(distance.alias("distance"), _shortfall(n_other, n_words, other_share).alias("shortfall"))
+
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             reference["lang"].alias("reference"),
             js_distance(classes, n_chars, reference["classes"]).alias("class_distance"),
-            js_distance(word_counts, n_words, reference["shares"]).alias("word_distance"),
+            let(_word_counts(known, n_words, reference["words"]), word_measures).alias("words"),
         )
 
     def from_words(words: Column, marks: Column) -> Column:
@@ -238,7 +257,7 @@ def _measures(references: list[Reference]) -> Column:
 def _judged(docs: DataFrame, carried: Column, rules: QualityRules, references: list[Reference] | None) -> DataFrame:
     references = learn_references(docs, rules) if references is None else references
 
-    def diverges(distance: str, limit: float, size: str, min_size: int, bins: int) -> Column:
+    def diverges(distance: str, limit: Column | float, size: str, min_size: int, bins: int) -> Column:
         # A sample of n from the reference itself has a divergence, the square of the distance, below bins / (2 n).
         noise = F.try_divide(F.lit(bins / 2), F.col(size))
         return is_true((F.col(size) >= min_size) & (F.col(distance) ** 2 > limit**2 + noise))
@@ -247,9 +266,12 @@ def _judged(docs: DataFrame, carried: Column, rules: QualityRules, references: l
     base_failed = (F.col("n_words") < rules.min_words) | is_repetitive
     classes = diverges("class_distance", rules.max_class_distance, "n_chars", rules.class_test_min_chars, len(_CLASSES))
     words = diverges("word_distance", rules.max_word_distance, "n_words", rules.word_test_min_words, rules.common_words)
+    shortfall_limit = rules.max_word_shortfall**0.5 * F.col("words.shortfall.largest")
+    shortfall = diverges("words.shortfall.distance", shortfall_limit, "n_words", rules.word_test_min_words, 2)
     measured = docs.select(carried, evaluated_once(_measures(references)).alias("measures"))
-    verdicts = {"base_failed": base_failed, "kept": ~(base_failed | classes | words)}
-    return measured.select(measured.columns[0], "measures.*").withColumns(verdicts)
+    measured = measured.select(measured.columns[0], "measures.*").withColumn("word_distance", F.col("words.distance"))
+    verdicts = {"base_failed": base_failed, "kept": ~(base_failed | classes | words | shortfall)}
+    return measured.withColumns(verdicts).drop("words")
 
 
 def judge_quality(
@@ -259,7 +281,7 @@ def judge_quality(
 
     Words are runs of anything but ASCII white space. A row is ``base_failed`` if it has too few, as a null text has,
     or too many in three-word windows that occur twice. Otherwise it is kept unless ``class_distance`` or
-    ``word_distance`` to its ``reference`` is too large.
+    ``word_distance`` to its ``reference`` is too large, or it has far too few of the reference's common words.
 
     ``references`` are learned from ``docs`` unless given. A row whose ``lang`` is null, rare or plainly wrong is held
     to the reference that its words suggest, the largest in a tie. Without any reference the distances are null, and
