@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from watchloom.llm import exact_dedup, jobs, near_dedup, quality, repeats
 from watchloom.llm.corpus import store
 
-# About fifty words, the usual length from which a repeat counts as a copied passage.
+# A repeat counts as a copied passage if it has over fifty words, however short, or the bytes that those usually take.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -32,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, drop documents of which nothing is left, and recount ``n_chars``."""
-    cut = repeats.remove_repeats(docs, PASSAGE_BYTES)
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 

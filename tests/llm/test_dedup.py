@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.support import assert_columns_pass_through, assert_no_python, counted, odd_rows, prose, table
 from watchloom.llm import bwt, exact_dedup, near_dedup, repeats
@@ -137,6 +138,16 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     assert_repeats_match(spark, rows, 100, merge_bytes=2000)
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    draw = random.Random(0)
+    over, fifty, split = (" ".join(draw.choices("abcdefgh", k=size)) for size in (51, 50, 52))
+    around = f"{prose(60, 30)} {over} {prose(61, 30)}"
+    cut = [(1, f"1 {over} 2"), (2, f"3\n{over}\t4"), (3, over), (4, f"5{around}6"), (5, f"7{around}8")]
+    whole = [(6, f"1 {fifty} 2"), (7, f"3 {fifty} 4"), (8, split[:52]), (9, split[52:]), (10, split), (11, None)]
+    left = corpus_pipeline.cut_repeated_passages(spark, table(spark, cut + whole).coalesce(1), "unused")
+    assert counted(left, "doc_id", "text") == Counter([(1, "1  2"), (2, "3\n\t4"), (4, "56"), (5, "78"), *whole])
+
+
 def test_cutting_repeats_leaves_whole_characters_and_drops_emptied_rows(spark):
     passage = prose(50, 100)
     # The letters before the passage end in the same byte, and those after it begin with the same byte.

@@ -37,7 +37,8 @@ _SAMPLES_PER_WINDOW = 12
 _CUT_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _ROW = ["doc_id", "text_hash"]
-_SEGMENTS = "doc_id BIGINT, text_hash BIGINT, start BIGINT, text BINARY, anchor BIGINT"
+_EXCERPTS = "doc_id BIGINT, text_hash BIGINT, start BIGINT, text BINARY"
+_SEGMENTS = f"{_EXCERPTS}, anchor BIGINT"
 
 
 def _sampled_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +154,39 @@ def _repeated_ranges(docs: DataFrame, length: int, merge_bytes: int, keep: Store
         yield located.selectExpr(*_ROW, "int(start + begin) AS begin", "int(start + end) AS end")
 
 
+def _short_runs(rows: pa.Table, words: int, length: int) -> pa.Table:
+    """An excerpt for every run of ``words`` words that has fewer than ``length`` bytes."""
+    data, offsets = unpack(rows["text"])
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    is_joined = np.zeros(len(data) + 1, bool)
+    is_joined[1:-1] = in_word[:-1] & in_word[1:]
+    is_joined[offsets] = False
+    ends = np.flatnonzero(in_word & ~is_joined[1:])[words - 1 :] + 1
+    begins = np.flatnonzero(in_word & ~is_joined[:-1])[: len(ends)]
+    short = np.flatnonzero(ends - begins < length)
+    short = short[ends[short] <= offsets[np.searchsorted(offsets, begins[short], "right")]]
+    return _excerpts(rows, np.zeros(len(rows), int), begins[short], ends[short])
+
+
+def _repeated_short_runs(docs: DataFrame, words: int, length: int, keep: Store) -> DataFrame:
+    """``(doc_id, text_hash, begin, end)`` for the repeated runs of ``words`` words that are too short for a window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _CUT_BYTES):
+            yield from _short_runs(pa.table(chunk), words, length).to_batches()
+
+    runs = docs.select(*row_identity(), whole_text().cast("binary").alias("text")).mapInArrow(cut, _EXCERPTS)
+    bounds = ["int(start) AS begin", "int(start + length(text)) AS end"]
+    runs = keep(runs.selectExpr(*_ROW, *bounds, "unhex(sha2(text, 256)) AS digest"))
+    repeated = runs.groupBy("digest").count().filter("count > 1").select("digest")
+    return join_skewed(runs, never_broadcast(repeated), ["digest"], "left_semi").drop("digest")
+
+
+def _unnested(ranges: Column) -> Column:
+    """Sorted ranges with their ends sorted on their own. They cover the same bytes, and none lies inside another."""
+    return F.zip_with(ranges, F.sort_array(ranges["end"]), lambda span, end: span.withField("end", end))
+
+
 def _joined_up(ranges: Column) -> Column:
     """Merge sorted ranges that overlap or touch. None of them lies inside another, so their ends are sorted too."""
     begins = F.filter(ranges, lambda span, at: ~is_true(span["begin"] <= F.get(ranges, at - 1)["end"]))
@@ -160,14 +194,20 @@ def _joined_up(ranges: Column) -> Column:
     return F.zip_with(begins, ends, lambda first, last: first.withField("end", last["end"]))
 
 
-def _with_spans(docs: DataFrame, carried: list[Column], length: int, merge_bytes: int) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, carried: list[Column], length: int, merge_bytes: int, words: int | None = None
+) -> DataFrame:
     """``doc_id``, the ``carried`` columns and the ``spans`` of every row."""
     if not 0 < length <= MAX_LENGTH:
         raise ValueError(f"The length of a repeat must be between 1 and {MAX_LENGTH} bytes")
+    if words is not None and words < 1:
+        raise ValueError("A repeat must have at least one word")
     with temporary_store(docs.sparkSession) as keep:
-        found = union_all(_repeated_ranges(docs, length, merge_bytes, keep))
+        found, ordered = union_all(_repeated_ranges(docs, length, merge_bytes, keep)), F.col("ranges")
+        if words is not None:
+            found, ordered = found.unionByName(_repeated_short_runs(docs, words, length, keep)), _unnested(ordered)
         listed = found.groupBy(*_ROW).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges"))
-        spans = store(listed.select(*_ROW, let(F.col("ranges"), _joined_up).alias("spans")))
+        spans = store(listed.select(*_ROW, let(ordered, _joined_up).alias("spans")))
     joined = join_nulls_equal(docs.select(*row_identity(), *carried), never_broadcast(spans), _ROW, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -203,12 +243,15 @@ def find_repeats(docs: DataFrame, length: int = 400, merge_bytes: int = MERGE_BY
     return rows.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, merge_bytes: int = MERGE_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, merge_bytes: int = MERGE_BYTES, words: int | None = None
+) -> DataFrame:
     """``docs`` with the spans of :func:`find_repeats`, widened to whole characters, cut out of ``text``.
 
+    With ``words``, every repeated run of that many words between ASCII white space is cut too, however few its bytes.
     A row that loses all but white space is dropped. Rows without repeats, null texts among them, stay as they are.
     """
-    rows = _with_spans(docs, [F.struct("*").alias("row")], length, merge_bytes)
+    rows = _with_spans(docs, [F.struct("*").alias("row")], length, merge_bytes, words)
 
     def rest(data: Column) -> Column:
         return let(F.transform("spans", lambda span: _widened(data, span)), lambda spans: _without(data, spans))
