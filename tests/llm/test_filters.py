@@ -57,6 +57,14 @@ def test_keyword_lists_go_from_the_minimum_number_of_words(spark):
     assert counted(rejected, "doc_id") == Counter([(1,), (2,), (3,)])
 
 
+def test_every_text_counts_once_towards_the_references_however_many_have_copies(spark):
+    distinct = [(at, prose(at, 40), "en") for at in range(1300)]
+    copies = [(5000 + at, text, lang) for at, text, lang in distinct[:1200]]
+    nameless = (None, prose(2000, 40), "en")
+    copied = table(spark, [*distinct, *copies, *[distinct[-1], nameless] * 3])
+    assert quality.learn_references(copied) == quality.learn_references(table(spark, [*distinct, nameless]))
+
+
 def test_a_text_below_the_minimum_length_is_not_held_to_the_reference(spark):
     references, shouted = quality.learn_references(table(spark, CLEAN)), table(spark, [(1, prose(0, 60).upper(), "en")])
     for min_chars, kept in [(len(prose(0, 60)), False), (len(prose(0, 60)) + 1, True)]:

@@ -22,8 +22,8 @@ from watchloom.operators.groups import top_rows
 
 MAX_LANGUAGES = 1000
 
-# This many of the most copied texts count only once towards the common words, so no flood becomes the norm.
-_FLOODS = 1000
+# The filter for texts that may have a copy has up to this many rows of 64 bits. Its size never changes a result.
+_FILTER_SLOTS = 1 << 18
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -149,25 +149,34 @@ def _shortfall(n_other: Column, n_words: Column, other_share: Column) -> Column:
     return F.struct(distance.alias("distance"), js_distance(F.lit([0, 1]), F.lit(1), shares).alias("largest"))
 
 
+def _distinct_texts(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """Every ``(lang, text)`` once, given the ``text_hash`` of all that are ``copied``.
+
+    A row whose bit in a filter of those hashes is clear has no copy, so only the other rows are shuffled.
+    """
+    slot, bit = F.pmod(F.shiftright("text_hash", 6), F.lit(_FILTER_SLOTS)), F.expr("shiftleft(1L, int(text_hash & 63))")
+    bits = copied.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    rows = docs.withColumn("slot", slot).join(F.broadcast(bits), "slot", "left")
+    is_suspect = is_true(F.col("bits").bitwiseAND(bit) != 0)
+    suspects = rows.filter(is_suspect).select("lang", "text")
+    return rows.filter(~is_suspect).select("lang", "text").union(suspects.distinct())
+
+
 def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """A reference for every ``lang`` with enough distinct texts of the minimum length, largest language first.
 
     Class shares are medians over distinct texts, which a minority of junk does not move. Common words are the most
-    frequent ones that consist of letters, over all texts.
+    frequent ones that consist of letters, over all distinct texts, so no flood of copies becomes the norm.
     """
     text, lang = whole_text(), F.col("lang").cast("string").alias("lang")
     docs = docs.select(*row_identity(), lang, text.alias("text")).filter("lang IS NOT NULL")
     counts = let(_marks(text), lambda marks: _class_counts(text, marks)).alias("counts")
-    profiles = docs.select("doc_id", "text_hash", "lang", F.length(text).alias("n_chars"), counts)
+    profiles = docs.select("text_hash", "lang", F.length(text).alias("n_chars"), counts)
     # Whole thousandths give the exact medians a state of bounded size.
     medians = (F.median(F.round(1000 * F.col("counts")[at] / F.col("n_chars"))) for at in range(len(_CLASSES) + 3))
 
     with temporary_store(docs.sparkSession) as keep:
-        texts = keep(
-            profiles.groupBy("lang", "text_hash", "n_chars", "counts").agg(
-                F.count("*").alias("copies"), F.max("doc_id").alias("counted_id")
-            )
-        )
+        texts = keep(profiles.groupBy("lang", "text_hash", "n_chars", "counts").agg(F.count("*").alias("copies")))
         languages = (
             texts.filter(F.col("n_chars") >= max(rules.class_test_min_chars, 1))
             .groupBy("lang")
@@ -177,11 +186,9 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> l
         )
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The lang column has more than {MAX_LANGUAGES} frequent values")
-        floods = texts.filter("copies > 1").orderBy(F.desc("copies"), "text_hash", "lang").limit(_FLOODS)
+        in_languages = docs.filter(F.col("lang").isin([row["lang"] for row in languages]))
         frequencies = (
-            docs.filter(F.col("lang").isin([row["lang"] for row in languages]))
-            .join(F.broadcast(floods.select("lang", "text_hash", "counted_id")), ["lang", "text_hash"], "left")
-            .filter("counted_id IS NULL OR doc_id = counted_id")
+            _distinct_texts(in_languages, texts.filter("copies > 1"))
             .select("lang", F.explode_outer(_words(text)).alias("word"))
             .groupBy("lang", "word")
             .agg(F.count("word").alias("uses"))
