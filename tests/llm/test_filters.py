@@ -141,6 +141,15 @@ PAGES = {
         f"<div>{LONG}</div><div><div class='banner'>Buy</div></div><div>{OTHER}</div><div>{LINKS}</div><div>Bye</div>",
         [LONG, OTHER],
     ),
+    "a story that goes on after its largest container": (
+        f"""<div class=part1><h1>Head</h1><p>{LONG}<p>{LONG}</div><div class=part2>{OTHER}</div>
+        <div class=part3><p>End.</div><div>All rights reserved</div>""",
+        ["Head", LONG, LONG, OTHER, "End."],
+    ),
+    "a story that begins before its largest container": (
+        f"<main><div class=part1><p>{OTHER}</div><div class=part2><p>{LONG}<p>{LONG}</div></main><p>{OTHER}",
+        [OTHER, LONG, LONG],
+    ),
     "notices and longer comments without telling names": (
         f"""<div class=a>{OTHER}</div><div class=b><h1>Head</h1><div class=c><p>A.<p>{LONG}
         <div><div class=ad>Buy</div></div><p>End.</div></div>

@@ -2,8 +2,9 @@
 
 Markup is stripped, which leaves a line for every block of text and empty lines where layout and page furniture were.
 Text lengths are summed over a sliding window of lines. The article begins where that sum surges and ends where it
-dives; if one element holds most of that text, both points are moved to the bounds of that element's text. Pages are
-independent of each other, so nothing is shuffled.
+dives. An element that holds much of that text extends it to its own bounds. Left out at the ends are then only what
+precedes the headline, what the page itself places outside its article or main part, and loose labels too short to
+surge. Pages are independent of each other, so nothing is shuffled.
 """
 
 import itertools
@@ -56,12 +57,17 @@ _MARKED_WEIGHT = 4
 
 
 class Line(NamedTuple):
-    """A block of text or, by default, an empty line. ``holder`` tells which layout element it lies in."""
+    """A block of text or, by default, an empty line.
+
+    ``holder`` tells which layout element it lies in. Text is loose if no paragraph, heading or list is around it.
+    """
 
     text: str = ""
     holder: Hashable = None
     is_marked: bool = False
     is_headline: bool = False
+    in_article: bool = False
+    is_loose: bool = False
 
 
 class _Element(NamedTuple):
@@ -148,7 +154,8 @@ class _Stripper:
         here, text = self._open[-1], " ".join("".join(self._parts).split())
         is_prose = here.block == "p" or here.block in _HEADINGS or self._link_chars < _MENU_LINK_SHARE * len(text)
         if text and is_prose:
-            self.lines.append(Line(text, here.holder, here.in_main, here.block == "h1"))
+            is_loose = here.block not in _BLOCKS or here.block == "td"
+            self.lines.append(Line(text, here.holder, here.in_main, here.block == "h1", here.in_article, is_loose))
         if tag == "article" or (not here.in_article and (tag in _LAYOUT or (text and not is_prose))):
             self.lines.append(Line())
         self._parts, self._link_chars = [], 0
@@ -193,6 +200,20 @@ def dense_stretches(lengths: np.ndarray, window: int, surge: int) -> Iterator[sl
         yield slice(before + 1, after)
 
 
+def _continuations(lines: list[Line], stretch: slice, held: Line, surge: int) -> list[int]:
+    """The numbers of the lines in ``stretch`` that carry on the story of ``held``. An article element is complete."""
+    if held.in_article:
+        return []
+    lengths = Counter()
+    for line in lines[stretch]:
+        lengths[line.holder] += len(line.text)
+    return [
+        number
+        for number, line in enumerate(lines[stretch], stretch.start)
+        if line.text and line.is_marked >= held.is_marked and (not line.is_loose or lengths[line.holder] >= surge)
+    ]
+
+
 def _article_lines(lines: list[Line], window: int, surge: int, min_share: float) -> list[Line]:
     """The lines of the best stretch: the longest, where a headline and text within a single element count extra."""
     weights = np.array([len(line.text) * _MARKED_WEIGHT**line.is_marked + surge * line.is_headline for line in lines])
@@ -214,7 +235,9 @@ def _article_lines(lines: list[Line], window: int, surge: int, min_share: float)
     held = [number for number, line in enumerate(lines) if line.text and line.holder == holder]
     if len(held) > 1 and held_weight >= min_share * total:
         headlines = [number for number in range(best.start, held[0] + 1) if lines[number].is_headline]
-        return lines[max(headlines, default=held[0]) : held[-1] + 1]
+        dive = next(number for number in itertools.count(best.stop) if not weights[number : number + window].any())
+        story = held + _continuations(lines, slice(best.start, dive), lines[held[0]], surge)
+        return lines[max(headlines, default=min(story)) : max(story) + 1]
     # Without such an element, the article may go on in other long stretches.
     return [line for stretch in stretches if weights[stretch].sum() >= min_share * total for line in lines[stretch]]
 
