@@ -209,6 +209,19 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """``distinct`` without its hash tables: sorting by ``keys``, ``order`` and the rest puts copies side by side."""
+    alike = Window.partitionBy(*keys).orderBy(*order, *rows.columns)
+    is_first = F.row_number().over(alike) == F.rank().over(alike)
+    unsigned_zeros = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumn("_first", is_first).filter("_first").drop("_first").withColumns(unsigned_zeros)
+
+
+def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row once, in sorted ranges of ``keys``, which few rows should share."""
+    return _without_copies(rows.repartitionByRange(*keys), keys)
+
+
 def map_whole_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:

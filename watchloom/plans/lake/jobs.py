@@ -72,12 +72,12 @@ def load_new_metric_files(
 ) -> DataFrame:
     """Merge the JSON Lines files of readings that no earlier run loaded, and summarise all stored points by day."""
     out = OutputFolder(spark, out_dir)
-    table = out.table("transformed/metric_points", ["point_date"])
+    table = out.table("transformed/metric_points", ["point_date"], distinct_along="event_id")
     files = file_stream(spark, settings.stream).json(landing_dir, SCHEMAS["metric_samples"], recursiveFileLookup=True)
     arriving = series.readings(files, "unit", "received_at").withColumn("point_date", F.to_date("ts"))
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.append_new(batch.distinct(), ["event_id"])
+        table.append_new(batch, ["event_id"])
 
     run_stream(arriving, out, "metric_load", merge, settings.stream)
     return (

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from watchloom.functions.columns import column, union_all
 from watchloom.functions.hashing import JSON_OPTIONS, fingerprint
-from watchloom.operators.joins import join_nulls_equal
+from watchloom.operators.groups import distinct_in_ranges
+from watchloom.operators.joins import broadcast_if_few, join_nulls_equal
 from watchloom.session import configure, materialize, scratch_dir
 
 # Beyond this many wanted partitions, a table is simply read whole.
@@ -57,6 +58,9 @@ class Table:
 
     A key is normally looked for only in the partition that its row falls into. ``indexed_by`` names keys for which
     that can change, as when a ticket's time is corrected. An index then notes every partition that a key was put in.
+
+    With ``distinct_along``, a write stores rows that are equal in every column once. It names an id, by whose ranges a
+    large partition is shared out, so that a single shuffle both brings copies together and groups rows into files.
     """
 
     spark: SparkSession
@@ -64,6 +68,7 @@ class Table:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     indexed_by: Sequence[str] = ()
+    distinct_along: str | None = None
 
     def exists(self) -> bool:
         return bool(matching_paths(self.spark, self.path))
@@ -93,7 +98,9 @@ class Table:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives a small partition one file and spreads a large one over many tasks."""
-        if self.partition_by:
+        if self.distinct_along:
+            rows = distinct_in_ranges(rows, [*self.partition_by, self.distinct_along])
+        elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         options = {
             # With the default number, a write would also commit the finished tasks of a killed run before it.
@@ -143,6 +150,8 @@ class Table:
         if not is_first:
             # Going through the semi join lets Spark scan the stored keys without shuffling them when ``rows`` are few.
             known = self.read_for(rows, rows.schema).join(rows, list(keys), "left_semi")
+            if self.distinct_along:
+                known = broadcast_if_few(known.select(*keys))
             rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
         self.append(rows)
 
@@ -234,9 +243,14 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def table(
-        self, name: str, partition_by: Sequence[str] = (), format: str = "parquet", indexed_by: Sequence[str] = ()
+        self,
+        name: str,
+        partition_by: Sequence[str] = (),
+        format: str = "parquet",
+        indexed_by: Sequence[str] = (),
+        distinct_along: str | None = None,
     ) -> Table:
-        return Table(self.spark, self.path(name), partition_by, format, indexed_by)
+        return Table(self.spark, self.path(name), partition_by, format, indexed_by, distinct_along)
 
     def one_row(self, **values: Any) -> DataFrame:
         """A table of one row of literals, for events and manifests."""
