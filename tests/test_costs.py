@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import at
+from watchloom.operators import groups
 from watchloom.plans.lake import jobs as lake
+from watchloom.session import MAX_GROUP_ROWS, configure, materialize
 
 
 def point(event_id: int, minutes: float, **more: object) -> dict:
@@ -47,3 +49,19 @@ def test_a_delivery_of_readings_is_shuffled_once(spark, tmp_path, written_by):
         stored = lake.load_new_metric_files(spark, str(landing), str(tmp_path / "out"))
         assert [row["points"] for row in stored.collect()] == [max(event_ids)]
         assert_copies_go_after_the_only_shuffle(written_by("metric_points"))
+
+
+def test_a_busy_key_is_cut_into_no_more_ranges_than_it_fills(spark, monkeypatch):
+    session, ranges = configure(spark.newSession()), []
+    session.conf.set(MAX_GROUP_ROWS, 400)
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+
+    def noting(rows: DataFrame) -> DataFrame:
+        ranges.extend(re.findall(r"rangepartitioning\(.*, (\d+)\)", plan_of(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr(groups, "materialize", noting)
+    rows = session.range(1000).selectExpr("id", "id div 1000 AS key")
+    numbered = groups.Groups.of(rows, ["key"]).numbered(["id"], "place").rows()
+    assert sorted(numbered.select("id", "place").collect()) == [(n, n + 1) for n in range(1000)]
+    assert ranges == ["10"]

@@ -6,6 +6,7 @@ windows, while oversize ones are cut into ranges that are processed side by side
 Which way a key goes never changes a result.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -44,12 +45,16 @@ class Total(NamedTuple):
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``keys``, with the groups too large for one task held apart (None if there are none)."""
+    """Rows grouped by ``keys``, with the groups too large for one task held apart (None if there are none).
+
+    ``oversize_rows`` is an estimate of how many rows those have, if one was made.
+    """
 
     keys: Sequence[str]
     ordinary: DataFrame
     oversize: DataFrame | None
     few_oversize: bool
+    oversize_rows: float | None = None
 
     @classmethod
     def of(
@@ -64,14 +69,14 @@ class Groups:
         # A hash treats null as a key like any other, and a collision merely splits a group that need not be split.
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         sample = (rows if counted is None else counted).sample(share, seed=0)
-        hot = sample.groupBy(F.expr(f"{key_hash} AS _hash")).count().filter(f"count > {limit * share}").select("_hash")
-        listed = [f"{row[0]}L" for row in hot.take(MAX_LISTED_KEYS + 1)]
+        hot = sample.groupBy(F.expr(f"{key_hash} AS _hash")).count().filter(f"count > {limit * share}")
+        listed = {f"{hashed}L": seen for hashed, seen in hot.take(MAX_LISTED_KEYS + 1)}
         if not listed:
             return cls(keys, rows, None, True)
         if len(listed) <= MAX_LISTED_KEYS:
             is_hot = F.expr(f"{key_hash} IN ({', '.join(listed)})")
-            return cls(keys, rows.filter(~is_hot), rows.filter(is_hot), True)
-        hot, matches = materialize(hot), F.expr(f"{key_hash} = _hash")
+            return cls(keys, rows.filter(~is_hot), rows.filter(is_hot), True, sum(listed.values()) / share)
+        hot, matches = materialize(hot.select("_hash")), F.expr(f"{key_hash} = _hash")
         return cls(keys, rows.join(hot, matches, "left_anti"), rows.join(hot, matches, "left_semi"), False)
 
     def rows(self) -> DataFrame:
@@ -92,7 +97,7 @@ class Groups:
         """Add each total over the group's rows up to and including the current one."""
         return self.map(
             lambda rows: _running_in_window(rows, self.keys, order, totals),
-            lambda rows: _running_in_ranges(rows, self.keys, order, totals),
+            lambda rows: _running_in_ranges(rows, self.keys, order, totals, self.oversize_rows),
         )
 
     def numbered(self, order: Order, name: str) -> Self:
@@ -104,7 +109,7 @@ class Groups:
         in_block = Window.partitionBy(*self.keys, "_block").orderBy("_place")
         return self.map(
             lambda rows: step(rows, Window.partitionBy(*self.keys).orderBy(*order)),
-            lambda rows: in_blocks(rows, self.keys, order, reach, lambda blocks: step(blocks, in_block)),
+            lambda rows: in_blocks(rows, self.keys, order, reach, lambda cut: step(cut, in_block), self.oversize_rows),
         )
 
     def with_quantiles(self, value: str, **shares: float) -> Self:
@@ -142,7 +147,8 @@ class Groups:
         """Exact quantiles per group from the running count of its distinct values."""
         known = rows.filter(F.col(value).isNotNull())
         counts = materialize(known.groupBy(*self.keys, value).agg(F.count("*").alias("_copies")))
-        ranked = _running_in_ranges(counts, self.keys, [value], {"_through": Total("sum", "_copies")})
+        through = {"_through": Total("sum", "_copies")}
+        ranked = _running_in_ranges(counts, self.keys, [value], through, self.oversize_rows)
         sizes = counts.groupBy(*self.keys).agg(F.sum("_copies").alias("_size"))
 
         def quantile(share: float) -> Column:
@@ -160,9 +166,20 @@ def _running_in_window(rows: DataFrame, keys: Sequence[str], order: Order, total
     return rows.withColumns({name: total.of(total.value).over(so_far) for name, total in totals.items()})
 
 
-def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, totals: dict[str, Total]) -> DataFrame:
-    """A parallel prefix scan: totals within each range, merged with the totals of the ranges before it."""
+def _block_rows(rows: DataFrame) -> int:
+    return max(max_group_rows(rows.sparkSession) // 4, 1)
+
+
+def _running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: dict[str, Total], expected_rows: float | None
+) -> DataFrame:
+    """A parallel prefix scan: totals within each range, merged with the totals of the ranges before it.
+
+    Spark collects some hundred sample keys for each range, so there are no more ranges than ``expected_rows`` fill.
+    """
     range_count = 4 * shuffle_partitions(rows.sparkSession)
+    if expected_rows:
+        range_count = min(range_count, math.ceil(expected_rows / _block_rows(rows)))
     # Range bounds come from a sample, so the numbering is stored before two branches rely on it.
     ranged = rows.repartitionByRange(range_count, *keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged).withColumn("_group", F.struct(*keys))
@@ -183,14 +200,19 @@ def _running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, total
 
 
 def in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Order, reach: int, step: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    reach: int,
+    step: Callable[[DataFrame], DataFrame],
+    expected_rows: float | None = None,
 ) -> DataFrame:
     """Apply ``step`` to groups cut into blocks, each preceded by a copy of the ``reach`` rows before it.
 
     ``step`` sees each row's ``_block`` and its ``_place`` in the group. What it returns for the copies is dropped.
     """
-    size = max(reach, max_group_rows(rows.sparkSession) // 4, 1)
-    placed = _running_in_ranges(rows, keys, order, {"_place": Total("sum", F.lit(1))})
+    size = max(reach, _block_rows(rows))
+    placed = _running_in_ranges(rows, keys, order, {"_place": Total("sum", F.lit(1))}, expected_rows)
     own, later = f"(_place - 1) div {size}", f"(_place - 1 + {reach}) div {size}"
     blocks = placed.selectExpr("*", f"explode(sequence({own}, {later})) AS _block")
     return step(blocks).filter(f"_block = {own}").drop("_place", "_block")
