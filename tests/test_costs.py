@@ -8,9 +8,10 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import at
+from tests.support import at, deliver
 from watchloom.operators import groups
 from watchloom.plans.lake import jobs as lake
+from watchloom.plans.live import jobs as live
 from watchloom.session import MAX_GROUP_ROWS, configure, materialize
 
 
@@ -65,3 +66,9 @@ def test_a_busy_key_is_cut_into_no_more_ranges_than_it_fills(spark, monkeypatch)
     numbered = groups.Groups.of(rows, ["key"]).numbered(["id"], "place").rows()
     assert sorted(numbered.select("id", "place").collect()) == [(n, n + 1) for n in range(1000)]
     assert ranges == ["10"]
+
+
+def test_no_task_holds_its_whole_input_to_close_an_hour(spark, tmp_path, written_by):
+    data_dir = deliver(tmp_path, metric_samples=[point(1, 1), point(1, 1), point(2, 2), point(3, 200)])
+    assert [row["points"] for row in live.stream_closed_windows(spark, data_dir).collect()] == [2]
+    assert_copies_go_after_the_only_shuffle(written_by("closed_windows/points"))

@@ -50,13 +50,13 @@ class ArrivalLog:
     """
 
     def __init__(self, out: OutputFolder, name: str, key: str, schema: StructType, hourly: bool = True) -> None:
-        self.table = out.table(name, ["date", "hour"] if hourly else ["date"])
+        self.table = out.table(name, ["date", "hour"] if hourly else ["date"], distinct_along=key)
         self.key, self.columns = key, schema.names
         self.schema = StructType([*schema, *StructType.fromDDL("batch_id BIGINT, date DATE, hour INT")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stamps = {"batch_id": F.lit(batch_id).cast("long"), **hour_partition("ts")}
-        self.table.append_new(batch.distinct().withColumns(stamps), [self.key])
+        self.table.append_new(batch.withColumns(stamps), [self.key])
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows not seen before and return them. A replay of the batch returns the same rows."""
