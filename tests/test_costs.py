@@ -5,6 +5,7 @@ import json
 import re
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -72,3 +73,12 @@ def test_no_task_holds_its_whole_input_to_close_an_hour(spark, tmp_path, written
     data_dir = deliver(tmp_path, metric_samples=[point(1, 1), point(1, 1), point(2, 2), point(3, 200)])
     assert [row["points"] for row in live.stream_closed_windows(spark, data_dir).collect()] == [2]
     assert_copies_go_after_the_only_shuffle(written_by("closed_windows/points"))
+
+
+def test_the_points_of_sliding_windows_are_shuffled_once_and_stored_compactly(spark, tmp_path, written_by):
+    data_dir = deliver(tmp_path, metric_samples=[point(1, 1), point(1, 1), point(2, 2)])
+    windows = live.stream_window_aggregates(spark, data_dir, str(tmp_path / "out"))
+    assert [row["points"] for row in windows.collect()] == [2] * 4
+    assert_copies_go_after_the_only_shuffle(written_by("window_points"))
+    files = (tmp_path / "out/window_points").rglob("part-*.parquet")
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}

@@ -61,6 +61,7 @@ class Table:
 
     With ``distinct_along``, a write stores rows that are equal in every column once. It names an id, by whose ranges a
     large partition is shared out, so that a single shuffle both brings copies together and groups rows into files.
+    Such tables hold whole streams, so their Parquet files are compressed with Zstandard.
     """
 
     spark: SparkSession
@@ -107,6 +108,7 @@ class Table:
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
             **(JSON_OPTIONS if self.format == "json" else {}),
+            **({"compression": "zstd"} if self.format == "parquet" and self.distinct_along else {}),
         }
         return rows.write.format(self.format).options(**options).partitionBy(*self.partition_by)
 
