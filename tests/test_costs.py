@@ -82,3 +82,12 @@ def test_the_points_of_sliding_windows_are_shuffled_once_and_stored_compactly(sp
     assert_copies_go_after_the_only_shuffle(written_by("window_points"))
     files = (tmp_path / "out/window_points").rglob("part-*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+def test_each_zone_of_the_lake_is_shuffled_once_and_loses_only_exact_copies(spark, tmp_path, written_by):
+    rows = [point(n, 1, log_id=n, sample_id=n) for n in (1, 1, None, None)] + [point(1, 2, log_id=1, sample_id=1)]
+    data_dir = deliver(tmp_path, metric_samples=rows, app_logs=rows, apm_samples=rows)
+    counts = lake.catalog_and_query_lake(spark, data_dir).select("metric_rows", "log_rows", "apm_rows")
+    assert counts.collect() == [(3, 3, 3)]
+    for zone in lake.ZONE_TABLES:
+        assert_copies_go_after_the_only_shuffle(written_by(f"lake/{zone}"))

@@ -20,6 +20,7 @@ from watchloom.sources.tables import SCHEMAS, file_stream, read_table, read_tabl
 from watchloom.streaming.runner import run_stream
 
 ZONE_TABLES = {"metrics": "metric_samples", "logs": "app_logs", "apm": "apm_samples"}
+ZONE_IDS = {"metrics": "event_id", "logs": "log_id", "apm": "sample_id"}
 
 DAILY_ACTIVITY = """
     SELECT day, service,
@@ -126,8 +127,9 @@ def catalog_and_query_lake(
     lake = Lake(out)
 
     def load(zone: str) -> str:
-        rows = read_table(spark, data_dir, ZONE_TABLES[zone]).filter(cleaning.is_placed()).distinct()
-        dated, table = rows.withColumn("day", F.to_date("ts")), out.table(f"lake/{zone}", ["day"])
+        rows = read_table(spark, data_dir, ZONE_TABLES[zone]).filter(cleaning.is_placed())
+        dated = rows.withColumn("day", F.to_date("ts"))
+        table = out.table(f"lake/{zone}", ["day"], distinct_along=ZONE_IDS[zone])
         table.replace_partitions(dated)
         return lake.register(zone, table, dated.schema)
 
