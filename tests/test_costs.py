@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import at, deliver
-from watchloom.operators import groups
+from watchloom.operators import groups, series
 from watchloom.plans.lake import jobs as lake
 from watchloom.plans.live import jobs as live
 from watchloom.session import MAX_GROUP_ROWS, configure, materialize
+from watchloom.sources.tables import read_table
 
 
 def point(event_id: int, minutes: float, **more: object) -> dict:
@@ -91,3 +92,27 @@ def test_each_zone_of_the_lake_is_shuffled_once_and_loses_only_exact_copies(spar
     assert counts.collect() == [(3, 3, 3)]
     for zone in lake.ZONE_TABLES:
         assert_copies_go_after_the_only_shuffle(written_by(f"lake/{zone}"))
+
+
+def test_series_lose_their_copies_in_the_sort_that_their_history_needs(spark, tmp_path):
+    rows = [point(1, 1, value=-0.0), point(1, 1, value=0.0), point(2, 2), point(2, 2, value=2.0), point(2, 2)]
+    samples = read_table(spark, deliver(tmp_path, metric_samples=rows), "metric_samples")
+    found = series.with_history(series.series_of(samples), 30)
+    assert plan_of(found).count("Sort [") == 1 and "Aggregate" not in plan_of(found)
+    assert sorted(str(row["value"]) for row in found.collect()) == ["0.0", "1.0", "2.0"]
+
+
+@pytest.mark.parametrize("slots", [1, 1000])
+def test_series_tails_are_exact_for_dense_sparse_and_redelivered_series(spark, tmp_path, monkeypatch, slots):
+    monkeypatch.setattr(series, "_SERIES_SLOTS", slots)
+    times = {"dense": range(183), "sparse": range(0, 9000, 700), "short": [0, 500], "burst": [0, *[90] * 9]}
+    rows = [point(n, minutes, service=name) for name in times for n, minutes in enumerate(times[name])]
+    points = read_table(spark, deliver(tmp_path, metric_samples=rows * 3), "metric_samples")
+    expected = [(name, n) for name in times for n in range(len(times[name]))[-5:]]
+    assert sorted(series.series_tails(points, 5).select("service", "event_id").collect()) == sorted(expected)
+
+
+def test_no_task_holds_its_whole_input_to_hand_history_over(spark, tmp_path, written_by):
+    live.stream_samples_to_alerts(spark, deliver(tmp_path, metric_samples=[point(n, n) for n in range(200)]))
+    assert not re.search(r"Exchange.*\n.*HashAggregate\(keys=\[[^]]*event_id", written_by("slot=0/points"))
+    assert_copies_go_after_the_only_shuffle(written_by("live/points"))

@@ -89,9 +89,17 @@ class Groups:
         oversize = None if self.oversize is None else (oversize_step or step)(self.oversize)
         return replace(self, ordinary=step(self.ordinary), oversize=oversize)
 
-    def distinct(self) -> Self:
-        """Drop repeated rows. Ordinary groups do so within the one shuffle that later steps need anyway."""
-        return self.map(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
+    def distinct(self, order: Sequence[str] = ()) -> Self:
+        """Drop repeated rows. Ordinary groups do so within the one shuffle that later steps need anyway.
+
+        Given the ``order`` of those steps, they share their sort as well, and a task holds its rows only once.
+        """
+
+        def in_group(rows: DataFrame) -> DataFrame:
+            rows = rows.repartition(*self.keys)
+            return _without_copies(rows, self.keys, order) if order else rows.distinct()
+
+        return self.map(in_group, lambda rows: rows.distinct())
 
     def running(self, order: Order, **totals: Total) -> Self:
         """Add each total over the group's rows up to and including the current one."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.columns import present
 from watchloom.functions.numbers import is_finite
-from watchloom.functions.times import DAY, FIVE_MINUTES, bucket_start, interval, micros, shifted
+from watchloom.functions.times import DAY, FIVE_MINUTES, HOUR, MINUTE, bucket_start, interval, micros, shifted
 from watchloom.operators.groups import Groups, top_rows
 from watchloom.operators.temporal import flag_overlap
 
@@ -19,6 +19,9 @@ POINT = ("event_id", *SERIES, "ts", "value")
 # Doubles span this many powers of two, so a weight below 2 ** -2098 turns even the largest of them into zero.
 _DOUBLE_OCTAVES = 2098
 
+# Series are hashed into this many slots, which bounds a broadcast table of one time per slot.
+_SERIES_SLOTS = 2**21
+
 
 def readings(metric_samples: DataFrame, *columns: str) -> DataFrame:
     """The samples with a time, a series and a finite value. Redelivered copies are still among them."""
@@ -27,7 +30,7 @@ def readings(metric_samples: DataFrame, *columns: str) -> DataFrame:
 
 def series_of(metric_samples: DataFrame) -> Groups:
     """The points grouped into series, ready for ordered work with a single shuffle."""
-    return Groups.of(readings(metric_samples), SERIES).distinct()
+    return Groups.of(readings(metric_samples), SERIES).distinct(SERIES_ORDER)
 
 
 def _history(rows: DataFrame, window: WindowSpec, lookback: int) -> DataFrame:
@@ -78,7 +81,8 @@ def bucket_means(metric_samples: DataFrame, step: timedelta = FIVE_MINUTES) -> D
 
     However dense a series is, it has at most one row per ``step`` afterwards, so it fits a window or a task.
     """
-    buckets = series_of(metric_samples).rows().groupBy(*SERIES, bucket_start("ts", step).alias("bucket_start"))
+    points = Groups.of(readings(metric_samples), SERIES).distinct().rows()
+    buckets = points.groupBy(*SERIES, bucket_start("ts", step).alias("bucket_start"))
     return buckets.agg(F.count("*").alias("points"), F.avg("value").alias("value"))
 
 
@@ -106,6 +110,29 @@ def latest_points(metric_samples: DataFrame, count: int, keep: timedelta = DAY)
     return top_rows(recent, SERIES, [F.desc(name) for name in SERIES_ORDER], count, "recency")
 
 
+def series_tails(points: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` distinct points of each series, however old they are.
+
+    Points in different minutes are no copies of each other. So once a series' later hours have ``count`` occupied
+    minutes, its earlier hours need not be shuffled. Series that share a slot go by the one that reaches back furthest.
+    """
+    minute = F.expr(f"shiftleft(1L, int(pmod(unix_micros(ts) div {micros(MINUTE)}, 60)))")
+    later = Window.partitionBy(*SERIES).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    slot = F.pmod(F.hash(*SERIES), F.lit(_SERIES_SLOTS))
+    needed = (
+        points.groupBy(*SERIES, bucket_start("ts", HOUR).alias("_hour"))
+        .agg(F.bit_count(F.bit_or(minute)).alias("_minutes"))
+        .withColumn("_later", F.sum("_minutes").over(later))
+        .filter(F.zeroifnull("_later") < count)
+        .groupBy(slot.alias("_slot"))
+        .agg(F.min("_hour").alias("_since"))
+    )
+    near = points.withColumn("_slot", slot).join(F.broadcast(needed), "_slot").filter("ts >= _since")
+    # Shuffling first spares each reading task a hash table of all its rows, of which only few are copies.
+    near = near.select(*points.columns).repartition(*SERIES_ORDER).distinct()
+    return top_rows(near, SERIES, [F.desc(name) for name in SERIES_ORDER], count, "_rank").drop("_rank")
+
+
 def chart_series(metric_samples: DataFrame, tickets: DataFrame, step: timedelta) -> DataFrame:
     """Bucket means with the mean of the same bucket a day earlier, and whether an incident touched the bucket."""
     by_time = Window.partitionBy(*SERIES).orderBy(F.unix_micros("bucket_start"))

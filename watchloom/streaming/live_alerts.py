@@ -23,9 +23,8 @@ from watchloom.functions.severity import relative_deviation
 from watchloom.functions.times import DAY, arrived_late, micros, shifted
 from watchloom.operators import detectors, incidents
 from watchloom.operators.alerts import default_channels
-from watchloom.operators.groups import top_rows
 from watchloom.operators.joins import join_skewed, with_key_in
-from watchloom.operators.series import POINT, SERIES, SERIES_ORDER, series_of, with_history
+from watchloom.operators.series import POINT, SERIES, series_of, series_tails, with_history
 from watchloom.session import materialize, side_by_side
 from watchloom.settings import Settings
 from watchloom.sources.store import OutputFolder
@@ -122,8 +121,7 @@ class LiveAlerts:
         return materialize(points.groupBy("service").agg(F.min("ts").alias("since")))
 
     def _lookback(self, points: DataFrame) -> DataFrame:
-        newest_first = [F.desc(name) for name in SERIES_ORDER]
-        return top_rows(points.distinct(), SERIES, newest_first, self.settings.detection.lookback).drop("rank")
+        return series_tails(points, self.settings.detection.lookback)
 
     def _logged_history(self, scope: DataFrame, recent: DataFrame, oldest: int) -> DataFrame:
         """The logged points in ``scope``, with one lookback before. Old days are searched only for sparse series."""
