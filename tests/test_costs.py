@@ -14,7 +14,10 @@ from watchloom.operators import groups, series
 from watchloom.plans.lake import jobs as lake
 from watchloom.plans.live import jobs as live
 from watchloom.session import MAX_GROUP_ROWS, configure, materialize
+from watchloom.settings import DEFAULTS
+from watchloom.sources.store import OutputFolder
 from watchloom.sources.tables import read_table
+from watchloom.streaming.live_alerts import LiveAlerts, over_limit_and_unusual
 
 
 def point(event_id: int, minutes: float, **more: object) -> dict:
@@ -116,3 +119,19 @@ def test_no_task_holds_its_whole_input_to_hand_history_over(spark, tmp_path, wri
     live.stream_samples_to_alerts(spark, deliver(tmp_path, metric_samples=[point(n, n) for n in range(200)]))
     assert not re.search(r"Exchange.*\n.*HashAggregate\(keys=\[[^]]*event_id", written_by("slot=0/points"))
     assert_copies_go_after_the_only_shuffle(written_by("live/points"))
+
+
+def test_a_batch_reaches_its_judge_unshuffled_and_with_the_history_of_its_services_only(spark, tmp_path):
+    session, seen = configure(spark.newSession()), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def judge(points: DataFrame) -> DataFrame:
+        seen.append((plan_of(points), sorted(row["event_id"] for row in points.collect())))
+        return over_limit_and_unusual(points, DEFAULTS)
+
+    for number, rows in enumerate([[point(1, 1), point(2, 1, service="db")], [point(3, 2)]]):
+        samples = read_table(session, deliver(tmp_path / str(number), metric_samples=rows), "metric_samples")
+        batch, out = series.readings(samples, "received_at"), OutputFolder(session, str(tmp_path / "out"))
+        LiveAlerts(out, "live", batch.schema, judge, DEFAULTS).process(batch, number)
+    assert [event_ids for _, event_ids in seen] == [[1, 2], [1, 3]]
+    assert "Exchange" not in seen[0][0].split("FileScan")[0]

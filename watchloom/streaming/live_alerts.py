@@ -94,19 +94,20 @@ class LiveAlerts:
         settled = _BEGINNING if settled is None else settled
         clock = settled if reached is None else max(settled, reached - micros(lateness))
 
-        new = ahead = punctual.filter(at >= settled)
-        recent = points = ahead.unionByName(handover.take("points", batch.schema))
+        new = points = ahead = punctual.filter(at >= settled)
+        handed = handover.take("points", batch.schema)
+        recent = ahead.unionByName(handed)
         if oldest is not None and oldest < settled:
             # Points from before the clock are usually redelivered copies; only new ones make a backfill.
             backfill = materialize(self.log.land(punctual.filter(at < settled), batch_id).filter(at < settled))
             new, recent = ahead.unionByName(backfill), recent.unionByName(backfill)
             if (oldest := new.agg(F.min(at)).first()[0]) is not None and oldest < settled:
-                points = recent.unionByName(self._logged_history(self._scope_of(backfill), recent, oldest))
+                points = new.unionByName(self._logged_history(self._scope_of(backfill), recent, oldest))
 
         still_needed = self._lookback(recent.filter(at < clock)).unionByName(recent.filter(at >= clock))
         side_by_side(
             self.out.spark,
-            lambda: None if oldest is None else self._amend(points, self._scope_of(new), oldest, batch_id),
+            lambda: None if oldest is None else self._amend(points, handed, self._scope_of(new), oldest, batch_id),
             lambda: self.log.store(ahead, batch_id),
             lambda: self.late.store(batch.filter(arrived_late(lateness)), batch_id),
             lambda: handover.leave("points", still_needed),
@@ -134,11 +135,15 @@ class LiveAlerts:
             before = before.unionByName(with_key_in(self.log.read_dates(~is_near), sparse, *SERIES))
         return materialize(self._lookback(before).unionByName(near.filter("ts >= since").drop("since")))
 
-    def _amend(self, points: DataFrame, scope: DataFrame, oldest: int, batch_id: int) -> None:
-        """Bring the stored results in ``scope`` up to date."""
+    def _amend(self, points: DataFrame, handed: DataFrame, scope: DataFrame, oldest: int, batch_id: int) -> None:
+        """Bring the stored results in ``scope`` up to date.
+
+        All ``points`` are of its services, so only those that earlier batches ``handed`` over need to be matched.
+        """
+        points = points.unionByName(with_key_in(handed, scope, "service"))
         found, reopened = side_by_side(
             self.out.spark,
-            lambda: materialize(_in_scope(self.judge(with_key_in(points, scope, "service")), scope)),
+            lambda: materialize(_in_scope(self.judge(points), scope)),
             lambda: self._reopened(scope, oldest),
         )
         current, earlier = self._regrouped(found, reopened, batch_id), reopened.drop("since")
