@@ -2,12 +2,15 @@
 
 import gzip
 import json
+import random
 import re
 from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tests.support import at, deliver
 from watchloom.operators import groups, series
@@ -135,3 +138,23 @@ def test_a_batch_reaches_its_judge_unshuffled_and_with_the_history_of_its_servic
         LiveAlerts(out, "live", batch.schema, judge, DEFAULTS).process(batch, number)
     assert [event_ids for _, event_ids in seen] == [[1, 2], [1, 3]]
     assert "Exchange" not in seen[0][0].split("FileScan")[0]
+
+
+def mixed_series(spark: SparkSession, folder: Path, group_limit: int) -> groups.Groups:
+    """Noisy, flat and one-point series, which reach Python in batches shorter than a lookback."""
+    session, dice = configure(spark.newSession()), random.Random(0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set(MAX_GROUP_ROWS, group_limit)
+    values = {"noisy": [1e150, *(dice.gauss(5, 1) for _ in range(150))], "flat": [0.1] * 45, "single": [3.0]}
+    rows = [point(n, n // 3, service=name, value=value) for name in values for n, value in enumerate(values[name])]
+    return series.series_of(read_table(session, deliver(folder, metric_samples=rows), "metric_samples"))
+
+
+@pytest.mark.parametrize("group_limit", [50, 1000])
+def test_history_equals_a_sliding_frame_to_the_last_bit_without_using_one(spark, tmp_path, group_limit):
+    points = mixed_series(spark, tmp_path, group_limit)
+    in_order = Window.partitionBy(*series.SERIES).orderBy(*series.SERIES_ORDER)
+    framed = (figure("value").over(in_order.rowsBetween(-30, -1)) for figure in (F.count, F.avg, F.stddev_samp))
+    expected, found = points.rows().select("*", *framed, F.lag("value").over(in_order)), series.with_history(points, 30)
+    assert "stddev" not in plan_of(found)
+    assert sorted(found.collect()) == sorted(expected.collect())

@@ -1,21 +1,32 @@
 """Metric series: one service's readings of one metric, in order of time and then of id."""
 
 import math
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from watchloom.functions.columns import present
 from watchloom.functions.numbers import is_finite
 from watchloom.functions.times import DAY, FIVE_MINUTES, HOUR, MINUTE, bucket_start, interval, micros, shifted
-from watchloom.operators.groups import Groups, top_rows
+from watchloom.operators.groups import Groups, in_blocks, top_rows
 from watchloom.operators.temporal import flag_overlap
 
 SERIES = ("service", "metric_name")
 SERIES_ORDER = ("ts", "event_id")
 POINT = ("event_id", *SERIES, "ts", "value")
 
+Batches = Iterator[pa.RecordBatch]
+
+_HISTORY_FIGURES = ("baseline", "spread", "previous_value")
+
+# A window aggregates its sliding frame anew for every row. Beyond this many rows, a vectorised scan is used instead.
+_SHORT_FRAME = 4
+
 # Doubles span this many powers of two, so a weight below 2 ** -2098 turns even the largest of them into zero.
 _DOUBLE_OCTAVES = 2098
 
@@ -45,12 +56,61 @@ def _history(rows: DataFrame, window: WindowSpec, lookback: int) -> DataFrame:
     )
 
 
+def _scanned(
+    series: Groups, lookback: int, reach: int, scan: Callable[[Batches], Batches], figures: tuple[str, ...]
+) -> DataFrame:
+    """Add ``history`` and the ``figures`` of a ``scan`` that looks at most ``reach`` points back.
+
+    The scan gets one series or block after another, each in order and beginning at a ``history`` of 0.
+    """
+
+    def step(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rows = rows.withColumn("history", F.least(place - 1, F.lit(lookback))).sortWithinPartitions(*keys, *order)
+        return rows.mapInArrow(scan, StructType([*rows.schema, *(StructField(name, DoubleType()) for name in figures)]))
+
+    def block_step(blocks: DataFrame) -> DataFrame:
+        return step(blocks, (*SERIES, "_block"), ("_place",))
+
+    return series.map(
+        lambda rows: step(rows, SERIES, SERIES_ORDER),
+        lambda rows: in_blocks(rows, SERIES, SERIES_ORDER, reach, block_step, series.oversize_rows),
+    ).rows()
+
+
+def _with_figure(batch: pa.RecordBatch, name: str, values: np.ndarray, unknown: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, mask=unknown)], [*batch.schema.names, name])
+
+
+def _scan_history(batches: Batches, lookback: int) -> Batches:
+    """Welford's update, oldest point first, for all rows of a batch at once. Equal values give a spread of just 0."""
+    values = np.zeros(lookback)
+    for batch in batches:
+        history, size = batch["history"].to_numpy().astype(np.float64), batch.num_rows
+        values = np.concatenate([values[-lookback:], batch["value"].to_numpy()])
+        total, mean, squares = np.zeros((3, size))
+        with np.errstate(all="ignore"):
+            for start in range(lookback):
+                seen = history - (lookback - start - 1)
+                value = np.where(seen > 0, values[start : start + size], 0.0)
+                distance = value - mean
+                shift = distance / np.maximum(seen, 1)
+                total += value
+                mean += shift
+                squares += distance * (distance - shift)
+            batch = _with_figure(batch, "baseline", total / history, history < 1)
+            batch = _with_figure(batch, "spread", np.sqrt(squares / (history - 1)), history < 2)
+        yield _with_figure(batch, "previous_value", values[lookback - 1 : -1], history < 1)
+
+
 def with_history(series: Groups, lookback: int) -> DataFrame:
     """Describe the up to ``lookback`` points before each point.
 
     Adds their count (``history``), mean (``baseline``), sample deviation (``spread``) and the ``previous_value``.
     """
-    return series.looking_back(SERIES_ORDER, lookback, lambda rows, window: _history(rows, window, lookback)).rows()
+    if lookback <= _SHORT_FRAME:
+        return series.looking_back(SERIES_ORDER, lookback, lambda rows, window: _history(rows, window, lookback)).rows()
+    return _scanned(series, lookback, lookback, lambda batches: _scan_history(batches, lookback), _HISTORY_FIGURES)
 
 
 def with_moving_average(series: Groups, alpha: float, lookback: int) -> DataFrame:
