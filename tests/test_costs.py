@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -158,3 +159,12 @@ def test_history_equals_a_sliding_frame_to_the_last_bit_without_using_one(spark,
     expected, found = points.rows().select("*", *framed, F.lag("value").over(in_order)), series.with_history(points, 30)
     assert "stddev" not in plan_of(found)
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_the_moving_average_takes_one_pass_and_restarts_with_every_series(spark, tmp_path):
+    mixed = mixed_series(spark, tmp_path, 1000)
+    found = series.with_moving_average(mixed, 0.3, 30)
+    assert plan_of(found).count("Window ") == plan_of(mixed.rows()).count("Window ") + 1
+    for _, points in found.toPandas().sort_values("event_id").groupby("service"):
+        expected = points["value"].ewm(alpha=0.3, adjust=False).mean().shift()
+        pd.testing.assert_series_equal(points["expected"], expected, check_names=False, rtol=1e-12, atol=0)
