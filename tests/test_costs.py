@@ -168,3 +168,27 @@ def test_the_moving_average_takes_one_pass_and_restarts_with_every_series(spark,
     for _, points in found.toPandas().sort_values("event_id").groupby("service"):
         expected = points["value"].ewm(alpha=0.3, adjust=False).mean().shift()
         pd.testing.assert_series_equal(points["expected"], expected, check_names=False, rtol=1e-12, atol=0)
+
+
+@pytest.fixture
+def stock_file_system(spark):
+    hadoop = spark._jsc.hadoopConfiguration()
+    chosen = hadoop.get("fs.file.impl")
+    hadoop.unset("fs.file.impl")
+    hadoop.set("fs.file.impl.disable.cache", "true")
+    yield
+    hadoop.set("fs.file.impl", chosen)
+    hadoop.unset("fs.file.impl.disable.cache")
+
+
+def test_a_partition_of_logs_is_one_file_whose_damage_is_noticed(spark, tmp_path, stock_file_system):
+    data_dir = deliver(tmp_path, app_logs=[point(1, 1, log_id=1)], service_catalog=[])
+    stored = lake.etl_logs_to_transformed(spark, data_dir, str(tmp_path))
+    (path,) = (tmp_path / "transformed/logs/date=2025-01-30/service=api").iterdir()
+    assert stored.select("log_id").collect() == [(1,)]
+    # The damage is made up for the test: one bit of the id is flipped.
+    ids, content = pq.read_metadata(path).row_group(0).column(0), bytearray(path.read_bytes())
+    content[ids.data_page_offset + ids.total_compressed_size - 1] ^= 1
+    path.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum"):
+        stored.collect()

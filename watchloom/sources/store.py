@@ -26,6 +26,10 @@ KEY_BUCKETS = 16
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
+# These concern only ``file:`` paths, where Hadoop otherwise puts a checksum file beside every file.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_VERIFIED_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 _JOURNAL = "_journal/rows"
 _JOURNAL_FLAG = "_journal/open"
 
@@ -62,6 +66,9 @@ class Table:
     With ``distinct_along``, a write stores rows that are equal in every column once. It names an id, by whose ranges a
     large partition is shared out, so that a single shuffle both brings copies together and groups rows into files.
     Such tables hold whole streams, so their Parquet files are compressed with Zstandard.
+
+    A Parquet table of very many small partitions can do without ``checksum_files``, which halves the files to create
+    and list on a mounted disk. Reads then verify the checksums inside the Parquet pages.
     """
 
     spark: SparkSession
@@ -70,6 +77,7 @@ class Table:
     format: str = "parquet"
     indexed_by: Sequence[str] = ()
     distinct_along: str | None = None
+    checksum_files: bool = True
 
     def exists(self) -> bool:
         return bool(matching_paths(self.spark, self.path))
@@ -110,6 +118,8 @@ class Table:
             **(JSON_OPTIONS if self.format == "json" else {}),
             **({"compression": "zstd"} if self.format == "parquet" and self.distinct_along else {}),
         }
+        if not self.checksum_files and self.spark._jsc.hadoopConfiguration().get("fs.file.impl") is None:
+            options |= _NO_CHECKSUM_FILES
         return rows.write.format(self.format).options(**options).partitionBy(*self.partition_by)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -231,7 +241,8 @@ class Table:
         folders = matching_paths(self.spark, pattern) if pattern else []
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        return self.spark.read.load(folders, self.format, schema, basePath=self.path).select(*schema.names)
+        options = {} if self.checksum_files else _VERIFIED_PAGES
+        return self.spark.read.load(folders, self.format, schema, basePath=self.path, **options).select(*schema.names)
 
 
 class OutputFolder:
