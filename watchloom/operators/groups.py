@@ -9,10 +9,14 @@ Which way a key goes never changes a result.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -252,6 +256,21 @@ def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _without_copies(rows.repartitionByRange(*keys), keys)
 
 
+def sorted_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each key of a task whose rows are sorted by non-null ``keys``, with the slices of the batches that hold it."""
+
+    def slices(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+        starts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+        values = zip(*(batch[key].take(starts).to_pylist() for key in keys))
+        return zip(values, (batch[start:end] for start, end in pairwise([*starts.tolist(), batch.num_rows])))
+
+    keyed = (pair for batch in batches if batch.num_rows for pair in slices(batch))
+    return ((key, map(itemgetter(1), group)) for key, group in groupby(keyed, itemgetter(0)))
+
+
 def map_whole_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:

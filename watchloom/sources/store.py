@@ -1,6 +1,5 @@
 """Output tables: plain partitioned Parquet or JSON folders, with writes that are safe to repeat."""
 
-import re
 import secrets
 from collections.abc import Sequence
 from contextlib import closing
@@ -16,16 +15,13 @@ from watchloom.functions.hashing import JSON_OPTIONS, fingerprint
 from watchloom.operators.groups import distinct_in_ranges
 from watchloom.operators.joins import broadcast_if_few, join_nulls_equal
 from watchloom.session import configure, materialize, scratch_dir
+from watchloom.sources.partition_files import NULL_FOLDER, append_partition_files, partition_folder
 
 # Beyond this many wanted partitions, a table is simply read whole.
 MAX_LISTED_FOLDERS = 2_000
 
 KEY_BUCKETS = 16
 
-# How Spark names the folder of a null or empty partition value, and the characters that it escapes in others.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
-
 # These concern only ``file:`` paths, where Hadoop otherwise puts a checksum file beside every file.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _VERIFIED_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
@@ -68,7 +64,8 @@ class Table:
     Such tables hold whole streams, so their Parquet files are compressed with Zstandard.
 
     A Parquet table of very many small partitions can do without ``checksum_files``, which halves the files to create
-    and list on a mounted disk. Reads then verify the checksums inside the Parquet pages.
+    and list on a mounted disk. Tasks then append its files there through Arrow, and reads verify the checksums inside
+    the Parquet pages.
     """
 
     spark: SparkSession
@@ -95,7 +92,7 @@ class Table:
 
         def folder_name(part: str) -> str:
             is_plain = types.get(part) in ("date", "int", "bigint")
-            return f"'{part}=' || coalesce(string(`{part}`), '{_NULL_FOLDER}')" if is_plain else f"'{part}=*'"
+            return f"'{part}=' || coalesce(string(`{part}`), '{NULL_FOLDER}')" if is_plain else f"'{part}=*'"
 
         if not self.partition_by or not self.exists():
             return self.read(schema)
@@ -150,7 +147,10 @@ class Table:
         self._empty(vacated, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
-        self.writer(rows).mode("append").save(self.path)
+        if self._is_appended_through_arrow():
+            append_partition_files(rows, qualified_path(self.spark, self.path), self.partition_by)
+        else:
+            self.writer(rows).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` are not stored yet, so that a repeat only completes a broken-off write.
@@ -201,6 +201,13 @@ class Table:
             self.replace_partitions(self.spark.read.parquet(f"{self.path}/{_JOURNAL}"))
             self._set_journal_open(False)
 
+    def _is_appended_through_arrow(self) -> bool:
+        if self.checksum_files or self.distinct_along or self.format != "parquet" or not self.partition_by:
+            return False
+        # Arrow names folders in UTF-8, and a JVM in another locale would overlook those that are not ASCII.
+        names_agree = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+        return names_agree and qualified_path(self.spark, self.path).startswith("file:")
+
     @property
     def _index(self) -> "Table":
         return Table(self.spark, f"{self.path}/_index", ["key_bucket"])
@@ -217,14 +224,10 @@ class Table:
 
     def _vacated(self, before: DataFrame, after: DataFrame) -> list[str]:
         """The folders of the partitions that hold a row of ``before`` but none of ``after``."""
-
-        def folder(part: str, value: str | None) -> str:
-            return f"{part}={re.sub(_ESCAPED, lambda odd: f'%{ord(odd[0]):02X}', value or _NULL_FOLDER)}"
-
         old, new = (rows.select(*self.partition_by).distinct() for rows in (before, after))
         left = join_nulls_equal(old, new, self.partition_by, "left_anti")
         names = left.select(*(F.col(part).cast("string") for part in self.partition_by)).collect()
-        return ["/".join(map(folder, self.partition_by, values)) for values in names]
+        return ["/".join(map(partition_folder, self.partition_by, values)) for values in names]
 
     def _empty(self, folders: Sequence[str], schema: StructType) -> None:
         """A dynamic overwrite skips partitions without new rows, so these are overwritten one by one."""
