@@ -7,10 +7,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from tests.support import STATED, assert_same_rows, at, deliver, json_rows, read_input, run_sql, sample_data
-from watchloom.models import seasonal
+from watchloom.functions.times import FIVE_MINUTES
+from watchloom.models import grids, seasonal, spectral
 from watchloom.models.classifiers import train_false_alarm_model, with_probability
 from watchloom.models.ensemble import FULL_PANEL
 from watchloom.plans.detection.jobs import detect_and_confirm_anomalies, vote_all_detectors
@@ -18,7 +21,7 @@ from watchloom.plans.learning import jobs
 from watchloom.plans.live.jobs import stream_model_scoring
 from watchloom.plans.reporting.jobs import approx_latency_percentiles
 from watchloom.plans.tuning.jobs import triage_incidents_by_feedback
-from watchloom.session import MAX_GROUP_ROWS
+from watchloom.session import MAX_GROUP_ROWS, configure
 from watchloom.settings import DetectionSettings, Settings, VotingSettings
 from watchloom.sources.store import OutputFolder
 from watchloom.sources.versions import Versions
@@ -217,6 +220,39 @@ def test_the_network_finds_spikes_that_it_was_never_told_about(spark, tmp_path):
     assert roc_area(found["score"], is_spike) > 0.99 and found["flagged"][~is_spike].mean() < 0.01
 
 
+def test_the_network_stores_no_windows_and_scores_like_its_saved_model_without_a_shuffle(spark, tmp_path, monkeypatch):
+    def noting(rows: DataFrame) -> DataFrame:
+        stored.extend(rows.columns)
+        return checkpoint(rows)
+
+    stored, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noting)
+    series = {f"s{n}": np.random.default_rng(n).normal(50, 1, 30 + n) for n in range(3)}
+    scores = jobs.neural_temporal_detector(spark, series_table(tmp_path, **series), str(tmp_path / "out"))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "features" not in stored and "Exchange" not in plan and "window" not in plan
+    (saved,) = (tmp_path / "out/models/saliency_network").rglob("model")
+    network = MultilayerPerceptronClassificationModel.load(str(saved))
+    windows = np.concatenate([spectral.saliency_windows(values) for values in series.values()])
+    expected = [network.predictProbability(Vectors.dense(window))[1] for window in windows]
+    found = frame(scores).sort_values(["service", "bucket_start"])["score"]
+    assert found.tolist() == pytest.approx(expected, rel=0, abs=1e-9)
+
+
+def test_a_kernel_gets_whole_ordered_series_whether_or_not_they_are_packed(spark):
+    def running_total(slots: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray] | None:
+        return dict(slot=slots, total=values.cumsum()) if len(slots) > 1 else None
+
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    keys = ["string(id div 6000) AS service", "'cpu' AS metric_name", "timestamp_seconds(id * 300) AS bucket_start"]
+    buckets = session.range(18_000, -1, -1).selectExpr(*keys, "1D AS value")
+    for rows in (buckets, grids.packed_series(buckets, FIVE_MINUTES)):
+        found = grids.per_series(rows, FIVE_MINUTES, running_total, "total DOUBLE")
+        assert_same_rows(found, session.range(18_000).selectExpr(*keys, "id % 6000 + 1D AS total"))
+
+
 def test_clusters_are_about_as_tight_as_the_best_of_ten_plain_runs(spark):
     def cost(labels: np.ndarray) -> tuple[float, np.ndarray]:
         names = np.unique(labels)

@@ -1,18 +1,19 @@
 """Spectral residual saliency, and a network that learns to read it (Ren et al., 2019)."""
 
 import zlib
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchloom.functions.numbers import comparable
+from watchloom.functions.numbers import COMPARED_DECIMALS
 from watchloom.models.grids import per_series
-from watchloom.session import materialize
 
 MIN_BUCKETS = 24
 MIN_RANGE = 1e-6
@@ -81,24 +82,38 @@ def train_network(
         values[chosen[:count]] += random.choice([-1, 1], count) * random.uniform(5, 15, count) * noise
         return dict(slot=slots[chosen], window=saliency_windows(values)[chosen], label=np.arange(len(chosen)) < count)
 
+    def first_bucket(slots: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray] | None:
+        return filled_grid(slots, values) and dict(slot=slots[:1], value=values[:1])
+
+    if not per_series(buckets, step, first_bucket, "value DOUBLE").count():
+        return None
     planted = per_series(buckets, step, examples, "window ARRAY<DOUBLE>, label BOOLEAN")
-    training = materialize(planted.select(array_to_vector("window").alias("features"), F.col("label").cast("int")))
+    # MLlib reads the examples once and keeps them in blocks of its own, so they are not stored here as well.
+    training = planted.select(array_to_vector("window").alias("features"), F.col("label").cast("int"))
     network = MultilayerPerceptronClassifier(layers=[2 * CONTEXT + 1, HIDDEN_UNITS, 2], maxIter=25, seed=0)
-    return None if training.isEmpty() else network.fit(training)
+    return network.fit(training)
+
+
+def _beliefs(windows: np.ndarray, sizes: Sequence[int], weights: np.ndarray) -> np.ndarray:
+    """The probability of class 1 for each window, by a perceptron's ``weights``: per layer a matrix, then a bias."""
+    signal = np.nan_to_num(windows)
+    for layer, (inputs, outputs) in enumerate(pairwise(sizes)):
+        matrix, bias, weights = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
+        with np.errstate(over="ignore"):
+            signal = (1 / (1 + np.exp(-signal)) if layer else signal) @ matrix.reshape(inputs, outputs) + bias
+    return np.exp(signal[:, 1] - np.logaddexp(*signal.T))
 
 
 def network_scores(
     buckets: DataFrame, step: timedelta, network: MultilayerPerceptronClassificationModel | None, cutoff: float = 0.5
 ) -> DataFrame:
     """Every grid bucket with the network's belief, from 0 to 1, that it is anomalous."""
+    fitted = None if network is None else (network.getLayers(), network.weights.toArray())
 
-    def windows(slots: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray] | None:
-        grid = filled_grid(slots, values)
-        return grid and dict(slot=grid[0], value=grid[1], window=saliency_windows(grid[1]))
+    def judge(slots: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray] | None:
+        if (grid := filled_grid(slots, values)) is None:
+            return None
+        score = _beliefs(saliency_windows(grid[1]), *fitted) if fitted else np.full(len(grid[0]), np.nan)
+        return dict(slot=grid[0], value=grid[1], score=score.round(COMPARED_DECIMALS))
 
-    described = per_series(buckets, step, windows, "value DOUBLE, window ARRAY<DOUBLE>")
-    kept, score = described.columns[:-1], F.lit(None).cast("double")
-    if network is not None:
-        described = network.transform(described.withColumn("features", array_to_vector("window")))
-        score = comparable(vector_to_array("probability")[1])
-    return described.select(*kept, score.alias("score")).withColumn("flagged", F.col("score") > cutoff)
+    return per_series(buckets, step, judge, "value DOUBLE, score DOUBLE").withColumn("flagged", F.col("score") > cutoff)

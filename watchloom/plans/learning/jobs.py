@@ -12,6 +12,7 @@ from watchloom.functions.numbers import is_finite
 from watchloom.functions.times import FIVE_MINUTES, HOUR
 from watchloom.models import classifiers, clustering, density, forests, seasonal, spectral
 from watchloom.models.forests import IsolationForest
+from watchloom.models.grids import packed_series
 from watchloom.operators import feedback
 from watchloom.operators.cleaning import APM_MEASURES, complete_samples
 from watchloom.operators.series import bucket_means
@@ -54,14 +55,15 @@ def neural_temporal_detector(
 
     It learns from all buckets, or from at most ``normal_per_planted`` normal ones for each planted anomaly.
     """
-    buckets = materialize(_grid(spark, data_dir))
-    network = spectral.train_network(buckets, FIVE_MINUTES, normal_per_planted)
+    buckets = materialize(_grid(spark, data_dir).drop("points"))
+    series = materialize(packed_series(buckets, FIVE_MINUTES))
+    network = spectral.train_network(series, FIVE_MINUTES, normal_per_planted)
     if network is not None:
         versions = Versions(OutputFolder(spark, out_dir), "models/saliency_network")
         version = versions.next()
         network.save(versions.path(version, "model"))
         versions.publish(version, {"layers": network.getLayers()})
-    return spectral.network_scores(buckets, FIVE_MINUTES, network)
+    return spectral.network_scores(series, FIVE_MINUTES, network)
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
