@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, deliver
+from tests.support import assert_same_rows, at, deliver
 from watchloom.plans.lake import jobs as lake
 from watchloom.session import configure, materialize
 from watchloom.sources.store import Table
@@ -54,6 +54,21 @@ def test_metric_partitions_are_written_by_tasks_and_only_once(spark, tmp_path, s
     assert str(table) not in saved_through_hadoop and (table / "_SUCCESS").exists()
 
 
+def test_apm_partitions_are_written_by_tasks_and_grow_only_by_new_points(spark, tmp_path, saved_through_hadoop):
+    def points_after(*sample_ids: int) -> list[tuple]:
+        samples = [{"sample_id": n, "ts": at(days=n), "service": "api", "cpu": 1.0, "latency": 2.0} for n in sample_ids]
+        data_dir = deliver(tmp_path, apm_samples=samples, service_catalog=[])
+        stored = lake.etl_apm_to_transformed(spark, data_dir, str(tmp_path / "out"))
+        return sorted(stored.select("sample_id", "metric_name").collect())
+
+    table = tmp_path / "out/transformed/apm"
+    assert points_after() == []
+    assert points_after(0, 0) == [(0, "cpu"), (0, "latency")]
+    assert points_after(1) == [(0, "cpu"), (0, "latency"), (1, "cpu"), (1, "latency")]
+    assert partitions(table) == ["date=2025-01-30/service=api", "date=2025-01-31/service=api"]
+    assert str(table) not in saved_through_hadoop
+
+
 def test_folders_and_rows_are_those_of_sparks_own_writer(small_batches, tmp_path):
     names = [None, "", "a/b=%ü", "名前 😀", "..", "Api", "api", "a\n[*]:", " ", "%41"]
     rows = small_batches.range(600).select(
