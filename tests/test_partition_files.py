@@ -1,16 +1,18 @@
-"""Tables of many small partitions, whose files are written and published by tasks."""
+"""Tables of many small partitions, whose files are written, published and read by tasks."""
 
 import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, deliver
 from watchloom.plans.lake import jobs as lake
 from watchloom.session import configure, materialize
+from watchloom.sources.files import list_subfolders
 from watchloom.sources.store import Table
 
 
@@ -31,6 +33,26 @@ def saved_through_hadoop(monkeypatch) -> list[str]:
     return paths
 
 
+@pytest.fixture
+def loaded_through_hadoop(monkeypatch) -> list[dict]:
+    """The options of every read of the transformed zone by Spark's own reader."""
+    reads, load = [], DataFrameReader.load
+
+    def noting(reader: DataFrameReader, paths: list[str], *arguments, **options):
+        if any("/transformed/" in path for path in paths):
+            reads.append(options)
+        return load(reader, paths, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noting)
+    return reads
+
+
+@pytest.fixture
+def by_parity(spark, tmp_path) -> Table:
+    parts = {"part": F.col("id") % 2}
+    return Table(spark, str(tmp_path / "own 100%"), list(parts), checksum_files=False, partition_values=parts)
+
+
 @pytest.fixture
 def small_batches(spark):
     session = configure(spark.newSession())
@@ -99,6 +121,14 @@ def test_a_large_partition_is_shared_by_tasks_and_written_in_row_groups(small_ba
     assert_same_rows(table.read(rows.schema), rows)
 
 
+def test_small_partitions_get_one_file_each_however_many_there_are(spark, tmp_path):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    rows = session.range(0, 40_000, numPartitions=4).selectExpr("id", "id % 400 AS part")
+    Table(session, str(tmp_path), ["part"], checksum_files=False).append(rows)
+    assert partitions(tmp_path) == sorted(f"part={number}" for number in range(400))
+
+
 def test_files_of_an_attempt_that_was_lost_are_never_read(spark, tmp_path, monkeypatch):
     def twice(written):
         materialize(written)
@@ -110,3 +140,68 @@ def test_files_of_an_attempt_that_was_lost_are_never_read(spark, tmp_path, monke
     table.append(rows)
     assert len(list(tmp_path.glob("*/.part-*"))) == 2
     assert_same_rows(table.read(rows.schema), rows)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_apm_points_are_read_back_without_partition_discovery(
+    spark, tmp_path, monkeypatch, loaded_through_hadoop, is_mounted
+):
+    if not is_mounted:
+        monkeypatch.setattr("watchloom.sources.store.qualified_path", lambda _, path: f"hdfs:{path}")
+    services = ["api", "", "a/b=%ü", "_db", ".db", "007", "[*]"]
+    samples = [{"sample_id": n, "ts": at(days=n % 2), "service": name, "cpu": 1.0} for n, name in enumerate(services)]
+    for count in (5, 7):
+        data_dir = deliver(tmp_path, apm_samples=samples[:count], service_catalog=[])
+        stored = lake.etl_apm_to_transformed(spark, data_dir, str(tmp_path / "out"))
+        assert sorted(stored.select("sample_id", "service_id").collect()) == list(enumerate(services[:count]))
+    assert all(options.get("recursiveFileLookup") for options in loaded_through_hadoop)
+    assert bool(loaded_through_hadoop) != is_mounted
+
+
+def test_tasks_read_the_rows_that_sparks_own_reader_does(spark, by_parity):
+    rows = spark.range(60_000).select(
+        "id",
+        F.timestamp_micros(F.col("id") * -(10**12) + 1).alias("ts"),
+        F.expr("array(double('nan'), NULL, 0.1D)[id % 3] AS value"),
+        F.expr("array('名前 😀', '', NULL)[id % 3] AS name"),
+        F.expr("id % 2 AS part"),
+    )
+    plain = Table(spark, by_parity.path, by_parity.partition_by)
+    by_parity.append(rows)
+    plain.append(rows.drop("name").withColumn("other", F.lit(1)))
+    Path(plain.path, "part=0/_started").touch()
+    own, expected = by_parity.read(rows.schema), plain.read(rows.schema)
+    assert own.schema == expected.schema
+    assert own.count() == expected.count() == 120_000 and own.exceptAll(expected).isEmpty()
+
+
+def test_rows_that_tasks_read_are_not_taken_to_be_few(spark, by_parity, capsys):
+    rows = spark.range(6).selectExpr("id", "id % 2 AS part")
+    by_parity.append(rows)
+    joined = spark.range(2_000_000).join(by_parity.read(rows.schema), "id")
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_tasks_refuse_a_damaged_page(spark, by_parity):
+    rows = spark.range(1).selectExpr("id", "id % 2 AS part")
+    by_parity.append(rows)
+    (path,) = Path(by_parity.path).glob("part=0/*")
+    chunk, content = pq.read_metadata(path).row_group(0).column(0), bytearray(path.read_bytes())
+    # The damage is made up for the test.
+    content[chunk.data_page_offset + chunk.total_compressed_size - 1] ^= 1
+    path.write_bytes(content)
+    with pytest.raises(PythonException, match="checksum"):
+        by_parity.read(rows.schema).collect()
+
+
+def test_a_listing_task_enters_all_the_small_folders_that_it_is_given(spark, tmp_path, monkeypatch):
+    passes = []
+    monkeypatch.setattr("watchloom.sources.files.materialize", lambda rows: passes.append(rows) or materialize(rows))
+    for number in range(8):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / f"{number}/file").touch()
+    folders = spark.range(8, numPartitions=1).selectExpr("string(id) AS path")
+    listed = list_subfolders(folders, f"file:{tmp_path}", entries_per_task=2)
+    assert sorted(listed.collect()) == [(f"{number}/file", 0) for number in range(8)]
+    assert len(passes) == 1

@@ -50,10 +50,16 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = ENTRIES
 
     Left out are names that begin with a dot, which mark unfinished uploads and checksums, and a writer's own markers.
     """
+    return list_subfolders(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), folder, entries_per_task)
+
+
+def list_subfolders(subfolders: DataFrame, folder: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """The part of :func:`list_files` that lies below ``subfolders``, each a ``path`` relative to ``folder``."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         waiting, found = [path for batch in batches for path in batch["path"].to_pylist()], []
+        limit = len(waiting) + entries_per_task
         while waiting:
             selector = fs.FileSelector(f"{root}/{waiting.pop()}".rstrip("/"), allow_not_found=True)
             for entry in files.get_file_info(selector):
@@ -64,16 +70,16 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = ENTRIES
                     found.append({"path": path, "size": entry.size})
                 else:
                     waiting.append(path)
-            if len(found) + len(waiting) >= entries_per_task:
+            if len(found) + len(waiting) >= limit:
                 break
         yield pa.RecordBatch.from_pylist(found + [{"path": path} for path in waiting], _LISTING)
 
-    levels, unentered = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    levels, unentered = [], subfolders
     while True:
         levels.append(materialize(unentered.mapInArrow(descend, from_arrow_schema(_LISTING))))
         if (unentered := levels[-1].filter("size IS NULL")).isEmpty():
             return union_all(levels).filter("size IS NOT NULL")
-        unentered = unentered.repartition(shuffle_partitions(spark), "path")
+        unentered = unentered.repartition(shuffle_partitions(subfolders.sparkSession), "path")
 
 
 def read_whole(listed: DataFrame, folder: str) -> DataFrame:

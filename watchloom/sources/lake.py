@@ -23,9 +23,10 @@ def write_transformed(out: OutputFolder, name: str, rows: DataFrame, keys: Seque
 
     With ``keys``, rows are added unless they are there already. Without, they replace all that their dates held.
     """
-    table = Table(out.spark, out.path(f"transformed/{name}"), ["date", "service"], checksum_files=False)
     # ``service_id`` stays in the files as well, because a folder name cannot tell empty text from null.
-    partitioned = rows.withColumns({"date": F.to_date("timestamp"), "service": F.nullif("service_id", F.lit(""))})
+    parts = {"date": F.to_date("timestamp"), "service": F.nullif("service_id", F.lit(""))}
+    table = Table(out.spark, out.path(f"transformed/{name}"), list(parts), checksum_files=False, partition_values=parts)
+    partitioned = rows.withColumns(parts)
     if keys or not table.exists():
         table.append_new(partitioned, keys)
     else:

@@ -1,8 +1,9 @@
-"""Appending to a Parquet table of very many small partitions on a mounted disk.
+"""Appending to and reading a Parquet table of very many small partitions on a mounted disk.
 
 Without Hadoop's native library, Spark's writer starts a ``chmod`` process for every folder and file there, and the
 partitions are then moved into place one after another. Here Spark groups the rows as usual, and its tasks write and
-publish the files through Arrow, in the same layout.
+publish the files through Arrow, in the same layout. Tasks also list and read them, because Spark's reader gathers the
+status of every file in one process and takes far longer to open a small file than to decode it.
 """
 
 import re
@@ -14,18 +15,33 @@ from itertools import batched
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from watchloom.operators.groups import sorted_groups
-from watchloom.session import materialize
-from watchloom.sources.files import open_folder, put_file
+from watchloom.session import materialize, shuffle_partitions
+from watchloom.sources.files import list_subfolders, open_folder, put_file
 
 # How Spark names the folder of a null or empty partition value, and the characters that it escapes in others.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# The paths that Spark does not take for data.
+_NOT_DATA = r"(^|/)_[^/=]*(/|$)|\._COPYING_$"
+
+# Spark merges small shuffle partitions, but splits a large one across all the table partitions in it, each of which
+# then gets several files. So a write starts from at least this many.
+_MIN_SHUFFLE_PARTITIONS = 1024
+
 _BATCHES_PER_ROW_GROUP = 16
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 1 << 20
+
+# The share of one reading task, in which opening a file counts as this many bytes.
+_TASK_BYTES = 32 << 20
+_OPENING_BYTES = 16 << 10
 
 
 def partition_folder(part: str, value: str | None) -> str:
@@ -70,8 +86,44 @@ def append_partition_files(rows: DataFrame, folder: str, partition_by: Sequence[
         return iter(())
 
     as_text = {part: F.coalesce(F.make_valid_utf8(F.col(part).cast("string")), F.lit("")) for part in parts}
-    grouped = rows.hint("rebalance", *parts).sortWithinPartitions(*parts).withColumns(as_text)
+    shares = max(_MIN_SHUFFLE_PARTITIONS, shuffle_partitions(rows.sparkSession))
+    grouped = rows.hint("rebalance", shares, *parts).sortWithinPartitions(*parts).withColumns(as_text)
     materialize(grouped.mapInArrow(write, "path STRING")).mapInArrow(publish, "nothing INT").collect()
     files, root = open_folder(folder)
     put_file(files, f"{root}/_SUCCESS", b"")
     rows.sparkSession.catalog.refreshByPath(folder)
+
+
+def _read_file(files: fs.FileSystem, path: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    with files.open_input_file(path) as stream:
+        stored = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+        for batch in stored.iter_batches(_BATCH_ROWS, use_threads=False):
+            found = dict(zip(batch.schema.names, batch.columns))
+            columns = [found[name] if name in found else pa.nulls(batch.num_rows) for name in schema.names]
+            yield pa.record_batch(columns, schema=schema)
+
+
+def read_partition_files(spark: SparkSession, folder: str, subfolders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of the files that are now below ``subfolders`` of ``folder``, whether Arrow or Spark wrote them.
+
+    Folder names are not read, and a column of ``schema`` that a file lacks is null.
+    """
+    wanted = to_arrow_schema(schema.toNullable())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), held, size = open_folder(folder), [], 0
+        for path in (f"{root}/{path}" for batch in batches for path in batch["path"].to_pylist()):
+            for rows in _read_file(files, path, wanted):
+                held.append(rows)
+                size += rows.get_total_buffer_size()
+                if size >= _BATCH_BYTES:
+                    yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                    held, size = [], 0
+        yield from pa.Table.from_batches(held, wanted).combine_chunks().to_batches()
+
+    # Spark would take the rows to be as small as their paths, and broadcast them. It assumes no size for an RDD.
+    starts = spark.sparkContext.parallelize([(path,) for path in subfolders], 1).toDF("path STRING")
+    listed = list_subfolders(starts, folder).filter(~F.col("path").rlike(_NOT_DATA))
+    count, cost = listed.agg(F.count("*"), F.sum(F.col("size") + _OPENING_BYTES)).first()
+    tasks = min(count, max(spark.sparkContext.defaultParallelism, cost // _TASK_BYTES)) if count else 1
+    return materialize(listed.repartition(tasks, "path")).mapInArrow(read, schema.toNullable())

@@ -1,7 +1,7 @@
 """Output tables: plain partitioned Parquet or JSON folders, with writes that are safe to repeat."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
@@ -15,7 +15,12 @@ from watchloom.functions.hashing import JSON_OPTIONS, fingerprint
 from watchloom.operators.groups import distinct_in_ranges
 from watchloom.operators.joins import broadcast_if_few, join_nulls_equal
 from watchloom.session import configure, materialize, scratch_dir
-from watchloom.sources.partition_files import NULL_FOLDER, append_partition_files, partition_folder
+from watchloom.sources.partition_files import (
+    NULL_FOLDER,
+    append_partition_files,
+    partition_folder,
+    read_partition_files,
+)
 
 # Beyond this many wanted partitions, a table is simply read whole.
 MAX_LISTED_FOLDERS = 2_000
@@ -66,6 +71,9 @@ class Table:
     A Parquet table of very many small partitions can do without ``checksum_files``, which halves the files to create
     and list on a mounted disk. Tasks then append its files there through Arrow, and reads verify the checksums inside
     the Parquet pages.
+
+    Spark works out partition values from folder names in one thread, in time that grows with the square of their
+    number. With ``partition_values``, which computes every partition column from the stored ones, reads skip that.
     """
 
     spark: SparkSession
@@ -75,6 +83,7 @@ class Table:
     indexed_by: Sequence[str] = ()
     distinct_along: str | None = None
     checksum_files: bool = True
+    partition_values: Mapping[str, Column] | None = None
 
     def exists(self) -> bool:
         return bool(matching_paths(self.spark, self.path))
@@ -98,6 +107,8 @@ class Table:
             return self.read(schema)
         names = wanted.selectExpr(" || '/' || ".join(map(folder_name, self.partition_by))).distinct()
         folders = [row[0] for row in names.take(MAX_LISTED_FOLDERS + 1)]
+        if self.partition_values:
+            folders = [folder.removesuffix(f"/{self.partition_by[-1]}=*") for folder in folders]
         if not folders or len(folders) > MAX_LISTED_FOLDERS:
             return self.read(schema) if folders else self._read_folders(None, schema)
         return self._read_folders(f"{self.path}/{{{','.join(folders)}}}", schema)
@@ -147,7 +158,7 @@ class Table:
         self._empty(vacated, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
-        if self._is_appended_through_arrow():
+        if self._goes_through_arrow():
             append_partition_files(rows, qualified_path(self.spark, self.path), self.partition_by)
         else:
             self.writer(rows).mode("append").save(self.path)
@@ -201,7 +212,7 @@ class Table:
             self.replace_partitions(self.spark.read.parquet(f"{self.path}/{_JOURNAL}"))
             self._set_journal_open(False)
 
-    def _is_appended_through_arrow(self) -> bool:
+    def _goes_through_arrow(self) -> bool:
         if self.checksum_files or self.distinct_along or self.format != "parquet" or not self.partition_by:
             return False
         # Arrow names folders in UTF-8, and a JVM in another locale would overlook those that are not ASCII.
@@ -245,7 +256,16 @@ class Table:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         options = {} if self.checksum_files else _VERIFIED_PAGES
-        return self.spark.read.load(folders, self.format, schema, basePath=self.path, **options).select(*schema.names)
+        if not self.partition_values:
+            rows = self.spark.read.load(folders, self.format, schema, basePath=self.path, **options)
+            return rows.select(*schema.names)
+        stored = StructType([field for field in schema if field.name not in self.partition_by])
+        if self._goes_through_arrow():
+            root = qualified_path(self.spark, self.path)
+            rows = read_partition_files(self.spark, root, [folder[len(root) + 1 :] for folder in folders], stored)
+        else:
+            rows = self.spark.read.load(folders, self.format, stored, recursiveFileLookup=True, **options)
+        return rows.withColumns(dict(self.partition_values)).select(*schema.names)
 
 
 class OutputFolder:
