@@ -20,6 +20,21 @@ def repeated_spans(texts: list[str | None], length: int) -> list[list[tuple[int,
     return found
 
 
+def repeated_passages(texts: list[str | None], words: int) -> list[list[tuple[int, int]]]:
+    data = [(text or "").encode() for text in texts]
+    split = (list(re.finditer(rb"[^\x20\x09-\x0D]+", one)) for one in data)
+    runs = [[(first.start(), last.end()) for first, last in zip(each, each[words - 1 :])] for each in split]
+    seen = Counter(one[begin:end] for one, bounds in zip(data, runs) for begin, end in bounds)
+    found = []
+    for one, bounds in zip(data, runs):
+        spans = []
+        for begin, end in bounds:
+            if seen[one[begin:end]] > 1:
+                spans.append((spans.pop()[0] if spans and spans[-1][1] >= begin else begin, end))
+        found.append(spans)
+    return found
+
+
 def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(data[end:begin] for (_, end), (begin, _) in itertools.pairwise([(0, 0), *spans, (len(data), 0)]))
 

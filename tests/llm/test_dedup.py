@@ -138,6 +138,34 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     assert_repeats_match(spark, rows, 100, merge_bytes=2000)
 
 
+def assert_passages_match(spark, rows: list, length: int, words: int, **options) -> None:
+    ids, texts = zip(*rows)
+    spans, passages = brute_force.repeated_spans(texts, length), brute_force.repeated_passages(texts, words)
+    found = repeats.find_repeats(table(spark, rows), length, words=words, **options)
+    assert counted(found, "doc_id", "spans", "passages") == Counter(zip(ids, map(tuple, spans), map(tuple, passages)))
+
+
+def test_passages_of_odd_rows_and_of_texts_that_overlap(spark):
+    chain = prose(70, 200, "ru").split()
+    rows = [(20 + start, " ".join(chain[start : start + 80])) for start in (0, 10, 29, 59, 120)]
+    rows += [(200, "tick tock " * 3000), (201, "z " * 51), (202, "y " * 52), (203, "\t".join(chain))]
+    rows += [(204, f"{prose(71, 55)} between {prose(71, 55)}"), (205, prose(6, 40_000)[90_000:120_000])]
+    assert_passages_match(spark, odd_rows() + rows, 400, 51)
+
+
+@pytest.mark.parametrize("length, words", [(13, 1), (40, 3)])
+def test_passages_of_few_words_count_each_occurrence_once(spark, length, words):
+    draw = random.Random(words)
+    rows = [(at, "".join(draw.choices("abé  \n", k=draw.randint(0, 120)))) for at in range(40)]
+    assert_passages_match(spark, rows, length, words)
+
+
+def test_crowded_anchors_are_split_without_losing_a_passage(spark):
+    passage = prose(40, 30)
+    rows = [(at, f"{prose(at, 12)} {passage} {prose(at % 150, 12, 'de')}") for at in range(200)]
+    assert_passages_match(spark, rows, 250, 20, merge_bytes=2000)
+
+
 def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
     draw = random.Random(0)
     over, fifty, split = (" ".join(draw.choices("abcdefgh", k=size)) for size in (51, 50, 52))

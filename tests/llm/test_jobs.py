@@ -66,13 +66,23 @@ def test_the_round_trip_digests_ids_and_bytes(spark, texts):
 
 
 def test_repeated_passages_equal_brute_force(spark, texts):
-    wanted = Counter()
+    wanted, passages = Counter(), dict(zip(texts, brute_force.repeated_passages(list(texts.values()), 51)))
     for (doc_id, text), spans in zip(texts.items(), brute_force.repeated_spans(list(texts.values()), 400)):
         data, removed = text.encode(), sum(end - begin for begin, end in spans)
-        wanted[doc_id, len(data), removed, len(spans), sha256(brute_force.without(data, spans))] += 1
+        copied = sum(end - begin for begin, end in passages[doc_id])
+        wanted[doc_id, len(data), removed, len(spans), sha256(brute_force.without(data, spans)), copied] += 1
     assert counted(jobs.repeated_passages(spark, sample_data())) == wanted
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{at}" for at in range(size)) for letter, size in [("a", 51), ("b", 50)])
+    rows = [(1, f"one {over} two"), (2, f"six\n{over}"), (3, f"one {fifty} two"), (4, fifty), (5, prose(1, 200))]
+    table(spark, rows, clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
+    assert counted(jobs.repeated_passages(spark, str(tmp_path))) == Counter(
+        (doc_id, len(text), 0, 0, sha256(text.encode()), len(over) * (doc_id <= 2)) for doc_id, text in rows
+    )
+
+
 def test_pieces_carry_the_checksum_of_their_ids(spark, texts):
     encode, pieces = library_for(WORDS), jobs.packed_pieces(spark, sample_data()).collect()
     ids = {doc_id: [*encode(text), 1] for doc_id, text in texts.items()}

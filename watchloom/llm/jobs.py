@@ -53,13 +53,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of every document lies in 400-byte strings that occur twice, with a digest of the rest."""
-    return repeats.find_repeats(read_documents(spark, data_dir), length=400).select(
+    """Measure how much of every document lies in 400-byte strings that occur twice, with a digest of the rest.
+
+    A copied passage can be shorter than that, so ``n_passage_bytes`` says how much lies in repeated runs of over
+    fifty words, whether it is removed or not.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0), lambda total, span: total + (span["end"] - span["begin"]))
+    return repeats.find_repeats(read_documents(spark, data_dir), length=400, words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.cast("long").alias("n_passage_bytes"),
     )
 
 

@@ -12,18 +12,23 @@ corpus, so two lossless steps first divide the work:
 Equal segments are counted instead of being indexed again. An anchor that still has too much text, as happens at the
 edges of a passage that countless documents share, is split by cutting its segments again with longer anchors.
 Hashes only ever add work when they collide; what is repeated is decided by the merge.
+
+A copied passage of short words can be shorter than a window. To report those too, windows of words can take the same
+two steps alongside. They have no fixed number of bytes to merge by, so where they meet they are compared whole.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.functions.columns import is_true, union_all
 from watchloom.llm import bwt
-from watchloom.llm.arrays import mix, offsets_of, ranges, run_starts, unpack
+from watchloom.llm.arrays import hash_strings, mix, offsets_of, pack, ranges, run_starts, unpack
 from watchloom.llm.corpus import Store, let, row_identity, store, temporary_store, text_chunks, whole_text
 from watchloom.llm.shards import Shards, part_count
 from watchloom.operators.joins import join_nulls_equal, join_skewed, never_broadcast
@@ -33,17 +38,26 @@ MERGE_BYTES = 1 << 19
 MAX_LENGTH = 1 << 14
 
 _GRAM_BYTES = 32
+_GRAM_WORDS = 5
 _SAMPLES_PER_WINDOW = 12
 _CUT_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _ROW = ["doc_id", "text_hash"]
+_ANCHOR = ["anchor", "in_words"]
 _EXCERPTS = "doc_id BIGINT, text_hash BIGINT, start BIGINT, text BINARY"
-_SEGMENTS = f"{_EXCERPTS}, anchor BIGINT"
+_SEGMENTS = f"{_EXCERPTS}, anchor BIGINT, in_words BOOLEAN"
+
+
+class _Window(NamedTuple):
+    """A kind of window: ``length`` bytes or words, whose anchor is the lowest hash of ``gram`` of them in a row."""
+
+    length: int
+    gram: int
+    in_words: bool = False
 
 
-def _sampled_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _sampled_grams(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the short strings that their own first bytes select, alike wherever they occur."""
-    gram = min(_GRAM_BYTES, length)
     words = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     limit = (2**64 - 1) // max(1, length // _SAMPLES_PER_WINDOW)
     # Shifting a little-endian word to the left drops the bytes that lie beyond the string.
@@ -75,11 +89,34 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
     return values
 
 
-def _segments(stretches: pa.Table, length: int, gram: int) -> pa.Table:
-    """Cut excerpts into runs of at most ``length`` windows that share their lowest hash of ``gram`` bytes."""
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of joined texts begin and end."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    is_joined = np.zeros(len(data) + 1, bool)
+    is_joined[1:-1] = in_word[:-1] & in_word[1:]
+    is_joined[offsets] = False
+    return np.flatnonzero(in_word & ~is_joined[:-1]), np.flatnonzero(in_word & ~is_joined[1:]) + 1
+
+
+def _word_runs(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``words`` words within each of the joined texts begin and end."""
+    begins, ends = _word_bounds(data, offsets)
+    before = np.searchsorted(begins, offsets)
+    first = ranges(before[:-1], np.maximum(np.diff(before) - words + 1, 0))
+    return begins[first], ends[first + words - 1]
+
+
+def _segments(stretches: pa.Table, kind: _Window) -> pa.Table:
+    """Cut excerpts into runs of at most ``kind.length`` windows that share their anchor."""
+    length, gram, in_words = kind
     cut = [stretches.slice(0, 0).append_column("anchor", pa.array([], pa.int64()))]
     for chunk in text_chunks(stretches.to_batches(), _CUT_BYTES):
         data, offsets = unpack(chunk["text"])
+        if in_words:
+            word_begins, word_ends = _word_bounds(data, offsets)
+            sizes = word_ends - word_begins
+            data = hash_strings(pack(data[ranges(word_begins, sizes)], offsets_of(sizes)))
+            offsets = np.searchsorted(word_begins, offsets)
         hashes = mix(_slide(data.astype(np.uint64), gram, lambda left, right: mix(left + _MULTIPLIER) + right))
         counts = np.diff(offsets) - length + 1
         windows = ranges(offsets[:-1], counts)
@@ -88,84 +125,112 @@ def _segments(stretches: pa.Table, length: int, gram: int) -> pa.Table:
         is_first[offsets_of(counts)[:-1]] = True
         is_first = (number - np.maximum.accumulate(number * is_first)) % length == 0
         begins, ends = windows[is_first], windows[np.roll(is_first, -1)] + length
+        if in_words:
+            begins, ends = word_begins[begins], word_ends[ends - 1]
         excerpts = _excerpts(pa.table(chunk), chunk["start"].to_numpy(), begins, ends)
         cut.append(excerpts.append_column("anchor", pa.array(anchors[is_first].view(np.int64))))
-    return pa.concat_tables(cut)
+    segments = pa.concat_tables(cut)
+    return segments.append_column("in_words", pa.repeat(in_words, len(segments)))
 
 
-def _candidate_segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """The segments of all stretches of at least ``length`` bytes that hold no sampled string found nowhere else."""
+def _candidate_segments(docs: DataFrame, length: int, kinds: Sequence[_Window]) -> DataFrame:
+    """The segments of all stretches of at least one window that hold no sampled string found nowhere else."""
+    gram = min(_GRAM_BYTES, *(2 * kind.length - 1 if kind.in_words else kind.length for kind in kinds))
 
     def tally(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(_sampled_grams(*unpack(shard["text"]), length)[1], return_counts=True)
+        return np.unique(_sampled_grams(*unpack(shard["text"]), length, gram)[1], return_counts=True)
+
+    def segments_within(shard: pa.Table, begins: np.ndarray, ends: np.ndarray, kind: _Window) -> pa.Table:
+        if kind.in_words:
+            word_begins, word_ends = _word_bounds(*unpack(shard["text"]))
+            begins, ends = np.searchsorted(word_begins, begins), np.searchsorted(word_ends, ends, "right")
+        is_long = ends - begins >= kind.length
+        begins, ends = begins[is_long], ends[is_long]
+        if kind.in_words:
+            begins, ends = word_begins[begins], word_ends[ends - 1]
+        return _segments(_excerpts(shard, np.zeros(len(shard), int), begins, ends), kind)
 
     def cut(shard: pa.Table, totals: np.ndarray) -> pa.Table:
         data, offsets = unpack(shard["text"])
-        positions, hashes = _sampled_grams(data, offsets, length)
+        positions, hashes = _sampled_grams(data, offsets, length, gram)
         unique = positions[totals[np.unique(hashes, return_inverse=True)[1]] == 1]
         begins = np.sort(np.concatenate([offsets[:-1], unique + 1]))
         ends = np.sort(np.concatenate([offsets[1:], unique + gram - 1]))
-        is_long = ends - begins >= length
-        return _segments(_excerpts(shard, np.zeros(len(shard), int), begins[is_long], ends[is_long]), length, gram)
+        return pa.concat_tables([segments_within(shard, begins, ends, kind) for kind in kinds])
 
     return Shards.of(docs).map_with_totals(tally, cut, _SEGMENTS)
 
 
-def _cut_again(segments: DataFrame, length: int, gram: int) -> DataFrame:
+def _cut_again(segments: DataFrame, kinds: Sequence[_Window]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield from _segments(pa.table(chunk), length, gram).to_batches()
+            for kind in kinds:
+                own = chunk.filter(pc.equal(chunk["in_words"], kind.in_words)).drop_columns("in_words")
+                yield from _segments(pa.table(own), kind).to_batches()
+
+    return segments.select(*_ROW, "start", "text", "in_words").mapInArrow(cut, _SEGMENTS)
+
 
-    return segments.select(*_ROW, "start", "text").mapInArrow(cut, _SEGMENTS)
+def _repeated_word_runs(texts: pa.Array, copies: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`bwt.repeated_windows` for windows of ``words`` words."""
+    data, offsets = unpack(texts)
+    begins, ends = _word_runs(data, offsets, words)
+    row, joined, seen = np.searchsorted(offsets, begins, "right") - 1, data.tobytes(), {}
+    bounds = zip(begins.tolist(), ends.tolist())
+    codes = np.array([seen.setdefault(joined[begin:end], len(seen)) for begin, end in bounds], np.int64)
+    runs = np.flatnonzero(np.bincount(codes, copies[row])[codes] > 1)
+    is_first = run_starts(runs - np.arange(len(runs))) | run_starts(row[runs])
+    first, last = runs[is_first], runs[np.roll(is_first, -1)]
+    return row[first], begins[first] - offsets[row[first]], ends[last] - offsets[row[first]]
 
 
-def _merge_by_anchor(distinct: DataFrame, merges: int, length: int) -> DataFrame:
-    """``(anchor, digest, begin, end)``: the repeated ranges of each distinct segment."""
+def _merge_by_anchor(distinct: DataFrame, merges: int, kinds: Sequence[_Window]) -> DataFrame:
+    """``(anchor, in_words, digest, begin, end)``: the repeated ranges of each distinct segment."""
+    lengths = {kind.in_words: kind.length for kind in kinds}
 
     def find(group: pa.Table) -> pa.Table:
-        group = group.sort_by("anchor")
-        row, begin, end = bwt.repeated_windows(group["text"].combine_chunks(), group["copies"].to_numpy(), length)
-        found = group.select(["anchor", "digest"]).take(row)
+        group, in_words = group.sort_by("anchor"), group["in_words"][0].as_py()
+        repeated = _repeated_word_runs if in_words else bwt.repeated_windows
+        row, begin, end = repeated(group["text"].combine_chunks(), group["copies"].to_numpy(), lengths[in_words])
+        found = group.select([*_ANCHOR, "digest"]).take(row)
         return found.append_column("begin", pa.array(begin)).append_column("end", pa.array(end))
 
     grouped = distinct.withColumn("merge", F.pmod(F.xxhash64("anchor"), F.lit(merges)))
     # Merging costs far more per byte than Spark assumes when it coalesces small partitions.
-    grouped = grouped.repartition(part_count(distinct, merges, 16), "merge").groupBy("merge")
-    return grouped.applyInArrow(find, "anchor BIGINT, digest BINARY, begin BIGINT, end BIGINT")
-
-
-def _repeated_ranges(docs: DataFrame, length: int, merge_bytes: int, keep: Store) -> Iterator[DataFrame]:
-    """Tables of ``(doc_id, text_hash, begin, end)``, in which each repeated window lies in exactly one range."""
-    gram = min(_GRAM_BYTES, length)
-    segments = _candidate_segments(docs, length, gram)
+    grouped = grouped.repartition(part_count(distinct, merges, 16), "merge").groupBy("merge", "in_words")
+    return grouped.applyInArrow(find, "anchor BIGINT, in_words BOOLEAN, digest BINARY, begin BIGINT, end BIGINT")
+
+
+def _repeated_ranges(
+    docs: DataFrame, length: int, words: int | None, merge_bytes: int, keep: Store
+) -> Iterator[DataFrame]:
+    """Tables of ``(doc_id, text_hash, in_words, begin, end)``, in which each repeated window lies in one range."""
+    kinds = [_Window(length, min(_GRAM_BYTES, length))]
+    if words is not None:
+        kinds.append(_Window(words, min(_GRAM_WORDS, words), in_words=True))
+    segments = _candidate_segments(docs, length, kinds)
     while segments is not None:
         placed = keep(segments.withColumn("digest", F.unhex(F.sha2("text", 256))))
-        distinct = keep(placed.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies")))
-        sizes = distinct.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
-        total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
+        distinct = keep(placed.groupBy(*_ANCHOR, "digest", "text").agg(F.count("*").alias("copies")))
+        sizes = distinct.groupBy(*_ANCHOR).agg(F.sum(F.length("text")).alias("bytes"))
+        of_kind = [F.when(F.col("in_words") == kind.in_words, F.col("bytes")).otherwise(0) for kind in kinds]
+        total, largest = sizes.agg(F.array_max(F.array(*map(F.sum, of_kind))), F.max("bytes")).first()
         segments = None
-        if total and largest > merge_bytes and gram < length:
-            crowded = keep(sizes.filter(F.col("bytes") > merge_bytes).select("anchor"))
-            distinct = join_skewed(distinct, crowded, ["anchor"], "left_anti")
-            gram = length - (length - gram) // 8
-            segments = _cut_again(join_skewed(placed, crowded, ["anchor"], "left_semi"), length, gram)
-        found = _merge_by_anchor(distinct, part_count(docs, total or 0, merge_bytes), length)
-        located = placed.drop("text").join(found.hint("merge"), ["anchor", "digest"])
-        yield located.selectExpr(*_ROW, "int(start + begin) AS begin", "int(start + end) AS end")
+        if total and largest > merge_bytes and any(kind.gram < kind.length for kind in kinds):
+            crowded = keep(sizes.filter(F.col("bytes") > merge_bytes).select(*_ANCHOR))
+            distinct = join_skewed(distinct, crowded, _ANCHOR, "left_anti")
+            kinds = [kind._replace(gram=kind.length - (kind.length - kind.gram) // 8) for kind in kinds]
+            segments = _cut_again(join_skewed(placed, crowded, _ANCHOR, "left_semi"), kinds)
+        found = _merge_by_anchor(distinct, part_count(docs, total or 0, merge_bytes), kinds)
+        located = placed.drop("text").join(found.hint("merge"), [*_ANCHOR, "digest"])
+        yield located.selectExpr(*_ROW, "in_words", "int(start + begin) AS begin", "int(start + end) AS end")
 
 
 def _short_runs(rows: pa.Table, words: int, length: int) -> pa.Table:
     """An excerpt for every run of ``words`` words that has fewer than ``length`` bytes."""
-    data, offsets = unpack(rows["text"])
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    is_joined = np.zeros(len(data) + 1, bool)
-    is_joined[1:-1] = in_word[:-1] & in_word[1:]
-    is_joined[offsets] = False
-    ends = np.flatnonzero(in_word & ~is_joined[1:])[words - 1 :] + 1
-    begins = np.flatnonzero(in_word & ~is_joined[:-1])[: len(ends)]
-    short = np.flatnonzero(ends - begins < length)
-    short = short[ends[short] <= offsets[np.searchsorted(offsets, begins[short], "right")]]
-    return _excerpts(rows, np.zeros(len(rows), int), begins[short], ends[short])
+    begins, ends = _word_runs(*unpack(rows["text"]), words)
+    is_short = ends - begins < length
+    return _excerpts(rows, np.zeros(len(rows), int), begins[is_short], ends[is_short])
 
 
 def _repeated_short_runs(docs: DataFrame, words: int, length: int, keep: Store) -> DataFrame:
@@ -195,21 +260,36 @@ def _joined_up(ranges: Column) -> Column:
 
 
 def _with_spans(
-    docs: DataFrame, carried: list[Column], length: int, merge_bytes: int, words: int | None = None
+    docs: DataFrame,
+    carried: list[Column],
+    length: int,
+    merge_bytes: int,
+    words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
-    """``doc_id``, the ``carried`` columns and the ``spans`` of every row."""
+    """``doc_id``, the ``carried`` columns, the ``spans`` and the ``passages`` of every row.
+
+    Repeated runs of ``words`` words count as spans. Those of ``passage_words`` words are kept apart, as passages.
+    """
     if not 0 < length <= MAX_LENGTH:
         raise ValueError(f"The length of a repeat must be between 1 and {MAX_LENGTH} bytes")
-    if words is not None and words < 1:
+    if any(count is not None and count < 1 for count in (words, passage_words)):
         raise ValueError("A repeat must have at least one word")
+
+    def listed(is_wanted: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(is_wanted, F.struct("begin", "end"))))
+
     with temporary_store(docs.sparkSession) as keep:
-        found, ordered = union_all(_repeated_ranges(docs, length, merge_bytes, keep)), F.col("ranges")
+        found, ordered = union_all(_repeated_ranges(docs, length, passage_words, merge_bytes, keep)), F.col("ranges")
         if words is not None:
-            found, ordered = found.unionByName(_repeated_short_runs(docs, words, length, keep)), _unnested(ordered)
-        listed = found.groupBy(*_ROW).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges"))
-        spans = store(listed.select(*_ROW, let(ordered, _joined_up).alias("spans")))
+            short = _repeated_short_runs(docs, words, length, keep).withColumn("in_words", F.lit(False))
+            found, ordered = found.unionByName(short), _unnested(ordered)
+        in_words = F.col("in_words")
+        by_row = found.groupBy(*_ROW).agg(listed(~in_words).alias("ranges"), listed(in_words).alias("runs"))
+        passages = let(F.col("runs"), _joined_up).alias("passages")
+        spans = store(by_row.select(*_ROW, let(ordered, _joined_up).alias("spans"), passages))
     joined = join_nulls_equal(docs.select(*row_identity(), *carried), never_broadcast(spans), _ROW, "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "passages")})
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -230,17 +310,23 @@ def _widened(data: Column, span: Column) -> Column:
     return F.struct(boundary(span["begin"], -1).alias("begin"), boundary(span["end"], 1).alias("end"))
 
 
-def find_repeats(docs: DataFrame, length: int = 400, merge_bytes: int = MERGE_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = 400, merge_bytes: int = MERGE_BYTES, words: int | None = None
+) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every row: the repeated runs of its UTF-8 bytes, and the other bytes.
 
     A byte is repeated if it lies in a string of ``length`` bytes that also starts anywhere else in the input: in the
     same row, overlapping or not, or in another. No occurrence is spared, so repeated rows lose their whole text, and
     no string crosses from one row to the next. ``spans`` are maximal ``(begin, end)`` runs in order. Null, empty and
     shorter texts have none. Ids may be null or repeated.
+
+    With ``words``, the column ``passages`` follows: like ``spans``, but for repeated runs of that many words between
+    ASCII white space, however few their bytes. They are only reported, and change neither ``spans`` nor ``kept``.
     """
-    rows = _with_spans(docs, [whole_text().cast("binary").alias("data")], length, merge_bytes)
-    kept = _without(F.col("data"), F.col("spans")).cast("binary")
-    return rows.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    rows = _with_spans(docs, [whole_text().cast("binary").alias("data")], length, merge_bytes, passage_words=words)
+    kept = _without(F.col("data"), F.col("spans")).cast("binary").alias("kept")
+    rows = rows.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept, "passages")
+    return rows.drop("passages") if words is None else rows
 
 
 def remove_repeats(
