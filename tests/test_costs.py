@@ -4,7 +4,8 @@ import gzip
 import json
 import random
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -141,6 +142,24 @@ def test_a_batch_reaches_its_judge_unshuffled_and_with_the_history_of_its_servic
     assert "Exchange" not in seen[0][0].split("FileScan")[0]
 
 
+def test_the_steps_of_a_live_batch_share_their_passes_over_it(spark, tmp_path):
+    def counted(chunks: Iterator) -> Iterator:
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    out, passes = OutputFolder(spark, str(tmp_path / "out")), []
+    for number, minutes in enumerate([range(100), range(100, 200)]):
+        rows = [point(n, n) for n in minutes] + [point(-1, 0, received_at=at(minutes[-1]))]
+        samples = read_table(spark, deliver(tmp_path / str(number), metric_samples=rows), "metric_samples")
+        rows_read = spark.sparkContext.accumulator(0)
+        batch = series.readings(samples.mapInArrow(counted, samples.schema), "received_at")
+        judge = partial(over_limit_and_unusual, settings=DEFAULTS)
+        LiveAlerts(out, "live", batch.schema, judge, DEFAULTS).process(batch, number)
+        passes.append(rows_read.value / len(rows))
+    assert passes[0] <= 5 and passes[1] <= 7, passes
+
+
 def mixed_series(spark: SparkSession, folder: Path, group_limit: int) -> groups.Groups:
     """Noisy, flat and one-point series, which reach Python in batches shorter than a lookback."""
     session, dice = configure(spark.newSession()), random.Random(0)

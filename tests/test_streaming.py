@@ -110,6 +110,20 @@ def calm(service: str, minutes: range) -> list[dict]:
     return [cpu(service, minute, 30.0 + number % 3) for number, minute in enumerate(minutes)]
 
 
+@pytest.mark.parametrize("empty_start", [False, True])
+def test_live_alerts_take_nulls_copies_and_reused_ids_alike_in_any_batch(spark, tmp_path, empty_start):
+    spike, late, fast_clock = cpu("api", 40, 99), cpu("api", 20.5, 99, received=41), cpu("api", 9000, 31, received=1)
+    blanks = [cpu("api", 39.5, 99) | {name: None} for name in ("ts", "service", "metric_name", "value", "received_at")]
+    first = [*calm("api", range(40)), spike, spike, spike | {"ts": at(40.5)}, late, late, fast_clock, *blanks]
+    second = [spike, spike | {"ts": at(42), "value": 400.0}, cpu("api", 43, 900) | {"event_id": None}]
+    for rows in [[]] * empty_start + [first, second]:
+        data_dir = deliver(tmp_path / "data", metric_samples=rows)
+        alerts = as_rows(jobs.stream_samples_to_alerts(spark, data_dir, str(tmp_path / "out")))
+    assert_matches_sql(alerts, "stream_samples_to_alerts", tmp_path)
+    assert [alert["anomalies"] for alert in alerts] == [4]
+    assert pq.read_table(tmp_path / "out/live/late_points")["event_id"].to_pylist() == [late["event_id"]]
+
+
 def test_a_backfill_neither_judges_nor_rewrites_another_service(spark, tmp_path):
     def judge(points: DataFrame) -> DataFrame:
         judged.append(points.distinct().groupBy("service").count().collect())
