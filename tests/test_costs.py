@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import math
 import random
 import re
 from collections.abc import Callable, Iterator
@@ -102,6 +103,35 @@ def test_each_zone_of_the_lake_is_shuffled_once_and_loses_only_exact_copies(spar
         assert_copies_go_after_the_only_shuffle(written_by(f"lake/{zone}"))
 
 
+def test_the_event_table_is_built_without_a_hash_table_of_its_rows(spark, tmp_path):
+    rows = [point(n, 1, log_id=n, sample_id=n) for n in (1, 1, 2)]
+    events = lake.union_telemetry(spark, deliver(tmp_path, metric_samples=rows, app_logs=rows, apm_samples=rows))
+    assert plan_of(events).count("Exchange") == 3 and "Aggregate" not in plan_of(events)
+    assert events.count() == 6
+
+
+def test_a_flood_of_copies_shrinks_before_it_is_shuffled_for_the_event_table(crowded, tmp_path):
+    rows = [point(1, 1)] * 100 + [point(2, 1)] * 2
+    events = lake.union_telemetry(crowded, deliver(tmp_path, metric_samples=rows, app_logs=[], apm_samples=[]))
+    assert re.search(r"Exchange.*\n.*HashAggregate\(keys=\[[^]]*source_id", plan_of(events))
+    assert sorted(events.select("type", "source_id").collect()) == [("metric", 1), ("metric", 2)]
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_the_event_table_keeps_nulls_and_reused_ids_and_loses_only_exact_copies(request, session, tmp_path):
+    values = [None, math.nan, math.inf, -0.0, 0.0]
+    measures = [{"value": value, "latency_ms": value, "cpu": value} for value in values]
+    rows = [point(n, 1, log_id=n, sample_id=n, **measured) for n in (1, None) for measured in measures] * 5
+    rows += [{}, {}, *(point(2, 1, log_id=2, sample_id=2, service=name) for name in ("api", "API", "", None))]
+    data_dir = deliver(tmp_path, metric_samples=rows, app_logs=rows, apm_samples=rows)
+    events = lake.union_telemetry(request.getfixturevalue(session), data_dir)
+    found = events.selectExpr("type", "source_id", "service", "string(coalesce(value, latency_ms, cpu))").collect()
+    assert len(found) == 3 * 13
+    for kind in ("log", "metric", "apm"):
+        assert {row[2] for row in found if row[:2] == (kind, 2)} == {"api", "API", "", None}
+        assert {row[3] for row in found if row[:2] == (kind, 1)} == {None, "NaN", "Infinity", "0.0"}
+
+
 def test_series_lose_their_copies_in_the_sort_that_their_history_needs(spark, tmp_path):
     rows = [point(1, 1, value=-0.0), point(1, 1, value=0.0), point(2, 2), point(2, 2, value=2.0), point(2, 2)]
     samples = read_table(spark, deliver(tmp_path, metric_samples=rows), "metric_samples")

union_telemetry: drop copies in a sort after the shuffle

Symptom: Each reading task built a hash table of all its rows to drop the few copies among them, and spills once that table outgrows its memory.
Evidence: On 8.58 million rows a reading task held up to 168 MB, and the hash tables took only 1% of the rows out of the shuffle.
Fix: Rows are shuffled by id and lose their copies in one sort; only ids too frequent for one task are still merged before the shuffle.
Effect: at 1 GB of input CPU 706 -> 476 s, shuffle 4.23 -> 3.94 GB, spill 2.16 -> 0.00 GB, read 0.79 -> 0.98 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 3230 -> 2039 s, shuffle 25.19 -> 23.39 GB, spill 17.33 -> 0.00 GB, read 4.71 -> 5.88 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1191 -> 302 MB; with hot keys, at 1 GB of input CPU 641 -> 494 s, shuffle 4.13 -> 3.86 GB, spill 2.17 -> 0.00 GB, read 0.78 -> 0.98 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -9,6 +9,7 @@ from watchloom.functions.numbers import finite_or_null, is_finite
 from watchloom.functions.severity import LOG_LEVELS, normal_level
 from watchloom.functions.text import strip
 from watchloom.functions.times import parse_iso
+from watchloom.operators.groups import Groups
 
 # Each unit that is converted, with its canonical unit and the factor that leads there.
 UNIT_CONVERSIONS = {"MiB": ("MB", 1.048576), "GiB": ("MB", 1073.741824), "s": ("ms", 1000.0)}
@@ -82,10 +83,15 @@ def unify_apm(apm_samples: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def one_event_table(logs: DataFrame, metric_samples: DataFrame, apm_samples: DataFrame) -> DataFrame:
-    """Each log line, reading and APM sample once, unchanged, under a common ``type`` and ``source_id``."""
+    """Each log line, reading and APM sample once, unchanged, under a common ``type`` and ``source_id``.
+
+    Few rows are copies, so a plain ``distinct`` would have each reading task hold all its rows to save next to nothing.
+    Copies go in a sort after the shuffle instead, except those of an id that is too frequent for one task.
+    """
 
     def events(rows: DataFrame, kind: str, identifier: str, *columns: str) -> DataFrame:
-        return rows.selectExpr(f"'{kind}' AS type", f"{identifier} AS source_id", "ts", "service", *columns).distinct()
+        by_id = Groups.of(rows.selectExpr(f"{identifier} AS source_id", "ts", "service", *columns), ["source_id"])
+        return by_id.distinct(["ts"]).rows().selectExpr(f"'{kind}' AS type", "*")
 
     return union_all(
         [
